@@ -1,0 +1,2 @@
+SELECT unnest(['auto', 'broadcast', 'merge', 'shuffle_hash', 'shuffle_replicate_nl']) AS join_strategy, *
+FROM nearest_station_report

@@ -1,0 +1,52 @@
+"""A result too large to rewrite with every micro-batch."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.sources.versions import Versions
+
+_BATCHES_PER_SNAPSHOT = 32
+
+
+class BatchLog:
+    """Each batch stores only its own rows; reading merges them with what came before.
+
+    ``merge`` reduces rows to one per key. It must give the same result whether it is applied to all rows at
+    once or again to its own output. Every so many batches the merged rows are stored as a snapshot, which
+    keeps the number of folders behind a read small.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        batches_per_snapshot: int = _BATCHES_PER_SNAPSHOT,
+    ) -> None:
+        self._batches = Versions(spark, f"{path}/batches", schema)
+        self._snapshots = Versions(spark, f"{path}/snapshots", schema)
+        self._merge = merge
+        self._batches_per_snapshot = batches_per_snapshot
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of a batch. Storing the same batch again replaces them."""
+        self._batches.write(rows, batch)
+        if (batch + 1) % self._batches_per_snapshot == 0:
+            self._snapshots.write(self._merge(self.unmerged(before=batch).unionByName(self.batch(batch))), batch)
+
+    def batch(self, number: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._batches.read(number)
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows of all batches, or of those below ``before``, for a caller who narrows them first."""
+        snapshot = self._snapshots.numbers(before)[-1:]
+        since = [number for number in self._batches.numbers(before) if not snapshot or number > snapshot[0]]
+        rows = self._batches.read(*since)
+        return rows.union(self._snapshots.read(*snapshot)) if snapshot else rows
+
+    def read(self) -> DataFrame:
+        """The merged result of all batches."""
+        return self._merge(self.unmerged())
