@@ -1,6 +1,6 @@
 """A classifier for whether an incident happened on the street."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.domain.incidents import STREET
 from blotter.functions.text import empty_to_null, parse_int
-from blotter.plans.scratch import store
+from blotter.plans.scratch import scratch_path, store
 from blotter.sources import tables
 
 _FEATURES = ["crm_cd", "hour", "weapon_desc", "area_name"]
@@ -16,16 +16,18 @@ _FEATURES = ["crm_cd", "hour", "weapon_desc", "area_name"]
 _PRIOR_INCIDENTS = 2.0
 
 
-def street_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
+def street_probabilities(training: DataFrame, scored: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each row of ``scored`` with ``is_street`` (null if unknown) and a ``street_probability`` learnt from ``training``.
 
     The model is a logistic regression on offence, hour, weapon and booking division. Values are hashed,
     so missing and unseen ones need no special care, and equal training rows are merged into weights.
+    It is saved to ``model_path``, by default in the shared folder.
     """
+    labelled = _described(training).dropna(subset="is_street")
     examples = store(
-        _described(training).dropna(subset="is_street").groupBy(*_FEATURES, "is_street").agg(F.count("*").alias("weight")),
+        labelled.groupBy(*_FEATURES, F.col("is_street").cast("int").alias("label")).agg(F.count("*").alias("weight")),
         incidents=F.sum("weight"),
-        street=F.sum(F.when(F.col("is_street"), F.col("weight"))),
+        street=F.sum(F.col("label") * F.col("weight")),
     )
     incidents, street = examples.totals["incidents"] or 0, examples.totals["street"] or 0
     if street in (0, incidents):
@@ -36,8 +38,10 @@ def street_probabilities(training: DataFrame, scored: DataFrame) -> DataFrame:
     learner = LogisticRegression(
         weightCol="weight", regParam=_PRIOR_INCIDENTS / incidents, standardization=False, maxIter=30, tol=1e-4
     )
-    model = learner.fit(hasher.transform(examples.frame.withColumn("label", F.col("is_street").cast("double"))))
-    predictions = model.transform(hasher.transform(_described(scored)))
+    model_path = model_path or scratch_path(training.sparkSession, "street-model")
+    learner.fit(hasher.transform(examples.frame)).save(model_path)
+    # The saved model has no training summary, which would drag the whole session into every task.
+    predictions = LogisticRegressionModel.load(model_path).transform(hasher.transform(_described(scored)))
     return predictions.select("dr_no", "is_street", vector_to_array("probability")[1].alias("street_probability"))
 
 

@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rooted = checkpoint(collapsed.withColumn("root", F.min("component").over(Window.partitionBy("node"))))
     links = rooted.where(F.col("component") != F.col("root")).selectExpr("component AS a", "root AS b")
     merged = connected_components(links).withColumnRenamed("node", "root")
-    nodes = rooted.where(F.col("component") == F.col("root")).drop("component")
+    nodes = rooted.select("node", "root").distinct()
     return lookup_join(nodes, merged, ["root"], "left").select(
         "node", F.coalesce("component", "root").alias("component")
     )

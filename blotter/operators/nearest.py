@@ -31,7 +31,7 @@ def with_nearest_sites(
     number, the distinct points are searched for and joined back. ``slack_miles`` permits an answer
     that much farther than the nearest; ``strategy`` is as in `blotter.plans.joins.lookup_join`.
     """
-    sites = sites.select(F.col(label).alias("label"), "site_lat", "site_lon")
+    sites = _in_range(sites).select(F.col(label).alias("label"), "site_lat", "site_lon")
     limit = GRID_SITES.of(points.sparkSession)
     first = sites.take(limit + 1)
     if 0 < len(first) <= limit:
@@ -58,7 +58,7 @@ def with_miles_to_label(points: DataFrame, sites: DataFrame, label: str) -> Data
     """
     counts = sites.groupBy(label).count()
     if counts.where(F.col("count") > CELL_SITES.of(points.sparkSession)).isEmpty():
-        grouped = sites.groupBy(label).agg(F.collect_list(F.struct("site_lat", "site_lon")).alias("_sites"))
+        grouped = _in_range(sites).groupBy(label).agg(F.collect_list(F.struct("site_lat", "site_lon")).alias("_sites"))
         miles = F.transform("_sites", lambda site: great_circle_miles("lat", "lon", site["site_lat"], site["site_lon"]))
         return lookup_join(points, grouped, [label], "left").withColumn("distance_miles", F.array_min(miles)).drop("_sites")
 
@@ -67,3 +67,9 @@ def with_miles_to_label(points: DataFrame, sites: DataFrame, label: str) -> Data
     measured = found.withColumn("distance_miles", F.get("nearest", 0)["distance_miles"]).drop("nearest")
     siteless = marked.where(F.col("_has_sites").isNull())
     return measured.unionByName(siteless, allowMissingColumns=True).drop("_has_sites")
+
+
+def _in_range(sites: DataFrame) -> DataFrame:
+    """The haversine formula holds for any angles, but loses digits to a site written as beyond a pole."""
+    lat, lon = wrapped("site_lat", "site_lon")
+    return sites.withColumns({"site_lat": lat, "site_lon": lon})
