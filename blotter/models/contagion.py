@@ -63,7 +63,7 @@ class ContagionModel:
         """Per band, the further incidents that one incident brings about, in all and per cell and day."""
         rows = [(*band, weight, weight / band.cell_days) for band, weight in zip(BANDS, self.weights[1:], strict=True)]
         columns = "same_cell boolean, first_day int, last_day int, offspring_per_incident double, added_daily_rate double"
-        return small_table(self.slots.sparkSession, rows, columns)
+        return small_table(self.slots.sparkSession, rows if any(self.weights) else [], columns)
 
     def attribution(self) -> DataFrame:
         """Each incident with the two parts of its rate, the chance that it was triggered, and its likelier origin."""
@@ -132,7 +132,7 @@ def _fitted_weights(slots: DataFrame) -> list[float]:
     coarse = F.transform("causes", lambda rate, index: F.when(index == 0, F.exp(F.round(F.log(rate), 2))).otherwise(rate))
     merged = store(slots.groupBy(coarse.alias("causes")).agg(F.sum("incidents").alias("incidents")))
     if not merged.rows:
-        return [1.0] + [0.0] * len(BANDS)
+        return [0.0] * (1 + len(BANDS))
     weights = np.array([0.8] + [0.2 / len(BANDS)] * len(BANDS))
     for _ in range(_MAX_PASSES):
         rates = _rates(weights.tolist())
