@@ -5,12 +5,15 @@ schema would turn the number 7 and the string "7" into the same thing.
 """
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.evaluation import with_computed
 from blotter.plans.scratch import checkpoint, scratch_path
+from blotter.plans.settings import overridden
 from blotter.sources import tables
 from blotter.sources.schemas import BLOCK_PROPERTIES, POLYGON_TYPE
 from blotter.sources.sinks import write_table
@@ -21,10 +24,12 @@ MAX_PROPERTY_COLUMNS = 5_000
 def features(documents: DataFrame) -> DataFrame:
     """``file_id``, ``feature_no`` (from 1) and the VARIANT ``feature`` for each element of ``features``.
 
-    A document that is not exactly one JSON object with such an array gives no rows.
+    A document that is not exactly one JSON object with such an array gives no rows. The text is parsed
+    once, here, and the features of a long document are spread over the tasks that follow.
     """
-    listed = _with_feature_array(documents).select("file_id", F.posexplode("features").alias("index", "feature"))
-    return listed.select("file_id", (F.col("index") + 1).alias("feature_no"), "feature")
+    with _parsing(documents) as parsed:
+        listed = parsed.select("file_id", F.posexplode("features").alias("feature_no", "feature"))
+        return checkpoint(listed.withColumn("feature_no", F.col("feature_no") + 1).hint("rebalance"))
 
 
 def block_properties() -> list[Column]:
@@ -75,7 +80,7 @@ def all_properties(listed: DataFrame) -> DataFrame:
 
 def flatten_documents(documents: DataFrame, path: str) -> DataFrame:
     """Store the table of all properties at ``path`` and return the known ones, parsing the text once."""
-    listed = checkpoint(features(documents))
+    listed = features(documents)
     write_table(all_properties(listed), path)
     return known_properties(listed)
 
@@ -84,26 +89,18 @@ def discover_properties(documents: DataFrame) -> DataFrame:
     """Each ``property`` and ``json_type`` that occur together, with the features and files that have them."""
     # VARIANT forgets how a number beyond 64 bits was written. Documents that may hold one keep their text.
     as_text = F.from_json("geojson", "features array<string>")["features"]
-    both = _with_feature_array(documents).withColumn(
-        "texts", F.coalesce(F.when(F.col("geojson").rlike("[0-9]{19}"), as_text), F.array())
-    )
-    members = both.select("file_id", F.inline(F.arrays_zip("features", "texts")).alias("feature", "text")).select(
-        "file_id",
-        F.from_json("text", "properties map<string, string>")["properties"].alias("written"),
-        F.explode(_property_map("feature")).alias("property", "value"),
-    )
-    kind = F.col("kind")
-    json_type = (
-        F.when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
-        .when((kind == "BIGINT") | _is_digits(F.col("written")[F.col("property")]), "integer")
-        .otherwise("decimal")
-    )
-    return (
-        members.withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
-        .groupBy("property", json_type.alias("json_type"))
-        .agg(F.count("*").alias("feature_count"), F.count_distinct("file_id").alias("file_count"))
-    )
+    texts = F.coalesce(F.when(F.col("geojson").rlike("[0-9]{19}"), as_text), F.array())
+    with _parsing(documents) as parsed:
+        members = parsed.select("file_id", F.inline(F.arrays_zip("features", texts)).alias("feature", "text")).select(
+            "file_id",
+            F.from_json("text", "properties map<string, string>")["properties"].alias("written"),
+            F.explode(_property_map("feature")).alias("property", "value"),
+        )
+        return checkpoint(
+            members.withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
+            .groupBy("property", _json_type(F.col("kind"), F.col("written")[F.col("property")]).alias("json_type"))
+            .agg(F.count("*").alias("feature_count"), F.count_distinct("file_id").alias("file_count"))
+        )
 
 
 def census_geojson_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +110,7 @@ def census_geojson_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_all_properties(spark: SparkSession, folder: str) -> DataFrame:
     """One row per census feature, with a column for every property name found in the documents."""
-    return all_properties(checkpoint(features(tables.census_documents(spark, folder))))
+    return all_properties(features(tables.census_documents(spark, folder)))
 
 
 def census_property_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,19 +118,30 @@ def census_property_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return discover_properties(tables.census_documents(spark, folder))
 
 
-def _with_feature_array(documents: DataFrame) -> DataFrame:
-    """Add ``features``, which is null unless the text is one valid object with such an array.
+@contextmanager
+def _parsing(documents: DataFrame) -> Iterator[DataFrame]:
+    """The documents with ``features``, which is null unless the text is one valid object with such an array.
 
-    The parser stops after the first value and would ignore trailing text. So each document is parsed as
-    the first element of an array, and counts only if its own hash follows as the second.
+    JSON allows a repeated member name, which Spark accepts only under a session setting. So build and run
+    the query inside the block.
     """
-    # JSON allows a repeated member name (the last one counts); by default Spark rejects the document.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # The parser stops after the first value and would ignore trailing text. So each document is parsed as
+    # the first element of an array, and counts only if its own hash follows as the second.
     seal = F.xxhash64("geojson")
     sealed = F.concat(F.lit("["), "geojson", F.lit(","), seal.cast("string"), F.lit("]"))
     whole = F.try_variant_get("parsed", "$[1]", "bigint") == seal
-    return with_computed(documents, parsed=F.try_parse_json(sealed)).withColumn(
-        "features", F.when(whole, F.try_variant_get("parsed", "$[0].features", "array<variant>"))
+    array = F.try_variant_get("parsed", "$[0].features", "array<variant>")
+    with overridden(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        yield with_computed(documents, parsed=F.try_parse_json(sealed)).withColumn("features", F.when(whole, array))
+
+
+def _json_type(kind: Column, written: Column) -> Column:
+    """JSON's word for a VARIANT type. ``written`` is the text of the value, where that was kept."""
+    return (
+        F.when(kind.isNull() | (kind == "VOID"), "null")
+        .when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
+        .when((kind == "BIGINT") | _is_digits(written), "integer")
+        .otherwise("decimal")
     )
 
 

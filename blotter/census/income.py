@@ -4,7 +4,7 @@ A zip's population adds up its blocks' residents, its incidents are those inside
 income is the mean of its readable amounts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain.blocks import in_blocks, residents
@@ -52,8 +52,7 @@ def yearly_correlation(incidents: DataFrame, blocks: DataFrame, incomes: DataFra
     table of all zips by all years is never built.
     """
     zips = store(_comparable_zips(blocks, incomes), mean=F.avg("median_income"), variance=F.var_pop("median_income"))
-    yearly = dated(located(incidents)).groupBy("lat", "lon", F.year("day").alias("year")).count()
-    yearly = checkpoint(yearly)
+    yearly = checkpoint(dated(located(incidents)).groupBy("lat", "lon", F.year("day").alias("year")).count())
     placed = lookup_join(yearly, _in_zips(yearly.select("lat", "lon").distinct(), blocks), ["lat", "lon"])
     counts = placed.groupBy("zip_code", "year").agg(F.sum("count").alias("incidents"))
 

@@ -10,12 +10,10 @@ from blotter.plans.joins import lookup_join
 from blotter.plans.literals import small_table
 from blotter.plans.scratch import scratch_path, store
 from blotter.sources import tables
-from blotter.sources.schemas import INCIDENT_HEADERS
+from blotter.sources.schemas import INCIDENT_HEADERS, INCIDENT_SCHEMA
 from blotter.sources.versions import Versions, matching_paths, read_folders
 
-_SCHEMA = ", ".join(
-    [*(f"{name} string" for name in INCIDENT_HEADERS), "changed_at timestamp_ntz", "update_id bigint", "deleted boolean"]
-)
+_SCHEMA = f"{INCIDENT_SCHEMA}, changed_at timestamp_ntz, update_id bigint, deleted boolean"
 
 
 class IncidentTable:
@@ -41,7 +39,7 @@ class IncidentTable:
         """Store the starting rows."""
         if self.exists():
             raise FileExistsError(f"There already is a table in {self._versions.path}.")
-        self._write(self._conformed(incidents), 0)
+        self._versions.write(_with_series(self._conformed(incidents)), 0, ["series"])
 
     def merge(self, changes: DataFrame) -> None:
         """Let the last change of each report replace all its stored rows, unless a later one already did."""
@@ -54,7 +52,9 @@ class IncidentTable:
         numbers = incoming.frame.select("dr_no")
         untouched = lookup_join(stored.where(original), numbers, ["dr_no"], "left_anti")
         changed = last_changes(stored.where(~original).unionByName(incoming.frame))
-        self._write(untouched.unionByName(changed), self._versions.newest() + 1)
+        # Untouched rows come straight from the files of their series; only the others need gathering.
+        merged = _with_series(untouched).unionByName(_with_series(changed).hint("rebalance", "series"))
+        self._versions.write(merged, self._versions.newest() + 1, ["series"])
 
     def rows(self) -> DataFrame:
         """The current incidents, with the ``update_id`` and ``changed_at`` of the change behind each, if any."""
@@ -70,9 +70,6 @@ class IncidentTable:
         wanted = [path for series, path in current.items() if only is None or series in only]
         return read_folders(self._spark, _SCHEMA, wanted)
 
-    def _write(self, rows: DataFrame, number: int) -> None:
-        self._versions.write(rows.withColumn("series", _series()).hint("rebalance", "series"), number, ["series"])
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         empty = small_table(self._spark, [], _SCHEMA)
         return empty.unionByName(rows, allowMissingColumns=True).select(*INCIDENT_HEADERS, *CHANGE_ORDER, "deleted")
@@ -86,6 +83,10 @@ def crime_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
     return table.rows().select("dr_no", "date_occ", "time_occ", "premis_desc", "status_desc", "lat", "lon", "update_id")
 
 
+def _with_series(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("series", _series())
+
+
 def _series() -> Column:
     """One of at most 101 values."""
     return F.when(F.col("dr_no").rlike("^[0-9]{2}"), F.substring("dr_no", 1, 2)).otherwise("other")

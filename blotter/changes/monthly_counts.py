@@ -12,6 +12,10 @@ from blotter.reports.top_months import rank_months, year_and_month
 from blotter.sources import tables
 from blotter.sources.versions import Versions
 
+_ORIGINALS = "dr_no string, year int, month int"
+_APPLIED = "dr_no string, changed_at timestamp_ntz, update_id bigint, year int, month int"
+_COUNTS = "year int, month int, total_before bigint, total_after bigint, ranking int"
+
 
 class MonthlyCounts:
     """Incidents per month before and after the changes, with each month's ranking in its year.
@@ -23,10 +27,9 @@ class MonthlyCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        month = "year int, month int"
-        self._originals = Versions(spark, f"{path}/originals", f"dr_no string, {month}")
-        self._applied = Versions(spark, f"{path}/applied", f"dr_no string, changed_at timestamp_ntz, update_id bigint, {month}")
-        self._counts = Versions(spark, f"{path}/counts", f"{month}, total_before bigint, total_after bigint, ranking int")
+        self._originals = Versions(spark, f"{path}/originals", _ORIGINALS)
+        self._applied = Versions(spark, f"{path}/applied", _APPLIED)
+        self._counts = Versions(spark, f"{path}/counts", _COUNTS)
 
     def exists(self) -> bool:
         """Whether some run has finished counting the extracts."""

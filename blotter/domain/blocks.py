@@ -7,6 +7,7 @@ from blotter.domain.incidents import locations, summed
 from blotter.functions.arithmetic import positive_part
 from blotter.functions.polygons import bounding_box
 from blotter.operators.containment import covering_pairs
+from blotter.operators.ranking import top_n_per_group
 from blotter.plans.evaluation import with_computed
 
 
@@ -37,9 +38,11 @@ def in_blocks(points: DataFrame, blocks: DataFrame, *properties: str) -> DataFra
     Where blocks overlap or touch, the smallest ``feature_id`` wins. Copies of a block are reduced to
     that one beforehand, so they never multiply the points.
     """
+    shapes = blocks.select("feature_id", *properties, "polygons", F.xxhash64("polygons").alias("_digest"))
+    # Sorting by the digest first spares nearly all comparisons of whole polygons.
+    originals = top_n_per_group(shapes, ["_digest", "polygons"], ["feature_id"], 1).drop("_digest", "ranking")
     first = F.min(F.struct("feature_id", *properties)).alias("block")
-    pairs = covering_pairs(points, blocks.groupBy("polygons").agg(first))
-    return pairs.groupBy(*points.columns).agg(F.min("block").alias("block")).select(*points.columns, "block.*")
+    return covering_pairs(points, originals).groupBy(*points.columns).agg(first).select(*points.columns, "block.*")
 
 
 def incidents_per_block(incidents: DataFrame, blocks: DataFrame) -> DataFrame:

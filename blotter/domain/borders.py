@@ -6,29 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.domain.blocks import rings
-from blotter.functions.polygons import ring_edges
+from blotter.operators.edges import ENDS, each_edge, undirected
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import Stored, checkpoint, store
 
-SEGMENT = ["x1", "y1", "x2", "y2"]
 # What `crossings` charges for going from a block to its neighbour.
 CROSSING_COST = 2
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """The edges of non-zero length with the smaller end first; ``reversed`` tells if that turned them."""
-    start, end = F.array("x1", "y1"), F.array("x2", "y2")
-    turned = dict(zip(SEGMENT, ("x2", "y2", "x1", "y1"), strict=True))
-    proper = edges.dropna(subset=SEGMENT).where(start != end).withColumn("reversed", start > end)
-    return proper.withColumns(
-        {name: F.when(F.col("reversed"), F.col(other)).otherwise(F.col(name)) for name, other in turned.items()}
-    )
-
-
 def segments(blocks: DataFrame, *columns: str) -> DataFrame:
     """The named columns and the two ends of every segment of every ring; a block may repeat a segment."""
-    each_ring = blocks.select(*columns, F.explode(rings()).alias("ring"))
-    return undirected(each_ring.select(*columns, F.inline(ring_edges(F.col("ring"))))).drop("reversed")
+    return undirected(each_edge(blocks.select(*columns, F.explode(rings()).alias("ring")))).drop("reversed")
 
 
 def block_node(feature_id: str) -> Column:
@@ -45,7 +33,7 @@ class Borders:
     """
 
     def __init__(self, blocks: DataFrame, *within: str) -> None:
-        self._key = [*within, *SEGMENT]
+        self._key = [*within, *ENDS]
         self._sides = segments(blocks, "feature_id", *within)
         self._shared = checkpoint(
             self._sides.groupBy(*self._key)
@@ -56,7 +44,7 @@ class Borders:
 
     def pairs(self) -> DataFrame:
         """Each segment with every two blocks, ``a`` below ``b``, that share it."""
-        lower = self._in_crowds.frame.select("segment_id", *SEGMENT, F.col("feature_id").alias("a"))
+        lower = self._in_crowds.frame.select("segment_id", *ENDS, F.col("feature_id").alias("a"))
         upper = self._in_crowds.narrowed(self._in_crowds.frame.selectExpr("segment_id", "feature_id AS b"))
         among_many = lookup_join(lower, upper, ["segment_id"], condition=F.col("a") < F.col("b"))
         return self._between_two().unionByName(among_many.drop("segment_id"))
@@ -78,7 +66,7 @@ class Borders:
         return one_way.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "step")
 
     def _between_two(self) -> DataFrame:
-        return self._shared.where("NOT crowded").select(*SEGMENT, "a", "b")
+        return self._shared.where("NOT crowded").select(*ENDS, "a", "b")
 
     @cached_property
     def _in_crowds(self) -> Stored:

@@ -14,28 +14,32 @@ MILES_PER_DEGREE = EARTH_RADIUS_MILES * math.pi / 180
 Angle = Column | str
 
 
-def great_circle_miles(lat: Angle, lon: Angle, to_lat: Angle, to_lon: Angle) -> Column:
-    """The haversine distance between two points whose coordinates are finite or null.
+def haversine_sql(lat: str, lon: str, to_lat: str, to_lon: str) -> str:
+    """SQL for the haversine of the arc between two points. It grows with their distance and costs less.
 
-    Near the antipode, and for latitudes beyond ±90, rounding can push the haversine just outside
-    0..1; the result is still the distance and never NaN.
+    The arguments here and in the distance functions below are column names or SQL expressions.
     """
-    lat, lon, to_lat, to_lon = map(as_column, (lat, lon, to_lat, to_lon))
-    narrowing = F.cos(F.radians(lat)) * F.cos(F.radians(to_lat))
-    haversine = _haversine(to_lat - lat) + narrowing * _haversine(to_lon - lon)
-    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(math.pi / 2))
-    return half_angle * (2 * EARTH_RADIUS_MILES)
+    north, east = (f"pow(sin(radians(({end}) - ({start})) / 2), 2)" for start, end in ((lat, to_lat), (lon, to_lon)))
+    return f"abs({north} + cos(radians({lat})) * cos(radians({to_lat})) * {east})"
 
 
-def sortable_miles(lat: Angle, lon: Angle, to_lat: Angle, to_lon: Angle) -> Column:
+def miles_of_haversine(haversine: Column) -> Column:
+    """The length of an arc. Near the antipode rounding can push a haversine past 1; that gives no NaN."""
+    return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_MILES)
+
+
+def great_circle_miles(lat: str, lon: str, to_lat: str, to_lon: str) -> Column:
+    """The distance between two points whose coordinates are finite or null."""
+    return miles_of_haversine(F.expr(haversine_sql(lat, lon, to_lat, to_lon)))
+
+
+def sortable_miles(lat: str, lon: str, to_lat: str, to_lon: str) -> Column:
     """The distance for unchecked coordinates: NaN if any is null or NaN.
 
     NaN sorts after every number, whereas null sorts first and would pass for the nearest.
     """
-    total = sum(map(as_column, (lon, to_lat, to_lon)), as_column(lat))
-    return F.when(total.isNull() | F.isnan(total), math.nan).otherwise(
-        great_circle_miles(lat, lon, to_lat, to_lon)
-    )
+    haversine = F.expr(haversine_sql(lat, lon, to_lat, to_lon))
+    return F.when(haversine.isNull() | F.isnan(haversine), math.nan).otherwise(miles_of_haversine(haversine))
 
 
 def miles_to_site() -> Column:
@@ -74,7 +78,3 @@ def longitude_reach(lat: Angle, miles: float) -> Column:
     reach = math.sin(min(miles / EARTH_RADIUS_MILES, math.pi / 2))
     parallel = F.cos(F.radians(lat))
     return F.when(parallel > reach, F.degrees(F.asin(reach / parallel))).otherwise(180.0)
-
-
-def _haversine(degrees: Column) -> Column:
-    return F.pow(F.sin(F.radians(degrees) / 2), 2)

@@ -7,13 +7,6 @@ holes. A ring that does not end where it began is taken as closed.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.text import as_column
-
-# Degrees by which a point written exactly on an edge can miss it once both are rounded to doubles.
-_EDGE_TOLERANCE = 1e-13
-# Larger than any count of crossings, so that one sum tells both whether and how a ring is met.
-_ON_EDGE = 1 << 32
-
 
 def x_of(point: Column) -> Column:
     """The longitude of a point."""
@@ -36,30 +29,19 @@ def bounding_box(points: Column) -> dict[str, Column]:
     }
 
 
-def ring_edges(ring: Column) -> Column:
-    """The edges of a ring, the closing one included, as structs of ``x1``, ``y1``, ``x2``, ``y2``."""
-
-    def edge(start: Column, index: Column) -> Column:
-        end = F.get(ring, (index + 1) % F.size(ring))
-        return F.struct(
-            x_of(start).alias("x1"), y_of(start).alias("y1"), x_of(end).alias("x2"), y_of(end).alias("y2")
-        )
-
-    return F.transform(ring, edge)
-
-
 def signed_ring_area(ring: Column) -> Column:
     """The area inside a ring in square degrees, positive if the ring runs counter-clockwise.
 
-    Coordinates are taken relative to the first point. Products of whole longitudes would cancel
+    It sums the triangles that fan out from the first point. Products of whole longitudes would cancel
     away most digits of a small block's area.
     """
     x, y = x_of(F.get(ring, 0)), y_of(F.get(ring, 0))
 
-    def add_triangle(total: Column, edge: Column) -> Column:
-        return total + (edge["x1"] - x) * (edge["y2"] - y) - (edge["x2"] - x) * (edge["y1"] - y)
+    def doubled_triangle(start: Column, index: Column) -> Column:
+        end = F.get(ring, (index + 1) % F.size(ring))
+        return (x_of(start) - x) * (y_of(end) - y) - (x_of(end) - x) * (y_of(start) - y)
 
-    return F.aggregate(ring_edges(ring), F.lit(0.0), add_triangle) / 2
+    return F.aggregate(F.transform(ring, doubled_triangle), F.lit(0.0), lambda total, part: total + part) / 2
 
 
 def multipolygon_area(polygons: Column | str) -> Column:
@@ -70,32 +52,3 @@ def multipolygon_area(polygons: Column | str) -> Column:
 
     shares = F.flatten(F.transform(F.array_compact(polygons), lambda rings: F.transform(rings, ring_share)))
     return F.aggregate(shares, F.lit(0.0), lambda total, share: total + F.coalesce(share, F.lit(0.0)))
-
-
-def polygon_covers(rings: Column | str, lon: Column | str, lat: Column | str) -> Column:
-    """Whether a point lies in a polygon or on any of its edges. ``rings`` holds their `ring_edges`.
-
-    A ray running east from the point crosses a ring an odd number of times if it starts inside.
-    """
-    x, y = as_column(lon), as_column(lat)
-
-    def add_edge(total: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = (edge[end] for end in ("x1", "y1", "x2", "y2"))
-        side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        on_line = F.abs(side) <= (F.abs(x2 - x1) + F.abs(y2 - y1)) * _EDGE_TOLERANCE
-        return (
-            F.when((y < F.least(y1, y2)) | (y > F.greatest(y1, y2)), total)
-            .when(x.between(F.least(x1, x2), F.greatest(x1, x2)) & on_line, total + _ON_EDGE)
-            .when(((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1)), total + 1)
-            .otherwise(total)
-        )
-
-    def admits(edges: Column, index: Column) -> Column:
-        return F.aggregate(
-            edges,
-            F.lit(0).cast("long"),
-            add_edge,
-            lambda total: (total >= _ON_EDGE) | ((total % 2 == 1) == (index == 0)),
-        )
-
-    return F.array_min(F.transform(rings, admits))

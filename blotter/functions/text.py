@@ -69,11 +69,16 @@ def parse_money(text: Column | str) -> Column:
 
 
 def ascii_upper(text: Column | str) -> Column:
-    """The text with a-z in upper case and every other character as it was."""
-    return F.translate(text, _LOWER, _LOWER.upper())
+    """The text with a-z in upper case and every other character as it was.
+
+    ``upper`` is several times faster than ``translate``, and does the same to text that is all ASCII.
+    """
+    all_ascii = F.octet_length(text) == F.length(text)
+    return F.when(all_ascii, F.upper(text)).otherwise(F.translate(text, _LOWER, _LOWER.upper()))
 
 
 def address_key(address: Column | str) -> Column:
     """An address in comparable form: single spaces, none outside, upper case; null if blank."""
     stripped = F.trim(address)
-    return F.when(stripped != "", ascii_upper(F.regexp_replace(stripped, "  +", " ")))
+    upper = ascii_upper(stripped)
+    return F.when(stripped.contains("  "), F.regexp_replace(upper, "  +", " ")).when(stripped != "", upper)

@@ -65,6 +65,7 @@ _OPTIONS = {
     "--every": dict(metavar="INTERVAL", help='keep running, with a batch at this interval, such as "1 minute"'),
     "--files-per-batch": dict(type=int, default=1000, metavar="N", help="most files in one batch (default: 1000)"),
     "--master": dict(help="Spark master URL, unless spark-submit sets it"),
+    "--conf": dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may be repeated"),
     "analysis": dict(choices=sorted(ANALYSES), metavar="NAME", help="one of: %(choices)s"),
     "stream": dict(choices=[*_INCIDENT_STREAMS, *_FEED_STREAMS], help="the first four read CSV, the others Parquet"),
     "report": dict(choices=["zip-income", "nearest-station"]),
@@ -209,7 +210,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in [*options, "--master"]:
+        for option in [*options, "--master", "--conf"]:
             command.add_argument(option, **_OPTIONS[option])
     return parser.parse_args(argv)
 
@@ -217,7 +218,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = parse_arguments(argv)
-    with start_session(f"blotter {args.command}", args.master) as spark:
+    settings = {key: value for key, _, value in (setting.partition("=") for setting in args.conf)}
+    with start_session(f"blotter {args.command}", args.master, settings) as spark:
         try:
             args.run(spark, args)
         except MissingSourceError as error:

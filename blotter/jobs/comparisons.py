@@ -41,8 +41,8 @@ def side_by_side(results: Mapping[str, Written], column: str) -> DataFrame:
 
 def zip_income_join_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The zip income report under every join strategy; apart from ``join_strategy`` the rows are the same."""
-    results = compare_income_joins(tables.blocks(spark, folder), tables.incomes(spark, folder), Destination.scratch(spark))
-    return side_by_side(results, "join_strategy")
+    blocks, incomes = tables.blocks(spark, folder), tables.incomes(spark, folder)
+    return side_by_side(compare_income_joins(blocks, incomes, Destination.scratch(spark)), "join_strategy")
 
 
 def nearest_station_join_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,18 @@
 """The Spark session of a command-line run. Library users bring their own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# These can be set only before the session starts.
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every column expression takes longer than a small job does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 # Applied only where spark-submit and spark-defaults.conf say nothing.
 _SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -11,10 +20,12 @@ _SQL_DEFAULTS = {
 }
 
 
-def start_session(name: str, master: str | None = None) -> SparkSession:
-    """A session whose streaming state lives on disk and whose checkpoints Spark clears once they are unused."""
-    builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    builder = builder.config("spark.ui.enabled", "false")
+def start_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session whose streaming state lives on disk and whose checkpoints Spark clears once they are unused.
+
+    ``settings`` take precedence over everything that is chosen here.
+    """
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         if not spark.sparkContext.getConf().contains(key):

@@ -37,7 +37,7 @@ def with_nodes_within(points: DataFrame, miles: float) -> DataFrame:
         .withColumn("node_x", F.pmod(F.col("node_x") + half_turn, 2 * half_turn) - half_turn)
         .drop(*ranges)
     )
-    distance = great_circle_miles("lat", "lon", F.col("node_y") / CELLS_PER_DEGREE, F.col("node_x") / CELLS_PER_DEGREE)
+    distance = great_circle_miles("lat", "lon", f"node_y / {CELLS_PER_DEGREE}", f"node_x / {CELLS_PER_DEGREE}")
     return with_computed(nodes, distance_miles=distance).where(F.col("distance_miles") <= miles)
 
 

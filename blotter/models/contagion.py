@@ -10,15 +10,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain.incidents import dated, in_map_cells
 from blotter.functions.dates import month_number
-from blotter.functions.grids import surrounding_cells
-from blotter.plans.joins import lookup_join
+from blotter.plans.joins import even_join, lookup_join
 from blotter.plans.literals import small_table
-from blotter.plans.scratch import checkpoint, store
+from blotter.plans.scratch import Stored, checkpoint, store
 from blotter.sources import tables
 
 
@@ -38,7 +40,14 @@ class Band(NamedTuple):
 BANDS = tuple(Band(same_cell, *days) for same_cell in (True, False) for days in ((1, 1), (2, 3), (4, 7), (8, 14)))
 
 _MEMORY_DAYS = max(band.last_day for band in BANDS)
-_SLOT = ["crm_cd", "cell_y", "cell_x", "day"]
+_SLOT = ["day", "cell_y", "cell_x", "crm_cd"]
+# Per side of a box: the axis, the length along it, and the first and last step at which an incident has an effect.
+_BOX = {
+    "box_y": ("cell_y", 4, -1, 1),
+    "box_x": ("cell_x", 4, -1, 1),
+    "box_day": ("unix_date(day)", 3 * _MEMORY_DAYS, 1, _MEMORY_DAYS),
+}
+_KERNEL = "same_cell boolean, first_day int, last_day int, offspring_per_incident double, added_daily_rate double"
 _MAX_PASSES = 100
 _TOLERANCE = 2e-4
 
@@ -62,8 +71,7 @@ class ContagionModel:
     def kernel(self) -> DataFrame:
         """Per band, the further incidents that one incident brings about, in all and per cell and day."""
         rows = [(*band, weight, weight / band.cell_days) for band, weight in zip(BANDS, self.weights[1:], strict=True)]
-        columns = "same_cell boolean, first_day int, last_day int, offspring_per_incident double, added_daily_rate double"
-        return small_table(self.slots.sparkSession, rows if any(self.weights) else [], columns)
+        return small_table(self.slots.sparkSession, rows if any(self.weights) else [], _KERNEL)
 
     def attribution(self) -> DataFrame:
         """Each incident with the two parts of its rate, the chance that it was triggered, and its likelier origin."""
@@ -98,7 +106,7 @@ def _with_causes(counts: DataFrame) -> DataFrame:
     """Add ``causes``: the rate that the background, and each band, would give the slot if it caused everything."""
     stored = store(counts.withColumn("month", month_number("day")), incidents=F.sum("incidents"))
     counts, total = stored.frame, float(stored.totals["incidents"] or 1)
-    slots = counts.join(_forerunners(counts), _SLOT, "left")
+    slots = counts.join(_forerunners(stored), _SLOT, "left")
     for name, keys in {"in_cell": ["cell_y", "cell_x"], "of_offence": ["crm_cd"], "in_month": ["month"]}.items():
         slots = lookup_join(slots, counts.groupBy(*keys).agg((F.sum("incidents") / total).alias(name)), keys)
     background = total * F.col("in_cell") * F.col("of_offence") * F.col("in_month") / F.dayofmonth(F.last_day("day"))
@@ -106,21 +114,22 @@ def _with_causes(counts: DataFrame) -> DataFrame:
     return slots.select(*_SLOT, "incidents", F.array(background, *boosts).alias("causes"))
 
 
-def _forerunners(counts: DataFrame) -> DataFrame:
-    """Each slot that has any, with the number of earlier incidents in each band."""
+def _forerunners(counts: Stored) -> DataFrame:
+    """Each slot that has any, with the number of earlier incidents in each band.
 
-    def stretch(days_later: int) -> Column:
-        return F.floor((F.unix_date("day") + days_later) / (4 * _MEMORY_DAYS))
+    Slots meet in boxes of a few cells and weeks. A box holds a fixed number of slots at most, however busy it is.
+    """
+    earlier, later = counts.frame, counts.frame.select(*_SLOT)
+    for name, (axis, size, first_step, last_step) in _BOX.items():
+        own, first, last = (F.floor((F.expr(axis) + step) / size) for step in (0, first_step, last_step))
+        earlier, later = earlier.withColumn(name, F.explode(F.sequence(first, last))), later.withColumn(name, own)
+    earlier = earlier.withColumnsRenamed({"cell_y": "from_y", "cell_x": "from_x", "day": "from_day"})
 
-    earlier = counts.withColumn("stretch", F.explode(F.sequence(stretch(1), stretch(_MEMORY_DAYS)))).select(
-        "crm_cd", "stretch", F.col("day").alias("earlier_day"), "incidents", F.inline(surrounding_cells("cell_y", "cell_x"))
-    )
-    later = counts.select(*_SLOT, stretch(0).alias("stretch")).hint("shuffle_hash")
-    lag = F.datediff("day", "earlier_day")
-    in_band = ((F.col("is_own") == band.same_cell) & lag.between(band.first_day, band.last_day) for band in BANDS)
+    lag, steps = F.datediff("day", "from_day"), F.expr("greatest(abs(cell_y - from_y), abs(cell_x - from_x))")
+    in_band = (((steps == 0) == band.same_cell) & lag.between(band.first_day, band.last_day) for band in BANDS)
     return (
-        earlier.join(later, ["crm_cd", "cell_y", "cell_x", "stretch"])
-        .where(lag.between(1, _MEMORY_DAYS))
+        even_join(earlier, counts.narrowed(later, added_columns=len(_BOX)), [*_BOX, "crm_cd"])
+        .where(lag.between(1, _MEMORY_DAYS) & (steps <= 1))
         .groupBy(*_SLOT)
         .agg(F.array(*(F.sum(F.when(test, F.col("incidents"))) for test in in_band)).alias("forerunners"))
     )
@@ -129,16 +138,18 @@ def _forerunners(counts: DataFrame) -> DataFrame:
 def _fitted_weights(slots: DataFrame) -> list[float]:
     """Share each incident among its causes in proportion to their rates, and repeat with those shares."""
     # Slots whose backgrounds agree to 1% and whose boosts are equal act alike, and are merged for the passes.
-    coarse = F.transform("causes", lambda rate, index: F.when(index == 0, F.exp(F.round(F.log(rate), 2))).otherwise(rate))
-    merged = store(slots.groupBy(coarse.alias("causes")).agg(F.sum("incidents").alias("incidents")))
+    background = F.exp(F.round(F.log(F.col("causes")[0]), 2))
+    coarse = F.array_prepend(F.slice("causes", 2, len(BANDS)), background).alias("causes")
+    merged = store(slots.groupBy(coarse).agg(F.sum("incidents").alias("incidents")))
     if not merged.rows:
         return [0.0] * (1 + len(BANDS))
+    vectors = merged.frame.withColumn("causes", array_to_vector("causes"))
+    to_shares = Normalizer(p=1.0, inputCol="rates", outputCol="shares")
+    mean_shares = Summarizer.mean(F.col("shares"), F.col("incidents"))
     weights = np.array([0.8] + [0.2 / len(BANDS)] * len(BANDS))
     for _ in range(_MAX_PASSES):
-        rates = _rates(weights.tolist())
-        per_rate = merged.frame.withColumn("per_rate", F.col("incidents") / sum(rates))
-        caused = np.array(per_rate.agg(*(F.sum(rate * F.col("per_rate")) for rate in rates)).first())
-        weights, previous = caused / caused.sum(), weights
+        rates = ElementwiseProduct(scalingVec=weights, inputCol="causes", outputCol="rates").transform(vectors)
+        weights, previous = to_shares.transform(rates).select(mean_shares).first()[0].toArray(), weights
         if np.abs(weights - previous).max() < _TOLERANCE:
             break
     return weights.tolist()

@@ -31,7 +31,8 @@ def regional_forecast(counts: DataFrame, year: int) -> list[float]:
 
     ``counts`` has ``year``, ``month`` and ``incidents``; one total per calendar month is collected.
     """
-    past = counts.where(F.col("year") < year).groupBy(F.col("year") * 12 + F.col("month") - 1).sum("incidents").collect()
+    month_number = F.col("year") * 12 + F.col("month") - 1
+    past = counts.where(F.col("year") < year).groupBy(month_number).sum("incidents").collect()
     if not past:
         return [0.0] * 12
     numbers, totals = np.array(past).T
@@ -71,7 +72,8 @@ def place_shares(counts: DataFrame, keys: Sequence[str], year: int, *extras: Col
     )
     best = max(trials, key=lambda i: round(stored.totals["fit"][i] or 0.0, 6))
     scale = (stored.totals["at_known_places"] or 1.0) / (stored.totals["score"][best] or 1.0)
-    return stored.narrowed(stored.frame.withColumn("share", F.col("score")[best] * scale).drop("last", "trial", "score"))
+    shares = stored.frame.withColumn("share", F.col("score")[best] * scale)
+    return stored.narrowed(shares.drop("last", "trial", "score"))
 
 
 def monthly_forecast(incidents: DataFrame, year: int = HELD_OUT_YEAR) -> DataFrame:
@@ -89,7 +91,8 @@ def monthly_forecast(incidents: DataFrame, year: int = HELD_OUT_YEAR) -> DataFra
 def cell_forecast(incidents: DataFrame, year: int = HELD_OUT_YEAR, flagged_pct: int = 5) -> DataFrame:
     """Past, actual and forecast totals for each map cell; the top ``flagged_pct`` by forecast are ``flagged``."""
     cell = ["cell_y", "cell_x"]
-    counts = checkpoint(dated(in_map_cells(incidents)).groupBy(*cell, *year_and_month()).agg(F.count("*").alias("incidents")))
+    mapped = dated(in_map_cells(incidents))
+    counts = checkpoint(mapped.groupBy(*cell, *year_and_month()).agg(F.count("*").alias("incidents")))
     cells = place_shares(counts, cell, year, _total_where(F.col("year") == year).alias("actual_total"))
     # Rounding hides the order of summation, so that equal histories tie exactly and go by cell.
     forecast = F.round(F.col("share") * sum(regional_forecast(counts, year)), 6)

@@ -45,7 +45,7 @@ def outbreaks(incidents: DataFrame, spans: Sequence[int] = (1, 3, 7, 14, 28), si
         .withColumn("p_value", tests * F.exp(-F.col("score")))
         .where(F.col("p_value") <= significance)
     )
-    return _strongest_of_overlapping(significant).select(
+    return _strongest_of_overlapping(significant.distinct()).select(
         *_PLACE,
         ((F.col("cell_y") + 0.5) / CELLS_PER_DEGREE).alias("centre_lat"),
         ((F.col("cell_x") + 0.5) / CELLS_PER_DEGREE).alias("centre_lon"),
@@ -67,28 +67,26 @@ def space_time_cluster_scan(spark: SparkSession, folder: str) -> DataFrame:
 def _candidates(counts: DataFrame, spans: Sequence[int], total: int) -> DataFrame:
     """Observed and expected incidents of the runs of ``span`` days that end on a ``day`` with an incident.
 
-    Places are centred on occupied cells. A place has one row per day, so its window is bounded by the calendar.
+    Places are centred on occupied cells. A place has at most nine rows per day, so its window is bounded by
+    the calendar. A candidate appears once for each of those rows.
     """
-    own, incidents = F.when(F.col("is_own"), F.col("incidents")), F.col("incidents")
-    daily = (
-        counts.select("day", "incidents", F.inline(surrounding_cells("cell_y", "cell_x")))
-        .repartition("cell_y", "cell_x")
-        .groupBy("cell_y", "cell_x", "day")
-        .agg(F.sum(own).alias("within_0"), F.sum(incidents).alias("within_1"))
-    )
-    in_time = Window.partitionBy("cell_y", "cell_x").orderBy("day")
+    around = counts.select("day", "incidents", F.inline(surrounding_cells("cell_y", "cell_x")))
+    # One number for the cell makes the sort behind the window much cheaper than two columns do.
+    in_time = Window.partitionBy(F.col("cell_y") * (1 << 32) + F.col("cell_x")).orderBy("day")
+    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def runs(radius: int) -> Column:
-        count = F.sum(f"within_{radius}")
+    def runs(radius: int, incidents: Column) -> Column:
+        count = F.sum(incidents)
         return F.struct(
             F.lit(radius).alias("radius_cells"),
-            F.col(f"within_{radius}").alias("on_day"),
-            count.over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("ever"),
+            incidents.alias("on_day"),
+            count.over(ever).alias("ever"),
             F.array(*(count.over(in_time.rangeBetween(1 - span, 0)) for span in spans)).alias("observed"),
         )
 
+    both_radii = F.array(runs(0, F.when(F.col("is_own"), F.col("incidents"))), runs(1, F.col("incidents")))
     places = (
-        daily.select("cell_y", "cell_x", "day", F.array(runs(0), runs(1)).alias("runs"))
+        around.select("cell_y", "cell_x", "day", both_radii.alias("runs"))
         .where(F.col("runs")[0]["ever"] > 0)
         .select("cell_y", "cell_x", "day", F.inline("runs"))
         .where((F.col("on_day") > 0) & (F.array_max("observed") > 1))

@@ -17,10 +17,10 @@ _PRIOR_INCIDENTS = 2.0
 
 
 def street_probabilities(training: DataFrame, scored: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Each row of ``scored`` with ``is_street`` (null if unknown) and a ``street_probability`` learnt from ``training``.
+    """Each row of ``scored`` with ``is_street`` (null if unknown) and its ``street_probability``.
 
-    The model is a logistic regression on offence, hour, weapon and booking division. Values are hashed,
-    so missing and unseen ones need no special care, and equal training rows are merged into weights.
+    The model is a logistic regression on offence, hour, weapon and booking division, fitted to ``training``.
+    Values are hashed, so missing and unseen ones need no special care, and equal rows are merged into weights.
     It is saved to ``model_path``, by default in the shared folder.
     """
     labelled = _described(training).dropna(subset="is_street")

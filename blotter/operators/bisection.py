@@ -1,0 +1,93 @@
+"""Sharing out a map by recursive coordinate bisection (Berger and Bokhari, 1987).
+
+Each part is split at a line that gives both halves the load of a whole number of owners, and its owners go to
+the half on their side. The line normally crosses the part's longer side. Where one very busy place spoils the
+balance of every such line, it circles that place instead.
+
+All parts of a level are split at once, and the places are only counted into histograms, never sorted.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from blotter.plans.joins import lookup_join
+from blotter.plans.scratch import Stored, checkpoint, store
+
+# A part is cut at one of this many evenly spaced lines of each kind.
+_CUT_LINES = 4096
+# The share of balance that a circle must gain over a straight cut, since it leaves a ring around it.
+_CIRCLE_COST = 0.15
+_OUTLINE = ["south", "north", "west", "east", "peak"]
+
+
+def share_out(places: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add an ``owner`` to each place, so that all owners get compact ground of similar load.
+
+    Places have ``lat``, ``lon`` and a positive ``load``. Owners have ``owner``, and ``lat`` and ``lon`` for
+    where they would like to be. Without owners there are no rows.
+    """
+    places, owners = (checkpoint(frame.withColumn("part", F.lit(1).cast("long"))) for frame in (places, owners))
+    positions = _positions()
+    strips = F.array(*(F.floor(position * _CUT_LINES) for position in positions))
+    along_cut = Window.partitionBy("part").orderBy(F.array(*positions)[F.col("kind")], "owner")
+    while True:
+        outlined = lookup_join(places, _shared_parts(places, owners), ["part"])
+        cuts = store(_best_cuts(outlined.select("*", F.posexplode(strips).alias("kind", "last_strip"))))
+        if not cuts.rows:
+            break
+        places = _halved(places, cuts, strips[F.col("kind")] > F.col("last_strip"))
+        owners = _halved(owners, cuts, F.row_number().over(along_cut) > F.col("first_owners"))
+    # A part that could not be cut, because all its places coincide, may still have several owners.
+    return lookup_join(places, owners.groupBy("part").agg(F.min("owner").alias("owner")), ["part"]).drop("part")
+
+
+def _shared_parts(places: DataFrame, owners: DataFrame) -> DataFrame:
+    """The parts that have several ``owners``, each with the box around its places and the busiest as ``peak``."""
+    return (
+        places.unionByName(owners.select("part", "owner"), allowMissingColumns=True)
+        .groupBy("part")
+        .agg(
+            F.min("lat").alias("south"),
+            F.max("lat").alias("north"),
+            F.min("lon").alias("west"),
+            F.max("lon").alias("east"),
+            F.max(F.struct("load", "lat", "lon")).alias("peak"),
+            F.count("owner").alias("owners"),
+        )
+        .where(F.col("owners") > 1)
+    )
+
+
+def _halved(frame: DataFrame, cuts: Stored, beyond_cut: Column) -> DataFrame:
+    """Move the rows of part p to part 2p, or to 2p + 1 if they lie beyond its cut."""
+    half = 2 * F.col("part") + F.coalesce(beyond_cut.cast("int"), F.lit(0))
+    return checkpoint(lookup_join(frame, cuts, ["part"], "left").withColumn("part", half).select(*frame.columns))
+
+
+def _positions() -> list[Column]:
+    """Where a point lies from 0 to 1 for each kind of cut: along its part's longer side, and out from the peak."""
+    narrowing = F.expr("cos(radians((south + north) / 2))")
+    height, width = F.expr("north - south"), F.expr("east - west") * narrowing
+    upwards, across = F.expr("try_divide(lat - south, north - south)"), F.expr("try_divide(lon - west, east - west)")
+    from_peak = F.hypot(F.expr("lat - peak.lat"), F.expr("lon - peak.lon") * narrowing)
+    return [F.when(height >= width, upwards).otherwise(across), F.try_divide(from_peak, F.hypot(height, width))]
+
+
+def _best_cuts(places: DataFrame) -> DataFrame:
+    """Per part, the ``kind`` of cut, the ``last_strip`` of the first half and its number of ``first_owners``."""
+    strips = places.groupBy("part", *_OUTLINE, "owners", "kind", "last_strip").agg(F.sum("load").alias("load"))
+    in_order = Window.partitionBy("part", "kind").orderBy("last_strip")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share_so_far = F.sum("load").over(in_order) / F.sum("load").over(whole)
+    overload = F.expr("greatest(due / first_owners, (owners - due) / (owners - first_owners))")
+    # Cuts near the middle give squarer parts, which is worth a few percent of balance.
+    lopsidedness = F.expr("pow(2 * first_owners / owners - 1, 2) / 4")
+    cost = F.round(overload + lopsidedness + F.col("kind") * _CIRCLE_COST, 9)
+    return (
+        strips.withColumns({"due": F.col("owners") * share_so_far, "next_strip": F.lead("last_strip").over(in_order)})
+        .dropna(subset="next_strip")
+        .withColumn("first_owners", F.expr("greatest(1, least(round(due), owners - 1))"))
+        .groupBy("part", *_OUTLINE)
+        .agg(F.min(F.struct(cost, "kind", "last_strip", "first_owners")).alias("cut"))
+        .select("part", *_OUTLINE, "cut.kind", "cut.last_strip", "cut.first_owners")
+    )

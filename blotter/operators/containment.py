@@ -7,7 +7,8 @@ one huge polygon costs no more than a small one. A point looks into its cell on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.polygons import bounding_box, polygon_covers, ring_edges
+from blotter.functions.polygons import bounding_box
+from blotter.operators.edges import each_edge
 from blotter.plans.evaluation import with_computed
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import store
@@ -15,13 +16,16 @@ from blotter.plans.scratch import store
 # The cells of a grid are 4 ** level degrees wide.
 _FINEST_LEVEL = -10
 _CELL = ["_level", "_row", "_column"]
+# Degrees by which a point written exactly on an edge can miss it once both are rounded to doubles.
+_EDGE_TOLERANCE = 1e-13
 
 
 def covering_pairs(points: DataFrame, shapes: DataFrame, *, few_points: bool = False) -> DataFrame:
     """Each point (``lat``, ``lon``) with the other columns of every shape whose ``polygons`` cover it.
 
     Edges count and holes do not. A shape appears once for each of its polygons that covers the point.
-    The points may crowd into one cell; with ``few_points`` it is the shapes that may.
+    The rows of ``points`` must be distinct. They may crowd into one cell; with ``few_points`` it is the
+    shapes that may.
     """
     attributes = [name for name in shapes.columns if name != "polygons"]
     filed = store(_under_cells(shapes, attributes), levels=F.collect_set("_level"))
@@ -31,16 +35,34 @@ def covering_pairs(points: DataFrame, shapes: DataFrame, *, few_points: bool = F
         {"_row": F.floor(F.col("lat") / width), "_column": F.floor(F.col("lon") / width)}
     )
     facts, lookup = (filed.frame, probes) if few_points else (probes, filed)
-    in_box = F.col("lat").between(F.col("south"), F.col("north")) & F.col("lon").between(F.col("west"), F.col("east"))
-    boxed = lookup_join(facts, lookup, _CELL, condition=in_box).select(*points.columns, *attributes, "_rings")
-    tested = with_computed(boxed, _covered=polygon_covers(F.transform("_rings", ring_edges), "lon", "lat"))
-    return tested.where("_covered").select(*points.columns, *attributes)
+    in_box = F.expr("lat BETWEEN south AND north AND lon BETWEEN west AND east")
+    boxed = lookup_join(facts, lookup, _CELL, condition=in_box)
+    return _covered(boxed, [*points.columns, *attributes, "_polygon"]).drop("_polygon")
+
+
+def _covered(boxed: DataFrame, pair: list[str]) -> DataFrame:
+    """The pairs whose polygon covers their point.
+
+    A ray running east from the point crosses a ring an odd number of times if it starts inside. Each
+    crossing of a hole toggles that hole's hash, so nothing is left unless the point lies in one.
+    """
+    rings = boxed.select(*pair, F.posexplode("_rings").alias("_ring_no", "ring"))
+    edges = each_edge(rings).where("lat BETWEEN least(y1, y2) AND greatest(y1, y2) AND lon <= greatest(x1, x2)")
+    side = F.expr("(x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)")
+    on_edge = F.expr("lon >= least(x1, x2)") & (F.abs(side) <= F.expr("abs(x2 - x1) + abs(y2 - y1)") * _EDGE_TOLERANCE)
+    crossed = F.expr("(y1 > lat) != (y2 > lat)") & ((side > 0) == F.expr("y2 > y1"))
+    outer = F.col("_ring_no") == 0
+    within_outer = F.bool_or(outer & on_edge) | (F.count_if(outer & crossed) % 2 == 1)
+    toggled = F.bit_xor(F.when(~outer & crossed, F.xxhash64("_ring_no")).otherwise(0))
+    outside_holes = F.bool_or(~outer & on_edge) | (toggled == 0)
+    return edges.groupBy(*pair).agg((within_outer & outside_holes).alias("_covers")).where("_covers").drop("_covers")
 
 
 def _under_cells(shapes: DataFrame, attributes: list[str]) -> DataFrame:
     """One row per polygon and cell that its bounding box touches."""
     polygons = shapes.select(*attributes, F.explode("polygons").alias("_rings"))
-    boxed = with_computed(polygons, **bounding_box(F.get("_rings", 0)))
+    numbered = polygons.withColumn("_polygon", F.monotonically_increasing_id())
+    boxed = with_computed(numbered, **bounding_box(F.get("_rings", 0)))
     south, north, west, east = map(F.col, ("south", "north", "west", "east"))
     extent = F.greatest(north - south, east - west, F.lit(4.0**_FINEST_LEVEL))
     width = F.pow(F.lit(4.0), "_level")

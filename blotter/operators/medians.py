@@ -7,12 +7,15 @@ exactly on a point. All groups advance together, and a group leaves once it is p
 """
 
 import logging
+from collections.abc import Callable
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_MILES, direction_of, unit_vector
+from blotter.operators.ranking import top_n_per_group
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import Stored, checkpoint, store
 
@@ -35,20 +38,19 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """
     points = checkpoint(points)
     searches = store(_starts(points, key))
+    advance = _search_step(points, key)
     finished = []
     for _ in range(_MAX_PASSES):
-        searches = store(_best_candidates(points, searches, key), open=F.count_if("is_open"))
+        searches = store(advance(searches), open=F.count_if("is_open"))
         if not searches.totals["open"]:
             break
         finished.append(searches.frame.where("NOT is_open"))
     else:
         _log.warning("%d medians were still moving after %d passes.", searches.totals["open"], _MAX_PASSES)
 
-    results = searches.frame
-    for earlier in finished:
-        results = results.union(earlier)
     best = F.min(F.struct("mean_miles", "site_lat", "site_lon", "weight")).alias("best")
-    return results.groupBy(key).agg(best).select(key, "best.weight", "best.site_lat", "best.site_lon", "best.mean_miles")
+    results = reduce(DataFrame.union, finished, searches.frame).groupBy(key).agg(best)
+    return results.select(key, "best.weight", "best.site_lat", "best.site_lon", "best.mean_miles")
 
 
 def _starts(points: DataFrame, key: str) -> DataFrame:
@@ -62,38 +64,42 @@ def _starts(points: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _best_candidates(points: DataFrame, searches: Stored, key: str) -> DataFrame:
-    """Each open search at the best of its candidates, with the candidates to try next."""
-    still_open = searches.narrowed(searches.frame.where("is_open").select(key, "search", "candidates"))
-    tried = lookup_join(points, still_open, [key]).select("*", F.inline("candidates"))
-    measured = _seen_from_site(tried).groupBy(key, "search", "site_lat", "site_lon").agg(*_forces())
-    best = F.min(F.struct("mean_miles", F.struct(*measured.columns).alias("row")))["row"].alias("best")
-    chosen = measured.groupBy(key, "search").agg(best).select("best.*")
+def _search_step(points: DataFrame, key: str) -> Callable[[Stored], DataFrame]:
+    """A function that moves each open search to the best of its candidates and lists the ones to try next.
+
+    Its many expressions are built here once, for all passes.
+    """
+    position, bearing, forces = _position_from_site(), _bearing_from_site(), _forces()
     net_pull = F.hypot("pull_east", "pull_north") - F.col("held")
-    return chosen.select(
-        key,
-        "search",
-        "weight",
-        "site_lat",
-        "site_lon",
-        "mean_miles",
-        (net_pull > _FLAT_SLOPE * F.col("weight")).alias("is_open"),
-        F.when(net_pull > 0, _next_candidates(net_pull)).alias("candidates"),
-    )
+    is_open = (net_pull > _FLAT_SLOPE * F.col("weight")).alias("is_open")
+    candidates = F.when(net_pull > 0, _next_candidates(net_pull)).alias("candidates")
+
+    def advance(searches: Stored) -> DataFrame:
+        still_open = searches.narrowed(searches.frame.where("is_open").select(key, "search", "candidates"))
+        tried = lookup_join(points, still_open, [key]).select("*", F.inline("candidates"))
+        seen = tried.withColumns(position).withColumns(bearing)
+        measured = seen.groupBy(key, "search", "site_lat", "site_lon").agg(*forces)
+        chosen = top_n_per_group(measured, [key, "search"], ["mean_miles", "site_lat", "site_lon"], 1)
+        return chosen.select(key, "search", "weight", "site_lat", "site_lon", "mean_miles", is_open, candidates)
 
+    return advance
 
-def _seen_from_site(pairs: DataFrame) -> DataFrame:
-    """Add each point's ``arc`` from the site and, unless it lies on it, its bearing as ``east`` and ``north``."""
+
+def _position_from_site() -> dict[str, Column]:
+    """The point as a unit vector along the site's own ``east``, ``north`` and ``up``."""
     lat, site_lat, turn = F.radians("lat"), F.radians("site_lat"), F.radians(F.col("lon") - F.col("site_lon"))
-    east = F.cos(lat) * F.sin(turn)
-    north = F.cos(site_lat) * F.sin(lat) - F.sin(site_lat) * F.cos(lat) * F.cos(turn)
-    up = F.sin(site_lat) * F.sin(lat) + F.cos(site_lat) * F.cos(lat) * F.cos(turn)
-    sideways = F.sqrt(F.col("east") * F.col("east") + F.col("north") * F.col("north"))
-    return (
-        pairs.withColumns({"east": east, "north": north, "up": up})
-        .withColumn("arc", F.atan2(sideways, "up"))
-        .withColumns({way: F.when(F.col("arc") > _ON_SITE, F.try_divide(way, sideways)) for way in ("east", "north")})
-    )
+    return {
+        "east": F.cos(lat) * F.sin(turn),
+        "north": F.cos(site_lat) * F.sin(lat) - F.sin(site_lat) * F.cos(lat) * F.cos(turn),
+        "up": F.sin(site_lat) * F.sin(lat) + F.cos(site_lat) * F.cos(lat) * F.cos(turn),
+    }
+
+
+def _bearing_from_site() -> dict[str, Column]:
+    """From that vector, the point's ``arc`` and, unless it lies on the site, its bearing as ``east`` and ``north``."""
+    sideways = F.expr("sqrt(east * east + north * north)")
+    arc = F.atan2(sideways, "up")
+    return {"arc": arc, **{way: F.when(arc > _ON_SITE, F.try_divide(way, sideways)) for way in ("east", "north")}}
 
 
 def _forces() -> list[Column]:
@@ -121,7 +127,8 @@ def _next_candidates(net_pull: Column) -> Column:
     # A little added bend keeps Newton's step finite when the points lie along one line.
     bend_east, bend_north = (F.col(bend) + stiffness / 256 for bend in ("bend_east", "bend_north"))
     determinant = bend_east * bend_north - twist * twist
-    newton = F.array((bend_north * east - twist * north) / determinant, (bend_east * north - twist * east) / determinant)
+    newton_east, newton_north = bend_north * east - twist * north, bend_east * north - twist * east
+    newton = F.array(newton_east / determinant, newton_north / determinant)
     steps = F.array(newton, *(F.array(east * safe * factor, north * safe * factor) for factor in (1, 4, 32)))
     moved = F.transform(steps, lambda step: _stepped(step[0], step[1]))
     return F.array_distinct(F.array_append(moved, _site(F.col("strongest_lat"), F.col("strongest_lon"))))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import great_circle_miles, wrapped
+from blotter.functions.geo import haversine_sql, miles_of_haversine, wrapped
 from blotter.operators.site_grid import Site, nearest_by_grid
 from blotter.operators.site_search import nearest_by_search
 from blotter.plans.joins import lookup_join
@@ -44,10 +44,13 @@ def with_nearest_sites(
     return lookup_join(keyed, lookup, ["_lat", "_lon"], strategy=strategy).drop("_lat", "_lon")
 
 
-def with_nearest_site(points: DataFrame, sites: DataFrame, label: str, *, slack_miles: float = 0.0) -> DataFrame:
+def with_nearest_site(
+    points: DataFrame, sites: DataFrame, label: str, *, slack_miles: float = 0.0, strategy: str = "auto"
+) -> DataFrame:
     """Add the ``label`` of the site nearest to each point, and ``distance_miles``."""
-    matched = with_nearest_sites(points, sites, label, slack_miles=slack_miles)
-    return matched.select(*points.columns, F.inline("nearest")).drop("tie").withColumnRenamed("label", label)
+    matched = with_nearest_sites(points, sites, label, slack_miles=slack_miles, strategy=strategy)
+    found = {"distance_miles": F.expr("nearest[0].distance_miles"), label: F.expr("nearest[0].label")}
+    return matched.withColumns(found).drop("nearest")
 
 
 def with_miles_to_label(points: DataFrame, sites: DataFrame, label: str) -> DataFrame:
@@ -59,8 +62,9 @@ def with_miles_to_label(points: DataFrame, sites: DataFrame, label: str) -> Data
     counts = sites.groupBy(label).count()
     if counts.where(F.col("count") > CELL_SITES.of(points.sparkSession)).isEmpty():
         grouped = _in_range(sites).groupBy(label).agg(F.collect_list(F.struct("site_lat", "site_lon")).alias("_sites"))
-        miles = F.transform("_sites", lambda site: great_circle_miles("lat", "lon", site["site_lat"], site["site_lon"]))
-        return lookup_join(points, grouped, [label], "left").withColumn("distance_miles", F.array_min(miles)).drop("_sites")
+        least = F.expr(f"array_min(transform(_sites, s -> {haversine_sql('lat', 'lon', 's.site_lat', 's.site_lon')}))")
+        met = lookup_join(points, grouped, [label], "left")
+        return met.withColumn("distance_miles", miles_of_haversine(least)).drop("_sites")
 
     marked = checkpoint(lookup_join(points, counts.select(label, F.lit(True).alias("_has_sites")), [label], "left"))
     found = nearest_by_search(marked.where("_has_sites"), sites.withColumn("label", F.col(label)), keys=[label])

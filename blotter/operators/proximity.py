@@ -4,7 +4,7 @@ Points have ``lat`` and ``lon``; sites have ``site_lat`` and ``site_lon``.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,9 @@ from blotter.operators.cells import CellGrid
 from blotter.operators.ranking import top_n_per_group
 from blotter.operators.tiles import CHILD, RADIUS, SIZE, TILE
 from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import Stored, store
+from blotter.plans.scratch import Stored, checkpoint, store
 from blotter.plans.settings import CELL_SITES
 
-_PLACE = "_place"
-
 
 def pairs_within(points: DataFrame, sites: DataFrame, miles: float) -> DataFrame:
     """Each point with every site at most ``miles`` away, and their ``distance_miles``.
@@ -39,25 +37,25 @@ class SiteGroups:
 
     A point is compared with a fixed number of a group's sites at most. Where those do not settle the
     question, the group is searched through nested tiles, so the answer is exact and a crowd of
-    points beside a crowd of sites never yields all their pairs. Pass ``sites`` already stored.
+    points beside a crowd of sites never yields all their pairs.
     """
 
-    def __init__(self, sites: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, sites: Stored, keys: Sequence[str]) -> None:
         self._sites, self._keys = sites, list(keys)
-        self._limit = CELL_SITES.of(sites.sparkSession)
-        scattered = [F.xxhash64(*sites.columns), *sites.columns]
-        first = top_n_per_group(sites, keys, scattered, self._limit + 1, _PLACE)
-        self._first: Stored = store(first, crowded=F.count_if(F.col(_PLACE) > self._limit))
+        self._limit = CELL_SITES.of(sites.frame.sparkSession)
+        self._crowds = store(sites.frame.groupBy(*keys).count().where(F.col("count") > self._limit).drop("count"))
 
     @property
     def crowded(self) -> bool:
         """Whether some group has more sites than are compared one by one."""
-        return self._first.totals["crowded"] > 0
+        return self._crowds.rows > 0
 
-    @property
+    @cached_property
     def representatives(self) -> DataFrame:
         """All sites of the small groups, and a scattered few of each crowded group."""
-        return self._first.frame.drop(_PLACE)
+        if not self.crowded:
+            return self._sites.frame
+        return lookup_join(self._sites.frame, self._crowds, self._keys, "left_anti").unionByName(self._scouts.frame)
 
     def reached_by(self, points: DataFrame, miles: float, condition: Column | None = None) -> DataFrame:
         """The points within ``miles`` of a site that has their keys and meets ``condition`` with them.
@@ -65,23 +63,32 @@ class SiteGroups:
         A point may be returned more than once.
         """
         near = miles_to_site() <= miles if condition is None else condition & (miles_to_site() <= miles)
-        representatives = self._first.narrowed(self.representatives)
-        found = lookup_join(points, representatives, self._keys, "left_semi", condition=near)
+        found = lookup_join(points, self._sites.narrowed(self.representatives), self._keys, "left_semi", condition=near)
         if not self.crowded:
             return found
-        crowds = self._first.frame.where(F.col(_PLACE) > self._limit).select(*self._keys)
-        at_crowds = lookup_join(points, crowds, self._keys, "left_semi")
-        unsettled = lookup_join(at_crowds, representatives, self._keys, "left_anti", condition=near)
-        return reduce(DataFrame.unionByName, self._search(unsettled, miles, condition), found)
+        at_crowds = lookup_join(points, self._crowds, self._keys, "left_semi")
+        unsettled = store(lookup_join(at_crowds, self._scouts, self._keys, "left_anti", condition=near))
+        if not unsettled.rows:
+            return found
+        return reduce(DataFrame.unionByName, self._search(unsettled.frame, miles, condition), found)
+
+    @cached_property
+    def _in_crowds(self) -> DataFrame:
+        return checkpoint(lookup_join(self._sites.frame, self._crowds, self._keys, "left_semi"))
+
+    @cached_property
+    def _scouts(self) -> Stored:
+        scattered = [F.xxhash64(*self._in_crowds.columns), *self._in_crowds.columns]
+        return store(top_n_per_group(self._in_crowds, self._keys, scattered, self._limit).drop("ranking"))
 
     def _search(self, points: DataFrame, miles: float, condition: Column | None) -> list[DataFrame]:
         """Accept tiles wholly in reach, drop those wholly out of reach, and open the others."""
-        kinds = [name for name in self._sites.columns if name not in ("site_lat", "site_lon")]
+        kinds = [name for name in self._in_crowds.columns if name not in ("site_lat", "site_lon")]
         level = next(
             (level for level in range(tiles.LAST_LEVEL) if tiles.tile_degrees(level) * MILES_PER_DEGREE <= 2 * miles),
             tiles.LAST_LEVEL,
         )
-        circles = tiles.enclosing_circles(self._sites, [*kinds, tiles.tile_of_site(level).alias(CHILD)])
+        circles = tiles.enclosing_circles(self._in_crowds, [*kinds, tiles.tile_of_site(level).alias(CHILD)])
         met = lookup_join(points, circles, self._keys, condition=condition)
         carried = list(dict.fromkeys([*points.columns, *kinds]))
         found = []
@@ -97,8 +104,8 @@ class SiteGroups:
             undecided = judged.frame.where(~F.col("_inside")).join(accepted, points.columns, "left_anti")
             undecided = undecided.drop(SIZE, "_inside")
             if largest <= self._limit or level == tiles.LAST_LEVEL:
-                members = tiles.sites_of_small_tiles(self._sites, kinds, level, largest)
+                members = tiles.sites_of_small_tiles(self._in_crowds, kinds, level, largest)
                 last = lookup_join(undecided, members, [*kinds, TILE], "left_semi", condition=miles_to_site() <= miles)
                 return [*found, last.select(*points.columns)]
-            met = lookup_join(undecided, tiles.child_tiles(self._sites, kinds, level), [*kinds, TILE])
+            met = lookup_join(undecided, tiles.child_tiles(self._in_crowds, kinds, level), [*kinds, TILE])
             level += 1

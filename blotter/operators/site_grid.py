@@ -1,6 +1,6 @@
 """Nearest sites by table lookup, for a small set of sites such as police stations.
 
-The globe is cut into a fixed number of cells, small where the sites are dense and ever wider away
+The globe is cut into a bounded number of cells, small where the sites are dense and ever wider away
 from them. Each cell lists the few sites that can be nearest anywhere inside it. A point then needs
 one equi-join on its cell and a handful of distances: no pair table and no shuffle.
 """
@@ -15,15 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import EARTH_RADIUS_MILES, great_circle_miles, on_globe
+from blotter.functions.geo import EARTH_RADIUS_MILES, haversine_sql, miles_of_haversine, on_globe
+from blotter.plans.evaluation import with_computed
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import Stored
 
-_STEPS = 80
+# The grid has this many steps along each axis per square root of the sites, within the two limits.
+_STEPS_PER_ROOT, _FEWEST_STEPS, _MOST_STEPS = 5, 16, 96
 # Points with angles out of range go to this extra cell, which lists every site.
-_OFF_GRID = _STEPS * _STEPS
+_OFF_GRID = -1
 _SMALLEST_SCALE_DEGREES = 0.01
 _ROUNDING = 1e-12
+# Spark interprets lambdas instead of compiling them, so up to this many candidates are written out.
+_COMPILED_CANDIDATES = 8
 
 
 class Site(NamedTuple):
@@ -41,21 +45,23 @@ class _Axis:
     centre: float
     scale: float
     limit: float
+    steps: int
 
     @classmethod
     def around(cls, degrees: np.ndarray, limit: float) -> "_Axis":
         in_range = degrees.clip(-limit, limit)
         centre = float(np.median(in_range))
-        scale = float(np.quantile(np.abs(in_range - centre), 0.2))
-        return cls(centre, max(scale, _SMALLEST_SCALE_DEGREES), limit)
+        scale = max(float(np.quantile(np.abs(in_range - centre), 0.2)), _SMALLEST_SCALE_DEGREES)
+        steps = int(np.clip(_STEPS_PER_ROOT * math.sqrt(len(degrees)), _FEWEST_STEPS, _MOST_STEPS))
+        return cls(centre, scale, limit, steps)
 
     def borders(self) -> np.ndarray:
-        return self.centre + self.scale * np.sinh(np.linspace(*self._ends(), _STEPS + 1))
+        return self.centre + self.scale * np.sinh(np.linspace(*self._ends(), self.steps + 1))
 
     def step_of(self, degrees: Column) -> Column:
         low, high = self._ends()
-        position = (F.asinh((degrees - self.centre) / self.scale) - low) * (_STEPS / (high - low))
-        return F.least(position.cast("int"), F.lit(_STEPS - 1))
+        position = (F.asinh((degrees - self.centre) / self.scale) - low) * (self.steps / (high - low))
+        return F.least(position.cast("int"), F.lit(self.steps - 1))
 
     def _ends(self) -> tuple[float, float]:
         low, high = (math.asinh((end - self.centre) / self.scale) for end in (-self.limit, self.limit))
@@ -66,38 +72,54 @@ def nearest_by_grid(
     points: DataFrame, sites: Sequence[Site], k: int = 1, slack_miles: float = 0.0, strategy: str = "auto"
 ) -> DataFrame:
     """Add ``nearest`` as `blotter.operators.nearest.with_nearest_sites` describes it, for some sites."""
-    labels = sorted({site.label for site in sites}, key=lambda label: (label is None, label))
-    rank_of = {label: rank for rank, label in enumerate(labels)}
-    ranks = np.array([rank_of[site.label] for site in sites], dtype=np.int32)
-    lats, lons = np.array([site.lat for site in sites]), np.array([site.lon for site in sites])
+    labels, lats, lons = zip(*sorted(sites, key=lambda site: (site.label is None, site.label)), strict=True)
+    rank_of = {label: rank for rank, label in enumerate(dict.fromkeys(labels))}
+    lats, lons, ranks = np.array(lats), np.array(lons), np.array([rank_of[label] for label in labels], dtype=np.int32)
     rows, columns = _Axis.around(lats, 90), _Axis.around(lons, 180)
 
     possible = _possible_sites(rows, columns, _unit_vectors(lats, lons), ranks, k, slack_miles)
-    fields = {"lat": lats, "lon": lons, "rank": ranks, "label": [site.label for site in sites]}
-    table = _candidate_table(points.sparkSession, possible, fields)
+    table = _candidate_table(points.sparkSession, possible, {"lat": lats, "lon": lons, "tie": ranks, "label": labels})
 
-    cell = rows.step_of(F.col("lat")) * _STEPS + columns.step_of(F.col("lon"))
-    placed = points.withColumn("_cell", F.coalesce(F.when(on_globe("lat", "lon"), cell), F.lit(_OFF_GRID)))
-    met = lookup_join(placed, table, ["_cell"], strategy=strategy)
-    return met.withColumn("nearest", _closest(F.col("_candidates"), k)).drop("_cell", "_candidates")
+    cell = rows.step_of(F.col("lat")) * columns.steps + columns.step_of(F.col("lon"))
+    placed = points.withColumn("_cell", F.when(on_globe("lat", "lon"), cell).otherwise(_OFF_GRID))
+    measured = lookup_join(placed, table, ["_cell"], strategy=strategy).withColumn("_haversines", _haversines())
+    chosen = _with_closest(measured) if k == 1 else _with_closest_labels(measured, k)
+    return chosen.select(*points.columns, "nearest")
 
 
-def _closest(candidates: Column, k: int) -> Column:
-    """The closest candidate of each of the ``k`` closest labels, in order."""
+def _haversines() -> Column:
+    """How far the point is from each of its ``_candidates``; nulls may follow."""
 
-    def measure(site: Column) -> Column:
-        miles = great_circle_miles("lat", "lon", site["lat"], site["lon"])
-        return F.struct(miles.alias("distance_miles"), site["rank"].alias("tie"), site["label"].alias("label"))
+    def to(site: str) -> str:
+        return haversine_sql("lat", "lon", f"{site}.lat", f"{site}.lon")
 
-    def keep_new_label(kept: Column, site: Column) -> Column:
-        wanted = (F.size(kept) < k) & ~F.array_contains(kept["tie"], site["tie"])
-        return F.when(wanted, F.concat(kept, F.array(site))).otherwise(kept)
+    written_out = ", ".join(to(f"get(_candidates, {index})") for index in range(_COMPILED_CANDIDATES))
+    few = F.size("_candidates") <= _COMPILED_CANDIDATES
+    return F.when(few, F.expr(f"array({written_out})")).otherwise(F.expr(f"transform(_candidates, s -> {to('s')})"))
 
-    measured = F.transform(candidates, measure)
-    if k == 1:
-        return F.array(F.array_min(measured))
-    nothing = F.transform(F.slice(candidates, 1, 0), measure)
-    return F.aggregate(F.sort_array(measured), nothing, keep_new_label)
+
+def _with_closest(measured: DataFrame) -> DataFrame:
+    """Candidates are in order of label, so the first one at the least distance wins a tie."""
+    site = F.expr("element_at(_candidates, int(array_position(_haversines, array_min(_haversines))))")
+    closest = with_computed(measured, _site=site, _haversine=F.array_min("_haversines"))
+    return closest.withColumn("nearest", F.array(_match("_haversine", "_site")))
+
+
+def _with_closest_labels(measured: DataFrame, k: int) -> DataFrame:
+    """Sort the candidates, and take the first of each of the first ``k`` labels."""
+    zipped = F.arrays_zip(F.col("_haversines").alias("haversine"), "_candidates.tie", "_candidates.label")
+    in_order = measured.withColumn("_sorted", F.sort_array(F.slice(zipped, 1, F.size("_candidates"))))
+    ranked = in_order.withColumn("_ties", F.array_distinct("_sorted.tie"))
+    picks = {
+        f"_pick_{index}": F.expr(f"element_at(_sorted, int(array_position(_sorted.tie, get(_ties, {index}))))")
+        for index in range(k)
+    }
+    matches = F.array(*(_match(f"{pick}.haversine", pick) for pick in picks))
+    return with_computed(ranked.withColumns(picks), nearest=F.slice(matches, 1, F.size("_ties")))
+
+
+def _match(haversine: str, site: str) -> Column:
+    return F.struct(miles_of_haversine(F.col(haversine)).alias("distance_miles"), f"{site}.tie", f"{site}.label")
 
 
 def _possible_sites(
@@ -126,7 +148,7 @@ def _possible_sites(
             rivals[cells, leader] = True
         possible |= rivals
         contenders[ranks[leader, None] == ranks] = -np.inf
-    return np.vstack([possible, np.ones(len(sites), dtype=bool)])
+    return np.vstack([np.ones(len(sites), dtype=bool), possible])
 
 
 def _cell_circles(lat_borders: np.ndarray, lon_borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,12 +166,11 @@ def _unit_vectors(lats: np.ndarray, lons: np.ndarray) -> np.ndarray:
 
 
 def _candidate_table(spark: SparkSession, possible: np.ndarray, fields: dict[str, Sequence]) -> Stored:
-    """One row per cell with the array of its possible sites."""
+    """One row per cell, starting with the extra one, with the array of its possible sites."""
     arrays = [pa.array(values) for values in fields.values()]
     typed = [array.cast(pa.string()) if pa.types.is_null(array.type) else array for array in arrays]
     listed = pa.StructArray.from_arrays(typed, names=list(fields)).take(possible.nonzero()[1])
     offsets = np.concatenate([[0], possible.sum(axis=1).cumsum()]).astype(np.int32)
-    table = pa.table(
-        {"_cell": np.arange(len(possible), dtype=np.int32), "_candidates": pa.ListArray.from_arrays(offsets, listed)}
-    )
+    cells = np.arange(len(possible), dtype=np.int32) + _OFF_GRID
+    table = pa.table({"_cell": cells, "_candidates": pa.ListArray.from_arrays(offsets, listed)})
     return Stored(spark.createDataFrame(table), table.num_rows, table.nbytes)

@@ -13,6 +13,5 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     where the filter mentions it, so a parsed and range-checked number is parsed three or four times.
     A filter cannot pass the generator of a one-element array, which stays inside generated code.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    generated = frame.withColumn(_VALUES, F.explode(F.array(values)))
-    return generated.withColumns({name: F.col(_VALUES)[name] for name in columns}).drop(_VALUES)
+    generated = frame.withColumns(columns).withColumn(_VALUES, F.explode(F.array(F.struct(*columns))))
+    return generated.withColumns({name: F.col(f"{_VALUES}.{name}") for name in columns}).drop(_VALUES)

@@ -20,9 +20,9 @@ _SALT = "_salt"
 _log = logging.getLogger(__name__)
 
 
-def fits_broadcast(stored: Stored) -> bool:
-    """Whether the measured rows are small enough to copy to every executor."""
-    return stored.size <= BROADCAST_BYTES.of(stored.frame.sparkSession)
+def fits_broadcast(stored: Stored, shares: int = 1) -> bool:
+    """Whether the measured rows, or one of so many equal shares, are small enough for any executor's memory."""
+    return stored.size <= shares * BROADCAST_BYTES.of(stored.frame.sparkSession)
 
 
 def lookup_join(
@@ -45,15 +45,16 @@ def lookup_join(
     * ``shuffle_replicate_nl`` spreads all facts evenly and repeats the whole lookup for each share.
       That moves the data as Spark's hint of this name does, but matches by key, not pair by pair.
 
-    A lookup is measured before it is copied, and shuffled instead if it proves too large.
+    A lookup is measured before it is copied. If it proves too large it is shuffled instead: into hash
+    tables while each partition's share would still fit a broadcast, and into a merge join beyond that.
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {', '.join(JOIN_STRATEGIES)}.")
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
     if strategy not in ("merge", "shuffle_hash") and not fits_broadcast(stored):
         if strategy != "auto":
-            _log.warning("%d bytes are too many for a %s join; using merge.", stored.size, strategy)
-        strategy = "merge"
+            _log.warning("%d bytes are too many for a %s join; shuffling by key instead.", stored.size, strategy)
+        strategy = _strategy_for(stored)
 
     if strategy in ("auto", "broadcast"):
         return _join(facts, F.broadcast(stored.frame), keys, how, condition)
@@ -63,6 +64,17 @@ def lookup_join(
     return _join(left, right.hint(hint), salted_keys, how, condition).drop(_SALT)
 
 
+def even_join(left: DataFrame, right: Stored, keys: Sequence[str]) -> DataFrame:
+    """An inner join on keys that by their nature cannot be hot, planned by the measured size of ``right``."""
+    return _join(left, right.frame.hint(_strategy_for(right)), keys, "inner", None)
+
+
+def _strategy_for(lookup: Stored) -> str:
+    if fits_broadcast(lookup):
+        return "broadcast"
+    return "shuffle_hash" if fits_broadcast(lookup, SHUFFLE_PARTITIONS.of(lookup.frame.sparkSession)) else "merge"
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], everywhere: bool
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -24,9 +24,9 @@ class Stored:
     size: int
     totals: Mapping[str, Any] = field(default_factory=dict)
 
-    def narrowed(self, frame: DataFrame) -> "Stored":
-        """Part of these rows or columns, for which the measured size is still an upper bound."""
-        return Stored(frame, self.rows, self.size, self.totals)
+    def narrowed(self, frame: DataFrame, added_columns: int = 0) -> "Stored":
+        """Part of these rows or columns, perhaps with added numeric columns. The size stays an upper bound."""
+        return Stored(frame, self.rows, self.size + self.rows * added_columns * _SLOT_BYTES, self.totals)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,7 @@
 """Tuning settings, read from the session. They choose between plans and never change a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -27,3 +29,14 @@ CELL_SITES = Setting("spark.blotter.cellSites", 64)
 # The most graph edges that one task holds in memory.
 TASK_EDGES = Setting("spark.blotter.taskEdges", 250_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a Spark SQL setting another value for the actions inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

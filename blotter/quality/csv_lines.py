@@ -30,7 +30,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> Da
     """
     names = F.transform("header", ascii_upper)
     positions = (F.array_position(names, INCIDENT_HEADERS[name].upper()).cast("int").alias(name) for name in columns)
-    layouts = _headers(lines.where(F.col("line_no") == 1)).select("file_name", F.size("header").alias("width"), *positions)
+    headers = _headers(lines.where(F.col("line_no") == 1))
+    layouts = headers.select("file_name", F.size("header").alias("width"), *positions)
     laid_out = lookup_join(lines.where(_is_data()), layouts, ["file_name"], "left")
     split = with_computed(laid_out, fields=F.when(F.col("width").isNotNull(), raw_fields("line_text")))
     shape = (
@@ -75,6 +76,7 @@ def _is_data() -> Column:
 def _headers(lines: DataFrame, *totals: Column) -> DataFrame:
     """Each file that has a usable header, with its names as the array ``header``."""
     first_line = F.min_by("line_text", F.when(F.col("line_no") == 1, F.col("line_id")))
-    files = lines.groupBy("file_name").agg(F.regexp_replace(first_line, f"^{_BYTE_ORDER_MARK}", "").alias("text"), *totals)
+    text = F.regexp_replace(first_line, f"^{_BYTE_ORDER_MARK}", "").alias("text")
+    files = lines.groupBy("file_name").agg(text, *totals)
     parsed = with_computed(files.where(F.col("text") != ""), header=F.transform(raw_fields("text"), unquoted))
     return parsed.where(F.col("header").isNotNull()).drop("text")

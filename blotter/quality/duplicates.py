@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.domain.incidents import dated, located, summed, timed
+from blotter.functions.text import trimmed
+from blotter.operators.repeats import possible_repeats
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import checkpoint
 from blotter.sources import tables
@@ -18,7 +20,7 @@ def repeated_numbers(archive: DataFrame, recent: DataFrame) -> DataFrame:
         recent.select("dr_no", *VERSION_COLUMNS, F.lit(False))
     )
     versions = (
-        rows.where(F.col("dr_no").isNotNull())
+        possible_repeats(rows.where(F.col("dr_no").isNotNull()), ["dr_no"])
         .groupBy("dr_no", *VERSION_COLUMNS)
         .agg(F.count_if("archived").alias("archive_rows"), F.count_if(~F.col("archived")).alias("recent_rows"))
     )
@@ -46,8 +48,12 @@ def double_entries(incidents: DataFrame, minutes: int = 30) -> DataFrame:
     at most 1,440 rows per day, offence and place, and no pairs are formed.
     """
     event = ["day", "crm_cd", "lat", "lon"]
-    usable = timed(dated(located(incidents.dropna(subset=["dr_no", "crm_cd"]))))
-    rows = checkpoint(usable.select(*event, "minute", "dr_no"))
+    # Rows of one event agree in these lenient readings too, so only the rows that do are parsed strictly.
+    roughly = [F.substring(trimmed("date_occ"), 1, len("yyyy-MM-dd")), "crm_cd"]
+    roughly += [F.col(axis).try_cast("double") for axis in ("lat", "lon")]
+    needed = incidents.select("dr_no", "date_occ", "time_occ", "crm_cd", "lat", "lon")
+    suspects = possible_repeats(needed.dropna(), roughly)
+    rows = checkpoint(timed(dated(located(suspects))).select(*event, "minute", "dr_no"))
     around = Window.partitionBy(*event).orderBy("minute").rangeBetween(-minutes, minutes)
     firsts = (
         rows.groupBy(*event, "minute")

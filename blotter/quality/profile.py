@@ -16,18 +16,22 @@ from blotter.sources import tables
 def column_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per source and column: its nulls, blanks, exact distinct count, longest and most frequent value.
 
-    One scan counts each distinct value, and every figure follows from those counts.
+    One scan counts each distinct value, and every figure follows from those counts. Until then a column
+    goes by a number, which is much cheaper to hash and shuffle than its two names.
     """
-    values = _each_source(sources, lambda table: table.unpivot([], table.columns, "column_name", "value"))
-    counts = values.groupBy("source", "column_name", "value").agg(F.count("*").alias("rows"))
+    columns, parts = [], []
+    for source, table in sources.items():
+        cells = table.select(F.posexplode(F.array("*")).alias("index", "value"))
+        parts.append(cells.select((F.col("index") + len(columns)).alias("number"), "value"))
+        columns += [[source, name] for name in table.columns]
+    counts = reduce(DataFrame.union, parts).groupBy("number", "value").agg(F.count("*").alias("rows"))
     # A placeholder per column keeps the columns of an empty source in the profile.
-    placeholders = [(source, name, None, 0) for source, table in sources.items() for name in table.columns]
-    counts = counts.union(
-        small_table(counts.sparkSession, placeholders, "source string, column_name string, value string, rows bigint")
-    )
+    placeholders = [(number, None, 0) for number in range(len(columns))]
+    counts = counts.union(small_table(counts.sparkSession, placeholders, "number int, value string, rows bigint"))
+
     value, rows = F.col("value"), F.col("rows")
     top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("fewness"), value)))
-    return counts.groupBy("source", "column_name").agg(
+    figures = counts.groupBy("number").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
         F.sum(F.when(F.trim(value) == "", rows).otherwise(0)).alias("blank_count"),
@@ -36,6 +40,8 @@ def column_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
         top["value"].alias("top_value"),
         F.coalesce(-top["fewness"], F.lit(0)).alias("top_count"),
     )
+    names = F.lit(columns)[F.col("number")]
+    return figures.select(names[0].alias("source"), names[1].alias("column_name"), "*").drop("number")
 
 
 def drop_audit(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.domain.incidents import with_coordinates
 from blotter.domain.stations import station_sites
 from blotter.functions.text import empty_to_null
-from blotter.operators.nearest import with_nearest_sites
+from blotter.operators.nearest import with_nearest_site
 from blotter.sources import tables
 from blotter.sources.sinks import Destination, Written, publish_report
 
@@ -26,8 +26,7 @@ def nearest_stations(incidents: DataFrame, stations: DataFrame, strategy: str =
     rows = incidents.select(empty_to_null("dr_no").alias("crime_id"), "lat", "lon")
     points = with_coordinates(rows).dropna(subset=["lat", "lon"])
     sites = station_sites(stations).withColumn("division", empty_to_null("division"))
-    matched = with_nearest_sites(points, sites, "division", strategy=strategy)
-    return closest_per_incident(matched.select("crime_id", F.inline("nearest")).withColumnRenamed("label", "division"))
+    return closest_per_incident(with_nearest_site(points, sites, "division", strategy=strategy))
 
 
 def station_summary(incidents: DataFrame, stations: DataFrame, strategy: str = "auto") -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.domain.incidents import in_period, street_counts, summed
+from blotter.domain.incidents import street_counts, summed
 from blotter.functions.arithmetic import percent
-from blotter.functions.clock import PERIODS, Period
+from blotter.functions.clock import PERIODS, Period, period_of
 from blotter.functions.text import parse_int
 from blotter.plans.evaluation import with_computed
 from blotter.sources import tables
@@ -20,10 +20,18 @@ PeriodRule = Callable[[int | None], str | None]
 def street_share(incidents: DataFrame, rule: PeriodRule | None = None) -> DataFrame:
     """``period``, ``street_pct``, ``total_crimes`` and ``street_crimes`` for each period that occurs.
 
-    ``rule`` replaces the standard periods with the caller's own Python function. Without a rule the
-    incidents may also be a stream.
+    ``rule`` replaces the standard periods with the caller's own Python function. Incidents are first
+    counted per clock text, so parsing and the rule run once for each distinct text, not for each incident.
     """
-    counts = in_period(incidents).groupBy("period").agg(*street_counts()) if rule is None else _by_rule(incidents, rule)
+    label = period_of if rule is None else F.udf(rule, "string", useArrow=True)
+    per_text = incidents.groupBy("time_occ").agg(*street_counts())
+    labelled = with_computed(per_text.withColumn("clock", parse_int("time_occ")), period=label("clock"))
+    counts = labelled.dropna(subset="period").groupBy("period").agg(*summed("total_crimes", "street_crimes"))
+    return with_street_pct(counts)
+
+
+def with_street_pct(counts: DataFrame) -> DataFrame:
+    """The report's columns from the two counts of each period."""
     share = F.round(percent("street_crimes", "total_crimes"), 3).alias("street_pct")
     return counts.select("period", share, "total_crimes", "street_crimes")
 
@@ -35,10 +43,11 @@ def rule_for(periods: Sequence[Period]) -> PeriodRule:
     def rule(clock: int | None) -> str | None:
         if clock is None:
             return None
-        labels = (
-            label for label, first, last in spans if (first <= clock <= last if first <= last else not last < clock < first)
-        )
-        return next(labels, None)
+        for label, first, last in spans:
+            inside = first <= clock <= last if first <= last else not last < clock < first
+            if inside:
+                return label
+        return None
 
     return rule
 
@@ -63,10 +72,3 @@ def street_share_user_rule(spark: SparkSession, folder: str, rule: PeriodRule |
     """The street share with periods given by a Python rule, by default one for the standard periods."""
     incidents = tables.incidents(spark, folder)
     return write_street_share(incidents, Destination.scratch(spark), rule or rule_for(PERIODS)).rows
-
-
-def _by_rule(incidents: DataFrame, rule: PeriodRule) -> DataFrame:
-    """Count per clock value first, so that Python sees each distinct value once, not each incident."""
-    per_clock = incidents.groupBy(parse_int("time_occ").alias("clock")).agg(*street_counts())
-    labelled = with_computed(per_clock, period=F.udf(rule, "string", useArrow=True)("clock"))
-    return labelled.dropna(subset="period").groupBy("period").agg(*summed("total_crimes", "street_crimes"))

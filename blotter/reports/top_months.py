@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.domain.incidents import dated
+from blotter.domain.incidents import dated, summed
 from blotter.functions.dates import iso_timestamp
 from blotter.operators.ranking import top_n_per_group
 from blotter.sources import tables
@@ -32,8 +32,12 @@ def year_and_month() -> tuple[Column, Column]:
 
 
 def monthly_totals(incidents: DataFrame) -> DataFrame:
-    """``crime_total`` for each ``year`` and ``month`` with an incident. The incidents may be a stream."""
-    return dated(incidents).groupBy(*year_and_month()).agg(F.count("*").alias("crime_total"))
+    """``crime_total`` for each ``year`` and ``month`` with an incident.
+
+    Incidents are first counted per date text, so each distinct text is parsed once.
+    """
+    per_text = incidents.groupBy("date_occ").agg(F.count("*").alias("crime_total"))
+    return dated(per_text).groupBy(*year_and_month()).agg(*summed("crime_total"))
 
 
 def rank_months(

@@ -56,7 +56,8 @@ def write_income_per_capita(
     explain: bool = False,
 ) -> Written:
     """Write the report in order of zip code."""
-    path = destination.folder(blocks.sparkSession, "zip_income_per_capita_strict" if strict else "zip_income_per_capita")
+    job = "zip_income_per_capita_strict" if strict else "zip_income_per_capita"
+    path = destination.folder(blocks.sparkSession, job)
     return publish_report(lambda: income_per_capita(blocks, incomes, strict, strategy), _report_order(), path, explain)
 
 

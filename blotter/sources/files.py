@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.sources import schemas
+from blotter.sources.geojson import read_census_geojson
 
 SOURCE_FORMATS = ("csv", "parquet")
 
@@ -43,26 +43,6 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, schemas.STATION_HEADERS, multiLine=True)
 
 
-def read_census_geojson(
-    spark: SparkSession, path: str, properties: Mapping[str, str] | None = schemas.BLOCK_PROPERTIES
-) -> DataFrame:
-    """One row per feature of multi-line GeoJSON collections, with its properties as columns.
-
-    ``properties`` maps the wanted columns to their types; a value of another type gives null.
-    Declaring them spares a pass over the files and lets the parser skip the geometry. With None,
-    every property found becomes a column under its own name. Each file is read by one task, so
-    deliver a large census as many files.
-    """
-    reader = spark.read.option("multiLine", True)
-    if properties is not None:
-        members = ", ".join(f"`{name.upper()}`: string" for name in properties)
-        reader = reader.schema(f"features array<struct<properties: struct<{members}>>>")
-    flat = reader.json(path).select(F.inline("features.properties"))
-    if properties is None:
-        return flat
-    return flat.select(*(flat[name.upper()].try_cast(kind).alias(name) for name, kind in properties.items()))
-
-
 class MissingSourceError(ValueError):
     """A job was given no path for a source that it reads."""
 

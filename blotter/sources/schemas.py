@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 # Column name and CSV header of the incident extracts. The older extract ends "AREA " with a space.
 INCIDENT_HEADERS = {
     "dr_no": "DR_NO",
@@ -70,16 +68,16 @@ BLOCK_PROPERTIES = {
 POLYGON_TYPE = "array<array<array<double>>>"
 
 
-def text_schema(columns: Iterable[str]) -> StructType:
-    """A schema in which every column is text."""
-    return StructType([StructField(name, StringType()) for name in columns])
+def text_schema(columns: Iterable[str]) -> str:
+    """Column definitions in which every column is text."""
+    return ", ".join(f"`{name}` string" for name in columns)
 
 
 INCIDENT_SCHEMA = text_schema(INCIDENT_HEADERS)
 INCOME_SCHEMA = text_schema(INCOME_HEADERS)
 STATION_SCHEMA = text_schema(STATION_HEADERS)
-CHANGE_SCHEMA = "update_id bigint, op string, changed_at timestamp_ntz, published_at timestamp_ntz, " + ", ".join(
-    f"{name} string" for name in CURRENT_COLUMNS
+CHANGE_SCHEMA = (
+    f"update_id bigint, op string, changed_at timestamp_ntz, published_at timestamp_ntz, {text_schema(CURRENT_COLUMNS)}"
 )
 BLOCK_SCHEMA = (
     "feature_id bigint, "

@@ -5,7 +5,6 @@ matched by name, so a column that one extract lacks is null in its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from blotter.sources import schemas
 
@@ -58,5 +57,5 @@ def stations(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, schemas.STATION_SCHEMA, "police_stations")
 
 
-def _read(spark: SparkSession, folder: str, schema: StructType | str, *names: str) -> DataFrame:
+def _read(spark: SparkSession, folder: str, schema: str, *names: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*(f"{folder}/{name}.parquet" for name in names))

@@ -57,7 +57,7 @@ def booked_versus_nearest(incidents: DataFrame, stations: DataFrame) -> DataFram
 
 def radius_counts(incidents: DataFrame, stations: DataFrame, radii: Sequence[int] = (1, 2, 5)) -> DataFrame:
     """Per division and radius, the incidents that it reaches and those that no other division does."""
-    sites = division_sites(stations)
+    sites = division_sites(stations).distinct()
     reach = (
         pairs_within(locations(incidents), sites, max(radii))
         .groupBy("lat", "lon", "crime_count", "division")

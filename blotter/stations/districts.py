@@ -1,28 +1,24 @@
 """Patrol districts that are contiguous, compact and similar in incident load.
 
-The map is cut by recursive coordinate bisection (Berger and Bokhari, 1987): each part is split across
-its longer side at a line that gives both halves the load of a whole number of divisions, and its
-divisions go to the half on their side. Scraps that a cut leaves detached then join a district that
-they border.
+The map is first cut into rectangles of equal load. Scraps that a cut leaves detached from their district
+then join a district that they border.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain.blocks import centred, incidents_per_block
 from blotter.domain.borders import Borders, block_node
 from blotter.domain.stations import with_nearest_division
+from blotter.operators.bisection import share_out
 from blotter.operators.components import connected_components
 from blotter.operators.spread import spread_labels
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import checkpoint, store
 from blotter.sources import tables
 
-# A part is cut at one of this many evenly spaced lines.
-_CUT_LINES = 4096
 # The load of a block apart from its incidents, so that quiet ground is shared out too.
 _GROUND_LOAD = 0.01
-_SIDES = {"south": ("lat", F.min), "north": ("lat", F.max), "west": ("lon", F.min), "east": ("lon", F.max)}
 
 
 def patrol_districts(incidents: DataFrame, blocks: DataFrame, stations: DataFrame) -> DataFrame:
@@ -32,10 +28,8 @@ def patrol_districts(incidents: DataFrame, blocks: DataFrame, stations: DataFram
     of the block's new district and ``load_ratio`` that load over the mean. ``is_attached`` is false only
     for islands, from which no chain of neighbours leads to the body of any district.
     """
-    loads = centred(blocks).select("feature_id", "lat", "lon").join(incidents_per_block(incidents, blocks), "feature_id", "left")
-    places = checkpoint(loads.fillna({"crime_count": 0}))
-    homes = with_nearest_division(places, stations).groupBy("division").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
-    assigned = checkpoint(_attach_scraps(_bisect(places, homes), blocks))
+    shaped = blocks.select("feature_id", "polygons").join(_rectangles(incidents, blocks, stations), "feature_id")
+    assigned = checkpoint(_attach_scraps(checkpoint(shaped)))
 
     totals = assigned.groupBy("division").agg(F.sum("crime_count").alias("district_crime_count"))
     districts = store(totals, mean=F.avg("district_crime_count"))
@@ -45,96 +39,47 @@ def patrol_districts(incidents: DataFrame, blocks: DataFrame, stations: DataFram
 
 def balanced_patrol_districts(spark: SparkSession, folder: str) -> DataFrame:
     """Division territories redrawn from census blocks to be contiguous, compact and similar in load."""
-    return patrol_districts(tables.incidents(spark, folder), tables.blocks(spark, folder), tables.stations(spark, folder))
-
-
-def _bisect(places: DataFrame, homes: DataFrame) -> DataFrame:
-    """Split all parts at once, level by level, until each has one division or cannot be cut.
-
-    Part p becomes parts 2p and 2p + 1. The blocks are only counted into histograms, never sorted.
-    """
-    places, homes = (frame.withColumn("part", F.lit(1).cast("long")) for frame in (places, homes))
-    box = [pick(axis).alias(side) for side, (axis, pick) in _SIDES.items()]
-    places, homes = checkpoint(places), checkpoint(homes)
-    while True:
-        everything = places.unionByName(homes.select("part", "division"), allowMissingColumns=True)
-        parts = everything.groupBy("part").agg(*box, F.count("division").alias("divisions"))
-        cuts = store(_best_cuts(lookup_join(places, parts.where(F.col("divisions") > 1), ["part"])))
-        if not cuts.rows:
-            owners = homes.groupBy("part").agg(F.min("division").alias("division"))
-            return lookup_join(places, owners, ["part"]).select("feature_id", "division", "crime_count")
-        in_line = F.row_number().over(Window.partitionBy("part").orderBy(_along_longer_side(), "division"))
-        places, homes = (
-            checkpoint(
-                lookup_join(frame, cuts, ["part"], "left")
-                .withColumn("part", 2 * F.col("part") + F.coalesce(beyond.cast("int"), F.lit(0)))
-                .select(*frame.columns)
-            )
-            for frame, beyond in ((places, _strip() > F.col("last_strip")), (homes, in_line > F.col("first_divisions")))
-        )
-
-
-def _along_longer_side() -> Column:
-    """How far along its part's longer side a point lies, from 0 to 1."""
-    south, north, west, east = map(F.col, _SIDES)
-    is_tall = north - south >= (east - west) * F.cos(F.radians((south + north) / 2))
-    return F.when(is_tall, F.try_divide(F.col("lat") - south, north - south)).otherwise(
-        F.try_divide(F.col("lon") - west, east - west)
-    )
-
-
-def _strip() -> Column:
-    return F.floor(_along_longer_side() * _CUT_LINES)
-
-
-def _best_cuts(places: DataFrame) -> DataFrame:
-    """Per part, the ``last_strip`` of its first half and the number of ``first_divisions`` that go with it."""
-    strips = places.groupBy("part", *_SIDES, "divisions", _strip().alias("last_strip")).agg(
-        F.sum(F.col("crime_count") + _GROUND_LOAD).alias("load")
-    )
-    in_order = Window.partitionBy("part").orderBy("last_strip")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    divisions, due, given = F.col("divisions"), F.col("due"), F.col("first_divisions")
-    overload = F.greatest(due / given, (divisions - due) / (divisions - given))
-    # Cuts near the middle give squarer districts, which is worth a few percent of balance.
-    lopsidedness = F.pow(2 * given / divisions - 1, 2) / 4
-    return (
-        strips.withColumns(
-            {
-                "due": divisions * F.sum("load").over(in_order) / F.sum("load").over(whole),
-                "next_strip": F.lead("last_strip").over(in_order),
-            }
-        )
-        .dropna(subset="next_strip")
-        .withColumn("first_divisions", F.greatest(F.lit(1), F.least(F.round(due), divisions - 1)))
-        .groupBy("part", *_SIDES)
-        .agg(F.min(F.struct(F.round(overload + lopsidedness, 9), "last_strip", "first_divisions")).alias("cut"))
-        .select("part", *_SIDES, "cut.last_strip", "cut.first_divisions")
+    incidents, blocks = tables.incidents(spark, folder), tables.blocks(spark, folder)
+    return patrol_districts(incidents, blocks, tables.stations(spark, folder))
+
+
+def _rectangles(incidents: DataFrame, blocks: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each block's ``crime_count`` and first ``division``. A division stays near the ground it is nearest to now."""
+    centres = centred(blocks).select("feature_id", "lat", "lon")
+    counted = centres.join(incidents_per_block(incidents, blocks), "feature_id", "left").fillna({"crime_count": 0})
+    places = checkpoint(counted.withColumn("load", F.col("crime_count") + _GROUND_LOAD))
+    owners = (
+        with_nearest_division(places, stations)
+        .groupBy(F.col("division").alias("owner"))
+        .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
     )
+    return share_out(places, owners).select("feature_id", F.col("owner").alias("division"), "crime_count")
 
 
-def _attach_scraps(assigned: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Keep the heaviest connected piece of each district, and let those bodies grow over the other pieces."""
-    shaped = checkpoint(blocks.select("feature_id", "polygons").join(assigned, "feature_id"))
+def _with_in_body(shaped: DataFrame) -> DataFrame:
+    """Add ``in_body``: whether the block belongs to the heaviest connected piece of its district."""
     components = connected_components(Borders(shaped, "division").links()).toDF("feature_id", "piece")
-    pieces = checkpoint(
-        shaped.drop("polygons").join(components, "feature_id", "left").withColumn("piece", F.coalesce("piece", "feature_id"))
-    )
+    joined = shaped.drop("polygons").join(components, "feature_id", "left")
+    pieces = checkpoint(joined.withColumn("piece", F.coalesce("piece", "feature_id")))
     bodies = (
         pieces.groupBy("division", "piece")
         .agg(F.sum("crime_count").alias("load"), F.count("*").alias("blocks"))
         .groupBy("division")
         .agg(F.max(F.struct("load", "blocks", "piece"))["piece"].alias("body"))
     )
-    marked = lookup_join(pieces, bodies, ["division"]).withColumn("node", block_node("feature_id"))
-    in_bodies = marked.where(F.col("piece") == F.col("body")).selectExpr("node", "division AS label")
+    return lookup_join(pieces, bodies, ["division"]).withColumn("in_body", F.col("piece") == F.col("body"))
+
 
-    outward = Borders(shaped).crossings().join(in_bodies.selectExpr("node AS neighbour"), "neighbour", "left_anti")
-    outward = checkpoint(outward)
-    adopted = spread_labels(outward, in_bodies.join(outward, "node", "left_semi"))
+def _attach_scraps(shaped: DataFrame) -> DataFrame:
+    """Let the bodies of the districts grow over all other pieces that they can reach."""
+    marked = _with_in_body(shaped).withColumn("node", block_node("feature_id"))
+    bodies = marked.where("in_body").selectExpr("node", "division AS label")
+    crossings = Borders(shaped).crossings()
+    outward = checkpoint(crossings.join(bodies.selectExpr("node AS neighbour"), "neighbour", "left_anti"))
+    adopted = spread_labels(outward, bodies.join(outward, "node", "left_semi"))
     return marked.join(adopted, "node", "left").select(
         "feature_id",
         F.coalesce("label", "division").alias("division"),
         "crime_count",
-        ((F.col("piece") == F.col("body")) | F.col("label").isNotNull()).alias("is_attached"),
+        (F.col("in_body") | F.col("label").isNotNull()).alias("is_attached"),
     )

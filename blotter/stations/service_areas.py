@@ -16,7 +16,7 @@ def service_areas(blocks: DataFrame, stations: DataFrame, max_hops: int = 20) ->
     A station starts in every block that covers it, and ties go to the smaller name. Both columns are
     null for a block that nobody reaches within ``max_hops``, such as one across the water.
     """
-    points = division_sites(stations).toDF("label", "lat", "lon")
+    points = division_sites(stations).distinct().toDF("label", "lat", "lon")
     starts = covering_pairs(points, blocks.select("feature_id", "polygons"), few_points=True)
     reached = spread_labels(
         Borders(blocks).crossings(),

@@ -1,5 +1,8 @@
 """Where stations could stand to be closer to the incidents."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,10 @@ def relocated_sites(incidents: DataFrame, stations: DataFrame, moves: int = 10)
     def assigned_to(sites: DataFrame) -> DataFrame:
         return with_nearest_site(places, sites, "division").unionByName(sites, allowMissingColumns=True)
 
-    moved = [F.coalesce(mean_per_incident(axis), F.max(f"site_{axis}")).alias(f"site_{axis}") for axis in ("lat", "lon")]
+    moved = [
+        F.coalesce(mean_per_incident("lat"), F.max("site_lat")).alias("site_lat"),
+        F.coalesce(mean_per_incident("lon"), F.max("site_lon")).alias("site_lon"),
+    ]
     for _ in range(moves):
         sites = checkpoint(assigned_to(sites).groupBy("division").agg(*moved))
     return assigned_to(sites).groupBy("division").agg(
@@ -59,27 +65,21 @@ def new_sites(
     nodes for as long as the winner still beats the first node left out, and only then are all gains
     recounted. The choices are exactly those of the plain greedy method, in far fewer passes.
     """
-    spark = incidents.sparkSession
     places = locations(incidents)
     if not division_sites(stations).isEmpty():
         places = with_nearest_division(places, stations).where(F.col("distance_miles") > miles)
-    uncovered = store(places.select("lat", "lon", "crime_count"), incidents=F.sum("crime_count"))
-    covers = with_nodes_within(uncovered.frame, miles).drop("distance_miles")
+    stored = store(places.select("lat", "lon", "crime_count"), incidents=F.sum("crime_count"))
 
-    picks, remaining = [], uncovered.totals["incidents"] or 0
+    picks, uncovered, remaining = [], stored.frame, stored.totals["incidents"] or 0
     while remaining and len(picks) < count:
-        leaders = _best_nodes(covers, shortlist + 1)
-        listed = small_table(spark, [row[:2] for row in leaders[:shortlist]], "node_y int, node_x int")
-        contenders = checkpoint(covers.join(F.broadcast(listed), _NODE))
-        to_beat, winners = leaders[shortlist:], leaders[:1]
-        while winners and all(_standing(winners[0]) < _standing(rival) for rival in to_beat):
-            node_y, node_x, gain = winners[0]
+        winners = _shortlist_winners(with_nodes_within(uncovered, miles), shortlist)
+        for node_y, node_x, gain in islice(winners, count - len(picks)):
             remaining -= gain
             picks.append((len(picks) + 1, node_y, node_x, gain, remaining))
-            beyond = great_circle_miles("lat", "lon", F.lit(node_y / CELLS_PER_DEGREE), F.lit(node_x / CELLS_PER_DEGREE))
-            covers, contenders = covers.where(beyond > miles), contenders.where(beyond > miles)
-            winners = _best_nodes(contenders, 1) if len(picks) < count else []
-    return small_table(spark, picks, "pick_no int, node_y int, node_x int, newly_covered bigint, still_uncovered bigint")
+            site = (f"{node} / {CELLS_PER_DEGREE}" for node in (node_y, node_x))
+            uncovered = uncovered.where(great_circle_miles("lat", "lon", *site) > miles)
+    columns = "pick_no int, node_y int, node_x int, newly_covered bigint, still_uncovered bigint"
+    return small_table(incidents.sparkSession, picks, columns)
 
 
 def station_relocation_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +97,31 @@ def new_station_sites(spark: SparkSession, folder: str) -> DataFrame:
     return new_sites(tables.incidents(spark, folder), tables.stations(spark, folder))
 
 
+def _shortlist_winners(covers: DataFrame, shortlist: int) -> Iterator[Row]:
+    """The next greedy choices, for as long as no node outside the shortlist could be better."""
+    leaders = _best_nodes(covers, shortlist + 1)
+    yield leaders[0]
+
+    listed = small_table(covers.sparkSession, [row[:2] for row in leaders[:shortlist]], "node_y int, node_x int")
+    # Locations in reach of the same listed nodes act as one, so this table does not grow with the incidents.
+    patches = checkpoint(
+        covers.join(F.broadcast(listed), _NODE)
+        .groupBy("lat", "lon", "crime_count")
+        .agg(F.sort_array(F.collect_list(F.struct(*_NODE))).alias("nodes"))
+        .groupBy("nodes")
+        .agg(*summed("crime_count"))
+    )
+    winner, taken = leaders[0], []
+    while True:
+        taken.append(F.struct(*(F.lit(winner[axis]).alias(axis) for axis in _NODE)))
+        left = patches.where(~F.arrays_overlap("nodes", F.array(*taken)))
+        best = _best_nodes(left.select(F.inline("nodes"), "crime_count"), 1)
+        if not best or any(_standing(rival) < _standing(best[0]) for rival in leaders[shortlist:]):
+            return
+        winner = best[0]
+        yield winner
+
+
 def _best_nodes(covers: DataFrame, count: int) -> list[Row]:
     gains = covers.groupBy(*_NODE).agg(F.sum("crime_count").alias("gain"))
     return gains.orderBy(F.desc("gain"), *_NODE).take(count)

@@ -14,7 +14,7 @@ from blotter.domain.incidents import summed
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import checkpoint
-from blotter.sources.schemas import CHANGE_SCHEMA
+from blotter.sources.schemas import CHANGE_SCHEMA, text_schema
 from blotter.streaming.batch_log import BatchLog
 from blotter.streaming.runner import StreamJob
 
@@ -43,7 +43,7 @@ class IncidentState(StreamJob):
         def newest(states: DataFrame) -> DataFrame:
             return top_n_per_group(states, ["dr_no"], [F.desc("change_count")], 1).drop("ranking")
 
-        report = ", ".join(f"{name} string" for name in STATE_COLUMNS)
+        report = text_schema(STATE_COLUMNS)
         schema = f"dr_no string, update_id bigint, changed_at timestamp_ntz, op string, {report}, change_count bigint"
         return BatchLog(self.spark, f"{self.path}/reports", schema, newest)
 
@@ -122,8 +122,8 @@ class FirstCorrections(StreamJob):
         def newest(pairs: DataFrame) -> DataFrame:
             return top_n_per_group(pairs, ["insert_id"], [F.desc("batch")], 1).drop("ranking")
 
-        schema = "insert_id bigint, dr_no string, correction_id bigint, correction_op string, delay_seconds bigint, batch bigint"
-        return BatchLog(self.spark, f"{self.path}/pairs", schema, newest)
+        pair = "insert_id bigint, dr_no string, correction_id bigint, correction_op string, delay_seconds bigint"
+        return BatchLog(self.spark, f"{self.path}/pairs", f"{pair}, batch bigint", newest)
 
 
 def _each_change_once(changes: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from blotter.domain.incidents import dated, in_period, street_counts
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import checkpoint
 from blotter.reports.nearest_station import closest_per_incident, nearest_stations
-from blotter.reports.street_share import street_share
-from blotter.reports.top_months import monthly_totals, rank_months
+from blotter.reports.street_share import with_street_pct
+from blotter.reports.top_months import rank_months, year_and_month
 from blotter.sources.versions import Versions
 from blotter.streaming.batch_log import BatchLog
 from blotter.streaming.runner import StreamJob
@@ -41,7 +42,8 @@ class StreetShare(StreamJob):
         return self._reports.read_newest()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return street_share(stream).writeStream.outputMode("complete").foreachBatch(self._store)
+        counts = in_period(stream).groupBy("period").agg(*street_counts())
+        return with_street_pct(counts).writeStream.outputMode("complete").foreachBatch(self._store)
 
     def _store(self, report: DataFrame, batch: int) -> None:
         self._reports.write(report, batch)
@@ -60,7 +62,8 @@ class TopMonths(StreamJob):
         return self._reports.read_newest()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return monthly_totals(stream).writeStream.outputMode("complete").foreachBatch(self._store)
+        monthly = dated(stream).groupBy(*year_and_month()).agg(F.count("*").alias("crime_total"))
+        return monthly.writeStream.outputMode("complete").foreachBatch(self._store)
 
     def _store(self, monthly: DataFrame, batch: int) -> None:
         self._reports.write(rank_months(monthly), batch)
@@ -90,14 +93,15 @@ class NearestStationSummary(StreamJob):
     def _store(self, incidents: DataFrame, batch: int) -> None:
         # Empty text is never a report number here, so it can stand for the null one in the join.
         self._matches.append(nearest_stations(incidents, self.stations).fillna({"crime_id": ""}), batch)
-        arrived = self._matches.batch(batch)
-        earlier = lookup_join(self._matches.unmerged(before=batch), arrived.select("crime_id"), ["crime_id"], "left_semi")
+        arrived, history = self._matches.batch(batch), self._matches.unmerged(before=batch)
+        earlier = lookup_join(history, arrived.select("crime_id"), ["crime_id"], "left_semi")
         before = checkpoint(closest_per_incident(earlier))
         after = closest_per_incident(before.unionByName(arrived))
 
         totals = self._summaries.read(*self._summaries.numbers(before=batch)[-1:]).drop("average_distance")
         for matches, sign in ((before, -1), (after, 1)):
-            totals = totals.union(matches.select("division", F.lit(sign), (sign * F.col("distance_miles")).cast(_MILES)))
+            miles = (sign * F.col("distance_miles")).cast(_MILES)
+            totals = totals.union(matches.select("division", F.lit(sign), miles))
         summary = (
             totals.groupBy("division")
             .agg(F.sum("crime_count").alias("crime_count"), F.sum("total_miles").cast(_MILES).alias("total_miles"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.domain.incidents import dated, located, summed
 from blotter.operators.cells import CellGrid
 from blotter.operators.proximity import SiteGroups
-from blotter.plans.scratch import checkpoint
+from blotter.plans.scratch import store
 from blotter.sources import tables
 
 
@@ -16,22 +16,23 @@ def near_repeats(incidents: DataFrame, miles: float = 0.25, days: int = 14) -> D
     A forerunner is the same offence 1 to ``days`` days earlier and at most ``miles`` away. Only whether one
     exists matters, so each incident looks until it finds the first, and no pairs are listed.
     """
-    place = ["crm_cd", "lat", "lon"]
+    place = ["lat", "lon", "crm_cd"]
     day = F.col("day_number")
-    events = checkpoint(
+    stored = store(
         dated(located(incidents.dropna(subset="crm_cd")))
         .groupBy(*place, F.unix_date("day").alias("day_number"))
         .agg(F.count("*").alias("incidents"))
         .withColumn("same_point", F.lag(day + days).over(Window.partitionBy(*place).orderBy(day)) >= day)
         .fillna({"same_point": False})
     )
+    events = stored.frame
 
-    # Time is cut into stretches several times the look-back, so most events look into only one.
-    grid, stretch = CellGrid(2 * miles), 4 * days
+    # Cells and stretches of time are several times the reach, so that an event looks into few of them.
+    grid, stretch = CellGrid(4 * miles), 4 * days
     earlier = events.select(
-        "crm_cd",
         grid.cell_of("lat", "lon").alias("cell"),
         F.floor(day / stretch).alias("stretch"),
+        "crm_cd",
         day.alias("site_day"),
         F.col("lat").alias("site_lat"),
         F.col("lon").alias("site_lon"),
@@ -39,7 +40,7 @@ def near_repeats(incidents: DataFrame, miles: float = 0.25, days: int = 14) -> D
     looking = grid.with_cells_near(events.where("NOT same_point"), "lat", "lon", miles, "cell").withColumn(
         "stretch", F.explode(F.sequence(F.floor((day - days) / stretch), F.floor((day - 1) / stretch)))
     )
-    preceded = SiteGroups(earlier, ["crm_cd", "cell", "stretch"]).reached_by(
+    preceded = SiteGroups(stored.narrowed(earlier, added_columns=2), ["cell", "stretch", "crm_cd"]).reached_by(
         looking, miles, condition=(day - F.col("site_day")).between(1, days)
     )
 

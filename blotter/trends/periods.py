@@ -29,8 +29,8 @@ def share_subtotals(incidents: DataFrame) -> DataFrame:
     ``total_level`` adds 4 if the year is summed over, 2 for the division and 1 for the period. The cube
     is built from the finest totals, not from eight copies of every incident.
     """
-    finest = in_period(dated(incidents)).groupBy(F.year("day").alias("year"), "area_name", "period").agg(*street_counts())
     dimensions = ["year", "area_name", "period"]
+    finest = in_period(dated(incidents)).withColumn("year", F.year("day")).groupBy(*dimensions).agg(*street_counts())
     cube = finest.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("total_level"), *summed("total_crimes", "street_crimes")
     )

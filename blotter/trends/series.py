@@ -91,16 +91,15 @@ def delay_percentiles(incidents: DataFrame) -> DataFrame:
     They are read off a histogram of whole days, so no group's incidents are ever sorted.
     """
     reported = with_computed(dated(incidents), reported=iso_date("date_rptd")).where(F.col("reported") >= F.col("day"))
-    histogram = reported.groupBy(F.year("day").alias("year"), "crm_cd", F.datediff("reported", "day").alias("delay")).agg(
+    delay = F.datediff("reported", "day").alias("delay")
+    histogram = reported.groupBy(F.year("day").alias("year"), "crm_cd", delay).agg(
         F.count("*").alias("incidents"), F.count_if(F.col("reported") > F.last_day("day")).alias("in_later_month")
     )
     by_delay = Window.partitionBy("year", "crm_cd").orderBy("delay")
-    cumulated = histogram.withColumns(
-        {
-            "so_far": F.sum("incidents").over(by_delay.rowsBetween(Window.unboundedPreceding, 0)),
-            "total": F.sum("incidents").over(by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
+    so_far = by_delay.rowsBetween(Window.unboundedPreceding, 0)
+    whole = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count = F.sum("incidents")
+    cumulated = histogram.withColumns({"so_far": count.over(so_far), "total": count.over(whole)})
     percentiles = (
         F.min(F.when(F.col("so_far") * 100 >= F.col("total") * share, F.col("delay"))).alias(name)
         for name, share in (("median_days", 50), ("p90_days", 90), ("p99_days", 99))

@@ -17,7 +17,12 @@ from tests.rows import change, square
 WEST, SOUTH, SIDE, GRID = -136.96, 34.02, 0.005, 7
 
 _BAD_DATES = [None, "", " ", "soon", "2023-02-30", "0000-01-01", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05 10:00"]
-_OTHER_DATES = ["03/27/2024 12:05:00 am", "2024 mar 27 12:00:00 PM", "02/30/2024 01:00:00 PM", "\t2024-03-10T02:30:00.5\n"]
+_OTHER_DATES = [
+    "03/27/2024 12:05:00 am",
+    "2024 mar 27 12:00:00 PM",
+    "02/30/2024 01:00:00 PM",
+    "\t2024-03-10T02:30:00.5\n",
+]
 _ODD_TIMES = [None, "", "-1", "+845", " 0845\t", "460", "1160", "2099", "2400", "12:30", "830.0", "2147483648", "８４５"]
 _ODD_PLACES = [
     (None, "-136.95"),
@@ -65,7 +70,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
         return [(name, pa.string()) for name in names]
 
     moment = pa.timestamp("us")
-    properties = [*text(["ctcb20", "zcta20"]), ("pop20", pa.int64()), ("housing20", pa.int64()), *text(["comm", "city"])]
+    counts = [("pop20", pa.int64()), ("housing20", pa.int64())]
+    properties = [*text(["ctcb20", "zcta20"]), *counts, *text(["comm", "city"])]
     coordinates = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
     columns = {
         "crime_archive": text(name for name in INCIDENT_HEADERS if name not in ("area", "cross_street")),
@@ -77,7 +83,12 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
             ("published_at", moment),
             *text(CURRENT_COLUMNS),
         ],
-        "crime_csv_lines": [("line_id", pa.int64()), *text(["file_name"]), ("line_no", pa.int32()), *text(["line_text"])],
+        "crime_csv_lines": [
+            ("line_id", pa.int64()),
+            ("file_name", pa.string()),
+            ("line_no", pa.int32()),
+            ("line_text", pa.string()),
+        ],
         "census_blocks": [
             ("feature_id", pa.int64()),
             ("properties", pa.struct(properties)),
@@ -150,7 +161,8 @@ def _blocks(chance: random.Random) -> list[dict]:
     shapes[8] = [[shapes[8][0][0][::-1]]]
     shapes[14][0].append(square(WEST + 0.011, SOUTH + 0.011, 0.003)[::-1])
     open_triangle = [[WEST + 0.01, SOUTH + 0.01], [WEST + 0.03, SOUTH + 0.02], [WEST + 0.021, SOUTH + 0.001]]
-    shapes += [shapes[9]] * 20 + [[[open_triangle]], [[square(-20, -10, 60)]], [[square(-137.2, 34.3, 1e-5)]], [], [[]], None]
+    shapes += [shapes[9]] * 20
+    shapes += [[[open_triangle]], [[square(-20, -10, 60)]], [[square(-137.2, 34.3, 1e-5)]], [], [[]], None]
     chance.shuffle(shapes)
     rows = []
     for number, shape in enumerate(shapes):
@@ -163,7 +175,8 @@ def _blocks(chance: random.Random) -> list[dict]:
             "city": chance.choice(["Upton", None]),
         }
         geometry = None if shape is None else {"type": "MultiPolygon", "coordinates": shape}
-        rows.append({"feature_id": 11 * number - 50, "properties": properties if number != 5 else None, "geometry": geometry})
+        known = properties if number != 5 else None
+        rows.append({"feature_id": 11 * number - 50, "properties": known, "geometry": geometry})
     return rows
 
 
@@ -177,8 +190,12 @@ def _documents() -> list[dict]:
     texts = [
         collection({"CTCB20": "B1", "ZCTA20": "002", "POP20": 10, "COMM": "Côte"}, {"CTCB20": "B2", "POP20": "007"}),
         collection({"CTCB20": "B1", "ZCTA20": "003", "POP20": "12"}, {"CTCB20": "B1", "ZCTA20": "777", "POP20": 13}),
-        collection({"CTCB20": 5, "ZCTA20": 2, "POP20": 12.0, "HOUSING20": " 4", "pop20": 3, "CITY": {"CITY": "x"}}, None),
-        collection({"CTCB20": "NEW", "ZCTA20": "001", "POP20": -4, "HOUSING20": 2**63, "OK": True, "TAGS": [], "a.b": None}),
+        collection(
+            {"CTCB20": 5, "ZCTA20": 2, "POP20": 12.0, "HOUSING20": " 4", "pop20": 3, "CITY": {"CITY": "x"}}, None
+        ),
+        collection(
+            {"CTCB20": "NEW", "ZCTA20": "001", "POP20": -4, "HOUSING20": 2**63, "OK": True, "TAGS": [], "a.b": None}
+        ),
         '{"features": [null, 7, {"properties": [1], "geometry": {"type": 4}}, {"properties": {"P\\u004fP20": 1e2}}]}',
         collection(),
         whole[:-20],
@@ -202,7 +219,10 @@ def _csv_lines() -> list[dict]:
     }
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     lines.append(("no header", 2, "1,2"))
-    return [dict(line_id=index, file_name=name, line_no=number, line_text=text) for index, (name, number, text) in enumerate(lines)]
+    return [
+        dict(line_id=index, file_name=name, line_no=number, line_text=text)
+        for index, (name, number, text) in enumerate(lines)
+    ]
 
 
 def _incomes() -> list[dict]:
@@ -220,7 +240,8 @@ def _incomes() -> list[dict]:
         (None, "$1"),
     ]
     return [
-        {"zip_code": code, "community": 'Elm; "Old"\nTown', "estimated_median_income": amount} for code, amount in amounts
+        {"zip_code": code, "community": 'Elm; "Old"\nTown', "estimated_median_income": amount}
+        for code, amount in amounts
     ]
 
 

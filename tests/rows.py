@@ -30,7 +30,7 @@ def table(spark: SparkSession, columns: str, records: list[dict]) -> DataFrame:
 def incidents(spark: SparkSession, records: list[dict]) -> DataFrame:
     """Raw incidents. Values are turned into text."""
     as_text = [{name: None if value is None else str(value) for name, value in row.items()} for row in records]
-    return table(spark, schemas.INCIDENT_SCHEMA.toDDL(), as_text)
+    return table(spark, schemas.INCIDENT_SCHEMA, as_text)
 
 
 def stations(spark: SparkSession, sites: list[tuple]) -> DataFrame:

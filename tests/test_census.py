@@ -35,12 +35,16 @@ def test_numbers_are_typed_as_they_are_written(spark):
 
 
 def test_only_strict_json_counts_and_a_repeated_name_keeps_its_last_value(spark):
-    listed = geojson.features(documents(spark, '{"POP20": 1, "POP20": 2}', '{"POP20": NaN}', "{'POP20': 1}", '{"POP20": 01}'))
+    texts = documents(spark, '{"POP20": 1, "POP20": 2}', '{"POP20": NaN}', "{'POP20': 1}", '{"POP20": 01}')
+    listed = geojson.features(texts)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     assert_rows(geojson.known_properties(listed).select("file_id", "pop20"), [(1, 2)])
 
 
 def test_every_property_gets_a_stored_column(spark, tmp_path):
-    texts = documents(spark, '{"POP20": 5, "a.b": {"x": [1]}, "file_id": "own"}', '{"pop20": "six", "": true, "a.b": null}')
+    texts = documents(
+        spark, '{"POP20": 5, "a.b": {"x": [1]}, "file_id": "own"}', '{"pop20": "six", "": true, "a.b": null}'
+    )
     geojson.flatten_documents(texts, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path))
     assert stored.columns == ["file_id", "feature_no", "_", "POP20", "a.b", "file_id_2", "pop20_2"]
@@ -106,7 +110,8 @@ def test_districts_around_an_inlet(spark):
     assert all(0.8 < row.load_ratio < 1.2 for row in districts)
     assert_contiguous(districts, blocks)
     for division, *_ in sites[:5]:
-        xs, ys = zip(*(cells[row.feature_id - 1] for row in districts if row.division == division and row.is_attached), strict=True)
+        ground = [cells[row.feature_id - 1] for row in districts if row.division == division and row.is_attached]
+        xs, ys = zip(*ground, strict=True)
         assert len(xs) > 0.4 * (1 + max(max(xs) - min(xs), max(ys) - min(ys))) ** 2
 
 

@@ -26,7 +26,8 @@ def test_merging_in_portions_equals_merging_at_once(spark, odd_folder, tmp_path)
     table.create(tables.incidents(spark, odd_folder))
     for portion in portions(tables.changes(spark, odd_folder)):
         table.merge(portion)
-    merged = table.rows().select("dr_no", "date_occ", "time_occ", "premis_desc", "status_desc", "lat", "lon", "update_id")
+    columns = ["dr_no", "date_occ", "time_occ", "premis_desc", "status_desc", "lat", "lon", "update_id"]
+    merged = table.rows().select(*columns)
     assert_matches_sql(merged, plain_sql(crime_updates_merge), odd_folder)
 
 

@@ -47,12 +47,15 @@ def assert_frequent(found, counts):
 
 
 def test_frequent_addresses(spark, folder):
-    counts = exact(folder, "SELECT address_key, count(*) FROM parsed_incidents WHERE address_key IS NOT NULL GROUP BY 1")
+    statement = "SELECT address_key, count(*) FROM parsed_incidents WHERE address_key IS NOT NULL GROUP BY 1"
+    counts = exact(folder, statement)
     assert_frequent(addresses.approx_frequent_addresses(spark, folder).collect(), dict(counts))
 
 
 def test_frequent_addresses_among_more_than_the_sketch_holds(spark):
-    address = "CASE WHEN id < 810 THEN 'EARLY' WHEN id % 490 = 0 THEN 'STEADY' WHEN id % 3 = 1 THEN 'HOT' ELSE string(id) END"
+    address = (
+        "CASE WHEN id < 810 THEN 'EARLY' WHEN id % 490 = 0 THEN 'STEADY' WHEN id % 3 = 1 THEN 'HOT' ELSE string(id) END"
+    )
     incidents = spark.range(400_000, numPartitions=3).selectExpr(f"{address} AS address")
     counts = incidents.groupBy("address").count().toArrow().to_pydict()
     assert_frequent(addresses.frequent_addresses(incidents).collect(), dict(zip(*counts.values(), strict=True)))

@@ -6,14 +6,16 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from blotter.jobs.cli import parse_arguments
 from blotter.jobs.conversion import convert_to_parquet, write_typed_table
 from blotter.jobs.suite import run_suite
 from blotter.plans.literals import small_table
 from blotter.sources import tables
-from blotter.sources.files import MissingSourceError, SourceFiles, read_census_geojson, read_incident_csv
+from blotter.sources.files import MissingSourceError, SourceFiles, read_incident_csv
+from blotter.sources.geojson import read_census_geojson
 from blotter.sources.schemas import CURRENT_COLUMNS, INCIDENT_HEADERS
 from blotter.sources.sinks import Destination, write_csv_report
 from blotter.sources.versions import Versions
@@ -45,12 +47,13 @@ def files(tmp_path):
     census = tmp_path / "census.geojson"
     census.write_text(json.dumps({"type": "FeatureCollection", "features": features}, indent=2))
     incomes = [["Zip Code", "Community", "Estimated Median Income"], ["01", 'Elm; "Old"\nTown', "$1,000"]]
+    stations = [["X", "Y", "DIVISION"], ["-118", "34", "A"], ["-118", "34.1", "B"]]
     return SourceFiles(
         incident_csv=[write_csv(tmp_path / "old.csv", old), write_csv(tmp_path / "new.csv", new)],
         incident_parquet=str(tmp_path / "copy"),
         census_geojson=str(census),
         income_csv=write_csv(tmp_path / "income.csv", incomes, ";"),
-        station_csv=write_csv(tmp_path / "stations.csv", [["X", "Y", "DIVISION"], ["-118", "34", "A"], ["-118", "34.1", "B"]]),
+        station_csv=write_csv(tmp_path / "stations.csv", stations),
     )
 
 
@@ -85,7 +88,11 @@ def test_conversion_unites_by_header_and_can_be_repeated(spark, files):
 
 def test_any_text_survives_the_csv_reader_and_writer(spark, tmp_path):
     chance = random.Random(1)
-    records = [tuple("".join(chance.choices('a,";\\ #é\t', k=chance.randrange(5))) or None for _ in range(3)) for _ in range(2000)]
+
+    def value():
+        return "".join(chance.choices('a,";\\ #é\t', k=chance.randrange(5))) or None
+
+    records = [(value(), value(), value()) for _ in range(2000)]
     read = read_incident_csv(spark, [write_csv(tmp_path / "in.csv", [("DR_NO", "LAT", "LON"), *records])])
     assert_rows(read, records)
     assert_rows(write_csv_report(read, ["dr_no"], str(tmp_path / "out")), records)
@@ -111,6 +118,37 @@ def test_census_with_declared_and_with_discovered_properties(spark, files):
     assert read_census_geojson(spark, files.census_geojson, properties=None).columns == ["NOTE", "POP20", "ZCTA20"]
 
 
+def collection_text(members, **head):
+    geometry = {"type": "Polygon", "coordinates": [square(0, 0)]}
+    features = [{"geometry": geometry, "properties": properties, "type": "Feature"} for properties in members]
+    return json.dumps({"type": "FeatureCollection", **head, "features": features}, indent=1)
+
+
+def test_one_census_file_is_shared_among_tasks(spark, tmp_path, configure):
+    members = [{"POP20": number, "COMM": f'Élm "{number}"'} for number in range(500)]
+    path = tmp_path / "census.geojson"
+    path.write_text(collection_text(members, crs={"type": "name", "properties": {"name": "CRS84"}}))
+    configure("spark.sql.files.maxPartitionBytes", 9973)
+    blocks = read_census_geojson(spark, str(path))
+    assert blocks.select(F.spark_partition_id()).distinct().count() > 10
+    assert_rows(blocks.select("pop20", "comm"), [tuple(properties.values()) for properties in members])
+
+
+@pytest.mark.parametrize("awkward", [{"COMM": "properties"}, {"NOTE": {"properties": {"POP20": 9}}}, {"COMM": "{"}])
+def test_a_census_that_cannot_be_split_is_read_whole(spark, tmp_path, awkward):
+    path = tmp_path / "census.geojson"
+    path.write_text(collection_text([{"POP20": 1}, {**awkward, "POP20": 2}, {"name": "Elm"}]))
+    assert_rows(read_census_geojson(spark, str(path)).select("pop20"), [(1,), (2,), (None,)])
+
+
+@pytest.mark.parametrize("text", [collection_text([{"POP20": 1}, {"POP20": 2}])[:-150], '{"error": "busy"}'])
+def test_a_broken_census_fails_instead_of_losing_blocks(spark, tmp_path, text):
+    (tmp_path / "whole.geojson").write_text(collection_text([{"POP20": 3}]))
+    (tmp_path / "broken.geojson").write_text(text)
+    with pytest.raises(SparkRuntimeException, match="Not a GeoJSON feature collection: .*broken.geojson"):
+        read_census_geojson(spark, str(tmp_path)).collect()
+
+
 def test_missing_paths_and_unknown_formats_are_named(spark):
     with pytest.raises(MissingSourceError, match="station_csv"):
         SourceFiles().stations(spark)

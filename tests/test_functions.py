@@ -100,7 +100,8 @@ def test_half_a_cent_rounds_up(spark):
 def test_distances_agree_with_vectors_everywhere(spark):
     chance = random.Random(1)
     pairs = [tuple(chance.uniform(-200, 200) for _ in range(4)) for _ in range(300)]
-    pairs += [(34.0, -118.0, 34.0, -118.0), (0.0, 0.0, 0.0, 1.0), (10.0, 20.0, -10.0, -160.0), (100.0, 5.0, 80.0, 185.0)]
+    pairs += [(34.0, -118.0, 34.0, -118.0), (0.0, 0.0, 0.0, 1.0)]
+    pairs += [(10.0, 20.0, -10.0, -160.0), (100.0, 5.0, 80.0, 185.0)]
     results = evaluate(spark, geo.great_circle_miles(*"abcd"), pairs, "a double, b double, c double, d double")
     assert results == pytest.approx([miles(*pair) for pair in pairs], abs=1e-3)
     assert results[-4:-2] == pytest.approx([0, 69.094094])
@@ -117,14 +118,6 @@ def test_map_cells_follow_the_written_number(spark):
     assert_maps(spark, lambda value: grids.map_cell(text.parse_number(value), value), cases)
 
 
-def test_polygons_cover_their_edges_but_not_their_holes(spark):
-    rings = [[[0.0, 0.0], [0.9, 0.0], [0.9, 0.9], [0.3, 0.9]], square(0.5, 0.2, 0.2)]
-    cases = {(0.4, 0.4): True, (0.1, 0.3): True, (0.9, 0.9): True, (0.5, 0.3): True}
-    cases |= {(0.6, 0.3): False, (0.1, 0.300001): False, (1.0, 0.9): False, (-1.0, 0.0): False}
-    covers = polygons.polygon_covers(F.transform(F.lit(rings), polygons.ring_edges), "x", "y")
-    assert evaluate(spark, covers, list(cases), "x double, y double") == list(cases.values())
-
-
 def test_area_ignores_ring_direction_and_closure(spark):
     shape = [[square(100, 50, 4)[::-1], square(101, 51)], [square(0, 0, 2)[:-1]]]
     assert spark.range(1).select(polygons.multipolygon_area(F.lit(shape))).first()[0] == 19

@@ -109,7 +109,8 @@ def test_medians_of_awkward_groups(spark):
         "globe": [(chance.uniform(-80, 80), chance.uniform(-180, 180), 1) for _ in range(9)],
     }
     records = [(name, *point) for name, points in groups.items() for point in points]
-    medians = geometric_medians(small_table(spark, records, "name string, lat double, lon double, weight bigint"), "name")
+    weighted = small_table(spark, records, "name string, lat double, lon double, weight bigint")
+    medians = geometric_medians(weighted, "name")
     for row in medians.collect():
         points = groups.pop(row.name)
         mean, least = least_mean_miles(points)
@@ -127,7 +128,8 @@ def squared_error(points, labels):
 def test_clusters_are_close_to_the_best_of_all(spark):
     points = np.random.default_rng(5).random((9, 2))
     least = min(squared_error(points, np.array([0, *labels])) for labels in itertools.product(range(3), repeat=8))
-    found = np.array(with_clusters(small_table(spark, points.tolist(), "x double, y double"), ["x", "y"], 3, "n").collect())
+    table = small_table(spark, points.tolist(), "x double, y double")
+    found = np.array(with_clusters(table, ["x", "y"], 3, "n").collect())
     assert set(found[:, 2]) == {1, 2, 3}
     assert squared_error(found[:, :2], found[:, 2]) <= 1.05 * least
 

@@ -32,7 +32,9 @@ def test_street_classifier_never_sees_the_premises_it_scores(spark, odd_folder):
     archive, recent = tables.extracts(spark, odd_folder).values()
     both = [recent.withColumns({"premis_desc": F.lit(kind)}) for kind in ("STREET", "PARK")]
     scored = premises.street_probabilities(archive, both[0].union(both[1])).collect()
-    halves = ([(row.dr_no, row.street_probability) for row in scored if row.is_street is kind] for kind in (True, False))
+    halves = (
+        [(row.dr_no, row.street_probability) for row in scored if row.is_street is kind] for kind in (True, False)
+    )
     assert_rows(*halves)
 
 
@@ -104,7 +106,7 @@ def background(random, count):
 
 def as_incidents(spark, events):
     records = [
-        {"dr_no": number, "crm_cd": "1", "date_occ": START + timedelta(int(day)), "lat": 1.002 + y / 200, "lon": 2.002 + x / 200}
+        dict(dr_no=number, crm_cd="1", date_occ=START + timedelta(int(day)), lat=1.002 + y / 200, lon=2.002 + x / 200)
         for number, (day, y, x) in enumerate(events)
     ]
     return rows.incidents(spark, [*records, *[records[0]] * 500, {}, {"crm_cd": "1", "lat": "x"}])

@@ -47,15 +47,19 @@ def dated(spark):
 
 @pytest.fixture
 def census(spark):
-    people = [("90001", 10), ("90001", 20), ("90002", 0), ("90003", 7), ("90004", 50), ("90004", -10), (None, 5), ("90005", 8)]
-    amounts = [("90001", "$60,751"), ("90002", "$10"), ("90003", "-"), ("90004", "$1,000.50"), ("", "$1"), ("9 0005", "$80")]
-    return rows.blocks(spark, [{"zcta20": code, "pop20": count} for code, count in people]), rows.incomes(spark, amounts)
+    people = [("90001", 10), ("90001", 20), ("90002", 0), ("90003", 7)]
+    people += [("90004", 50), ("90004", -10), (None, 5), ("90005", 8)]
+    amounts = [("90001", "$60,751"), ("90002", "$10"), ("90003", "-")]
+    amounts += [("90004", "$1,000.50"), ("", "$1"), ("9 0005", "$80")]
+    blocks = rows.blocks(spark, [{"zcta20": code, "pop20": count} for code, count in people])
+    return blocks, rows.incomes(spark, amounts)
 
 
 @pytest.fixture
 def town(spark):
     lats = [(1, 34.01), (2, 34.09), (3, None), (4, 34.04), (6, 34.02), (6, 34.099), (7, "x")]
-    reports = [{"dr_no": number, "lat": lat, "lon": -118.0} for number, lat in lats] + [{"dr_no": 5, "lat": 0, "lon": 0}]
+    reports = [{"dr_no": number, "lat": lat, "lon": -118.0} for number, lat in lats]
+    reports.append({"dr_no": 5, "lat": 0, "lon": 0})
     sites = [("A2", 34.0, -118.0), ("A", 34.0, -118.0), ("B", 34.1, -118.0), ("C", None, -118.0)]
     return rows.incidents(spark, reports), rows.stations(spark, sites)
 
@@ -80,7 +84,8 @@ def test_a_rule_sees_whole_numbers_and_none(clocked):
 @pytest.mark.parametrize("statement", [None, top_months.TOP_MONTHS_STATEMENT], ids=["dataframe", "sql"])
 def test_top_months_file(dated, destination, statement):
     written = top_months.write_top_months(dated, destination, statement)
-    assert lines_of(written) == ["year,month,crime_total,ranking", "2020,2,3,1", "2020,1,2,3", "2020,3,2,2", "2021,5,1,1"]
+    header = "year,month,crime_total,ranking"
+    assert lines_of(written) == [header, "2020,2,3,1", "2020,1,2,3", "2020,3,2,2", "2021,5,1,1"]
 
 
 def test_the_crime_view_has_all_columns(dated):
@@ -109,7 +114,8 @@ def test_strict_zip_income(census):
 
 def test_nearest_station_of_each_incident(town):
     found = nearest_station.nearest_stations(*town).selectExpr("crime_id", "division", "round(distance_miles, 6)")
-    expected = {"1": ("A", 0.690941), "2": ("B", 0.690941), "4": ("A", 2.763764), "5": ("B", 7799.119694), "6": ("B", 0.069094)}
+    expected = {"1": ("A", 0.690941), "2": ("B", 0.690941), "4": ("A", 2.763764)}
+    expected |= {"5": ("B", 7799.119694), "6": ("B", 0.069094)}
     assert_rows(found, [(number, *match) for number, match in expected.items()])
 
 
@@ -130,11 +136,12 @@ def test_folders_are_named_by_job_and_run_unless_given(spark, clocked, dated, tm
 
 def test_reports_read_only_their_columns_and_stay_out_of_python(spark, sample_folder, capsys):
     incidents = tables.incidents(spark, sample_folder)
+    blocks, stations = tables.blocks(spark, sample_folder), tables.stations(spark, sample_folder)
     read_schemas = {
         "time_occ:string,premis_desc:string": street_share.street_share(incidents),
         "date_occ:string": top_months.query_crime_view(incidents),
-        "properties:struct<zcta20:string,pop20:bigint>": zip_income.zip_populations(tables.blocks(spark, sample_folder)),
-        "dr_no:string,lat:string,lon:string": nearest_station.station_summary(incidents, tables.stations(spark, sample_folder)),
+        "properties:struct<zcta20:string,pop20:bigint>": zip_income.zip_populations(blocks),
+        "dr_no:string,lat:string,lon:string": nearest_station.station_summary(incidents, stations),
     }
     for columns, report in read_schemas.items():
         plan = plan_of(report, capsys)

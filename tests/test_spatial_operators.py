@@ -11,7 +11,7 @@ from blotter.operators.nearest import with_nearest_site, with_nearest_sites
 from blotter.operators.proximity import SiteGroups, pairs_within
 from blotter.operators.site_search import nearest_by_search
 from blotter.plans.literals import small_table
-from blotter.plans.scratch import checkpoint
+from blotter.plans.scratch import store
 from tests import rows
 from tests.comparing import assert_rows
 from tests.rows import miles, plan_of, square
@@ -49,7 +49,9 @@ def test_nearest_labels(spark, either_plans, k):
         for row in matched.collect()
         for place, match in enumerate(row.nearest)
     ]
-    expected = [(*point, place, *match) for point in points for place, match in enumerate(ranked_labels(point, sites)[:k])]
+    expected = [
+        (*point, place, *match) for point in points for place, match in enumerate(ranked_labels(point, sites)[:k])
+    ]
     assert_rows(found, expected)
 
 
@@ -67,7 +69,9 @@ def test_slack_bounds_the_detour(spark):
     chance = random.Random(3)
     points = [(chance.gauss(34, 0.01), chance.gauss(-137, 0.01)) for _ in range(2000)]
     sites = [(f"S{index}", *place) for index, place in enumerate(points[:40])]
-    matched = with_nearest_site(small_table(spark, points, POINTS), small_table(spark, sites, SITES), "name", slack_miles=0.1)
+    matched = with_nearest_site(
+        small_table(spark, points, POINTS), small_table(spark, sites, SITES), "name", slack_miles=0.1
+    )
     detours = [row.distance_miles - ranked_labels(row[:2], sites)[0][1] for row in matched.collect()]
     assert len(detours) == len(points) and 0 < max(detours) <= 0.1
 
@@ -86,7 +90,8 @@ def test_search_beside_a_crowd_of_sites_and_far_from_it(spark):
     found = nearest_by_search(
         small_table(spark, points, POINTS), small_table(spark, sites, "label bigint, site_lat double, site_lon double")
     )
-    assert_rows(found.selectExpr("lat", "lon", "nearest[0].label"), [(*p, ranked_labels(p, sites)[0][0]) for p in points])
+    expected = [(*point, ranked_labels(point, sites)[0][0]) for point in points]
+    assert_rows(found.selectExpr("lat", "lon", "nearest[0].label"), expected)
 
 
 def test_no_cell_is_wider_than_stated(spark):
@@ -108,8 +113,10 @@ def test_reach_of_a_crowded_group_is_exact_at_its_rim(spark):
     sites = [(0, chance.randrange(3), chance.gauss(34, 1e-4), chance.gauss(-137, 1e-4)) for _ in range(900)]
     sites += [(1, 0, 34.004, -137.0)]
     points = [(chance.randrange(3), chance.randrange(3), chance.gauss(34.0039, 1e-4), -137.0) for _ in range(600)]
-    groups = SiteGroups(checkpoint(small_table(spark, sites, "team int, grade int, site_lat double, site_lon double")), ["team"])
-    found = groups.reached_by(small_table(spark, points, f"team int, least int, {POINTS}"), 0.25, F.expr("grade >= least"))
+    graded = store(small_table(spark, sites, "team int, grade int, site_lat double, site_lon double"))
+    groups = SiteGroups(graded, ["team"])
+    asking = small_table(spark, points, f"team int, least int, {POINTS}")
+    found = groups.reached_by(asking, 0.25, F.expr("grade >= least"))
     expected = [
         (team, least, *place)
         for team, least, *place in points
@@ -122,7 +129,8 @@ def test_reach_of_a_crowded_group_is_exact_at_its_rim(spark):
 @pytest.mark.parametrize("few_points", [False, True])
 def test_polygons_of_any_size(spark, few_points):
     chance = random.Random(11)
-    boxes = [(round(chance.uniform(-1, 1), 2), round(chance.uniform(-1, 1), 2), side) for side in (0.01, 0.25, 1, 80) * 10]
+    sides = (0.01, 0.25, 1, 80) * 10
+    boxes = [(round(chance.uniform(-1, 1), 2), round(chance.uniform(-1, 1), 2), side) for side in sides]
     points = sorted({(round(chance.uniform(-1, 2), 2), round(chance.uniform(-1, 2), 2)) for _ in range(400)})
     shapes = rows.blocks(spark, [{"polygons": [[square(*box)]]} for box in boxes]).select("feature_id", "polygons")
     expected = [
@@ -132,3 +140,11 @@ def test_polygons_of_any_size(spark, few_points):
         if west <= lon <= round(west + side, 6) and south <= lat <= round(south + side, 6)
     ]
     assert_rows(covering_pairs(small_table(spark, points, POINTS), shapes, few_points=few_points), expected)
+
+
+def test_polygons_cover_their_edges_but_not_their_holes(spark):
+    rings = [[[0.0, 0.0], [0.9, 0.0], [0.9, 0.9], [0.3, 0.9]], square(0.5, 0.2, 0.2), square(0.75, 0.25, 0.1)]
+    inside = [(0.4, 0.4), (0.1, 0.3), (0.9, 0.9), (0.5, 0.3), (0.72, 0.3)]
+    outside = [(0.6, 0.3), (0.8, 0.3), (0.1, 0.300001), (1.0, 0.9), (-1.0, 0.0)]
+    points = small_table(spark, inside + outside, "lon double, lat double")
+    assert_rows(covering_pairs(points, rows.blocks(spark, [{"polygons": [rings]}]).select("polygons")), inside)
