@@ -21,39 +21,32 @@ from blotter.sources.sinks import write_table
 MAX_PROPERTY_COLUMNS = 5_000
 
 
-def features(documents: DataFrame) -> DataFrame:
-    """``file_id``, ``feature_no`` (from 1) and the VARIANT ``feature`` for each element of ``features``.
+def features(documents: DataFrame, with_polygons: bool = False) -> DataFrame:
+    """``file_id``, ``feature_no`` (from 1), the VARIANT ``properties`` and ``geometry_type`` of each feature.
 
-    A document that is not exactly one JSON object with such an array gives no rows. The text is parsed
-    once, here, and the features of a long document are spread over the tasks that follow.
+    A document that is not exactly one JSON object with a ``features`` array gives no rows. The text is
+    parsed once, here, and the features of a long document are spread over the tasks that follow. The
+    coordinates, which are most of the text, are kept as ``polygons`` only on request.
     """
+    parts = [_member("feature", "$.properties").alias("properties"), _geometry_type().alias("geometry_type")]
+    if with_polygons:
+        parts.append(_polygons().alias("polygons"))
     with _parsing(documents) as parsed:
-        listed = parsed.select("file_id", F.posexplode("features").alias("feature_no", "feature"))
-        return checkpoint(listed.withColumn("feature_no", F.col("feature_no") + 1).hint("rebalance"))
+        listed = parsed.select("file_id", F.posexplode("features").alias("index", "feature"))
+        return checkpoint(listed.select("file_id", (F.col("index") + 1).alias("feature_no"), *parts).hint("rebalance"))
 
 
 def block_properties() -> list[Column]:
-    """The known properties of ``feature``. Text must be a JSON string; counts may be quoted or not."""
+    """The known members of ``properties``. Text must be a JSON string; counts may be quoted or not."""
     readers = {"string": _string, "bigint": _whole_number}
     return [
-        readers[kind](_member("feature", f"$.properties.{name.upper()}")).alias(name)
-        for name, kind in BLOCK_PROPERTIES.items()
+        readers[kind](_member("properties", f"$.{name.upper()}")).alias(name) for name, kind in BLOCK_PROPERTIES.items()
     ]
 
 
-def feature_polygons() -> Column:
-    """The ``polygons`` of ``feature``, whether its geometry is a Polygon or a MultiPolygon."""
-    kind, path = _geometry_type(), "$.geometry.coordinates"
-    return (
-        F.when(kind == "MultiPolygon", F.try_variant_get("feature", path, f"array<{POLYGON_TYPE}>"))
-        .when(kind == "Polygon", F.array(F.try_variant_get("feature", path, POLYGON_TYPE)))
-        .alias("polygons")
-    )
-
-
 def known_properties(listed: DataFrame) -> DataFrame:
-    """The `features` with their known properties in proper types, and ``geometry_type``."""
-    return listed.select("file_id", "feature_no", *block_properties(), _geometry_type().alias("geometry_type"))
+    """The `features` with their known properties in proper types."""
+    return listed.select("file_id", "feature_no", *block_properties(), "geometry_type")
 
 
 def all_properties(listed: DataFrame) -> DataFrame:
@@ -61,7 +54,7 @@ def all_properties(listed: DataFrame) -> DataFrame:
 
     Names that differ only in case, or that clash with the two key columns, get a numbered suffix.
     """
-    mapped = with_computed(listed, properties=_property_map("feature"))
+    mapped = with_computed(listed, properties=_members_of("properties", "$"))
     found = mapped.select(F.explode(F.map_keys("properties"))).distinct().take(MAX_PROPERTY_COLUMNS + 1)
     if len(found) > MAX_PROPERTY_COLUMNS:
         raise ValueError(f"The documents use more than {MAX_PROPERTY_COLUMNS} property names; no table is that wide.")
@@ -94,7 +87,7 @@ def discover_properties(documents: DataFrame) -> DataFrame:
         members = parsed.select("file_id", F.inline(F.arrays_zip("features", texts)).alias("feature", "text")).select(
             "file_id",
             F.from_json("text", "properties map<string, string>")["properties"].alias("written"),
-            F.explode(_property_map("feature")).alias("property", "value"),
+            F.explode(_members_of("feature", "$.properties")).alias("property", "value"),
         )
         return checkpoint(
             members.withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
@@ -149,14 +142,22 @@ def _member(value: str, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def _property_map(feature: str) -> Column:
-    return F.try_variant_get(feature, "$.properties", "map<string, variant>")
+def _members_of(value: str, path: str) -> Column:
+    return F.try_variant_get(value, path, "map<string, variant>")
 
 
 def _geometry_type() -> Column:
     return _string(_member("feature", "$.geometry.type"))
 
 
+def _polygons() -> Column:
+    """The polygons of ``feature``, whether its geometry is a Polygon or a MultiPolygon."""
+    kind, path = _geometry_type(), "$.geometry.coordinates"
+    one = F.try_variant_get("feature", path, POLYGON_TYPE)
+    several = F.try_variant_get("feature", path, f"array<{POLYGON_TYPE}>")
+    return F.when(kind == "MultiPolygon", several).when(kind == "Polygon", F.array(one))
+
+
 def _string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 

@@ -61,7 +61,7 @@ def yearly_correlation(incidents: DataFrame, blocks: DataFrame, incomes: DataFra
     income_squares = n * (zips.totals["variance"] or 0.0)
     rate_squares = active * (F.var_pop(rate) + F.pow(F.avg(rate), 2) * F.try_divide(n - active, F.lit(n)))
     return (
-        lookup_join(counts, zips, ["zip_code"])
+        lookup_join(counts, zips, ["zip_code"], costly_facts=True)
         .groupBy("year")
         .agg(
             F.lit(n).cast("long").alias("zip_count"),

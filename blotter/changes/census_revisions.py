@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.census.geojson import block_properties, feature_polygons, features
+from blotter.census.geojson import block_properties, features
 from blotter.domain.blocks import residents
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans.joins import lookup_join
@@ -19,7 +19,7 @@ def merge_recounts(blocks: DataFrame, documents: DataFrame) -> DataFrame:
     recount brings none. A new block gets a negative id derived from its code, so that merging again
     gives the same table.
     """
-    recounts = features(documents).select("file_id", "feature_no", *block_properties(), feature_polygons())
+    recounts = features(documents, with_polygons=True).select("file_id", "feature_no", *block_properties(), "polygons")
     newest_first = [F.desc("file_id"), F.desc("feature_no")]
     latest = top_n_per_group(recounts.dropna(subset="ctcb20"), ["ctcb20"], newest_first, 1)
     latest = checkpoint(latest.drop("file_id", "feature_no", "ranking"))

@@ -1,8 +1,8 @@
 """A stored incident table into which the change feed is merged."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.changes.feed import CHANGE_ORDER, is_delete, last_changes
@@ -11,17 +11,16 @@ from blotter.plans.literals import small_table
 from blotter.plans.scratch import scratch_path, store
 from blotter.sources import tables
 from blotter.sources.schemas import INCIDENT_HEADERS, INCIDENT_SCHEMA
-from blotter.sources.versions import Versions, matching_paths, read_folders
+from blotter.sources.versions import Versions, read_paths
 
 _SCHEMA = f"{INCIDENT_SCHEMA}, changed_at timestamp_ntz, update_id bigint, deleted boolean"
 
 
 class IncidentTable:
-    """Parquet incidents divided by series: the two leading digits of the report number.
+    """Parquet incidents, of which a merge rewrites only the files that hold a changed report.
 
-    Numbers are issued year by year and corrections mostly concern young reports, so a merge rewrites
-    only the series that it touches. It writes them as a new version, and each series is read from the
-    newest finished version that has it; a merge that stops halfway therefore changes nothing.
+    A merge first notes the names of those files and then writes their rows as a new version. The notes
+    count only once that version is finished, so a merge that stops halfway changes nothing.
 
     A changed row remembers its change, and a deleted report stays as a hidden marker. Changes may thus
     be merged in any order, in any portions and any number of times.
@@ -29,46 +28,53 @@ class IncidentTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._versions = Versions(spark, path, _SCHEMA)
+        self._rows = Versions(spark, f"{path}/rows", _SCHEMA)
+        self._replaced = Versions(spark, f"{path}/replaced", "file_name string")
 
     def exists(self) -> bool:
         """Whether some run has finished creating the table."""
-        return bool(self._versions.numbers())
+        return bool(self._rows.numbers())
 
     def create(self, incidents: DataFrame) -> None:
         """Store the starting rows."""
         if self.exists():
-            raise FileExistsError(f"There already is a table in {self._versions.path}.")
-        self._versions.write(_with_series(self._conformed(incidents)), 0, ["series"])
+            raise FileExistsError(f"There already is a table in {self._rows.path}.")
+        self._rows.write(self._conformed(incidents), 0)
 
     def merge(self, changes: DataFrame) -> None:
         """Let the last change of each report replace all its stored rows, unless a later one already did."""
-        latest = self._conformed(last_changes(changes).withColumn("deleted", is_delete()))
-        incoming = store(latest, series=F.collect_set(_series()))
-        if not incoming.rows:
+        numbers = store(changes.select("dr_no").distinct())
+        if not numbers.rows:
             return
-        stored = self._read(incoming.totals["series"])
+        files, version = self._current_files(), self._rows.newest() + 1
+
+        filed = self._read(files.values()).select("dr_no", "_metadata.file_name")
+        touched = lookup_join(filed, numbers, ["dr_no"], "left_semi").select("file_name").distinct()
+        self._replaced.write(touched, version)
+
+        stored = self._read(files[name] for name in self._replaced_names(version))
         original = F.col("update_id").isNull()
-        numbers = incoming.frame.select("dr_no")
-        untouched = lookup_join(stored.where(original), numbers, ["dr_no"], "left_anti")
-        changed = last_changes(stored.where(~original).unionByName(incoming.frame))
-        # Untouched rows come straight from the files of their series; only the others need gathering.
-        merged = _with_series(untouched).unionByName(_with_series(changed).hint("rebalance", "series"))
-        self._versions.write(merged, self._versions.newest() + 1, ["series"])
+        unchanged = lookup_join(stored.where(original), numbers, ["dr_no"], "left_anti")
+        incoming = self._conformed(changes.withColumn("deleted", is_delete()))
+        changed = last_changes(stored.where(~original).unionByName(incoming))
+        self._rows.write(unchanged.unionByName(changed), version)
 
     def rows(self) -> DataFrame:
         """The current incidents, with the ``update_id`` and ``changed_at`` of the change behind each, if any."""
-        return self._read().where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
-
-    def _read(self, only: Collection[str] | None = None) -> DataFrame:
-        """All series or ``only`` some, each from the newest version that has it."""
-        current = {
-            path.rpartition("series=")[2]: path
-            for number in self._versions.numbers()
-            for path in matching_paths(self._spark, f"{self._versions.folder(number)}/series=*")
-        }
-        wanted = [path for series, path in current.items() if only is None or series in only]
-        return read_folders(self._spark, _SCHEMA, wanted)
+        return self._read(self._current_files().values()).where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
+
+    def _current_files(self) -> dict[str, str]:
+        """The path of each file that no finished merge has replaced, by its name, which Spark makes unique."""
+        versions = self._rows.numbers()
+        replaced = self._replaced_names(*versions[1:])
+        paths = {path.rpartition("/")[2]: path for path in self._rows.files(*versions)}
+        return {name: path for name, path in paths.items() if name not in replaced}
+
+    def _replaced_names(self, *versions: int) -> set[str]:
+        return {row.file_name for row in self._replaced.read(*versions).collect()}
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        return read_paths(self._spark, _SCHEMA, list(paths))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         empty = small_table(self._spark, [], _SCHEMA)
@@ -81,12 +87,3 @@ def crime_updates_merge(spark: SparkSession, folder: str) -> DataFrame:
     table.create(tables.incidents(spark, folder))
     table.merge(tables.changes(spark, folder))
     return table.rows().select("dr_no", "date_occ", "time_occ", "premis_desc", "status_desc", "lat", "lon", "update_id")
-
-
-def _with_series(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("series", _series())
-
-
-def _series() -> Column:
-    """One of at most 101 values."""
-    return F.when(F.col("dr_no").rlike("^[0-9]{2}"), F.substring("dr_no", 1, 2)).otherwise("other")

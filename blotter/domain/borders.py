@@ -12,16 +12,19 @@ from blotter.plans.scratch import Stored, checkpoint, store
 
 # What `crossings` charges for going from a block to its neighbour.
 CROSSING_COST = 2
+# The height of the bands in which `crossings` sorts the map from west to east.
+_BAND_DEGREES = 0.5
 
 
 def segments(blocks: DataFrame, *columns: str) -> DataFrame:
-    """The named columns and the two ends of every segment of every ring; a block may repeat a segment."""
-    return undirected(each_edge(blocks.select(*columns, F.explode(rings()).alias("ring")))).drop("reversed")
+    """The named columns and each two consecutive points of every ring; a block may repeat a segment."""
+    each_ring = blocks.select(*columns, F.explode(rings()).alias("ring"))
+    return undirected(each_edge(each_ring, close=False)).drop("reversed")
 
 
 def block_node(feature_id: str) -> Column:
     """The node that stands for a block in `Borders.crossings`."""
-    return F.struct(F.lit(True).alias("is_block"), F.col(feature_id).alias("id"))
+    return F.col(feature_id).cast("string")
 
 
 class Borders:
@@ -56,14 +59,16 @@ class Borders:
     def crossings(self) -> DataFrame:
         """The moves (``node``, ``neighbour``, ``step``) between blocks, whose nodes `block_node` makes.
 
-        A crowded segment is a node of its own, half a crossing away from each of its blocks.
+        A crowded segment is a node of its own, half a crossing away from each of its blocks. Sorting by
+        ``locality`` brings moves together that lie close on the map.
         """
-        neighbours = self._between_two().select("a", "b").distinct()
-        direct = neighbours.select(block_node("a"), block_node("b"), F.lit(CROSSING_COST))
-        hub = F.struct(F.lit(False).alias("is_block"), F.col("segment_id").alias("id"))
-        spokes = self._in_crowds.frame.select(block_node("feature_id"), hub, F.lit(CROSSING_COST // 2))
-        one_way = direct.union(spokes).toDF("a", "b", "step")
-        return one_way.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "step")
+        locality = F.struct(F.floor(F.col("y1") / _BAND_DEGREES).alias("band"), "x1")
+        neighbours = self._between_two().groupBy("a", "b").agg(F.min("y1").alias("y1"), F.min("x1").alias("x1"))
+        direct = neighbours.select(block_node("a"), block_node("b"), F.lit(CROSSING_COST), locality)
+        hub = F.format_string("segment %d", "segment_id")
+        spokes = self._in_crowds.frame.select(block_node("feature_id"), hub, F.lit(CROSSING_COST // 2), locality)
+        one_way = direct.union(spokes).toDF("a", "b", "step", "locality")
+        return one_way.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "step", "locality")
 
     def _between_two(self) -> DataFrame:
         return self._shared.where("NOT crowded").select(*ENDS, "a", "b")

@@ -19,6 +19,11 @@ def dated(incidents: DataFrame) -> DataFrame:
     return _having(incidents, "day", iso_date("date_occ"))
 
 
+def reported(incidents: DataFrame) -> DataFrame:
+    """The dated incidents that were ``reported`` on a valid ISO date, no earlier than their ``day``."""
+    return with_computed(dated(incidents), reported=iso_date("date_rptd")).where(F.col("reported") >= F.col("day"))
+
+
 def in_period(incidents: DataFrame) -> DataFrame:
     """The incidents whose clock value lies in a ``period`` of the day."""
     clocked = with_computed(incidents, clock=parse_int("time_occ"))

@@ -108,8 +108,9 @@ FROM (SELECT zip_code, sum(pop20)::BIGINT AS population_2020 FROM flat_blocks GR
 JOIN clean_incomes USING (zip_code) WHERE population_2020 > 0;
 
 CREATE VIEW block_edges AS
-SELECT feature_id, polygon_no, ring_no, start[1] AS x1, start[2] AS y1, finish[1] AS x2, finish[2] AS y2
-FROM (SELECT *, unnest(ring) AS start, unnest(ring[2:] || ring[:1]) AS finish
+SELECT feature_id, polygon_no, ring_no, start[1] AS x1, start[2] AS y1, finish[1] AS x2, finish[2] AS y2,
+       point_no = len(ring) AS closes_ring
+FROM (SELECT *, unnest(ring) AS start, unnest(ring[2:] || ring[:1]) AS finish, generate_subscripts(ring, 1) AS point_no
       FROM (SELECT feature_id, polygon_no, unnest(polygon) AS ring, generate_subscripts(polygon, 1) AS ring_no
             FROM (SELECT feature_id, unnest(polygons) AS polygon, generate_subscripts(polygons, 1) AS polygon_no
                   FROM flat_blocks)));
@@ -154,7 +155,7 @@ LEFT JOIN (SELECT zip_code, count(*) AS total_crimes, count_if(on_street)::BIGIN
 CREATE VIEW block_neighbours AS
 WITH block_segments AS (
     SELECT DISTINCT feature_id, least([x1, y1], [x2, y2]) AS p, greatest([x1, y1], [x2, y2]) AS q
-    FROM block_edges WHERE x1 <> x2 OR y1 <> y2)
+    FROM block_edges WHERE (x1 <> x2 OR y1 <> y2) AND NOT closes_ring)
 SELECT a.feature_id, b.feature_id AS neighbour_id, count(*) AS shared_segments,
        sum(2 * 3958.8 * asin(sqrt(sin(radians(q[2] - p[2]) / 2) ** 2
            + cos(radians(p[2])) * cos(radians(q[2])) * sin(radians(q[1] - p[1]) / 2) ** 2))) AS border_miles

@@ -8,8 +8,9 @@ from blotter.plans.scratch import scratch_path
 from blotter.sources import tables
 from blotter.sources.sinks import write_table
 
-# 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
-_LOG_REGISTERS = 14
+# A Theta sketch keeps the 2 ** 13 smallest hashes, for a standard error of 1.1%. Unlike HyperLogLog, its
+# estimate depends on the set of addresses alone, not on their order or on how they were split among tasks.
+_LOG_KEPT_HASHES = 13
 # A frequent-items sketch of this size overcounts by at most 0.03% of the rows.
 _TRACKED_ADDRESSES = 10_000
 # The sketches of all tasks are merged in this many groups before the final merge.
@@ -21,13 +22,13 @@ def address_summaries(incidents: DataFrame) -> DataFrame:
     return (
         addressed(dated(incidents.dropna(subset="area_name")))
         .groupBy("area_name", F.year("day").alias("year"))
-        .agg(F.count("*").alias("crime_count"), F.hll_sketch_agg("address_key", _LOG_REGISTERS).alias("sketch"))
+        .agg(F.count("*").alias("crime_count"), F.theta_sketch_agg("address_key", _LOG_KEPT_HASHES).alias("sketch"))
     )
 
 
 def addresses_in_years(summaries: DataFrame, first_year: int = 1, last_year: int = 9999) -> DataFrame:
     """Per booking division, the incidents and estimated distinct addresses of a span of years."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("address_estimate")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _LOG_KEPT_HASHES)).alias("address_estimate")
     in_span = summaries.where(F.col("year").between(first_year, last_year))
     return in_span.groupBy("area_name").agg(*summed("crime_count"), estimate)
 
@@ -35,7 +36,7 @@ def addresses_in_years(summaries: DataFrame, first_year: int = 1, last_year: int
 def distinct_addresses(incidents: DataFrame, summary_path: str) -> DataFrame:
     """Store the summaries, then estimate from them each year and, under a null ``year``, all years together."""
     summaries = write_table(address_summaries(incidents), summary_path)
-    yearly = summaries.withColumn("address_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
+    yearly = summaries.withColumn("address_estimate", F.theta_sketch_estimate("sketch")).drop("sketch")
     return yearly.unionByName(addresses_in_years(summaries), allowMissingColumns=True)
 
 

@@ -22,7 +22,7 @@ def iso_date(text: Column | str) -> Column:
 
 def iso_timestamp(text: Column | str) -> Column:
     """The moment of a real ``yyyy-MM-dd`` with optional time, cut to whole seconds; else null."""
-    whole_seconds = F.substring(trimmed(text), 1, len("yyyy-MM-dd HH:mm:ss"))
+    whole_seconds = F.substring_index(text, ".", 1)
     return F.when(matches_trimmed(text, _ISO), whole_seconds.try_cast("timestamp_ntz"))
 
 

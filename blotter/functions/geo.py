@@ -1,24 +1,20 @@
-"""Distances and directions on a spherical Earth. Angles are degrees, distances are miles."""
+"""Distances and directions on a spherical Earth. Angles are degrees, distances are miles.
+
+Coordinates are given as column names or SQL expressions.
+"""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.text import as_column
-
 # The Earth's mean radius, on which all reported distances rest.
 EARTH_RADIUS_MILES = 3958.8
 MILES_PER_DEGREE = EARTH_RADIUS_MILES * math.pi / 180
 
-Angle = Column | str
-
 
 def haversine_sql(lat: str, lon: str, to_lat: str, to_lon: str) -> str:
-    """SQL for the haversine of the arc between two points. It grows with their distance and costs less.
-
-    The arguments here and in the distance functions below are column names or SQL expressions.
-    """
+    """SQL for the haversine of the arc between two points. It grows with their distance and costs less."""
     north, east = (f"pow(sin(radians(({end}) - ({start})) / 2), 2)" for start, end in ((lat, to_lat), (lon, to_lon)))
     return f"abs({north} + cos(radians({lat})) * cos(radians({to_lat})) * {east})"
 
@@ -47,10 +43,10 @@ def miles_to_site() -> Column:
     return great_circle_miles("lat", "lon", "site_lat", "site_lon")
 
 
-def unit_vector(lat: Angle, lon: Angle) -> tuple[Column, Column, Column]:
+def unit_vector(lat: str, lon: str) -> tuple[Column, Column, Column]:
     """The point as x, y and z on the unit sphere."""
-    north, east = F.radians(lat), F.radians(lon)
-    return F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+    north, east = f"radians({lat})", f"radians({lon})"
+    return F.expr(f"cos({north}) * cos({east})"), F.expr(f"cos({north}) * sin({east})"), F.expr(f"sin({north})")
 
 
 def direction_of(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
@@ -58,23 +54,20 @@ def direction_of(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
     return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
 
 
-def on_globe(lat: Angle, lon: Angle) -> Column:
+def on_globe(lat: str, lon: str) -> Column:
     """Whether the latitude is within ±90 and the longitude within ±180."""
-    return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+    return F.expr(f"abs({lat}) <= 90 AND abs({lon}) <= 180")
 
 
-def wrapped(lat: Angle, lon: Angle) -> tuple[Column, Column]:
+def wrapped(lat: str, lon: str) -> tuple[Column, Column]:
     """The same point with its angles brought into range. Angles in range keep their exact value."""
     in_range = on_globe(lat, lon)
     new_lat, new_lon = direction_of(*unit_vector(lat, lon))
-    return (
-        F.when(in_range, as_column(lat)).otherwise(new_lat),
-        F.when(in_range, as_column(lon)).otherwise(new_lon),
-    )
+    return F.when(in_range, F.expr(lat)).otherwise(new_lat), F.when(in_range, F.expr(lon)).otherwise(new_lon)
 
 
-def longitude_reach(lat: Angle, miles: float) -> Column:
+def longitude_reach(lat: str, miles: float) -> Column:
     """How many degrees east or west a circle of this radius extends; 180 if it holds a pole."""
     reach = math.sin(min(miles / EARTH_RADIUS_MILES, math.pi / 2))
-    parallel = F.cos(F.radians(lat))
+    parallel = F.expr(f"cos(radians({lat}))")
     return F.when(parallel > reach, F.degrees(F.asin(reach / parallel))).otherwise(180.0)

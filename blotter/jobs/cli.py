@@ -12,6 +12,7 @@ from blotter.census.outlines import write_zip_outlines
 from blotter.changes.census_revisions import write_merged_blocks
 from blotter.changes.incident_table import IncidentTable
 from blotter.changes.monthly_counts import MonthlyCounts
+from blotter.estimates.addresses import address_summaries, addresses_in_years
 from blotter.jobs.analyses import ANALYSES
 from blotter.jobs.comparisons import compare_formats, compare_income_joins, compare_station_joins
 from blotter.jobs.conversion import convert_to_parquet, write_typed_table
@@ -62,6 +63,7 @@ _OPTIONS = {
     "--strict": dict(action="store_true", help="count inhabited blocks only and leave out unknown incomes"),
     "--rule": dict(metavar="MODULE:FUNCTION", help="your own function from clock value to period label"),
     "--sql": dict(nargs="?", const="", metavar="FILE", help="answer in SQL over the view crime, from FILE if given"),
+    "--years": dict(nargs=2, type=int, default=(), metavar=("FIRST", "LAST"), help="span of years (default: all)"),
     "--every": dict(metavar="INTERVAL", help='keep running, with a batch at this interval, such as "1 minute"'),
     "--files-per-batch": dict(type=int, default=1000, metavar="N", help="most files in one batch (default: 1000)"),
     "--master": dict(help="Spark master URL, unless spark-submit sets it"),
@@ -165,6 +167,13 @@ def _zip_outlines(spark: SparkSession, args: Arguments) -> None:
     print("Wrote", path)
 
 
+def _distinct_addresses(spark: SparkSession, args: Arguments) -> None:
+    """Estimate distinct addresses for a span of years from stored summaries, which naming incidents renews."""
+    if args.incident_csv or args.incident_parquet:
+        _announce(publish_table(lambda: address_summaries(_incidents(spark, args)), args.store))
+    addresses_in_years(spark.read.parquet(args.store), *args.years).orderBy("area_name").show(_SHOWN_ROWS)
+
+
 def _analysis(spark: SparkSession, args: Arguments) -> None:
     """Run any analysis on the raw tables and store its result as Parquet."""
     path = _destination(args).folder(spark, args.analysis)
@@ -198,6 +207,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "refresh-months": (_refresh_months, [*_INCIDENTS, "--changes", "--store"]),
     "merge-recounts": (_merge_recounts, ["--tables", *_OUTPUT]),
     "zip-outlines": (_zip_outlines, ["--tables", *_OUTPUT]),
+    "distinct-addresses": (_distinct_addresses, [*_INCIDENTS, "--store", "--years"]),
     "analysis": (_analysis, ["analysis", "--tables", *_OUTPUT]),
     "stream": (_stream, ["stream", "--input", "--store", "--station-csv", "--every", "--files-per-batch"]),
 }

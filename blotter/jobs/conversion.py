@@ -1,5 +1,7 @@
 """Jobs that store the incident extracts as Parquet, as text or typed."""
 
+import logging
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from blotter.sources import tables
 from blotter.sources.files import SourceFiles
 from blotter.sources.sinks import Destination, Written, publish_table
 
+_log = logging.getLogger(__name__)
+
 
 class TypedTable(NamedTuple):
     """The typed incidents, and the raw rows that were set aside for lack of a date."""
@@ -23,7 +27,11 @@ class TypedTable(NamedTuple):
 
 def convert_to_parquet(spark: SparkSession, files: SourceFiles) -> Written:
     """Replace the Parquet copy with the rows of the CSV extracts, every column as text."""
-    return publish_table(lambda: files.incidents(spark, "csv"), files.required("incident_parquet"))
+    sources, target = files.required("incident_csv"), files.required("incident_parquet")
+    if any(PurePosixPath(source).is_relative_to(target) for source in sources):
+        raise ValueError(f"Replacing {target} would destroy the extracts inside it.")
+    _log.info("Converting %s", ", ".join(sources))
+    return publish_table(lambda: files.incidents(spark, "csv"), target)
 
 
 def typed_incidents(incidents: DataFrame) -> DataFrame:

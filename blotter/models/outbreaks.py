@@ -9,19 +9,21 @@ by chance with probability at most exp(-s), and that is multiplied by the number
 p-values are therefore conservative, and valid for the search as a whole.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.domain.incidents import dated, in_map_cells
-from blotter.functions.grids import CELLS_PER_DEGREE, surrounding_cells
-from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import store
+from blotter.functions.grids import CELLS_PER_DEGREE
+from blotter.models import outbreak_scores
+from blotter.models.outbreak_scores import CANDIDATE_SCHEMA, SQUARE_CELLS, Scorer
+from blotter.plans.scratch import checkpoint
+from blotter.plans.shipping import ship_with_tasks
 from blotter.sources import tables
 
-_PLACE = ["cell_y", "cell_x", "radius_cells"]
-
 
 def outbreaks(incidents: DataFrame, spans: Sequence[int] = (1, 3, 7, 14, 28), significance: float = 0.05) -> DataFrame:
     """The significant candidates that no stronger one overlaps, with observed and expected incidents.
@@ -29,33 +31,25 @@ def outbreaks(incidents: DataFrame, spans: Sequence[int] = (1, 3, 7, 14, 28), si
     ``spans`` are the lengths in days to try. A report that comes twice counts once.
     """
     events = dated(in_map_cells(incidents)).select("dr_no", "lat", "lon", "cell_y", "cell_x", "day").distinct()
-    counts = store(
-        events.groupBy("cell_y", "cell_x", F.unix_date("day").alias("day")).agg(F.count("*").alias("incidents")),
-        incidents=F.sum("incidents"),
-        days=F.max("day") - F.min("day") + max(spans),
-    )
-    places = 2 * counts.frame.select("cell_y", "cell_x").distinct().count()
-    tests = float(places * (counts.totals["days"] or 0) * len(spans))
-
-    observed, expected = F.col("crime_count"), F.col("expected_count")
-    significant = (
-        _candidates(counts.frame, spans, counts.totals["incidents"] or 1)
-        .where(observed > expected)
-        .withColumn("score", observed * F.log(observed / expected) - (observed - expected))
-        .withColumn("p_value", tests * F.exp(-F.col("score")))
-        .where(F.col("p_value") <= significance)
-    )
-    return _strongest_of_overlapping(significant.distinct()).select(
-        *_PLACE,
+    slots = events.groupBy("cell_y", "cell_x", F.unix_date("day").alias("day"))
+    counts = checkpoint(slots.agg(F.count("*").alias("incidents")))
+
+    days, totals = _daily_totals(counts)
+    places = 2 * counts.select("cell_y", "cell_x").distinct().count()
+    tests = float(places * (np.ptp(days) + max(spans)) * len(spans)) if places else 1.0
+    scorer = Scorer(days, totals / totals.sum(), spans, least_score=math.log(tests / significance))
+
+    return _strongest_of_overlapping(_significant_candidates(counts, scorer)).select(
+        *(F.col(name).cast("int") for name in ("cell_y", "cell_x", "radius_cells")),
         ((F.col("cell_y") + 0.5) / CELLS_PER_DEGREE).alias("centre_lat"),
         ((F.col("cell_x") + 0.5) / CELLS_PER_DEGREE).alias("centre_lon"),
-        F.date_from_unix_date(F.col("day") - F.col("span") + 1).alias("first_day"),
-        F.date_from_unix_date("day").alias("last_day"),
-        observed,
-        expected,
-        (observed / expected).alias("relative_risk"),
+        F.expr("date_from_unix_date(int(day - span + 1))").alias("first_day"),
+        F.expr("date_from_unix_date(int(day))").alias("last_day"),
+        "crime_count",
+        "expected_count",
+        (F.col("crime_count") / F.col("expected_count")).alias("relative_risk"),
         "score",
-        "p_value",
+        (tests * F.exp(-F.col("score"))).alias("p_value"),
     )
 
 
@@ -64,52 +58,23 @@ def space_time_cluster_scan(spark: SparkSession, folder: str) -> DataFrame:
     return outbreaks(tables.incidents(spark, folder))
 
 
-def _candidates(counts: DataFrame, spans: Sequence[int], total: int) -> DataFrame:
-    """Observed and expected incidents of the runs of ``span`` days that end on a ``day`` with an incident.
+def _daily_totals(counts: DataFrame) -> np.ndarray:
+    """The ascending days with incidents, and their totals. The calendar bounds their number."""
+    rows = counts.groupBy("day").sum("incidents").collect()
+    return np.array(sorted(rows), dtype=np.int64).reshape(-1, 2).T
 
-    Places are centred on occupied cells. A place has at most nine rows per day, so its window is bounded by
-    the calendar. A candidate appears once for each of those rows.
-    """
-    around = counts.select("day", "incidents", F.inline(surrounding_cells("cell_y", "cell_x")))
-    # One number for the cell makes the sort behind the window much cheaper than two columns do.
-    in_time = Window.partitionBy(F.col("cell_y") * (1 << 32) + F.col("cell_x")).orderBy("day")
-    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def runs(radius: int, incidents: Column) -> Column:
-        count = F.sum(incidents)
-        return F.struct(
-            F.lit(radius).alias("radius_cells"),
-            incidents.alias("on_day"),
-            count.over(ever).alias("ever"),
-            F.array(*(count.over(in_time.rangeBetween(1 - span, 0)) for span in spans)).alias("observed"),
-        )
-
-    both_radii = F.array(runs(0, F.when(F.col("is_own"), F.col("incidents"))), runs(1, F.col("incidents")))
-    places = (
-        around.select("cell_y", "cell_x", "day", both_radii.alias("runs"))
-        .where(F.col("runs")[0]["ever"] > 0)
-        .select("cell_y", "cell_x", "day", F.inline("runs"))
-        .where((F.col("on_day") > 0) & (F.array_max("observed") > 1))
-    )
-    zipped = F.arrays_zip(F.lit(list(spans)), "observed", "everywhere")
-    return (
-        lookup_join(places, _regional_runs(counts, spans), ["day"])
-        .select(*_PLACE, "day", "ever", F.inline(zipped).alias("span", "crime_count", "regional"))
-        .withColumn("expected_count", F.col("ever") * (F.col("regional") / total))
-        .drop("ever", "regional")
-    )
 
+def _significant_candidates(counts: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score the map square by square. A count goes to each square that holds its cell or a neighbour.
 
-def _regional_runs(counts: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """For each ``day``, the incidents ``everywhere`` in the run of each span that ends on it."""
-    later = F.col("days_later")
-    return (
-        counts.groupBy("day")
-        .agg(F.sum("incidents").alias("incidents"))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
-        .groupBy((F.col("day") + later).alias("day"))
-        .agg(F.array(*(F.sum(F.when(later < span, F.col("incidents"))) for span in spans)).alias("everywhere"))
-    )
+    Sliding windows would need nine copies of every count, and add each frame up afresh for every row.
+    """
+    for axis in "yx":
+        first, last = (F.floor((F.col(f"cell_{axis}") + step) / SQUARE_CELLS) for step in (-1, 1))
+        counts = counts.withColumn(f"square_{axis}", F.explode(F.sequence(first, last)))
+    ship_with_tasks(outbreak_scores)
+    squares = counts.groupBy("square_y", "square_x")
+    return squares.applyInArrow(lambda square, rows: scorer.candidates(square, rows), CANDIDATE_SCHEMA)
 
 
 def _strongest_of_overlapping(candidates: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def covering_pairs(points: DataFrame, shapes: DataFrame, *, few_points: bool = F
     )
     facts, lookup = (filed.frame, probes) if few_points else (probes, filed)
     in_box = F.expr("lat BETWEEN south AND north AND lon BETWEEN west AND east")
-    boxed = lookup_join(facts, lookup, _CELL, condition=in_box)
+    boxed = lookup_join(facts, lookup, _CELL, condition=in_box, costly_facts=not few_points)
     return _covered(boxed, [*points.columns, *attributes, "_polygon"]).drop("_polygon")
 
 

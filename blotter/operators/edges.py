@@ -9,12 +9,14 @@ from blotter.plans.evaluation import with_computed
 ENDS = ["x1", "y1", "x2", "y2"]
 
 
-def each_edge(rings: DataFrame) -> DataFrame:
-    """Replace the column ``ring`` by the `ENDS` of each of its edges, the closing one included.
+def each_edge(rings: DataFrame, close: bool = True) -> DataFrame:
+    """Replace the column ``ring`` by the `ENDS` of each of its edges; ``close`` joins its last point to its first.
 
     Rows, unlike a lambda over the array, stay inside Spark's generated code.
     """
     starts = rings.select("*", F.posexplode("ring").alias("_index", "_start"))
+    if not close:
+        starts = starts.where("_index < size(ring) - 1")
     edges = starts.withColumn("_end", F.expr("ring[(_index + 1) % size(ring)]"))
     ends = (F.expr(f"get({point}, {axis})") for point in ("_start", "_end") for axis in (0, 1))
     return with_computed(edges, **dict(zip(ENDS, ends, strict=True))).drop("ring", "_index", "_start", "_end")

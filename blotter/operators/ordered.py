@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.plans.scratch import checkpoint, store
+from blotter.plans.settings import HOT_KEY_ROWS
 from blotter.plans.skew import WAYS, hot_keys, with_ways
 
 _SLICE = "_slice"
@@ -38,7 +39,7 @@ class OrderedGroups:
         if not keys:
             return cls(keys, order, None, _in_slices(frame, order))
         stored = store(frame)
-        if (hot := hot_keys(stored, keys)) is None:
+        if stored.rows <= HOT_KEY_ROWS.of(frame.sparkSession) or (hot := hot_keys(stored.frame, keys)) is None:
             return cls(keys, order, stored.frame, None)
         marked = with_ways(stored.frame, keys, hot)
         cold, crowded = (marked.where(test).drop(WAYS) for test in (F.col(WAYS) == 1, F.col(WAYS) > 1))

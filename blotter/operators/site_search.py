@@ -68,7 +68,8 @@ def _sites_around(points: DataFrame, sites: DataFrame, keys: Sequence[str], reac
     grid, limit = CellGrid(reach), CELL_SITES.of(points.sparkSession)
     spread = grid.with_cells_near(sites, "site_lat", "site_lon", reach, "_cell")
     listed = top_n_per_group(spread, [*keys, "_cell"], ["site_lat", "site_lon", "label"], limit + 1, "_place")
-    met = lookup_join(points.withColumn("_cell", grid.cell_of("lat", "lon")), listed, [*keys, "_cell"], "left")
+    placed = points.withColumn("_cell", grid.cell_of("lat", "lon"))
+    met = lookup_join(placed, listed, [*keys, "_cell"], "left", costly_facts=True)
     return met.withColumn("distance_miles", F.when(F.col("_place") > limit, -1.0).otherwise(miles_to_site()))
 
 

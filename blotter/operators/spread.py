@@ -1,51 +1,76 @@
-"""Spreading labels from seed nodes along the cheapest paths of a graph."""
+"""Spreading labels from seed nodes along the cheapest paths of a graph.
 
+The edges are cut by range into pieces of bounded size, and each task spreads as far as its piece reaches.
+A path so costs one pass for each change of piece, not one for each step, and pieces that nothing new
+enters are left alone. A node with very many edges is split among pieces.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.plans.joins import fits_broadcast, lookup_join
-from blotter.plans.scratch import Stored, store
+from blotter.plans.scratch import checkpoint, store
+from blotter.plans.settings import TASK_EDGES
 
-# Moves chained into one query between checkpoints, when the edges can be broadcast.
-_MOVES_PER_CHECKPOINT = 7
+_NO_PIECE = -1
 
 
-def spread_labels(edges: DataFrame, seeds: DataFrame, max_cost: int | None = None) -> DataFrame:
+def spread_labels(
+    edges: DataFrame, seeds: DataFrame, max_cost: float = math.inf, locality: Sequence[str] = ()
+) -> DataFrame:
     """Each reachable ``node`` with the least ``cost`` from any seed and the smallest ``label`` at that cost.
 
     ``edges`` lead from ``node`` to ``neighbour`` for a positive whole ``step``; ``seeds`` have ``node`` and
-    ``label``. Nodes that cost more than ``max_cost`` to reach are left out.
+    ``label``. Nodes that cost more than ``max_cost`` to reach are left out. Fewer passes are needed if
+    sorting by the columns ``locality`` brings nearby edges together.
     """
-    graph = store(edges)
-    reached = store(_best(seeds.select("node", F.lit(0).alias("cost"), "label", F.lit(True).alias("is_new"))))
+    stored = store(edges)
+    pieces = max(math.ceil(stored.rows / TASK_EDGES.of(edges.sparkSession)), 1)
+    in_ranges = stored.frame.repartitionByRange(pieces, *locality, "node", "neighbour")
+    graph = checkpoint(in_ranges.select("node", "neighbour", "step", F.spark_partition_id().alias("piece")))
+    entrances = checkpoint(graph.select("node", "piece").distinct())
+
+    # ``found_in`` is the piece that has just improved a node; it is null once the other pieces know.
+    offers = seeds.select("node", F.lit(0).cast("long").alias("cost"), "label", F.lit(_NO_PIECE).alias("found_in"))
     while True:
-        if fits_broadcast(graph):
-            state = reached.frame
-            for _ in range(_MOVES_PER_CHECKPOINT):
-                state = _best(_offers_in_place(state, graph), max_cost)
-        else:
-            state = _best(_offers_from_frontier(reached.frame, graph), max_cost)
-        reached = store(state, new=F.count_if("is_new"))
-        if not reached.totals["new"]:
-            return reached.frame.drop("is_new")
-
-
-def _offers_from_frontier(state: DataFrame, graph: Stored) -> DataFrame:
-    """What each node has, and what the nodes that just improved offer their neighbours."""
-    moved = lookup_join(graph.frame, state.where("is_new"), ["node"])
-    offers = moved.selectExpr("neighbour AS node", "cost + step AS cost", "label", "is_new")
-    return state.withColumn("is_new", F.lit(False)).unionByName(offers)
-
-
-def _offers_in_place(state: DataFrame, graph: Stored) -> DataFrame:
-    """The same offers from a single use of ``state``, so that chained moves do not double the plan."""
-    moved = lookup_join(state, graph, ["node"], "left", condition=F.col("is_new"))
-    both = "stack(2, node, cost, false, neighbour, cost + step, true) AS (node, cost, is_new)"
-    return moved.selectExpr(both, "label").where(F.col("node").isNotNull())
-
-
-def _best(offers: DataFrame, max_cost: int | None = None) -> DataFrame:
-    """The best offer per node. It counts as new only if it beats what the node had."""
-    affordable = offers if max_cost is None else offers.where(F.col("cost") <= max_cost)
-    best = F.min(F.struct("cost", "label", "is_new")).alias("best")
-    return affordable.groupBy("node").agg(best).select("node", "best.*")
+        best = F.min(F.struct("cost", "label", "found_in")).alias("best")
+        reached = checkpoint(offers.groupBy("node").agg(best).select("node", "best.*"))
+        news = reached.join(entrances, "node").where(F.col("found_in") != F.col("piece"))
+        arrivals = store(news, pieces=F.collect_set("piece"))
+        if not arrivals.rows:
+            return reached.drop("found_in")
+        entered = graph.where(F.col("piece").isin(arrivals.totals["pieces"]))
+        found = _spread_within_pieces(entered, arrivals.frame, max_cost)
+        offers = reached.drop("found_in").unionByName(found, allowMissingColumns=True)
+
+
+def _spread_within_pieces(graph: DataFrame, arrivals: DataFrame, max_cost: float) -> DataFrame:
+    def spread(edges: pa.Table, starts: pa.Table) -> pa.Table:
+        """Bellman and Ford's method on one number per node, which orders by cost and then by label."""
+        listed = pa.chunked_array([*edges["node"].chunks, *edges["neighbour"].chunks, *starts["node"].chunks])
+        nodes = listed.combine_chunks().dictionary_encode()
+        source, target, start = np.split(nodes.indices.to_numpy(), [len(edges), 2 * len(edges)])
+        labels, rank = np.unique(starts["label"].to_numpy(), return_inverse=True)
+        step = edges["step"].to_numpy().astype(np.int64) * len(labels)
+
+        unreached = np.iinfo(np.int64).max
+        best = np.full(len(nodes.dictionary), unreached)
+        best[start] = starts["cost"].to_numpy() * len(labels) + rank
+        improved = best < unreached
+        while improved.any():
+            moving, before = improved[source], best.copy()
+            offer = best[source[moving]] + step[moving]
+            np.minimum.at(best, target[moving], np.where(offer // len(labels) <= max_cost, offer, unreached))
+            improved = best < before
+
+        cost, rank = np.divmod(best, len(labels))
+        piece = pa.repeat(starts["entered"][0], len(best))
+        result = pa.table({"node": nodes.dictionary, "cost": cost, "label": labels[rank], "found_in": piece})
+        return result.filter(best < unreached)
+
+    by_piece = graph.groupBy("piece").cogroup(arrivals.withColumnRenamed("piece", "entered").groupBy("entered"))
+    return by_piece.applyInArrow(spread, arrivals.drop("piece").schema.toNullable())

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.plans.scratch import Stored, store
+from blotter.plans.scratch import Stored, checkpoint, store
 from blotter.plans.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from blotter.plans.skew import WAYS, hot_keys, with_ways
 
@@ -33,6 +33,7 @@ def lookup_join(
     *,
     condition: Column | None = None,
     strategy: str = "auto",
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join ``facts``, where one key may hold any share of the rows, to a lookup with few rows per key.
 
@@ -47,6 +48,7 @@ def lookup_join(
 
     A lookup is measured before it is copied. If it proves too large it is shuffled instead: into hash
     tables while each partition's share would still fit a broadcast, and into a merge join beyond that.
+    Finding the hot keys then takes a second pass over the facts, so ``costly_facts`` are stored first.
     """
     if strategy not in JOIN_STRATEGIES:
         raise ValueError(f"Unknown join strategy {strategy!r}; choose from {', '.join(JOIN_STRATEGIES)}.")
@@ -59,6 +61,8 @@ def lookup_join(
     if strategy in ("auto", "broadcast"):
         return _join(facts, F.broadcast(stored.frame), keys, how, condition)
 
+    if costly_facts:
+        facts = checkpoint(facts)
     left, right, salted_keys = _salted(facts, stored.frame, keys, everywhere=strategy == "shuffle_replicate_nl")
     hint = "merge" if strategy == "merge" else "shuffle_hash"
     return _join(left, right.hint(hint), salted_keys, how, condition).drop(_SALT)
@@ -81,16 +85,16 @@ def _salted(
     """Both sides and their join keys after salting the hot keys, or all keys if ``everywhere``."""
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides of the join.")
-    # The numbers behind the salt are stored, so a retried task sends each row to the same place.
-    numbered = store(facts.withColumn(_SALT, F.xxhash64(F.monotonically_increasing_id())))
     if everywhere:
         ways = F.lit(SHUFFLE_PARTITIONS.of(facts.sparkSession)).cast("long")
-        left, right = numbered.frame.withColumn(WAYS, ways), lookup.withColumn(WAYS, ways)
-    elif (hot := hot_keys(numbered, keys)) is not None:
-        left, right = with_ways(numbered.frame, keys, hot), with_ways(lookup, keys, hot)
+        left, right = facts.withColumn(WAYS, ways), lookup.withColumn(WAYS, ways)
+    elif (hot := hot_keys(facts, keys)) is not None:
+        left, right = with_ways(facts, keys, hot), with_ways(lookup, keys, hot)
     else:
-        return numbered.frame.drop(_SALT), lookup, list(keys)
-    left = left.withColumn(_SALT, F.pmod(_SALT, WAYS))
+        return facts, lookup, list(keys)
+    # The partition that a row comes from separates even exact copies. Unlike a random number, it is
+    # the same when a lost task runs again.
+    left = left.withColumn(_SALT, F.spark_partition_id() % F.col(WAYS))
     right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
     return left.drop(WAYS), right.drop(WAYS), [*keys, _SALT]
 

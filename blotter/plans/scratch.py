@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return _local_folder()
+    return Path(_local_folder().name).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -86,5 +86,6 @@ def _size_of_items(items: Column, item_type: DataType) -> Column:
 
 
 @cache
-def _local_folder() -> str:
-    return Path(tempfile.mkdtemp(prefix="blotter-")).as_uri()
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="blotter-", ignore_cleanup_errors=True)

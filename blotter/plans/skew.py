@@ -5,35 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.plans.scratch import Stored, store
+from blotter.plans.scratch import checkpoint, store
 from blotter.plans.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 KEY_HASH = "_key_hash"
 WAYS = "_ways"
 
 _SHARES_PER_PARTITION = 4
-_SAMPLED_PER_SHARE = 200
+_SAMPLED_PER_HOT_KEY = 200
 
 
-def hot_keys(stored: Stored, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hash of each hot key and the number of ways to split it; None if no key is hot.
 
     A key is hot if it alone would fill a quarter of an average shuffle partition. There are at most
-    about four such keys per partition, each in a row of fixed width, so the result is always small
-    enough to broadcast. A sample decides; a key that it misjudges is slower, never wrong.
+    four such keys per partition, each in a row of fixed width, so the result is always small enough
+    to broadcast. A sample of the keys decides; a key that it misjudges is slower, never wrong.
     """
-    spark = stored.frame.sparkSession
-    share = max(stored.rows / (_SHARES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)), HOT_KEY_ROWS.of(spark))
-    if stored.rows <= share:
+    spark = frame.sparkSession
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS.of(spark))
+    sample = frame.select(F.xxhash64(*keys).alias(KEY_HASH)).sample(fraction, seed=0)
+    counts = store(sample.groupBy(KEY_HASH).count(), sampled=F.sum("count"), largest=F.max("count"))
+    even_share = (counts.totals["sampled"] or 0) / (_SHARES_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
+    share = max(even_share, HOT_KEY_ROWS.of(spark) * fraction)
+    if (counts.totals["largest"] or 0) <= share:
         return None
-    fraction = min(1.0, _SAMPLED_PER_SHARE / share)
-    hot = store(
-        stored.frame.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias(KEY_HASH))
-        .agg(F.ceil(F.count("*") / (share * fraction)).alias(WAYS))
-        .where(F.col(WAYS) > 1)
-    )
-    return hot.frame if hot.rows else None
+    hot = counts.frame.where(F.col("count") > share)
+    return checkpoint(hot.select(KEY_HASH, F.ceil(F.col("count") / share).alias(WAYS)))
 
 
 def with_ways(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

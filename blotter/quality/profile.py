@@ -59,10 +59,11 @@ def drop_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     rows = _each_source(sources, lambda table: table.select("time_occ", "date_occ", "lat", "lon"))
     return (
         rows.withColumn("clock", clock)
-        .select("source", *(outcome.otherwise("unreadable").alias(report) for report, outcome in outcomes.items()))
-        .unpivot("source", list(outcomes), "report", "outcome")
+        .groupBy("source", *(outcome.otherwise("unreadable").alias(report) for report, outcome in outcomes.items()))
+        .count()
+        .unpivot(["source", "count"], list(outcomes), "report", "outcome")
         .groupBy("source", "report", "outcome")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 

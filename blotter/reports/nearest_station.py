@@ -2,9 +2,11 @@
 
 Here an incident is a report number: rows that share one count once, at the smallest distance of any
 of them, and so do all rows without a number. Any readable coordinates count, even (0, 0).
+
+``blotter nearest-station`` runs it from the extracts and the station file; see `blotter.jobs.cli`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain.incidents import with_coordinates
@@ -15,10 +17,15 @@ from blotter.sources import tables
 from blotter.sources.sinks import Destination, Written, publish_report
 
 
+def match() -> Column:
+    """A match as one value that sorts the closest first. Ties go to the smaller division, null last."""
+    return F.struct("distance_miles", F.isnull("division").alias("unnamed"), "division")
+
+
 def closest_per_incident(matches: DataFrame) -> DataFrame:
-    """Keep the closest of each ``crime_id``'s matches. Ties go to the smaller division, null last."""
-    closest = F.min(F.struct("distance_miles", F.col("division").isNull(), "division")).alias("closest")
-    return matches.groupBy("crime_id").agg(closest).select("crime_id", "closest.division", "closest.distance_miles")
+    """Keep the closest of each ``crime_id``'s matches."""
+    closest = matches.groupBy("crime_id").agg(F.min(match()).alias("match"))
+    return closest.select("crime_id", "match.division", "match.distance_miles")
 
 
 def nearest_stations(incidents: DataFrame, stations: DataFrame, strategy: str = "auto") -> DataFrame:

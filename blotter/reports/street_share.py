@@ -1,4 +1,7 @@
-"""What share of incidents happens on the street in each period of the day."""
+"""What share of incidents happens on the street in each period of the day.
+
+``blotter street-share`` runs it from the CSV extracts or their Parquet copy; see `blotter.jobs.cli`.
+"""
 
 from collections.abc import Callable, Sequence
 

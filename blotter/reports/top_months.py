@@ -1,4 +1,7 @@
-"""The months with most incidents in each year, for DataFrame users and for SQL users."""
+"""The months with most incidents in each year, for DataFrame users and for SQL users.
+
+``blotter top-months`` runs it from the CSV extracts or their Parquet copy; see `blotter.jobs.cli`.
+"""
 
 from collections.abc import Sequence
 from functools import partial

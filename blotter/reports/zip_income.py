@@ -1,4 +1,7 @@
-"""Median household income divided by census population, for each zip code."""
+"""Median household income divided by census population, for each zip code.
+
+``blotter zip-income`` runs it from the GeoJSON and income files and prints its first rows; see `blotter.jobs.cli`.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +75,11 @@ def zip_income_per_capita_strict(spark: SparkSession, folder: str) -> DataFrame:
     return zip_income_per_capita(spark, folder, strict=True)
 
 
+def zip_population_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The census population of every inhabited zip code, whether or not the income file lists it."""
+    return zip_populations(tables.blocks(spark, folder))
+
+
 def zip_income_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 rows of the income-per-resident report, with its total row count."""
     return preview(income_per_capita(tables.blocks(spark, folder), tables.incomes(spark, folder)))

@@ -1,5 +1,6 @@
 """Writers for reports and tables. Each runs its query once and hands back what it stored."""
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -56,15 +59,13 @@ def publish_report(
     report = build()
     if explain:
         report.explain("formatted")
-    rows = write_csv_report(report, order, path)
-    return Written(path, time.perf_counter() - started, rows)
+    return _finished(write_csv_report(report, order, path), path, started)
 
 
 def publish_table(build: Callable[[], DataFrame], path: str, partition_by: Sequence[str] = ()) -> Written:
     """Build a table and write it as Parquet, timing it all."""
     started = time.perf_counter()
-    rows = write_table(build(), path, partition_by)
-    return Written(path, time.perf_counter() - started, rows)
+    return _finished(write_table(build(), path, partition_by), path, started)
 
 
 def write_csv_report(report: DataFrame, order: Sequence[Column | str], path: str) -> DataFrame:
@@ -106,3 +107,9 @@ def write_feature_collections(features: DataFrame, column: str, path: str) -> No
 
     lines = features.select(F.concat(F.lit(","), column).alias("line"))
     lines.mapInArrow(enclose, "line string").write.mode("overwrite").text(path)
+
+
+def _finished(rows: DataFrame, path: str, started: float) -> Written:
+    written = Written(path, time.perf_counter() - started, rows)
+    _log.info("Wrote %s in %.3f s", path, written.seconds)
+    return written

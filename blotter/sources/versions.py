@@ -9,16 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.plans.literals import small_table
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
-
-
-def read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
-    """The rows of any number of Parquet folders."""
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+def read_paths(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet files or folders."""
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -40,7 +33,7 @@ class Versions:
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The finished versions in ascending order, optionally only those below ``before``."""
-        markers = matching_paths(self.spark, f"{self.path}/v[0-9]*/_SUCCESS")
+        markers = self._matching(f"{self.path}/v[0-9]*/_SUCCESS")
         finished = (int(re.search(r"/v([0-9]+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in finished if before is None or number < before)
 
@@ -50,15 +43,25 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
         return numbers[-1]
 
-    def write(self, frame: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
+    def write(self, frame: DataFrame, number: int) -> None:
         """Store the rows as one version, replacing any earlier attempt at it."""
         writer = frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*partition_by).parquet(self.folder(number))
+        writer.parquet(self.folder(number))
 
     def read(self, *numbers: int) -> DataFrame:
         """The rows of the given versions together."""
-        return read_folders(self.spark, self.schema, [self.folder(number) for number in numbers])
+        return read_paths(self.spark, self.schema, [self.folder(number) for number in numbers])
 
     def read_newest(self) -> DataFrame:
         """The rows of the last finished version; none if there is no version yet."""
         return self.read(*self.numbers()[-1:])
+
+    def files(self, *numbers: int) -> list[str]:
+        """The data files of the given versions."""
+        return [path for number in numbers for path in self._matching(f"{self.folder(number)}/*.parquet")]
+
+    def _matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob, on whichever file system it names."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return [status.getPath().toString() for status in found or ()]

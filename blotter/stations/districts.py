@@ -76,7 +76,7 @@ def _attach_scraps(shaped: DataFrame) -> DataFrame:
     bodies = marked.where("in_body").selectExpr("node", "division AS label")
     crossings = Borders(shaped).crossings()
     outward = checkpoint(crossings.join(bodies.selectExpr("node AS neighbour"), "neighbour", "left_anti"))
-    adopted = spread_labels(outward, bodies.join(outward, "node", "left_semi"))
+    adopted = spread_labels(outward, bodies.join(outward, "node", "left_semi"), locality=["locality"])
     return marked.join(adopted, "node", "left").select(
         "feature_id",
         F.coalesce("label", "division").alias("division"),

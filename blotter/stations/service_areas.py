@@ -22,13 +22,11 @@ def service_areas(blocks: DataFrame, stations: DataFrame, max_hops: int = 20) ->
         Borders(blocks).crossings(),
         starts.select(block_node("feature_id").alias("node"), "label"),
         max_cost=max_hops * CROSSING_COST,
+        locality=["locality"],
     )
-    served = reached.where("node.is_block").select(
-        F.col("node.id").alias("feature_id"),
-        (F.col("cost") / CROSSING_COST).cast("int").alias("hops"),
-        F.col("label").alias("division"),
-    )
-    return blocks.select("feature_id").join(served, "feature_id", "left")
+    served = blocks.select("feature_id", block_node("feature_id").alias("node")).join(reached, "node", "left")
+    hops = (F.col("cost") / CROSSING_COST).cast("int")
+    return served.select("feature_id", hops.alias("hops"), F.col("label").alias("division"))
 
 
 def station_overland_service_areas(spark: SparkSession, folder: str) -> DataFrame:

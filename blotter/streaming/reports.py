@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.domain.incidents import dated, in_period, street_counts
 from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import checkpoint
-from blotter.reports.nearest_station import closest_per_incident, nearest_stations
+from blotter.plans.scratch import Stored, store
+from blotter.reports.nearest_station import closest_per_incident, match, nearest_stations
 from blotter.reports.street_share import with_street_pct
 from blotter.reports.top_months import rank_months, year_and_month
 from blotter.sources.versions import Versions
@@ -77,8 +77,8 @@ class TopMonths(StreamJob):
 class NearestStationSummary(StreamJob):
     """Count and mean distance per nearest division; a closer row of a known incident moves it.
 
-    Each batch looks up the earlier matches of its own incidents only, takes those out of the running
-    totals and puts the improved ones in.
+    Each batch adds its own matches to the running totals. For an incident that was known before, it then
+    takes the worse of the two matches out again.
     """
 
     stations: DataFrame
@@ -92,14 +92,11 @@ class NearestStationSummary(StreamJob):
 
     def _store(self, incidents: DataFrame, batch: int) -> None:
         # Empty text is never a report number here, so it can stand for the null one in the join.
-        self._matches.append(nearest_stations(incidents, self.stations).fillna({"crime_id": ""}), batch)
-        arrived, history = self._matches.batch(batch), self._matches.unmerged(before=batch)
-        earlier = lookup_join(history, arrived.select("crime_id"), ["crime_id"], "left_semi")
-        before = checkpoint(closest_per_incident(earlier))
-        after = closest_per_incident(before.unionByName(arrived))
+        arrived = store(nearest_stations(incidents, self.stations).fillna({"crime_id": ""}))
+        self._matches.append(arrived.frame, batch)
 
         totals = self._summaries.read(*self._summaries.numbers(before=batch)[-1:]).drop("average_distance")
-        for matches, sign in ((before, -1), (after, 1)):
+        for matches, sign in ((arrived.frame, 1), (self._outdone(arrived, batch), -1)):
             miles = (sign * F.col("distance_miles")).cast(_MILES)
             totals = totals.union(matches.select("division", F.lit(sign), miles))
         summary = (
@@ -110,6 +107,13 @@ class NearestStationSummary(StreamJob):
         )
         self._summaries.write(summary, batch)
 
+    def _outdone(self, arrived: Stored, batch: int) -> DataFrame:
+        """For each arriving incident that was known before, the worse of its earlier match and its new one."""
+        new = arrived.narrowed(arrived.frame.select("crime_id", match().alias("new")), added_columns=3)
+        met = lookup_join(self._matches.unmerged(before=batch), new, ["crime_id"])
+        worse = F.greatest(F.min(match()), F.min("new")).alias("worse")
+        return met.groupBy("crime_id").agg(worse).select("worse.*")
+
     @property
     def _matches(self) -> BatchLog:
         schema = "crime_id string, division string, distance_miles double"

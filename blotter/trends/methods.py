@@ -16,6 +16,7 @@ def frequent_code_sets(incidents: DataFrame, largest: int = 4, one_in: int = 200
 
     Sets grow one code at a time, and only a frequent set is extended (the Apriori rule of Agrawal and
     Srikant, 1994). An incident with a hundred codes therefore never yields its millions of subsets.
+    MLlib's FP-growth has no limit on the size of a set, and would not end if that incident were frequent.
     Incidents with the same codes are handled once, with a weight.
     """
     codes = F.sort_array(F.array_distinct(F.array_remove(F.split("mocodes", " "), "")))

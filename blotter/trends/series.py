@@ -7,10 +7,9 @@ long as the calendar at most, however busy its division, district or address.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.domain.incidents import addressed, dated
+from blotter.domain.incidents import addressed, dated, reported
 from blotter.functions.arithmetic import percent
-from blotter.functions.dates import iso_date, month_number
-from blotter.plans.evaluation import with_computed
+from blotter.functions.dates import month_number
 from blotter.sources import tables
 
 
@@ -90,9 +89,8 @@ def delay_percentiles(incidents: DataFrame) -> DataFrame:
 
     They are read off a histogram of whole days, so no group's incidents are ever sorted.
     """
-    reported = with_computed(dated(incidents), reported=iso_date("date_rptd")).where(F.col("reported") >= F.col("day"))
     delay = F.datediff("reported", "day").alias("delay")
-    histogram = reported.groupBy(F.year("day").alias("year"), "crm_cd", delay).agg(
+    histogram = reported(incidents).groupBy(F.year("day").alias("year"), "crm_cd", delay).agg(
         F.count("*").alias("incidents"), F.count_if(F.col("reported") > F.last_day("day")).alias("in_later_month")
     )
     by_delay = Window.partitionBy("year", "crm_cd").orderBy("delay")

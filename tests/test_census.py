@@ -51,6 +51,12 @@ def test_every_property_gets_a_stored_column(spark, tmp_path):
     assert_rows(stored, [(1, 1, None, "5", '{"x":[1]}', "own", None), (2, 1, "true", None, None, None, "six")])
 
 
+def test_the_gap_of_an_open_ring_is_no_border(spark):
+    shapes = [square(0, 0), square(1, 0)[:-1], square(2, 0)]
+    neighbours = adjacency(rows.blocks(spark, [{"polygons": [[ring]]} for ring in shapes]))
+    assert_rows(neighbours.select("feature_id", "neighbour_id", "shared_segments"), [(2, 3, 1)])
+
+
 def test_inner_borders_go_and_holes_stay(spark):
     frame = [square(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)]
     shapes = [*frame, frame[0], square(3, 3)[::-1]]

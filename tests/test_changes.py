@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.changes.census_revisions import merge_recounts
 from blotter.changes.incident_table import IncidentTable, crime_updates_merge
 from blotter.changes.monthly_counts import MonthlyCounts, top_months_incremental_refresh
+from blotter.changes.resolution import resolution_curve
 from blotter.plain_sql import plain_sql
 from blotter.plans.scratch import checkpoint
 from blotter.sources import tables
@@ -31,20 +32,22 @@ def test_merging_in_portions_equals_merging_at_once(spark, odd_folder, tmp_path)
     assert_matches_sql(merged, plain_sql(crime_updates_merge), odd_folder)
 
 
-def test_a_merge_rewrites_only_its_series_and_survives_a_stop(spark, tmp_path):
+def test_a_merge_rewrites_only_the_files_it_touches_and_survives_a_stop(spark, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
     table = IncidentTable(spark, str(tmp_path))
     start = [("101", "a"), ("201", "b"), ("201", "b"), ("301", "c"), (None, "d")]
     table.create(rows.incidents(spark, [{"dr_no": number, "address": address} for number, address in start]))
     feed = rows.changes(spark, [change(1, "201", "update", 5, address="new"), change(2, "301", "delete", 5)])
 
     table.merge(feed)
-    Path(tmp_path, "v1", "_SUCCESS").unlink()
+    Path(tmp_path, "rows", "v1", "_SUCCESS").unlink()
     assert_rows(table.rows().select("dr_no", "address"), start)
 
     table.merge(feed)
     table.merge(rows.changes(spark, [change(3, "301", "update", 4, address="too old")]))
-    assert_rows(table.rows().select("dr_no", "address"), [("101", "a"), ("201", "new"), (None, "d")])
-    assert sorted(folder.name for folder in Path(tmp_path, "v1").glob("series=*")) == ["series=20", "series=30"]
+    table.merge(rows.changes(spark, [change(4, "401", "insert", 6, address="e")]))
+    assert_rows(table.rows().select("dr_no", "address"), [("101", "a"), ("201", "new"), ("401", "e"), (None, "d")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows/v1").select("dr_no"), [("201",), ("301",)])
     with pytest.raises(FileExistsError):
         table.create(rows.incidents(spark, []))
 
@@ -68,3 +71,15 @@ def test_merging_recounts_again_changes_nothing(spark, odd_folder):
     assert once.select("feature_id").distinct().count() == once.count()
     recounted = once.where(F.col("ctcb20") == "B1").select("zcta20", "pop20", "polygons")
     assert_rows(recounted, [("777", 13, [[square(1, 2)]])])
+
+
+def test_unresolved_reports_count_for_as_long_as_they_were_seen(spark):
+    filed = [change(number, str(number), "insert", 0, status_desc="OPEN") for number in range(4)]
+    later = [
+        change(4, "0", "update", 30, status_desc="ARREST"),
+        change(5, "1", "delete", 50),
+        change(6, "2", "update", 80, status_desc="CLOSED"),
+        change(7, "unfiled", "update", 100, status_desc="CLOSED"),
+    ]
+    curve = resolution_curve(rows.changes(spark, [*later, *filed, *later]))
+    assert_rows(curve, [(1, 4, 1, 0.75), (2, 3, 0, 0.75), (3, 2, 1, 0.375), (4, 1, 0, 0.375)])

@@ -99,3 +99,10 @@ def test_the_sample_does_not_depend_on_the_tasks(spark, sample_folder, configure
     configure("spark.sql.files.openCostInBytes", 0)
     assert tables.incidents(spark, sample_folder).rdd.getNumPartitions() == 1
     assert sorted(sampling.approx_street_share(spark, sample_folder).collect()) == first
+
+
+def test_repeated_and_reordered_rows_change_no_estimate(spark):
+    incidents = spark.range(30_000).selectExpr("'A' AS area_name", "'2020-01-01' AS date_occ", "string(id) AS address")
+    versions = (incidents.coalesce(1), incidents.union(incidents), incidents.repartition(20))
+    estimates = [addresses.addresses_in_years(addresses.address_summaries(rows)).first() for rows in versions]
+    assert len({row.address_estimate for row in estimates}) == 1

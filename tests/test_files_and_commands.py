@@ -86,6 +86,11 @@ def test_conversion_unites_by_header_and_can_be_repeated(spark, files):
     assert_rows(stored, [*expected, ("003", None, "7", "Καφενείο", "1")])
 
 
+def test_conversion_never_replaces_its_own_sources(spark, files, tmp_path):
+    with pytest.raises(ValueError, match="would destroy the extracts"):
+        convert_to_parquet(spark, SourceFiles(files.incident_csv, f"{tmp_path}/"))
+
+
 def test_any_text_survives_the_csv_reader_and_writer(spark, tmp_path):
     chance = random.Random(1)
 
@@ -230,3 +235,10 @@ def test_a_stream_from_the_command_line(run, tmp_path):
     lines = [[INCIDENT_HEADERS[name] for name in CURRENT_COLUMNS], [report.get(name) for name in CURRENT_COLUMNS]]
     write_csv(tmp_path / "arrivals" / "first.csv", lines)
     assert "|0.691" in run(f"stream nearest-station --input {tmp_path}/arrivals STORE STATIONS")
+
+
+def test_stored_address_summaries_answer_without_the_incidents(run, tmp_path):
+    reports = [("2019-01-01", "1 ELM"), ("2020-01-01", "1 elm"), ("2020-01-02", "2 ELM"), ("2021-01-01", "3 ELM")]
+    lines = [["DATE OCC", "LOCATION", "AREA NAME"], *([*report, "A"] for report in reports)]
+    run(f"distinct-addresses --incident-csv {write_csv(tmp_path / 'addresses.csv', lines)} STORE")
+    assert "|A|3|2|" in run("distinct-addresses STORE --years 2019 2020").replace(" ", "")

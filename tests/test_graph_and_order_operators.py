@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.bisection import share_out
 from blotter.operators.components import connected_components
 from blotter.operators.kmeans import with_clusters
 from blotter.operators.medians import geometric_medians
 from blotter.operators.ordered import OrderedGroups, with_position
 from blotter.operators.ranking import top_n_per_group
+from blotter.operators.repeats import possible_repeats
 from blotter.operators.spread import spread_labels
 from blotter.plans.literals import small_table
 from tests.comparing import assert_rows
@@ -143,3 +145,16 @@ def test_a_lone_remote_row_gets_its_own_cluster(spark):
 def test_fewer_different_rows_than_clusters(spark):
     found = with_clusters(small_table(spark, [(1.0,), (1.0,), (2.0,)], "x double"), ["x"], 4, "n")
     assert_rows(found, [(1.0, 1), (1.0, 1), (2.0, 2)])
+
+
+def test_only_rows_with_a_repeated_key_are_kept(spark, either_plans):
+    frame = spark.range(900).selectExpr("id", "CASE WHEN id < 300 THEN 0 WHEN id > 897 THEN NULL ELSE id END AS key")
+    assert_rows(possible_repeats(frame, ["key"]).select("id"), [(number,) for number in [*range(300), 898, 899]])
+
+
+def test_a_very_busy_place_in_the_middle_is_circled(spark):
+    ground = [(y / 100, x / 100, 100.0 if y == x == 5 else 1.0) for y in range(11) for x in range(11)]
+    places = small_table(spark, ground, "lat double, lon double, load double")
+    owners = small_table(spark, [("inner", 0.05, 0.06), ("outer", 0.0, 0.0)], "owner string, lat double, lon double")
+    loads = share_out(places, owners).groupBy("owner").agg(F.sum("load"), F.max("load"))
+    assert_rows(loads, [("inner", 108.0, 100.0), ("outer", 112.0, 1.0)])

@@ -1,17 +1,23 @@
 """Models by their accuracy on held-out rows and on made-up data with a known answer."""
 
 import math
+from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.domain.incidents import located
 from blotter.models import forecasts, income, premises, profiles
 from blotter.models.contagion import ContagionModel
+from blotter.models.nowcast import nowcast
+from blotter.models.outbreak_scores import Scorer
 from blotter.models.outbreaks import outbreaks
 from blotter.sources import tables
-from blotter.stations.siting import new_sites
+from blotter.stations.siting import best_sites, new_sites
 from tests import rows
 from tests.comparing import assert_rows
 
@@ -92,6 +98,18 @@ def test_cell_forecast_follows_a_moving_hot_spot(spark):
     assert_rows(cells.select("cell_y", "past_total", "flagged"), [(200, 140, False), (400, 60, True)])
 
 
+def test_the_nowcast_allows_for_reports_that_are_still_to_come(spark):
+    firsts = [date(2023 + month // 12, month % 12 + 1, 1) for month in range(27)]
+    records = [
+        {"area_name": "A", "date_occ": firsts[month], "date_rptd": firsts[month + delay]}
+        for month in range(24)
+        for delay in (0, 0, 1, 2)
+    ]
+    months = nowcast(rows.incidents(spark, [*records, {}, {"date_occ": "2024-12-02", "date_rptd": "2024-12-01"}]))
+    known = {11: 3, 12: 2}
+    assert_rows(months, [("A", 2024, month, known.get(month, 4), 4.0, 4) for month in range(1, 13)])
+
+
 def test_time_profiles(spark, odd_folder):
     districts = profiles.district_time_profiles(spark, odd_folder).collect()
     assert {row.cluster_no for row in districts} == {1, 2, 3, 4}
@@ -140,6 +158,44 @@ def test_the_scan_finds_planted_outbreaks_and_nothing_else(spark):
     assert_rows(found.select("cell_y", "cell_x", "radius_cells", *days), expected)
 
 
+def test_the_scores_of_a_square_equal_brute_force():
+    chance = np.random.default_rng(3)
+    slots = Counter(map(tuple, chance.integers((-9, -1, -20), (1, 9, 20), size=(400, 3)).tolist()))
+    y, x, day = np.array(list(slots)).T
+    incidents = np.array(list(slots.values()))
+    days = np.unique(day)
+    scorer = Scorer(days, np.array([incidents[day == each].sum() / 400 for each in days]), (1, 5), least_score=0.5)
+
+    expected = []
+    centres = {slot[:2] for slot in slots if -8 <= slot[0] < 0 <= slot[1] < 8}
+    for centre, radius, span in product(centres, (0, 1), scorer.spans):
+        here = np.maximum(abs(y - centre[0]), abs(x - centre[1])) <= radius
+        for last in set(day[here].tolist()):
+            then = (last - span < day) & (day <= last)
+            observed, usual = int(incidents[here & then].sum()), incidents[here].sum() * incidents[then].sum() / 400
+            score = observed * np.log(observed / usual) - (observed - usual)
+            if observed > max(usual, 1) and score >= 0.5:
+                expected.append((*centre, radius, last, span, observed, float(usual), float(score)))
+
+    counts = pa.table({"cell_y": y, "cell_x": x, "day": day, "incidents": incidents})
+    found = scorer.candidates((pa.scalar(-1), pa.scalar(0)), counts)
+    assert len(expected) > 100
+    assert_rows([row.values() for row in found.to_pylist()], expected)
+
+
+def test_no_incident_is_a_better_site_than_the_best_one(spark, odd_folder):
+    incidents = tables.incidents(spark, odd_folder)
+    placed = located(incidents).select("area_name", "lat", "lon").collect()
+    sites = best_sites(incidents).collect()
+    assert {site.area_name for site in sites} == {row.area_name for row in placed} - {None}
+    for site in sites:
+        points = [row[1:] for row in placed if row.area_name == site.area_name]
+        means = [np.mean([rows.miles(*spot, *point) for point in points]) for spot in [site[2:4], *set(points)]]
+        assert site.crime_count == len(points)
+        assert site.average_distance == pytest.approx(means[0], abs=1e-6)
+        assert site.average_distance <= 1.001 * min(means) + 0.001
+
+
 def test_a_short_list_of_nodes_changes_no_choice(spark, odd_folder):
     incidents, stations = tables.incidents(spark, odd_folder), tables.stations(spark, odd_folder)
     assert new_sites(incidents, stations, 5, shortlist=2).collect() == new_sites(incidents, stations, 5).collect()

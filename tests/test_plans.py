@@ -53,8 +53,8 @@ def test_computed_columns_are_not_copied_into_filters(spark, capsys):
 
 def test_only_hot_keys_are_found(facts, lookup, configure):
     configure(settings.HOT_KEY_ROWS.key, 10)
-    assert sorted(row[1] for row in hot_keys(store(facts), ["key"]).collect()) == [6, 11]
-    assert hot_keys(store(lookup), ["key"]) is None
+    assert sorted(row[1] for row in hot_keys(facts, ["key"]).collect()) == [6, 11]
+    assert hot_keys(lookup, ["key"]) is None
 
 
 @pytest.mark.parametrize("strategy", JOIN_STRATEGIES)
@@ -83,6 +83,14 @@ def test_a_lookup_over_the_limit_is_not_broadcast_even_on_request(facts, lookup,
     assert "too many for a broadcast join" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("limit", "operator"), [(48_000, "BroadcastHashJoin"), (47_999, "ShuffledHashJoin"), (5_999, "SortMergeJoin")]
+)
+def test_the_measured_size_chooses_the_join(facts, lookup, configure, capsys, limit, operator):
+    configure(settings.BROADCAST_BYTES.key, limit)
+    assert operator in plan_of(lookup_join(facts, lookup, ["key"]), capsys)
+
+
 def test_bad_arguments_are_rejected(facts, lookup):
     with pytest.raises(ValueError, match="Unknown join strategy"):
         lookup_join(facts, lookup, ["key"], strategy="fastest")
