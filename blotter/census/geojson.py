@@ -132,7 +132,10 @@ def _json_type(kind: Column, written: Column) -> Column:
     """JSON's word for a VARIANT type. ``written`` is the text of the value, where that was kept."""
     return (
         F.when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "ARRAY", "array")
+        .when(kind == "OBJECT", "object")
         .when((kind == "BIGINT") | _is_digits(written), "integer")
         .otherwise("decimal")
     )

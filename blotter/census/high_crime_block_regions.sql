@@ -7,7 +7,8 @@ links AS (
 reach(origin, feature_id) AS (
     SELECT feature_id, feature_id FROM busy
     UNION SELECT origin, neighbour_id FROM reach JOIN links USING (feature_id) WHERE neighbour_id > origin)
-SELECT region_id, count(*) AS block_count, sum(crime_count)::BIGINT AS crime_count, sum(population)::BIGINT AS population
+SELECT region_id, count(*) AS block_count, sum(crime_count)::BIGINT AS crime_count,
+       sum(population)::BIGINT AS population
 FROM (SELECT feature_id, min(origin) AS region_id FROM reach GROUP BY feature_id)
 JOIN busy USING (feature_id) JOIN flat_blocks USING (feature_id)
 GROUP BY region_id

@@ -50,8 +50,9 @@ def population_change(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def write_merged_blocks(blocks: DataFrame, documents: DataFrame, path: str) -> DataFrame:
-    """Store the merged block table at ``path`` and return the effect on each zip."""
-    return population_change(blocks, write_table(merge_recounts(blocks, documents), path))
+    """Store the merged blocks at ``path``, fit to replace the raw table, and return the effect on each zip."""
+    stored = write_table(tables.nested_blocks(merge_recounts(blocks, documents)), path)
+    return population_change(blocks, tables.flat_blocks(stored))
 
 
 def census_revision_merge(spark: SparkSession, folder: str) -> DataFrame:

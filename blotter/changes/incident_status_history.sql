@@ -10,5 +10,6 @@ versions AS (
     FROM (SELECT *, (count_if(is_start) OVER (PARTITION BY dr_no ORDER BY changed_at, update_id))::INT AS version_no
           FROM starts)
     GROUP BY ALL)
-SELECT * EXCLUDE (change_count), lead(valid_from) OVER (PARTITION BY dr_no ORDER BY version_no) AS valid_to, change_count
+SELECT * EXCLUDE (change_count),
+       lead(valid_from) OVER (PARTITION BY dr_no ORDER BY version_no) AS valid_to, change_count
 FROM versions

@@ -76,7 +76,8 @@ SELECT *, (row_number() OVER (PARTITION BY lat, lon ORDER BY distance_miles, div
 FROM point_distances JOIN incident_locations USING (lat, lon) WHERE division IS NOT NULL;
 
 CREATE VIEW served_incidents AS
-SELECT i.*, division, distance_miles FROM parsed_incidents AS i JOIN ranked_divisions USING (lat, lon) WHERE ranking = 1;
+SELECT i.*, division, distance_miles
+FROM parsed_incidents AS i JOIN ranked_divisions USING (lat, lon) WHERE ranking = 1;
 
 CREATE VIEW nearest_per_number AS
 SELECT nullif(dr_no, '') AS crime_id, nullif(d.division, '') AS division, distance_miles
@@ -171,7 +172,8 @@ QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY changed_at DESC, update_i
 
 CREATE VIEW census_features AS
 SELECT file_id, generate_subscripts(listed, 1)::INT AS feature_no, unnest(listed) AS feature
-FROM (SELECT file_id, json_extract(if(json_valid(geojson), geojson, NULL), '$.features[*]') AS listed FROM census_files);
+FROM (SELECT file_id, json_extract(if(json_valid(geojson), geojson, NULL), '$.features[*]') AS listed
+      FROM census_files);
 
 CREATE VIEW typed_features AS
 SELECT file_id, feature_no, texts[1] AS ctcb20, texts[2] AS zcta20, counts[1] AS pop20, counts[2] AS housing20,

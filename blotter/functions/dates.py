@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.text import as_column, matches_trimmed, trimmed
+from blotter.functions.text import as_column, ascii_upper, matches_trimmed, trimmed
 
 _MONTH_NAMES = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
@@ -36,7 +36,7 @@ def slash_timestamp(text: Column | str) -> Column:
 def named_timestamp(text: Column | str) -> Column:
     """The moment of text like ``2021 Mar 27 04:05:00 PM``; else null."""
     parts = F.split(trimmed(text), "[ :]")
-    month = F.find_in_set(F.upper(parts[1]), F.lit(",".join(_MONTH_NAMES)))
+    month = F.find_in_set(ascii_upper(parts[1]), F.lit(",".join(_MONTH_NAMES)))
     moment = _with_twelve_hour_clock(year=parts[0], month=month, day=parts[2], parts=parts)
     return F.when(matches_trimmed(text, _NAMED), moment)
 
@@ -48,6 +48,6 @@ def month_number(day: Column | str) -> Column:
 
 def _with_twelve_hour_clock(year: Column, month: Column, day: Column, parts: Column) -> Column:
     """Join a day with the hour, minute, second and AM or PM that end ``parts``."""
-    hour = parts[3].cast("int") % 12 + F.when(F.upper(parts[6]) == "PM", 12).otherwise(0)
+    hour = parts[3].cast("int") % 12 + F.when(parts[6].rlike("(?i)PM"), 12).otherwise(0)
     fields = (year, month, day, hour, parts[4], parts[5])
     return F.try_make_timestamp_ntz(*(field.cast("int") for field in fields))

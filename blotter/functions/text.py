@@ -71,10 +71,10 @@ def parse_money(text: Column | str) -> Column:
 def ascii_upper(text: Column | str) -> Column:
     """The text with a-z in upper case and every other character as it was.
 
-    ``upper`` is several times faster than ``translate``, and does the same to text that is all ASCII.
+    ``translate`` is slow, and most text here has no letter that needs it.
     """
-    all_ascii = F.octet_length(text) == F.length(text)
-    return F.when(all_ascii, F.upper(text)).otherwise(F.translate(text, _LOWER, _LOWER.upper()))
+    text = as_column(text)
+    return F.when(text.rlike("[a-z]"), F.translate(text, _LOWER, _LOWER.upper())).otherwise(text)
 
 
 def address_key(address: Column | str) -> Column:

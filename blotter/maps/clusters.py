@@ -13,7 +13,7 @@ from blotter.operators.cells import CellGrid
 from blotter.operators.components import connected_components
 from blotter.operators.proximity import SiteGroups, pairs_within
 from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import Stored, checkpoint, store
+from blotter.plans.scratch import checkpoint, store
 from blotter.sources import tables
 
 _AS_SITE = {"lat": "site_lat", "lon": "site_lon"}
@@ -29,9 +29,9 @@ def density_clusters(incidents: DataFrame, miles: float = 0.1, minimum: int = 10
     """
     grid = CellGrid(0.7 * miles)
     places = _with_is_core(locations(incidents).withColumn("home", grid.cell_of("lat", "lon")), miles, minimum)
-    core, others = (places.frame.where(test).drop("is_core") for test in ("is_core", "NOT is_core"))
+    core, others = (places.where(test).drop("is_core") for test in ("is_core", "NOT is_core"))
     core_sites = core.selectExpr("home AS cell", "lat", "lon").withColumnsRenamed(_AS_SITE)
-    core_cells = SiteGroups(places.narrowed(core_sites), ["cell"])
+    core_cells = SiteGroups(store(core_sites), ["cell"])
     names = store(_cluster_names(core, _link_cells(core, core_cells, grid, miles)))
 
     touching = core_cells.reached_by(grid.with_cells_near(others, "lat", "lon", miles, "cell"), miles)
@@ -53,18 +53,18 @@ def hotspot_density_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return density_clusters(tables.incidents(spark, folder))
 
 
-def _with_is_core(places: DataFrame, miles: float, minimum: int) -> Stored:
+def _with_is_core(places: DataFrame, miles: float, minimum: int) -> DataFrame:
     """Only locations in thin cells count their neighbours, and a thin cell has fewer than ``minimum``."""
     places = checkpoint(places)
     cells = places.groupBy("home").agg((F.sum("crime_count") >= minimum).alias("is_core"))
     judged = lookup_join(places, cells, ["home"])
     thin = judged.where("NOT is_core").withColumnsRenamed(_AS_SITE)
     counted = (
-        pairs_within(places.selectExpr("lat", "lon", "crime_count AS nearby"), thin, miles)
+        pairs_within(places.selectExpr("lat", "lon", "crime_count AS nearby"), thin, miles, cell_miles=2 * miles)
         .groupBy("site_lat", "site_lon", "crime_count", "home")
         .agg((F.sum("nearby") >= minimum).alias("is_core"))
     )
-    return store(judged.where("is_core").unionByName(counted.withColumnsRenamed(_AS_POINT)))
+    return checkpoint(judged.where("is_core").unionByName(counted.withColumnsRenamed(_AS_POINT)))
 
 
 def _link_cells(core: DataFrame, core_cells: SiteGroups, grid: CellGrid, miles: float) -> DataFrame:

@@ -19,12 +19,13 @@ from blotter.plans.scratch import Stored, checkpoint, store
 from blotter.plans.settings import CELL_SITES
 
 
-def pairs_within(points: DataFrame, sites: DataFrame, miles: float) -> DataFrame:
+def pairs_within(points: DataFrame, sites: DataFrame, miles: float, cell_miles: float | None = None) -> DataFrame:
     """Each point with every site at most ``miles`` away, and their ``distance_miles``.
 
-    The points may crowd anywhere; the sites should be few within any circle of this radius.
+    The points may crowd anywhere; the sites should be few within any circle of this radius. They meet
+    in cells as wide as the radius; wider ``cell_miles`` copy each site less often but compare more pairs.
     """
-    grid = CellGrid(miles)
+    grid = CellGrid(cell_miles or miles)
     lat, lon = wrapped("site_lat", "site_lon")
     spread = grid.with_cells_near(sites.withColumns({"_lat": lat, "_lon": lon}), "_lat", "_lon", miles, "_cell")
     placed = points.withColumn("_cell", grid.cell_of("lat", "lon"))

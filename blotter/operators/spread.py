@@ -24,9 +24,9 @@ def spread_labels(
 ) -> DataFrame:
     """Each reachable ``node`` with the least ``cost`` from any seed and the smallest ``label`` at that cost.
 
-    ``edges`` lead from ``node`` to ``neighbour`` for a positive whole ``step``; ``seeds`` have ``node`` and
-    ``label``. Nodes that cost more than ``max_cost`` to reach are left out. Fewer passes are needed if
-    sorting by the columns ``locality`` brings nearby edges together.
+    ``edges`` lead from ``node`` to ``neighbour`` for a positive whole ``step``; ``seeds`` have ``node`` and a
+    non-null ``label``. Nodes that cost more than ``max_cost`` to reach are left out. Fewer passes are needed
+    if sorting by the columns ``locality`` brings nearby edges together.
     """
     stored = store(edges)
     pieces = max(math.ceil(stored.rows / TASK_EDGES.of(edges.sparkSession)), 1)

@@ -28,9 +28,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = REPORT_COLUMNS) -> Da
     Header case does not matter. A broken line, or any line under a missing or broken header, has no
     values. Each file is first reduced to its column positions, so its lines never meet in one task.
     """
-    names = F.transform("header", ascii_upper)
-    positions = (F.array_position(names, INCIDENT_HEADERS[name].upper()).cast("int").alias(name) for name in columns)
-    headers = _headers(lines.where(F.col("line_no") == 1))
+    headers = _headers(lines.where(F.col("line_no") == 1)).withColumn("names", F.transform("header", ascii_upper))
+    positions = (F.array_position("names", INCIDENT_HEADERS[name].upper()).cast("int").alias(name) for name in columns)
     layouts = headers.select("file_name", F.size("header").alias("width"), *positions)
     laid_out = lookup_join(lines.where(_is_data()), layouts, ["file_name"], "left")
     split = with_computed(laid_out, fields=F.when(F.col("width").isNotNull(), raw_fields("line_text")))

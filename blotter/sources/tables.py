@@ -5,6 +5,7 @@ matched by name, so a column that one extract lacks is null in its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.sources import schemas
 
@@ -37,11 +38,25 @@ def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Census blocks: ``feature_id``, a column per property, and ``polygons``."""
-    nested = _read(spark, folder, schemas.BLOCK_SCHEMA, "census_blocks")
+    """The census blocks, as `flat_blocks`."""
+    return flat_blocks(_read(spark, folder, schemas.BLOCK_SCHEMA, "census_blocks"))
+
+
+def flat_blocks(nested: DataFrame) -> DataFrame:
+    """Stored blocks as the analyses take them: ``feature_id``, a column per property, and ``polygons``."""
     return nested.selectExpr("feature_id", "properties.*", "geometry.coordinates AS polygons")
 
 
+def nested_blocks(flat: DataFrame) -> DataFrame:
+    """`flat_blocks` back in the layout of the stored table."""
+    geometry = F.struct(F.lit("MultiPolygon").alias("type"), F.col("polygons").alias("coordinates"))
+    return flat.select(
+        "feature_id",
+        F.struct(*schemas.BLOCK_PROPERTIES).alias("properties"),
+        F.when(F.col("polygons").isNotNull(), geometry).alias("geometry"),
+    )
+
+
 def census_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Unparsed GeoJSON documents with recounted blocks."""
     return _read(spark, folder, schemas.DOCUMENT_SCHEMA, "census_files")

@@ -7,7 +7,8 @@ picks(chosen, newly_covered, still_uncovered) AS (
     SELECT []::INT[][], 0::BIGINT, sum(crime_count)::BIGINT FROM uncovered
     UNION ALL
     SELECT list_append(chosen, node), sum(crime_count), still_uncovered - sum(crime_count)
-    FROM (SELECT *, unnest(nodes) AS node FROM picks, options WHERE len(chosen) < 10 AND NOT list_has_any(nodes, chosen))
+    FROM (SELECT *, unnest(nodes) AS node FROM picks, options
+          WHERE len(chosen) < 10 AND NOT list_has_any(nodes, chosen))
     GROUP BY chosen, still_uncovered, node
     QUALIFY row_number() OVER (ORDER BY sum(crime_count) DESC, node) = 1)
 SELECT len(chosen)::INT AS pick_no, chosen[-1][1] AS node_y, chosen[-1][2] AS node_x, newly_covered, still_uncovered

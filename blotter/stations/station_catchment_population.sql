@@ -7,4 +7,5 @@ SELECT division, coalesce(crimes, 0) AS crime_count, coalesce(blocks, 0) AS bloc
        coalesce(people, 0)::BIGINT AS population, 1000 * crime_count / nullif(population, 0) AS crimes_per_1000
 FROM (SELECT DISTINCT division FROM station_sites WHERE division IS NOT NULL)
 LEFT JOIN (SELECT division, count(*) AS crimes FROM served_incidents GROUP BY ALL) USING (division)
-LEFT JOIN (SELECT division, count(*) AS blocks, sum(population) AS people FROM served_blocks GROUP BY ALL) USING (division)
+LEFT JOIN (SELECT division, count(*) AS blocks, sum(population) AS people
+           FROM served_blocks GROUP BY ALL) USING (division)

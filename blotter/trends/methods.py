@@ -1,47 +1,62 @@
-"""Method codes that often occur together in one incident."""
+"""Method codes that often occur together in one incident.
+
+Sets grow one code at a time, and only a frequent set is extended (the Apriori rule of Agrawal and Srikant,
+1994). An incident with a hundred codes therefore never yields its millions of subsets. MLlib's FP-growth has
+no limit on the size of a set, and would not end if that incident were frequent.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.evaluation import with_computed
 from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import store
+from blotter.plans.scratch import Stored, checkpoint, store
 from blotter.sources import tables
 
 
 def frequent_code_sets(incidents: DataFrame, largest: int = 4, one_in: int = 200) -> DataFrame:
-    """The sets of up to ``largest`` codes found in at least one of every ``one_in`` incidents with codes.
-
-    Sets grow one code at a time, and only a frequent set is extended (the Apriori rule of Agrawal and
-    Srikant, 1994). An incident with a hundred codes therefore never yields its millions of subsets.
-    MLlib's FP-growth has no limit on the size of a set, and would not end if that incident were frequent.
-    Incidents with the same codes are handled once, with a weight.
-    """
-    codes = F.sort_array(F.array_distinct(F.array_remove(F.split("mocodes", " "), "")))
-    listed = with_computed(incidents, later=codes).where(F.array_size("later") > 0)
-    baskets = store(listed.groupBy("later").agg(F.count("*").alias("weight")), incidents=F.sum("weight"))
+    """The sets of up to ``largest`` codes found in at least one of every ``one_in`` incidents with codes."""
+    texts = incidents.where(F.trim("mocodes") != "").groupBy("mocodes").agg(F.count("*").alias("weight"))
+    basket = F.array_distinct(F.array_remove(F.split("mocodes", " "), "")).alias("basket")
+    baskets = store(texts.select(basket, "weight"), incidents=F.sum("weight"))
     total = baskets.totals["incidents"] or 0
 
-    # A row is a set found in a basket, with the basket's later codes by which it can still grow.
-    growing = baskets.frame.withColumn("codes", F.lit(None).cast("string"))
-    levels = []
-    for size in range(1, largest + 1):
-        grown = growing.select("*", F.posexplode("later").alias("index", "code")).withColumn(
-            "codes", F.concat_ws(" ", "codes", "code")
-        )
-        counts = grown.groupBy("codes").agg(F.sum("weight").alias("crime_count"))
-        frequent = store(counts.where(F.col("crime_count") * one_in >= total))
-        levels.append(frequent.frame.select("codes", F.lit(size).alias("set_size"), "crime_count"))
-        if size == largest or not frequent.rows:
-            break
-        growing = lookup_join(grown, frequent, ["codes"], "left_semi").select(
-            F.slice("later", F.col("index") + 2, F.size("later")).alias("later"), "weight", "codes"
-        )
-    return reduce(DataFrame.union, levels).withColumn("support", F.try_divide("crime_count", F.lit(total)))
+    def frequent(found: DataFrame) -> Stored:
+        counts = found.groupBy("codes").agg(F.sum("weight").alias("crime_count"))
+        return store(counts.where(F.col("crime_count") * one_in >= total))
+
+    levels = [frequent(baskets.frame.select(F.explode("basket").alias("codes"), "weight"))]
+    # A row is a set found in a basket. It can still grow by the basket's codes after ``index``.
+    found = _without_rare_codes(baskets.frame, levels[0].frame).selectExpr("*", "posexplode(basket) AS (index, codes)")
+    while len(levels) < largest and levels[-1].rows:
+        found = _grown(lookup_join(found, levels[-1], ["codes"], "left_semi"))
+        levels.append(frequent(found))
+
+    sets = reduce(DataFrame.union, (level.frame for level in levels))
+    support = F.try_divide("crime_count", F.lit(total)).alias("support")
+    return sets.select("codes", F.size(F.split("codes", " ")).alias("set_size"), "crime_count", support)
 
 
 def frequent_method_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Combinations of up to four method codes found in at least 0.5% of the incidents with codes."""
     return frequent_code_sets(tables.incidents(spark, folder))
+
+
+def _without_rare_codes(baskets: DataFrame, frequent_codes: DataFrame) -> DataFrame:
+    """The baskets with only their frequent codes, in order. Many become equal, and are merged.
+
+    However many incidents there are, at most ``one_in`` times the mean size of a basket are frequent codes.
+    """
+    kept = [row.codes for row in frequent_codes.collect()]
+    basket = F.sort_array(F.filter("basket", lambda code: code.isin(kept))).alias("basket")
+    return checkpoint(baskets.groupBy(basket).agg(F.sum("weight").alias("weight")))
+
+
+def _grown(found: DataFrame) -> DataFrame:
+    """Each set extended by each later code of its basket."""
+    return (
+        found.where("index < size(basket) - 1")
+        .withColumn("index", F.expr("explode(sequence(index + 1, size(basket) - 1))"))
+        .withColumn("codes", F.expr("concat(codes, ' ', basket[index])"))
+    )

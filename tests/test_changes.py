@@ -5,12 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.changes.census_revisions import merge_recounts
+from blotter.changes.census_revisions import merge_recounts, write_merged_blocks
 from blotter.changes.incident_table import IncidentTable, crime_updates_merge
 from blotter.changes.monthly_counts import MonthlyCounts, top_months_incremental_refresh
 from blotter.changes.resolution import resolution_curve
 from blotter.plain_sql import plain_sql
-from blotter.plans.scratch import checkpoint
 from blotter.sources import tables
 from tests import rows
 from tests.comparing import assert_matches_sql, assert_rows
@@ -64,9 +63,10 @@ def test_refreshing_in_portions_and_after_stops_equals_a_recount(spark, odd_fold
     assert_matches_sql(counts.rows(), plain_sql(top_months_incremental_refresh), odd_folder)
 
 
-def test_merging_recounts_again_changes_nothing(spark, odd_folder):
+def test_merging_recounts_again_changes_nothing(spark, odd_folder, tmp_path):
     documents = tables.census_documents(spark, odd_folder)
-    once = checkpoint(merge_recounts(tables.blocks(spark, odd_folder), documents))
+    write_merged_blocks(tables.blocks(spark, odd_folder), documents, f"{tmp_path}/census_blocks.parquet")
+    once = tables.blocks(spark, str(tmp_path))
     assert_rows(merge_recounts(once, documents), once.collect())
     assert once.select("feature_id").distinct().count() == once.count()
     recounted = once.where(F.col("ctcb20") == "B1").select("zcta20", "pop20", "polygons")
