@@ -34,7 +34,10 @@ def with_nearest_sites(
     sites = _in_range(sites).select(F.col(label).alias("label"), "site_lat", "site_lon")
     limit = GRID_SITES.of(points.sparkSession)
     first = sites.take(limit + 1)
-    if 0 < len(first) <= limit:
+    if not first:
+        match = f"struct<distance_miles double, tie int, label {dict(sites.dtypes)['label']}>"
+        return points.limit(0).withColumn("nearest", F.lit(None).cast(f"array<{match}>"))
+    if len(first) <= limit:
         return nearest_by_grid(points, [Site(*row) for row in dict.fromkeys(first)], k, slack_miles, strategy)
 
     lat, lon = wrapped("lat", "lon")
