@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from blotter.llm.backtracking import BacktrackingEncoder, Memo
 from blotter.llm.columns import slices, whole_text
-from blotter.llm.words import list_array
+from blotter.llm.words import list_array, offsets_of
 
 # The bytes that byte-level vocabularies write as themselves. The others become U+0100, U+0101 and so on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -34,9 +34,11 @@ _AT_WORD_END = {symbol: chr(ord(symbol) + 0x400) for symbol in _BYTE_OF}
 # The one split pattern that is supported beside the byte-level pre-tokenizer's own. Under neither can a word reach
 # from a visible character into the white space after it, so the stretches between such places encode separately.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_STRETCH = re.compile(r"\s*+\S++(?:(?![ \n])\s++\S*+)*+|\s++")
+# The last byte but one of each white space character beyond ASCII.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-_REMEMBERED_WORDS = 400_000
+_ENCODED_BYTES = 16 << 20
+_REMEMBERED_WORDS = 500_000
 _DECODED_AT_ONCE = 256
 
 
@@ -94,11 +96,8 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a whole text; none for null. A special token in the text gets its id, and none is added."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed_ids = text_encoder(vocabulary)
-        for texts in batches:
-            for part in slices(texts):
-                each = [packed_ids(text) for text in texts[part].to_pylist()]
-                yield list_array(np.frombuffer(b"".join(each), np.int32), [len(ids) // 4 for ids in each])
+        ids_of = text_encoder(vocabulary)
+        return (ids_of(texts[part]) for texts in batches for part in slices(texts, _ENCODED_BYTES))
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -129,8 +128,8 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def text_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
-    """A function from a text to its ids as packed 32-bit integers."""
+def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their lists of ids. It encodes each distinct stretch of the texts once."""
     encoder = BacktrackingEncoder(vocabulary.symbols, vocabulary.merges)
     splitter = Tokenizer.from_str(vocabulary.splitter)
     normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
@@ -145,16 +144,36 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
         return b"".join([packed[token] for token in encoder.encode(symbols)])
 
     def stretch_ids(stretch: str) -> bytes:
+        if len(parts := around_specials(stretch)) > 1:
+            return b"".join(specials.get(part) or stretch_ids(part) for part in parts)
         return b"".join([words[word] for word, _ in split(normalize(stretch))])
 
-    def text_ids(text: str) -> bytes:
-        parts = around_specials(text)
-        return b"".join(specials.get(part) or b"".join(map(stretches, _STRETCH.findall(part))) for part in parts)
+    def text_ids(texts: pa.Array) -> pa.ListArray:
+        stretches, counts = _stretches(texts)
+        distinct = stretches.dictionary_encode()
+        ids = pa.array(map(stretch_ids, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        joined = pc.binary_join(list_array(ids.take(distinct.indices), counts), b"").to_pylist()
+        return list_array(np.frombuffer(b"".join(joined), np.int32), [len(each) // 4 for each in joined])
 
-    words, stretches = Memo(word_ids, _REMEMBERED_WORDS), Memo(stretch_ids, _REMEMBERED_WORDS).__getitem__
+    words = Memo(word_ids, _REMEMBERED_WORDS)
     return text_ids
 
 
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space or line feed that surely follows a visible character, and their counts."""
+    encoded_texts = texts.cast(pa.large_binary()).to_pylist()
+    data, borders = b"".join(encoded_texts), offsets_of([len(text) for text in encoded_texts])
+    octets = np.frombuffer(data, np.uint8)
+    spaces = np.flatnonzero((octets == ord(" ")) | (octets == ord("\n")))
+    last, before_last = (octets.take(spaces - back, mode="clip") for back in (1, 2))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[(last > ord(" ")) & ((last < 0x80) | ~np.isin(before_last, _WIDE_SPACE_BYTES))]] = True
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return stretches, np.diff(np.searchsorted(cuts, borders))
+
+
 def _require_supported(spec: dict) -> None:
     def steps(part: dict | None, key: str) -> list[dict]:
         return part.get(key, [part]) if part else []
@@ -176,7 +195,9 @@ def _require_supported(spec: dict) -> None:
         "a byte-level pre-tokenizer with a known split pattern and no added space": last["type"] == "ByteLevel"
         and not last["add_prefix_space"]
         and splits == ([] if last.get("use_regex", True) else [word_split]),
-        "added tokens that are matched literally": not any(t[key] for t in spec["added_tokens"] for key in options),
+        "added tokens without white space that are matched literally": not any(
+            re.search(r"\s", token["content"]) or any(map(token.get, options)) for token in spec["added_tokens"]
+        ),
         "a byte-level decoder or none": spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel",
     }
     if lacking := [demand for demand, met in demands.items() if not met]:

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,10 +54,11 @@ def test_backtracking_equals_merging_for_any_vocabulary(choices, word):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text() | st.text(" \n\t\r\x1c\x85\xa0's1.éΣ́"))
-def test_any_text_encodes_as_in_the_library(tokenizer, text):
+@given(st.lists(st.text() | st.text(" \n\t\r\x1c\x85\xa0's1.éΣ́"), max_size=3))
+def test_any_texts_encode_as_in_the_library(tokenizer, texts):
     _, encode, library = tokenizer
-    assert np.frombuffer(encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, tokenizer):
