@@ -1,55 +1,88 @@
 """The same report run in several ways, to see which is fastest on the data and cluster at hand."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.joins import JOIN_STRATEGIES
+from blotter.plans.joins import JOIN_STRATEGIES, planned_strategies
+from blotter.plans.literals import small_table
 from blotter.reports.nearest_station import station_summary
 from blotter.reports.top_months import top_months
 from blotter.reports.zip_income import income_per_capita
 from blotter.sources import tables
 from blotter.sources.files import SOURCE_FORMATS, SourceFiles
-from blotter.sources.sinks import Destination, Written, publish_table
+from blotter.sources.sinks import Destination, Written, publish_table, write_table
 
+_TIMINGS = "requested string, used string, seconds double, path string"
 
-def compare_formats(spark: SparkSession, files: SourceFiles, destination: Destination) -> dict[str, Written]:
+
+class Run(NamedTuple):
+    """One way of computing a report. ``used`` differs from ``requested`` where the size of the data overruled it."""
+
+    requested: str
+    used: str | None
+    written: Written
+
+
+def compare_formats(spark: SparkSession, files: SourceFiles, destination: Destination) -> list[Run]:
     """Run the top-months report over the CSV extracts and over their Parquet copy, storing and timing each."""
     folder = destination.folder(spark, "top_months_format_comparison")
-    return _each_way(SOURCE_FORMATS, lambda source_format: top_months(files.incidents(spark, source_format)), folder)
+
+    def run(name: str) -> Run:
+        return Run(name, name, publish_table(lambda: top_months(files.incidents(spark, name)), f"{folder}/{name}"))
+
+    return _with_timings(spark, [*map(run, SOURCE_FORMATS)], folder)
 
 
-def compare_income_joins(blocks: DataFrame, incomes: DataFrame, destination: Destination) -> dict[str, Written]:
+def compare_income_joins(blocks: DataFrame, incomes: DataFrame, destination: Destination) -> list[Run]:
     """Run the zip income report with each join strategy, storing and timing each."""
     folder = destination.folder(blocks.sparkSession, "zip_income_join_comparison")
-    return _each_way(JOIN_STRATEGIES, lambda strategy: income_per_capita(blocks, incomes, strategy=strategy), folder)
+    return _each_strategy(blocks.sparkSession, lambda name: income_per_capita(blocks, incomes, strategy=name), folder)
 
 
-def compare_station_joins(incidents: DataFrame, stations: DataFrame, destination: Destination) -> dict[str, Written]:
+def compare_station_joins(incidents: DataFrame, stations: DataFrame, destination: Destination) -> list[Run]:
     """Run the nearest-station report with each join strategy, storing and timing each."""
     folder = destination.folder(incidents.sparkSession, "nearest_station_join_comparison")
-    return _each_way(JOIN_STRATEGIES, lambda strategy: station_summary(incidents, stations, strategy), folder)
+    return _each_strategy(incidents.sparkSession, lambda name: station_summary(incidents, stations, name), folder)
 
 
-def side_by_side(results: Mapping[str, Written], column: str) -> DataFrame:
-    """All stored results together, with ``column`` telling which way each row was computed."""
-    labelled = (result.rows.select(F.lit(way).alias(column), "*") for way, result in results.items())
-    return reduce(DataFrame.union, labelled)
+def side_by_side(runs: Sequence[Run], column: str) -> DataFrame:
+    """All stored results together, each row with the way requested in ``column``, the way ``used`` and its time."""
+
+    def labelled(run: Run) -> DataFrame:
+        rows = run.written.rows.select(F.lit(run.requested).alias(column), "*")
+        return rows.withColumns({"used": F.lit(run.used).cast("string"), "seconds": F.lit(run.written.seconds)})
+
+    return reduce(DataFrame.union, map(labelled, runs))
 
 
 def zip_income_join_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip income report under every join strategy; apart from ``join_strategy`` the rows are the same."""
+    """The zip income report under every join strategy, with the strategy really used and its seconds."""
     blocks, incomes = tables.blocks(spark, folder), tables.incomes(spark, folder)
     return side_by_side(compare_income_joins(blocks, incomes, Destination.scratch(spark)), "join_strategy")
 
 
 def nearest_station_join_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest-station report under every join strategy; apart from ``join_strategy`` the rows are the same."""
+    """The nearest-station report under every join strategy, with the strategy really used and its seconds."""
     incidents, stations = tables.incidents(spark, folder), tables.stations(spark, folder)
     return side_by_side(compare_station_joins(incidents, stations, Destination.scratch(spark)), "join_strategy")
 
 
-def _each_way(ways: tuple[str, ...], build: Callable[[str], DataFrame], folder: str) -> dict[str, Written]:
-    return {way: publish_table(partial(build, way), f"{folder}/{way}") for way in ways}
+def _each_strategy(spark: SparkSession, build: Callable[[str], DataFrame], folder: str) -> list[Run]:
+    def run(name: str) -> Run:
+        with planned_strategies() as planned:
+            written = publish_table(partial(build, name), f"{folder}/{name}")
+        # The strategy applies to a report's last join.
+        return Run(name, planned[-1] if planned else None, written)
+
+    return _with_timings(spark, [*map(run, JOIN_STRATEGIES)], folder)
+
+
+def _with_timings(spark: SparkSession, runs: list[Run], folder: str) -> list[Run]:
+    """Store the table ``timings`` beside the results."""
+    rows = [(run.requested, run.used, run.written.seconds, run.written.path) for run in runs]
+    write_table(small_table(spark, rows, _TIMINGS).coalesce(1), f"{folder}/timings")
+    return runs

@@ -2,7 +2,9 @@
 
 import logging
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +15,32 @@ from blotter.plans.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from blotter.plans.skew import WAYS, hot_keys, with_ways
 
 # The strategies a caller may choose; all but the first are named after Spark's join hints.
-JOIN_STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+JOIN_STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash")
 
 _SALT = "_salt"
 
 _log = logging.getLogger(__name__)
+_planned: ContextVar[list[str]] = ContextVar("planned")
+
+
+def join_strategy(name: str) -> str:
+    """The name itself, if it is one of `JOIN_STRATEGIES`."""
+    if name in JOIN_STRATEGIES:
+        return name
+    problem = f"Unknown join strategy {name!r}"
+    if name == "shuffle_replicate_nl":
+        problem = f"{name} is not offered, because it compares every row with every other to find the same matches"
+    raise ValueError(f"{problem}; choose from {', '.join(JOIN_STRATEGIES)}.")
+
+
+@contextmanager
+def planned_strategies() -> Iterator[list[str]]:
+    """A list that gets the strategy which each `lookup_join` inside the block really takes."""
+    token = _planned.set([])
+    try:
+        yield _planned.get()
+    finally:
+        _planned.reset(token)
 
 
 def fits_broadcast(stored: Stored, shares: int = 1) -> bool:
@@ -43,29 +66,23 @@ def lookup_join(
     * ``auto`` and ``broadcast`` copy the lookup to every executor.
     * ``merge`` and ``shuffle_hash`` shuffle both sides, spreading the facts of each hot key over
       several tasks and repeating that key's lookup rows for each of them.
-    * ``shuffle_replicate_nl`` spreads all facts evenly and repeats the whole lookup for each share.
-      That moves the data as Spark's hint of this name does, but matches by key, not pair by pair.
 
     A lookup is measured before it is copied. If it proves too large it is shuffled instead: into hash
     tables while each partition's share would still fit a broadcast, and into a merge join beyond that.
     Finding the hot keys then takes a second pass over the facts, so ``costly_facts`` are stored first.
     """
-    if strategy not in JOIN_STRATEGIES:
-        raise ValueError(f"Unknown join strategy {strategy!r}; choose from {', '.join(JOIN_STRATEGIES)}.")
-    stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if strategy not in ("merge", "shuffle_hash") and not fits_broadcast(stored):
-        if strategy != "auto":
-            _log.warning("%d bytes are too many for a %s join; shuffling by key instead.", stored.size, strategy)
-        strategy = _strategy_for(stored)
-
-    if strategy in ("auto", "broadcast"):
-        return _join(facts, F.broadcast(stored.frame), keys, how, condition)
+    if join_strategy(strategy) in ("auto", "broadcast"):
+        lookup = lookup if isinstance(lookup, Stored) else store(lookup)
+        if strategy == "broadcast" and not fits_broadcast(lookup):
+            _log.warning("%d bytes are too many for a broadcast join; shuffling by key instead.", lookup.size)
+        strategy = _strategy_for(lookup)
+    _planned.get([]).append(strategy)
+    rows = lookup.frame if isinstance(lookup, Stored) else lookup
+    if strategy == "broadcast":
+        return _join(facts, F.broadcast(rows), keys, how, condition)
 
-    if costly_facts:
-        facts = checkpoint(facts)
-    left, right, salted_keys = _salted(facts, stored.frame, keys, everywhere=strategy == "shuffle_replicate_nl")
-    hint = "merge" if strategy == "merge" else "shuffle_hash"
-    return _join(left, right.hint(hint), salted_keys, how, condition).drop(_SALT)
+    left, right, salted_keys = _salted(checkpoint(facts) if costly_facts else facts, rows, keys)
+    return _join(left, right.hint(strategy), salted_keys, how, condition).drop(_SALT)
 
 
 def even_join(left: DataFrame, right: Stored, keys: Sequence[str]) -> DataFrame:
@@ -79,19 +96,13 @@ def _strategy_for(lookup: Stored) -> str:
     return "shuffle_hash" if fits_broadcast(lookup, SHUFFLE_PARTITIONS.of(lookup.frame.sparkSession)) else "merge"
 
 
-def _salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], everywhere: bool
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their join keys after salting the hot keys, or all keys if ``everywhere``."""
+def _salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their join keys after salting the hot keys."""
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {list(keys)} must have the same types on both sides of the join.")
-    if everywhere:
-        ways = F.lit(SHUFFLE_PARTITIONS.of(facts.sparkSession)).cast("long")
-        left, right = facts.withColumn(WAYS, ways), lookup.withColumn(WAYS, ways)
-    elif (hot := hot_keys(facts, keys)) is not None:
-        left, right = with_ways(facts, keys, hot), with_ways(lookup, keys, hot)
-    else:
+    if (hot := hot_keys(facts, keys)) is None:
         return facts, lookup, list(keys)
+    left, right = with_ways(facts, keys, hot), with_ways(lookup, keys, hot)
     # The partition that a row comes from separates even exact copies. Unlike a random number, it is
     # the same when a lost task runs again.
     left = left.withColumn(_SALT, F.spark_partition_id() % F.col(WAYS))

@@ -4,6 +4,7 @@ import pytest
 
 from blotter.jobs.analyses import ANALYSES
 from blotter.plain_sql import plain_sql
+from blotter.plans.joins import JOIN_STRATEGIES
 from tests.comparing import assert_matches_sql
 
 STATED = sorted(name for name, analysis in ANALYSES.items() if plain_sql(analysis))
@@ -45,6 +46,20 @@ def test_with_plans_for_large_data(spark, odd_folder, large_plans, name):
     check(spark, name, odd_folder)
 
 
+@pytest.mark.parametrize(
+    ("comparison", "report"),
+    [
+        ("zip_income_join_comparison", "zip_income_per_capita"),
+        ("nearest_station_join_comparison", "nearest_station_summary"),
+    ],
+)
+def test_every_join_strategy_gives_the_report(spark, odd_folder, comparison, report):
+    compared = ANALYSES[comparison](spark, odd_folder)
+    for requested, used in zip(JOIN_STRATEGIES, ("broadcast", *JOIN_STRATEGIES[1:]), strict=True):
+        own = compared.where(f"join_strategy = '{requested}' AND used = '{used}' AND seconds > 0")
+        assert_matches_sql(own.drop("join_strategy", "used", "seconds"), plain_sql(ANALYSES[report]), odd_folder)
+
+
 @pytest.mark.parametrize("name", sorted(set(ANALYSES) - {"crime_column_profile"}))
 def test_empty_tables_give_no_rows(spark, empty_folder, name):
     assert ANALYSES[name](spark, empty_folder).collect() == []

@@ -94,5 +94,7 @@ def test_the_measured_size_chooses_the_join(facts, lookup, configure, capsys, li
 def test_bad_arguments_are_rejected(facts, lookup):
     with pytest.raises(ValueError, match="Unknown join strategy"):
         lookup_join(facts, lookup, ["key"], strategy="fastest")
+    with pytest.raises(ValueError, match="not offered, because it compares every row with every other"):
+        lookup_join(facts, lookup, ["key"], strategy="shuffle_replicate_nl")
     with pytest.raises(TypeError, match="same types"):
         lookup_join(facts, lookup.selectExpr("int(key) AS key"), ["key"], strategy="merge")

@@ -17,7 +17,6 @@ JOIN_OPERATORS = {
     "broadcast": "BroadcastHashJoin",
     "merge": "SortMergeJoin",
     "shuffle_hash": "ShuffledHashJoin",
-    "shuffle_replicate_nl": "ShuffledHashJoin",
 }
 
 
