@@ -1,84 +1,55 @@
 """A stored incident table into which the change feed is merged."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.changes.feed import CHANGE_ORDER, is_delete, last_changes
 from blotter.plans.joins import lookup_join
 from blotter.plans.literals import small_table
-from blotter.plans.scratch import scratch_path, store
+from blotter.plans.scratch import scratch_path
 from blotter.sources import tables
+from blotter.sources.keyed_log import KeyedLog
 from blotter.sources.schemas import INCIDENT_HEADERS, INCIDENT_SCHEMA
-from blotter.sources.versions import Versions, read_paths
+from blotter.sources.versions import Versions
 
-_SCHEMA = f"{INCIDENT_SCHEMA}, changed_at timestamp_ntz, update_id bigint, deleted boolean"
+_CHANGED = f"{INCIDENT_SCHEMA}, changed_at timestamp_ntz, update_id bigint, op string"
 
 
 class IncidentTable:
-    """Parquet incidents, of which a merge rewrites only the files that hold a changed report.
-
-    A merge first notes the names of those files and then writes their rows as a new version. The notes
-    count only once that version is finished, so a merge that stops halfway changes nothing.
+    """Parquet incidents to which a merge only adds the changed reports; reading lets those replace the others.
 
-    A changed row remembers its change, and a deleted report stays as a hidden marker. Changes may thus
-    be merged in any order, in any portions and any number of times.
+    Changes fall all over a table, so rewriting the files that hold them would rewrite nearly everything.
+    A changed report remembers its change, and a deleted one stays as a hidden marker. Changes may thus be merged
+    in any order, in any portions and any number of times, and a merge that stops halfway changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._rows = Versions(spark, f"{path}/rows", _SCHEMA)
-        self._replaced = Versions(spark, f"{path}/replaced", "file_name string")
+        self._originals = Versions(spark, f"{path}/originals", INCIDENT_SCHEMA)
+        self._changed = KeyedLog(spark, f"{path}/changed", _CHANGED, "dr_no", last_changes)
 
     def exists(self) -> bool:
         """Whether some run has finished creating the table."""
-        return bool(self._rows.numbers())
+        return bool(self._originals.numbers())
 
     def create(self, incidents: DataFrame) -> None:
         """Store the starting rows."""
         if self.exists():
-            raise FileExistsError(f"There already is a table in {self._rows.path}.")
-        self._rows.write(self._conformed(incidents), 0)
+            raise FileExistsError(f"There already is a table in {self._originals.path}.")
+        self._originals.write(self._conformed(incidents), 0)
 
     def merge(self, changes: DataFrame) -> None:
         """Let the last change of each report replace all its stored rows, unless a later one already did."""
-        numbers = store(changes.select("dr_no").distinct())
-        if not numbers.rows:
-            return
-        files, version = self._current_files(), self._rows.newest() + 1
-
-        filed = self._read(files.values()).select("dr_no", "_metadata.file_name")
-        touched = lookup_join(filed, numbers, ["dr_no"], "left_semi").select("file_name").distinct()
-        self._replaced.write(touched, version)
-
-        stored = self._read(files[name] for name in self._replaced_names(version))
-        original = F.col("update_id").isNull()
-        unchanged = lookup_join(stored.where(original), numbers, ["dr_no"], "left_anti")
-        incoming = self._conformed(changes.withColumn("deleted", is_delete()))
-        changed = last_changes(stored.where(~original).unionByName(incoming))
-        self._rows.write(unchanged.unionByName(changed), version)
+        self._changed.append(self._conformed(last_changes(changes), *CHANGE_ORDER, "op"), self._changed.next_number())
 
     def rows(self) -> DataFrame:
         """The current incidents, with the ``update_id`` and ``changed_at`` of the change behind each, if any."""
-        return self._read(self._current_files().values()).where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
-
-    def _current_files(self) -> dict[str, str]:
-        """The path of each file that no finished merge has replaced, by its name, which Spark makes unique."""
-        versions = self._rows.numbers()
-        replaced = self._replaced_names(*versions[1:])
-        paths = {path.rpartition("/")[2]: path for path in self._rows.files(*versions)}
-        return {name: path for name, path in paths.items() if name not in replaced}
-
-    def _replaced_names(self, *versions: int) -> set[str]:
-        return {row.file_name for row in self._replaced.read(*versions).collect()}
-
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        return read_paths(self._spark, _SCHEMA, list(paths))
+        originals, changed = self._originals.read(self._originals.newest()), self._changed.read()
+        untouched = lookup_join(originals, changed.select("dr_no"), ["dr_no"], "left_anti")
+        return untouched.unionByName(changed.where(~is_delete()).drop("op"), allowMissingColumns=True)
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        empty = small_table(self._spark, [], _SCHEMA)
-        return empty.unionByName(rows, allowMissingColumns=True).select(*INCIDENT_HEADERS, *CHANGE_ORDER, "deleted")
+    def _conformed(self, rows: DataFrame, *others: str) -> DataFrame:
+        empty = small_table(self._spark, [], INCIDENT_SCHEMA)
+        return empty.unionByName(rows, allowMissingColumns=True).select(*INCIDENT_HEADERS, *others)
 
 
 def crime_updates_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from blotter.changes.feed import CHANGE_ORDER, is_delete, last_changes
 from blotter.domain.incidents import dated, summed
 from blotter.functions.dates import iso_date
-from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import scratch_path
+from blotter.plans.scratch import checkpoint, scratch_path
 from blotter.reports.top_months import rank_months, year_and_month
 from blotter.sources import tables
+from blotter.sources.keyed_log import KeyedLog
 from blotter.sources.versions import Versions
 
-_ORIGINALS = "dr_no string, year int, month int"
+_ORIGINALS = "dr_no string, year int, month int, incidents bigint"
 _APPLIED = "dr_no string, changed_at timestamp_ntz, update_id bigint, year int, month int"
 _COUNTS = "year int, month int, total_before bigint, total_after bigint, ranking int"
 
@@ -20,15 +20,15 @@ _COUNTS = "year int, month int, total_before bigint, total_after bigint, ranking
 class MonthlyCounts:
     """Incidents per month before and after the changes, with each month's ranking in its year.
 
-    Three things are stored under ``path``: the month of every original row, the last change applied to
-    each changed report, and the counts. A refresh takes back what the newly changed reports counted for
-    and adds what they count for now. Its counts are written last and make it visible, so a stopped or
-    repeated refresh applies nothing twice.
+    Three things are stored under ``path``: the months of every original report, the last change applied to
+    each changed report, and the counts. A refresh looks up just the reports of its delivery, takes back what
+    they counted for and adds what they count for now. Its counts are written last and make it visible, so a
+    stopped or repeated refresh applies nothing twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._originals = Versions(spark, f"{path}/originals", _ORIGINALS)
-        self._applied = Versions(spark, f"{path}/applied", _APPLIED)
+        self._originals = KeyedLog(spark, f"{path}/originals", _ORIGINALS, "dr_no")
+        self._applied = KeyedLog(spark, f"{path}/applied", _APPLIED, "dr_no", last_changes)
         self._counts = Versions(spark, f"{path}/counts", _COUNTS)
 
     def exists(self) -> bool:
@@ -39,24 +39,25 @@ class MonthlyCounts:
         """Count the extracts."""
         if self.exists():
             raise FileExistsError(f"There already are counts in {self._counts.path}.")
-        self._originals.write(dated(incidents).select("dr_no", *year_and_month()), 0)
-        self._publish(self._originals.read(0).selectExpr("year", "month", "1 AS total_before", "1 AS total_after"), 0)
+        per_report = dated(incidents).groupBy("dr_no", *year_and_month()).agg(F.count("*").alias("incidents"))
+        self._originals.append(per_report, 0)
+        totals = {name: F.col("incidents") for name in ("total_before", "total_after")}
+        self._publish(self._originals.read().withColumns(totals), 0)
 
     def refresh(self, changes: DataFrame) -> None:
         """Bring the counts up to date. Changes already applied or overtaken alter nothing."""
-        version = self._counts.newest()
+        version = self._counts.newest() + 1
         known = changes.withColumn("day", F.when(~is_delete(), iso_date("date_occ")))
-        known = known.select("dr_no", *CHANGE_ORDER, *year_and_month())
-        before = self._applied.read(version) if version else self._applied.read()
-        self._applied.write(last_changes(known.unionByName(before)), version + 1)
-        after = self._applied.read(version + 1)
+        delivered = checkpoint(last_changes(known.select("dr_no", *CHANGE_ORDER, *year_and_month())))
+        before = checkpoint(self._applied.matching(delivered, before=version))
+        after = checkpoint(last_changes(delivered.unionByName(before)))
+        self._applied.append(after.join(before, ["dr_no", "update_id"], "left_anti"), version)
 
-        first_changed = after.join(before, "dr_no", "left_anti").select("dr_no")
-        replaced = lookup_join(self._originals.read(0), first_changed, ["dr_no"], "left_semi")
-        totals = self._counts.read(version).drop("ranking")
-        for rows, sign in ((replaced, -1), (before, -1), (after, 1)):
-            totals = totals.union(rows.dropna(subset="year").select("year", "month", F.lit(0), F.lit(sign)))
-        self._publish(totals, version + 1)
+        replaced = self._originals.matching(after.join(before, "dr_no", "left_anti"), before=1)
+        totals = self._counts.read(version - 1).drop("ranking")
+        for rows, change in ((replaced, -F.col("incidents")), (before, F.lit(-1)), (after, F.lit(1))):
+            totals = totals.union(rows.dropna(subset="year").select("year", "month", F.lit(0), change))
+        self._publish(totals, version)
 
     def rows(self) -> DataFrame:
         """``year``, ``month``, ``total_before``, ``total_after`` and ``ranking`` of every month with an incident."""

@@ -1,4 +1,4 @@
-"""Tuning settings, read from the session. They choose between plans and never change a result."""
+"""Tuning settings, read from the session. They choose between plans and change no exact result."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,6 +28,8 @@ GRID_SITES = Setting("spark.blotter.gridSites", 1_000)
 CELL_SITES = Setting("spark.blotter.cellSites", 64)
 # The most graph edges that one task holds in memory.
 TASK_EDGES = Setting("spark.blotter.taskEdges", 250_000)
+# The most rows in one file of a table that is searched by key.
+FILE_ROWS = Setting("spark.blotter.fileRows", 1_000_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 

@@ -43,22 +43,20 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
         return numbers[-1]
 
-    def write(self, frame: DataFrame, number: int) -> None:
+    def write(self, frame: DataFrame, number: int, **options: int) -> None:
         """Store the rows as one version, replacing any earlier attempt at it."""
         writer = frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder(number))
+        writer.options(**options).parquet(self.folder(number))
 
     def read(self, *numbers: int) -> DataFrame:
         """The rows of the given versions together."""
         return read_paths(self.spark, self.schema, [self.folder(number) for number in numbers])
 
-    def read_newest(self) -> DataFrame:
-        """The rows of the last finished version; none if there is no version yet."""
-        return self.read(*self.numbers()[-1:])
-
-    def files(self, *numbers: int) -> list[str]:
-        """The data files of the given versions."""
-        return [path for number in numbers for path in self._matching(f"{self.folder(number)}/*.parquet")]
+    def read_newest(self, before: int | None = None) -> DataFrame:
+        """The rows of the last finished version, optionally below ``before``; none if there is no such version."""
+        if before and self._matching(f"{self.folder(before - 1)}/_SUCCESS"):
+            return self.read(before - 1)
+        return self.read(*self.numbers(before)[-1:])
 
     def _matching(self, pattern: str) -> list[str]:
         """The paths that match a glob, on whichever file system it names."""

@@ -12,40 +12,63 @@ from pyspark.sql.streaming import DataStreamWriter
 from blotter.changes.feed import CHANGE_ORDER, first_corrections, is_delete, is_insert
 from blotter.domain.incidents import summed
 from blotter.operators.ranking import top_n_per_group
-from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import checkpoint
+from blotter.plans.scratch import checkpoint, store
+from blotter.sources.keyed_log import KeyedLog
 from blotter.sources.schemas import CHANGE_SCHEMA, text_schema
-from blotter.streaming.batch_log import BatchLog
+from blotter.sources.versions import read_paths
 from blotter.streaming.runner import StreamJob
 
 STATE_COLUMNS = ("date_occ", "time_occ", "premis_desc", "status_desc", "lat", "lon")
 
+_STATE_SCHEMA = (
+    "dr_no string, update_id bigint, changed_at timestamp_ntz, op string, "
+    f"{text_schema(STATE_COLUMNS)}, change_count bigint, bucket int"
+)
+# Report numbers that differ only in so many last digits share a bucket, of which there are so many at most.
+_BUCKET_DIGITS, _BUCKETS = 6, 16_384
+
 
 class IncidentState(StreamJob):
-    """The current version of every changed report, whatever order the changes arrive in."""
+    """The current version of every changed report, whatever order the changes arrive in.
+
+    ``<path>/current`` is a plain Parquet table of the reports that are not deleted. It is divided into buckets of
+    neighbouring report numbers, and a batch rewrites those that it touches. They are rebuilt from a log of the
+    reports' states, so a stop in the middle of that loses nothing.
+    """
 
     def result(self) -> DataFrame:
         """Each report that is not deleted, as of its last change, with ``change_count``."""
-        return self._states.read().where(~is_delete()).drop("op")
+        published = [f"{self.path}/current"] if self._states.next_number() else []
+        return read_paths(self.spark, _STATE_SCHEMA, published).drop("op", "bucket")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         change = F.struct(*CHANGE_ORDER, "op", *STATE_COLUMNS)
+        bucket = F.expr(f"pmod(hash(left(dr_no, length(dr_no) - {_BUCKET_DIGITS})), {_BUCKETS})")
         states = (
             _each_change_once(stream.select("update_id", "dr_no", change.alias("change")))
             .groupBy("dr_no")
             .agg(F.max("change").alias("last"), F.count("*").alias("change_count"))
-            .select("dr_no", "last.*", "change_count")
+            .select("dr_no", "last.*", "change_count", bucket.alias("bucket"))
         )
-        return states.writeStream.outputMode("update").foreachBatch(self._states.append)
+        return states.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, states: DataFrame, batch: int) -> None:
+        arrived = store(states, buckets=F.collect_set("bucket"))
+        self._states.append(arrived.frame, batch)
+        touched = self._states.matching(arrived.frame, before=batch + 1)
+        current = store(touched.where(~is_delete()).drop("op"), buckets=F.collect_set("bucket"))
+        writer = current.frame.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path}/current", "overwrite", "bucket")
+        # Spark replaces only the buckets for which it has rows.
+        for emptied in set(arrived.totals["buckets"]) - set(current.totals["buckets"]):
+            current.frame.drop("bucket").limit(0).write.parquet(f"{self.path}/current/bucket={emptied}", "overwrite")
 
     @property
-    def _states(self) -> BatchLog:
+    def _states(self) -> KeyedLog:
         def newest(states: DataFrame) -> DataFrame:
             return top_n_per_group(states, ["dr_no"], [F.desc("change_count")], 1).drop("ranking")
 
-        report = text_schema(STATE_COLUMNS)
-        schema = f"dr_no string, update_id bigint, changed_at timestamp_ntz, op string, {report}, change_count bigint"
-        return BatchLog(self.spark, f"{self.path}/reports", schema, newest)
+        return KeyedLog(self.spark, f"{self.path}/states", _STATE_SCHEMA, "bucket", newest)
 
 
 class AreaWindowCounts(StreamJob):
@@ -78,23 +101,24 @@ class AreaWindowCounts(StreamJob):
         self._counts.append(counts, batch)
 
     @property
-    def _counts(self) -> BatchLog:
+    def _counts(self) -> KeyedLog:
         def added_up(counts: DataFrame) -> DataFrame:
             return counts.groupBy("area_name", "window_start").agg(*summed("change_count", "new_reports"))
 
         schema = "area_name string, window_start timestamp_ntz, change_count bigint, new_reports bigint"
-        return BatchLog(self.spark, f"{self.path}/counts", schema, added_up)
+        return KeyedLog(self.spark, f"{self.path}/counts", schema, "window_start", added_up)
 
     @property
-    def _overdue(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/overdue", CHANGE_SCHEMA)
+    def _overdue(self) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.path}/overdue", CHANGE_SCHEMA, "update_id")
 
 
 class FirstCorrections(StreamJob):
     """Each new report with its first correction or deletion within a week.
 
     A stream-to-stream join could not emit an unmatched insert without a watermark, and would pair all
-    changes of a report. Instead each batch redoes the as-of join for just the reports that it touches.
+    changes of a report. Instead each batch redoes the as-of join for just the reports that it touches,
+    and opens only the stored files that may hold those.
     """
 
     def result(self) -> DataFrame:
@@ -105,25 +129,23 @@ class FirstCorrections(StreamJob):
         return _each_change_once(stream.select("dr_no", "op", *CHANGE_ORDER)).writeStream.foreachBatch(self._store)
 
     def _store(self, changes: DataFrame, batch: int) -> None:
-        self._history.append(changes, batch)
-        arrived = self._history.batch(batch)
-        touched = arrived.select("dr_no").distinct()
-        earlier = lookup_join(self._history.unmerged(before=batch), touched, ["dr_no"], "left_semi")
-        pairs = first_corrections(earlier.unionByName(arrived))
+        arrived = checkpoint(changes)
+        self._history.append(arrived, batch)
+        pairs = first_corrections(self._history.matching(arrived, before=batch).unionByName(arrived))
         self._pairs.append(pairs.withColumn("batch", F.lit(batch).cast("long")), batch)
 
     @property
-    def _history(self) -> BatchLog:
+    def _history(self) -> KeyedLog:
         schema = "dr_no string, op string, changed_at timestamp_ntz, update_id bigint"
-        return BatchLog(self.spark, f"{self.path}/history", schema)
+        return KeyedLog(self.spark, f"{self.path}/history", schema, "dr_no")
 
     @property
-    def _pairs(self) -> BatchLog:
+    def _pairs(self) -> KeyedLog:
         def newest(pairs: DataFrame) -> DataFrame:
             return top_n_per_group(pairs, ["insert_id"], [F.desc("batch")], 1).drop("ranking")
 
         pair = "insert_id bigint, dr_no string, correction_id bigint, correction_op string, delay_seconds bigint"
-        return BatchLog(self.spark, f"{self.path}/pairs", f"{pair}, batch bigint", newest)
+        return KeyedLog(self.spark, f"{self.path}/pairs", f"{pair}, batch bigint", "insert_id", newest)
 
 
 def _each_change_once(changes: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from blotter.plans.scratch import Stored, store
 from blotter.reports.nearest_station import closest_per_incident, match, nearest_stations
 from blotter.reports.street_share import with_street_pct
 from blotter.reports.top_months import rank_months, year_and_month
+from blotter.sources.keyed_log import KeyedLog
 from blotter.sources.versions import Versions
-from blotter.streaming.batch_log import BatchLog
 from blotter.streaming.runner import StreamJob
 
 # Miles are added and taken back as decimals, so the totals do not drift or depend on the batches.
@@ -78,7 +78,7 @@ class NearestStationSummary(StreamJob):
     """Count and mean distance per nearest division; a closer row of a known incident moves it.
 
     Each batch adds its own matches to the running totals. For an incident that was known before, it then
-    takes the worse of the two matches out again.
+    takes the worse of the two matches out again. It opens only the stored files that may hold its incidents.
     """
 
     stations: DataFrame
@@ -95,7 +95,7 @@ class NearestStationSummary(StreamJob):
         arrived = store(nearest_stations(incidents, self.stations).fillna({"crime_id": ""}))
         self._matches.append(arrived.frame, batch)
 
-        totals = self._summaries.read(*self._summaries.numbers(before=batch)[-1:]).drop("average_distance")
+        totals = self._summaries.read_newest(before=batch).drop("average_distance")
         for matches, sign in ((arrived.frame, 1), (self._outdone(arrived, batch), -1)):
             miles = (sign * F.col("distance_miles")).cast(_MILES)
             totals = totals.union(matches.select("division", F.lit(sign), miles))
@@ -110,14 +110,13 @@ class NearestStationSummary(StreamJob):
     def _outdone(self, arrived: Stored, batch: int) -> DataFrame:
         """For each arriving incident that was known before, the worse of its earlier match and its new one."""
         new = arrived.narrowed(arrived.frame.select("crime_id", match().alias("new")), added_columns=3)
-        met = lookup_join(self._matches.unmerged(before=batch), new, ["crime_id"])
-        worse = F.greatest(F.min(match()), F.min("new")).alias("worse")
-        return met.groupBy("crime_id").agg(worse).select("worse.*")
+        met = lookup_join(self._matches.matching(arrived.frame, before=batch), new, ["crime_id"])
+        return met.select(F.greatest(match(), "new").alias("worse")).select("worse.*")
 
     @property
-    def _matches(self) -> BatchLog:
+    def _matches(self) -> KeyedLog:
         schema = "crime_id string, division string, distance_miles double"
-        return BatchLog(self.spark, f"{self.path}/matches", schema, closest_per_incident)
+        return KeyedLog(self.spark, f"{self.path}/matches", schema, "crime_id", closest_per_incident)
 
     @property
     def _summaries(self) -> Versions:

@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.sources.files import CSV_READ_OPTIONS
+from blotter.sources.files import CSV_READ_OPTIONS, read_incident_csv
 from blotter.sources.schemas import CURRENT_COLUMNS, INCIDENT_HEADERS, text_schema
 
 
@@ -16,10 +17,23 @@ def arriving_csv(
     spark: SparkSession, path: str, columns: Sequence[str] = CURRENT_COLUMNS, files_per_batch: int | None = None
 ) -> DataFrame:
     """Incident CSV files that have exactly ``columns``, in that order, as a stream of text rows."""
-    headers = text_schema(INCIDENT_HEADERS[name] for name in columns)
+    headers = text_schema(INCIDENT_HEADERS.get(name, name) for name in columns)
     return _reader(spark, headers, files_per_batch).options(**CSV_READ_OPTIONS).csv(path).toDF(*columns)
 
 
+def arriving_extracts(spark: SparkSession, paths: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
+    """The incident CSV files of several folders as one stream, united by column name.
+
+    Each folder has one layout: that of the files already in it, or the current one if there are none yet.
+    """
+
+    def layout(path: str) -> Sequence[str]:
+        return read_incident_csv(spark, [path]).columns if spark.read.text(path).inputFiles() else CURRENT_COLUMNS
+
+    streams = (arriving_csv(spark, path, layout(path), files_per_batch) for path in paths)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+
+
 def arriving_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 """Short ways to write test rows, and plain Python versions of what the library computes."""
 
 import math
+from collections.abc import Iterable
 from datetime import datetime, timedelta
+from pathlib import Path
 
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -78,6 +81,14 @@ def miles(lat: float, lon: float, to_lat: float, to_lon: float) -> float:
     return 3958.8 * 2 * math.atan2(math.dist(a, b), math.dist(a, [-axis for axis in b]))
 
 
+def spoil_files_without(files: Iterable[Path], column: str, values: set) -> int:
+    """Make the Parquet files unreadable that have none of the values, so that a job fails if it opens one."""
+    others = [file for file in files if not values & set(parquet.read_table(file)[column].to_pylist())]
+    for file in others:
+        file.write_bytes(b"spoilt for the test")
+    return len(others)
+
+
 def plan_of(frame: DataFrame, capsys) -> str:
     """The physical plan as text."""
     capsys.readouterr()

@@ -10,10 +10,13 @@ from blotter.changes.incident_table import IncidentTable, crime_updates_merge
 from blotter.changes.monthly_counts import MonthlyCounts, top_months_incremental_refresh
 from blotter.changes.resolution import resolution_curve
 from blotter.plain_sql import plain_sql
+from blotter.plans.literals import small_table
+from blotter.plans.settings import FILE_ROWS
 from blotter.sources import tables
+from blotter.sources.keyed_log import KeyedLog
 from tests import rows
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.rows import change, square
+from tests.rows import change, spoil_files_without, square
 
 
 def portions(feed):
@@ -31,22 +34,21 @@ def test_merging_in_portions_equals_merging_at_once(spark, odd_folder, tmp_path)
     assert_matches_sql(merged, plain_sql(crime_updates_merge), odd_folder)
 
 
-def test_a_merge_rewrites_only_the_files_it_touches_and_survives_a_stop(spark, tmp_path, configure):
-    configure("spark.sql.files.maxRecordsPerFile", 1)
+def test_a_merge_writes_only_the_changed_reports_and_survives_a_stop(spark, tmp_path):
     table = IncidentTable(spark, str(tmp_path))
     start = [("101", "a"), ("201", "b"), ("201", "b"), ("301", "c"), (None, "d")]
     table.create(rows.incidents(spark, [{"dr_no": number, "address": address} for number, address in start]))
     feed = rows.changes(spark, [change(1, "201", "update", 5, address="new"), change(2, "301", "delete", 5)])
 
     table.merge(feed)
-    Path(tmp_path, "rows", "v1", "_SUCCESS").unlink()
+    Path(tmp_path, "changed", "manifests", "v0", "_SUCCESS").unlink()
     assert_rows(table.rows().select("dr_no", "address"), start)
 
     table.merge(feed)
     table.merge(rows.changes(spark, [change(3, "301", "update", 4, address="too old")]))
     table.merge(rows.changes(spark, [change(4, "401", "insert", 6, address="e")]))
     assert_rows(table.rows().select("dr_no", "address"), [("101", "a"), ("201", "new"), ("401", "e"), (None, "d")])
-    assert_rows(spark.read.parquet(f"{tmp_path}/rows/v1").select("dr_no"), [("201",), ("301",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/changed/runs/v0").select("dr_no"), [("201",), ("301",)])
     with pytest.raises(FileExistsError):
         table.create(rows.incidents(spark, []))
 
@@ -63,6 +65,32 @@ def test_refreshing_in_portions_and_after_stops_equals_a_recount(spark, odd_fold
     assert_matches_sql(counts.rows(), plain_sql(top_months_incremental_refresh), odd_folder)
 
 
+def test_a_second_refresh_neither_reads_nor_rewrites_untouched_reports(spark, tmp_path, configure):
+    configure(FILE_ROWS.key, 10)
+    counts = MonthlyCounts(spark, str(tmp_path))
+    counts.create(rows.incidents(spark, [{"dr_no": number, "date_occ": "2020-01-01"} for number in range(100, 200)]))
+    moved = [change(n, str(n), "update", 1, date_occ="2020-02-01") for n in range(100, 150)]
+    counts.refresh(rows.changes(spark, moved))
+    assert spoil_files_without(tmp_path.glob("*/runs/*/*.parquet"), "dr_no", {"120", "180"}) >= 12
+
+    counts.refresh(rows.changes(spark, [change(-n, str(n), "update", 2, date_occ="2020-03-01") for n in (120, 180)]))
+    assert_rows(counts.rows(), [(2020, 1, 100, 49, 2), (2020, 2, 0, 49, 1), (2020, 3, 0, 2, 3)])
+    assert spark.read.parquet(f"{tmp_path}/applied/runs/v2").count() == 2
+
+
+def test_runs_of_a_log_are_merged_and_earlier_states_stay_readable(spark, tmp_path):
+    def added_up(frame):
+        return frame.groupBy("key").agg(F.sum("total").alias("total"))
+
+    columns = "key string, total bigint"
+    log = KeyedLog(spark, str(tmp_path), columns, "key", added_up, runs_per_tier=2)
+    for number in (0, 1, 2, 2, 3):
+        log.append(small_table(spark, [("k", 10**number)], columns), number)
+    assert_rows(log.read(), [("k", 1111)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/runs/v2"), [("k", 111)])
+    assert_rows(log.matching(log.read(), before=2), [("k", 11)])
+
+
 def test_merging_recounts_again_changes_nothing(spark, odd_folder, tmp_path):
     documents = tables.census_documents(spark, odd_folder)
     write_merged_blocks(tables.blocks(spark, odd_folder), documents, f"{tmp_path}/census_blocks.parquet")

@@ -4,10 +4,11 @@ from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
+import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.plans.literals import small_table
+from blotter.plans.settings import FILE_ROWS
 from blotter.reports.nearest_station import station_summary
 from blotter.reports.street_share import street_share
 from blotter.reports.top_months import top_months
@@ -15,9 +16,10 @@ from blotter.sources import tables
 from blotter.sources.schemas import INCIDENT_HEADERS
 from blotter.sources.sinks import CSV_WRITE_OPTIONS
 from blotter.streaming import feed, reports
-from blotter.streaming.batch_log import BatchLog
 from blotter.streaming.runner import arriving_csv, arriving_parquet
+from tests import rows
 from tests.comparing import assert_rows
+from tests.rows import change, spoil_files_without
 
 
 def forget_last_commit(job):
@@ -121,13 +123,37 @@ def test_first_corrections(spark, changes, in_order, either_plans, tmp_path):
     assert_rows(run_with_a_stop(feed.FirstCorrections(spark, f"{tmp_path}/job"), changes, tmp_path), expected)
 
 
-def test_snapshots_stand_for_the_batches_before_them(spark, tmp_path):
-    def added_up(frame):
-        return frame.groupBy("key").agg(F.sum("total").alias("total"))
+def deliver(job, table, folder):
+    table.coalesce(1).write.mode("append").parquet(f"{folder}/arrivals")
+    job.start(arriving_parquet(table.sparkSession, f"{folder}/arrivals", table.schema)).awaitTermination()
 
-    log = BatchLog(spark, str(tmp_path), "key string, total bigint", added_up, batches_per_snapshot=2)
-    for batch in (0, 1, 1, 2, 3, 3, 4):
-        log.append(small_table(spark, [("k", 10**batch)], "key string, total bigint"), batch)
-    assert_rows(log.read(), [("k", 11111)])
-    assert_rows(log.unmerged(), [("k", 1111), ("k", 10000)])
-    assert_rows(log.unmerged(before=3), [("k", 11), ("k", 100)])
+
+def test_a_late_incident_is_moved_without_reading_the_whole_history(spark, tmp_path, configure):
+    configure(FILE_ROWS.key, 10)
+    job = reports.NearestStationSummary(spark, f"{tmp_path}/job", rows.stations(spark, [("A", 0, 0), ("B", 0, 10)]))
+    deliver(job, rows.incidents(spark, [{"dr_no": n, "lat": 1, "lon": 0} for n in range(100, 200)]), tmp_path)
+    assert spoil_files_without(tmp_path.glob("job/matches/runs/*/*.parquet"), "crime_id", {"155"}) >= 9
+    deliver(job, rows.incidents(spark, [{"dr_no": n, "lat": 0, "lon": 10} for n in (155, 300)]), tmp_path)
+    assert_rows(job.result(), [("A", 99, 69.094), ("B", 2, 0.0)])
+
+
+def test_a_late_correction_is_paired_without_reading_the_whole_history(spark, tmp_path, configure):
+    configure(FILE_ROWS.key, 10)
+    job = feed.FirstCorrections(spark, f"{tmp_path}/job")
+    deliver(job, rows.changes(spark, [change(n, str(n), "insert", 0) for n in range(100, 200)]), tmp_path)
+    assert spoil_files_without(tmp_path.glob("job/history/runs/*/*.parquet"), "dr_no", {"155"}) >= 9
+    deliver(job, rows.changes(spark, [change(1, "155", "delete", 2)]), tmp_path)
+    assert_rows(job.result().dropna(), [(155, "155", 1, "delete", 7200)])
+
+
+def test_the_table_of_current_reports_is_readable_as_stored(spark, tmp_path):
+    job = feed.IncidentState(spark, f"{tmp_path}/job")
+    assert job.result().isEmpty()
+    numbers = ["1000001", "1000002", "2000001", "3000001"]
+    deliver(job, rows.changes(spark, [change(n, number, "insert", 0) for n, number in enumerate(numbers)]), tmp_path)
+    before = set(tmp_path.glob("job/current/*/*.parquet"))
+    deliver(job, rows.changes(spark, [change(8, "1000001", "update", 1), change(9, "2000001", "delete", 1)]), tmp_path)
+
+    stored = duckdb.sql(f"SELECT dr_no, update_id FROM '{tmp_path}/job/current/*/*.parquet'").fetchall()
+    assert_rows(stored, [("1000001", 8), ("1000002", 1), ("3000001", 3)])
+    assert len(before & set(tmp_path.glob("job/current/*/*.parquet"))) == 1
