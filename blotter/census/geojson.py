@@ -1,12 +1,13 @@
 """GeoJSON documents of unknown shape, held as text in the columns ``file_id`` and ``geojson``.
 
-Documents are parsed into Spark's VARIANT type, which keeps the JSON type of every value. A declared
+Features are parsed into Spark's VARIANT type, which keeps the JSON type of every value. A declared
 schema would turn the number 7 and the string "7" into the same thing.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from blotter.sources import tables
 from blotter.sources.schemas import BLOCK_PROPERTIES, POLYGON_TYPE
 from blotter.sources.sinks import write_table
 
-MAX_PROPERTY_COLUMNS = 5_000
+_KEYS = ("file_id", "feature_no")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
 def features(documents: DataFrame, with_polygons: bool = False) -> DataFrame:
@@ -26,7 +28,8 @@ def features(documents: DataFrame, with_polygons: bool = False) -> DataFrame:
 
     A document that is not exactly one JSON object with a ``features`` array gives no rows. The text is
     parsed once, here, and the features of a long document are spread over the tasks that follow. The
-    coordinates, which are most of the text, are kept as ``polygons`` only on request.
+    coordinates, which are most of the text, are kept as ``polygons`` only on request. A document may have
+    any length; a single feature beyond Spark's limit for a VARIANT fails the job.
     """
     parts = [_member("feature", "$.properties").alias("properties"), _geometry_type().alias("geometry_type")]
     if with_polygons:
@@ -54,27 +57,23 @@ def all_properties(listed: DataFrame) -> DataFrame:
 
     Names that differ only in case, or that clash with the two key columns, get a numbered suffix.
     """
-    mapped = with_computed(listed, properties=_members_of("properties", "$"))
-    found = mapped.select(F.explode(F.map_keys("properties"))).distinct().take(MAX_PROPERTY_COLUMNS + 1)
-    if len(found) > MAX_PROPERTY_COLUMNS:
-        raise ValueError(f"The documents use more than {MAX_PROPERTY_COLUMNS} property names; no table is that wide.")
-    keys = ["file_id", "feature_no"]
-    uses = Counter(keys)
-    columns = []
-    for name in sorted(row[0] for row in found):
-        heading = name or "_"
-        while uses[heading.lower()]:
-            uses[heading.lower()] += 1
-            heading = f"{heading}_{uses[heading.lower()]}"
-        uses[heading.lower()] += 1
-        columns.append(F.col("properties")[name].cast("string").alias(heading))
-    return mapped.select(*keys, *columns)
+    mapped = _with_members(listed)
+    return mapped.select(*_KEYS, *_property_columns(mapped))
+
 
+def flatten_documents(documents: DataFrame, path: str, columns_per_table: int = 1_000) -> DataFrame:
+    """Store `all_properties` and return the known ones, parsing the text once.
 
-def flatten_documents(documents: DataFrame, path: str) -> DataFrame:
-    """Store the table of all properties at ``path`` and return the known ones, parsing the text once."""
+    The columns go into the tables ``<path>/columns-0``, ``<path>/columns-1`` and so on, as many as they need.
+    Each has a row for every feature, under ``file_id`` and ``feature_no``.
+    """
     listed = features(documents)
-    write_table(all_properties(listed), path)
+    mapped = _with_members(listed)
+    columns = _property_columns(mapped)
+    for number in count():
+        if not (group := list(islice(columns, columns_per_table))) and number:
+            break
+        write_table(mapped.select(*_KEYS, *group), f"{path}/columns-{number}")
     return known_properties(listed)
 
 
@@ -84,16 +83,18 @@ def discover_properties(documents: DataFrame) -> DataFrame:
     as_text = F.from_json("geojson", "features array<string>")["features"]
     texts = F.coalesce(F.when(F.col("geojson").rlike("[0-9]{19}"), as_text), F.array())
     with _parsing(documents) as parsed:
-        members = parsed.select("file_id", F.inline(F.arrays_zip("features", texts)).alias("feature", "text")).select(
+        listed = parsed.select("file_id", F.inline(F.arrays_zip("features", texts)).alias("feature", "text")).select(
             "file_id",
             F.from_json("text", "properties map<string, string>")["properties"].alias("written"),
-            F.explode(_members_of("feature", "$.properties")).alias("property", "value"),
-        )
-        return checkpoint(
-            members.withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
-            .groupBy("property", _json_type(F.col("kind"), F.col("written")[F.col("property")]).alias("json_type"))
-            .agg(F.count("*").alias("feature_count"), F.count_distinct("file_id").alias("file_count"))
+            _member("feature", "$.properties").alias("properties"),
         )
+        spread = checkpoint(listed.hint("rebalance"))
+    return (
+        spread.select("file_id", "written", F.explode(_members_of("properties", "$")).alias("property", "value"))
+        .withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
+        .groupBy("property", _json_type(F.col("kind"), F.col("written")[F.col("property")]).alias("json_type"))
+        .agg(F.count("*").alias("feature_count"), F.count_distinct("file_id").alias("file_count"))
+    )
 
 
 def census_geojson_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +119,42 @@ def _parsing(documents: DataFrame) -> Iterator[DataFrame]:
     JSON allows a repeated member name, which Spark accepts only under a session setting. So build and run
     the query inside the block.
     """
+    too_large = F.raise_error(F.format_string("A feature of document %d is too large to be parsed.", "file_id"))
+    listed = F.coalesce(_features_as("variant"), F.when(_features_as("string").isNotNull(), too_large))
+    with overridden(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        yield with_computed(documents, features=listed)
+
+
+def _features_as(kind: str) -> Column:
+    """Each feature by itself as a value of the given type, so that no limit on one value applies to the document."""
     # The parser stops after the first value and would ignore trailing text. So each document is parsed as
-    # the first element of an array, and counts only if its own hash follows as the second.
+    # the first element of an array, and counts only if its own hash follows in the second.
     seal = F.xxhash64("geojson")
-    sealed = F.concat(F.lit("["), "geojson", F.lit(","), seal.cast("string"), F.lit("]"))
-    whole = F.try_variant_get("parsed", "$[1]", "bigint") == seal
-    array = F.try_variant_get("parsed", "$[0].features", "array<variant>")
-    with overridden(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        yield with_computed(documents, parsed=F.try_parse_json(sealed)).withColumn("features", F.when(whole, array))
+    sealed = F.concat(F.lit('{"pair": ['), "geojson", F.format_string(', {"seal": "%d"}]}', seal))
+    parsed = F.from_json(sealed, f"pair array<struct<features array<{kind}>, seal string>>, flaw string", _STRICT_JSON)
+
+    def if_whole(value: Column) -> Column:
+        is_whole = value["flaw"].isNull() & (F.get(value["pair"], 1)["seal"] == seal.cast("string"))
+        return F.when(is_whole, F.get(value["pair"], 0)["features"])
+
+    # Passing the parsed text through a lambda keeps Spark from parsing it again for each use.
+    return F.transform(F.array(parsed), if_whole)[0]
+
+
+def _with_members(listed: DataFrame) -> DataFrame:
+    return with_computed(listed, properties=_members_of("properties", "$"))
+
+
+def _property_columns(mapped: DataFrame) -> Iterator[Column]:
+    names = mapped.select(F.explode(F.map_keys("properties")).alias("name")).distinct().orderBy("name")
+    uses = Counter(_KEYS)
+    for (name,) in names.toLocalIterator():
+        heading = name or "_"
+        while uses[heading.lower()]:
+            uses[heading.lower()] += 1
+            heading = f"{heading}_{uses[heading.lower()]}"
+        uses[heading.lower()] += 1
+        yield F.col("properties")[name].cast("string").alias(heading)
 
 
 def _json_type(kind: Column, written: Column) -> Column:
