@@ -14,7 +14,6 @@ from blotter.functions.arithmetic import money_per_head
 from blotter.functions.geo import MILES_PER_DEGREE
 from blotter.functions.polygons import multipolygon_area, signed_ring_area
 from blotter.operators.edges import ENDS, each_edge, undirected
-from blotter.operators.ordered import OrderedGroups
 from blotter.operators.ranking import top_n_per_group
 from blotter.plans.evaluation import with_computed
 from blotter.plans.scratch import checkpoint, scratch_path
@@ -23,27 +22,21 @@ from blotter.sources import tables
 from blotter.sources.schemas import POLYGON_TYPE
 from blotter.sources.sinks import write_feature_collections
 
-_PART = ["zip_code", "part_no"]
 
+def dissolve(blocks: DataFrame) -> DataFrame:
+    """Each ``zip_code`` and the ``polygons`` that its blocks cover together.
 
-def dissolve(blocks: DataFrame, points_per_part: int = 500_000) -> DataFrame:
-    """``zip_code``, ``part_no`` and the ``polygons`` that its blocks cover together.
-
-    A zip is one part unless its blocks have more than ``points_per_part`` points. It is then cut from west
-    to east along block borders, so that no row and no task grows without limit.
+    The edges of a zip are spread over all tasks, and one task sees only those that the outline itself consists of.
     """
     polygons = blocks.select(F.col("zcta20").alias("zip_code"), F.explode("polygons").alias("rings")).dropna()
     # The digest sorts much faster than the rings, and copies of a polygon must count once.
     digested = polygons.withColumn("digest", F.xxhash64("rings"))
     originals = top_n_per_group(digested, ["digest", "zip_code", "rings"], ["digest"], 1).select(*polygons.columns)
-    ordered = OrderedGroups.of(originals, ["zip_code"], ["rings"])
-    counted = ordered.with_sum_before("points_before", F.array_size(F.flatten("rings"))).frame
-    in_parts = counted.withColumn("part_no", (F.col("points_before") / points_per_part).cast("int") + 1)
 
     ship_with_tasks(rings)
     assemble = F.udf(rings.assemble_polygons, f"array<{POLYGON_TYPE}>", useArrow=True)
     edges = F.collect_list(F.array(*ENDS, "walks"))
-    return _boundary(in_parts).groupBy(*_PART).agg(assemble(edges).alias("polygons"))
+    return _boundary(originals).groupBy("zip_code").agg(assemble(edges).alias("polygons"))
 
 
 def zip_outlines(blocks: DataFrame, incomes: DataFrame) -> DataFrame:
@@ -78,12 +71,12 @@ def zip_outline_dissolve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _boundary(polygons: DataFrame) -> DataFrame:
-    """The edges of each part that do not cancel, with their net number of ``walks`` from the smaller end."""
+    """The edges of each zip that do not cancel, with their net number of ``walks`` from the smaller end."""
     turn = F.signum(signed_ring_area(F.col("ring"))) * F.when(F.col("ring_index") == 0, 1).otherwise(-1)
-    each_ring = with_computed(polygons.select(*_PART, F.posexplode("rings").alias("ring_index", "ring")), turn=turn)
+    each_ring = with_computed(polygons.select("zip_code", F.posexplode("rings").alias("ring_index", "ring")), turn=turn)
     return (
         undirected(each_edge(each_ring.where(F.abs("turn") == 1)))
-        .groupBy(*_PART, *ENDS)
+        .groupBy("zip_code", *ENDS)
         .agg(F.sum(F.when(F.col("reversed"), -F.col("turn")).otherwise(F.col("turn"))).alias("walks"))
         .where(F.col("walks") != 0)
     )

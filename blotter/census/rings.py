@@ -11,7 +11,10 @@ Point = tuple[float, float]
 
 
 def assemble_polygons(edges: Sequence[Sequence[float]]) -> list[list[list[list[float]]]]:
-    """GeoJSON polygons from edges ``(x1, y1, x2, y2, walks)``; negative ``walks`` run backwards."""
+    """GeoJSON polygons from edges ``(x1, y1, x2, y2, walks)``; negative ``walks`` run backwards.
+
+    A hole that lies in no outer ring is ground of its own, as it is for a point-in-polygon test.
+    """
     exits = defaultdict(list)
     for x1, y1, x2, y2, walks in sorted(map(tuple, edges)):
         start, end = ((x1, y1), (x2, y2)) if walks > 0 else ((x2, y2), (x1, y1))
@@ -23,7 +26,9 @@ def assemble_polygons(edges: Sequence[Sequence[float]]) -> list[list[list[list[f
         probe = hole[:2].mean(axis=0)
         around = np.flatnonzero(((boxes[:, :2] <= probe) & (probe <= boxes[:, 2:])).all(axis=1))
         smallest = next((index for index in around if _encloses(polygons[index][0], probe)), None)
-        if smallest is not None:
+        if smallest is None:
+            polygons.append([hole[::-1]])
+        else:
             polygons[smallest].append(hole)
     return [[ring.tolist() for ring in polygon] for polygon in reversed(polygons)]
 

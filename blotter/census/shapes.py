@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain.blocks import centred
-from blotter.domain.borders import Borders
+from blotter.domain.borders import Borders, segments
 from blotter.functions.geo import MILES_PER_DEGREE, great_circle_miles
 from blotter.functions.polygons import multipolygon_area
+from blotter.operators.edges import ENDS
+from blotter.plans.joins import lookup_join
+from blotter.plans.scratch import checkpoint
 from blotter.sources import tables
 
 
@@ -28,16 +31,35 @@ def areas(blocks: DataFrame) -> DataFrame:
 
 
 def adjacency(blocks: DataFrame) -> DataFrame:
-    """Each pair of blocks with a common segment, with the number and total length of such segments."""
-    return (
-        Borders(blocks)
+    """Each pair of blocks with a common segment, with the number and total length of such segments.
+
+    Borders are measured between distinct shapes, and only the finished rows are repeated for the copies of a shape.
+    """
+    digested = blocks.select("feature_id", F.sha2(F.col("polygons").cast("string"), 256).alias("digest")).dropna()
+    digested = checkpoint(digested)
+    repeated = digested.groupBy("digest").agg(F.min("feature_id").alias("original"), F.count("*").alias("copies"))
+    copies = lookup_join(digested, repeated.where("copies > 1"), ["digest"])
+    copies = checkpoint(copies.select("original", "feature_id"))
+    shapes = lookup_join(blocks, copies.where("feature_id != original"), ["feature_id"], "left_anti")
+    copied = lookup_join(blocks, copies.where("feature_id = original"), ["feature_id"], "left_semi")
+
+    with_itself = segments(copied, "feature_id").distinct().selectExpr(*ENDS, "feature_id AS a", "feature_id AS b")
+    borders = (
+        Borders(shapes)
         .pairs()
-        .groupBy(F.col("a").alias("feature_id"), F.col("b").alias("neighbour_id"))
+        .unionByName(with_itself)
+        .groupBy("a", "b", (F.col("a") == F.col("b")).alias("among_copies"))
         .agg(
             F.count("*").alias("shared_segments"),
             F.sum(great_circle_miles("y1", "x1", "y2", "x2")).alias("border_miles"),
         )
     )
+    for end in ("a", "b"):
+        met = lookup_join(borders, copies.toDF(end, "copy"), [end], "left")
+        borders = met.withColumn(end, F.coalesce("copy", end)).drop("copy").hint("rebalance")
+    return borders.where("a < b OR NOT among_copies").selectExpr(
+        "least(a, b) AS feature_id", "greatest(a, b) AS neighbour_id", "shared_segments", "border_miles"
+    )
 
 
 def block_area_density(spark: SparkSession, folder: str) -> DataFrame:
