@@ -32,14 +32,13 @@ class Borders:
 
     A segment normally lies between two blocks, which its smallest and largest ``feature_id`` name
     without any join. Copied or overlapping blocks put more on one segment; only `pairs`, whose result
-    they are, ever forms the pairs among those. Blocks must agree in the columns ``within`` to be neighbours.
+    they are, ever forms the pairs among those.
     """
 
-    def __init__(self, blocks: DataFrame, *within: str) -> None:
-        self._key = [*within, *ENDS]
-        self._sides = segments(blocks, "feature_id", *within)
+    def __init__(self, blocks: DataFrame) -> None:
+        self._sides = segments(blocks, "feature_id")
         self._shared = checkpoint(
-            self._sides.groupBy(*self._key)
+            self._sides.groupBy(*ENDS)
             .agg(F.min("feature_id").alias("a"), F.max("feature_id").alias("b"), (F.count("*") > 2).alias("crowded"))
             .where(F.col("a") < F.col("b"))
             .withColumn("segment_id", F.monotonically_increasing_id())
@@ -56,6 +55,14 @@ class Borders:
         """Edges (``a``, ``b``) that connect exactly those blocks which chains of neighbours connect."""
         return self._between_two().select("a", "b").union(self._in_crowds.frame.select("a", "feature_id"))
 
+    def links_within(self, groups: DataFrame, column: str) -> DataFrame:
+        """Like `links`, for chains of neighbours that agree in a column of ``groups``, a table of ``feature_id``."""
+        one, other = (groups.select(F.col("feature_id").alias(end), column) for end in ("a", "b"))
+        direct = self._between_two().join(one, "a").join(other, ["b", column])
+        crowded = self._in_crowds.frame.selectExpr("segment_id", "feature_id AS b").join(other, "b")
+        firsts = crowded.groupBy("segment_id", column).agg(F.min("b").alias("a"))
+        return direct.select("a", "b").union(lookup_join(crowded, firsts, ["segment_id", column]).select("a", "b"))
+
     def crossings(self) -> DataFrame:
         """The moves (``node``, ``neighbour``, ``step``) between blocks, whose nodes `block_node` makes.
 
@@ -75,5 +82,5 @@ class Borders:
 
     @cached_property
     def _in_crowds(self) -> Stored:
-        crowds = self._shared.where("crowded").select(*self._key, "segment_id", "a")
-        return store(lookup_join(self._sides, crowds, self._key).distinct())
+        crowds = self._shared.where("crowded").select(*ENDS, "segment_id", "a")
+        return store(lookup_join(self._sides, crowds, ENDS).distinct())

@@ -1,18 +1,19 @@
 """Patrol districts that are contiguous, compact and similar in incident load.
 
-The map is first cut into rectangles of equal load. Scraps that a cut leaves detached from their district
-then join a district that they border.
+The map is first shared out in territories of equal load around the stations. Scraps that water or the shapes of
+the blocks leave detached from their district then join a district that they border.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.domain.blocks import centred, incidents_per_block
+from blotter.domain.blocks import centred, in_blocks, incidents_per_block
 from blotter.domain.borders import Borders, block_node
-from blotter.domain.stations import with_nearest_division
-from blotter.operators.bisection import share_out
+from blotter.domain.stations import division_sites, with_nearest_division
+from blotter.functions.geo import miles_to_site
 from blotter.operators.components import connected_components
 from blotter.operators.spread import spread_labels
+from blotter.operators.territories import share_out
 from blotter.plans.joins import lookup_join
 from blotter.plans.scratch import checkpoint, store
 from blotter.sources import tables
@@ -24,17 +25,27 @@ _GROUND_LOAD = 0.01
 def patrol_districts(incidents: DataFrame, blocks: DataFrame, stations: DataFrame) -> DataFrame:
     """Each block that has a shape, with the ``division`` that should patrol it.
 
-    The divisions that take part are those now nearest to some block. ``district_crime_count`` is the load
-    of the block's new district and ``load_ratio`` that load over the mean. ``is_attached`` is false only
-    for islands, from which no chain of neighbours leads to the body of any district.
+    The divisions that take part are those with a station in a block or now nearest to one. Each other division has
+    one row without a block. ``district_crime_count`` is the load of the block's new district and ``load_ratio``
+    that load over the mean. ``is_attached`` is false only for islands, from which no chain of neighbours leads to
+    the body of any district. ``station_status`` is "inside" if a station of the division stands in its district,
+    and otherwise says why not: "shares its block", "in another district", "off the map" or "no position".
     """
-    shaped = blocks.select("feature_id", "polygons").join(_rectangles(incidents, blocks, stations), "feature_id")
-    assigned = checkpoint(_attach_scraps(checkpoint(shaped)))
+    centres = centred(blocks).select("feature_id", "lat", "lon")
+    counted = centres.join(incidents_per_block(incidents, blocks), "feature_id", "left").fillna({"crime_count": 0})
+    places = checkpoint(counted.withColumn("load", F.col("crime_count") + _GROUND_LOAD))
+    sites = division_sites(stations).selectExpr("division", "site_lat AS lat", "site_lon AS lon").distinct()
+    housed = checkpoint(in_blocks(sites.where("abs(lat) <= 90 AND abs(lon) <= 180"), blocks))
 
+    borders = Borders(blocks)
+    assigned = checkpoint(_attach_scraps(_draft(places, stations, housed, borders), borders))
     totals = assigned.groupBy("division").agg(F.sum("crime_count").alias("district_crime_count"))
     districts = store(totals, mean=F.avg("district_crime_count"))
     ratio = F.try_divide("district_crime_count", F.lit(districts.totals["mean"] or 0.0))
-    return lookup_join(assigned, districts, ["division"]).withColumn("load_ratio", ratio)
+    divisions = _station_status(stations, housed, assigned).join(districts.frame, "division", "left")
+    divisions = store(divisions.withColumn("load_ratio", ratio))
+    groundless = divisions.frame.where("district_crime_count IS NULL")
+    return lookup_join(assigned, divisions, ["division"]).unionByName(groundless, allowMissingColumns=True)
 
 
 def balanced_patrol_districts(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,23 +54,38 @@ def balanced_patrol_districts(spark: SparkSession, folder: str) -> DataFrame:
     return patrol_districts(incidents, blocks, tables.stations(spark, folder))
 
 
-def _rectangles(incidents: DataFrame, blocks: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each block's ``crime_count`` and first ``division``. A division stays near the ground it is nearest to now."""
-    centres = centred(blocks).select("feature_id", "lat", "lon")
-    counted = centres.join(incidents_per_block(incidents, blocks), "feature_id", "left").fillna({"crime_count": 0})
-    places = checkpoint(counted.withColumn("load", F.col("crime_count") + _GROUND_LOAD))
-    owners = (
-        with_nearest_division(places, stations)
-        .groupBy(F.col("division").alias("owner"))
-        .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"))
+def _draft(places: DataFrame, stations: DataFrame, housed: DataFrame, borders: Borders) -> DataFrame:
+    """Each block's ``crime_count`` and first ``division``.
+
+    A division's territory lies around one site: one in a block, or else the one nearest to its present ground.
+    """
+    nearest = with_nearest_division(places, stations).groupBy("division")
+    ground = division_sites(stations).join(nearest.avg("lat", "lon").toDF("division", "lat", "lon"), "division")
+    nearby = ground.select("division", miles_to_site(), "site_lat", "site_lon", F.lit(None))
+    options = housed.select("division", F.lit(-1.0).alias("miles"), "lat", "lon", "feature_id").union(nearby)
+    seat = F.min(F.struct("miles", "lat", "lon", F.col("feature_id").alias("home"))).alias("seat")
+    owners = options.groupBy(F.col("division").alias("owner")).agg(seat).select("owner", "seat.*")
+    shared = share_out(places.withColumn("place", F.col("feature_id")), owners, borders.links())
+    return checkpoint(shared.select("feature_id", F.col("owner").alias("division"), "crime_count"))
+
+
+def _station_status(stations: DataFrame, housed: DataFrame, assigned: DataFrame) -> DataFrame:
+    hosts = housed.groupBy("feature_id").agg(F.collect_set("division").alias("hosted"))
+    seats = lookup_join(assigned.withColumnRenamed("division", "patrol"), hosts, ["feature_id"])
+    outcomes = seats.select("*", F.explode("hosted").alias("division")).groupBy("division").agg(
+        F.expr("any(division = patrol) AS inside"), F.expr("any(array_contains(hosted, patrol)) AS shares")
     )
-    return share_out(places, owners).select("feature_id", F.col("owner").alias("division"), "crime_count")
+    located = division_sites(stations).select("division", F.lit(True).alias("located")).distinct()
+    status = """CASE WHEN inside THEN 'inside' WHEN shares THEN 'shares its block'
+        WHEN NOT inside THEN 'in another district' WHEN located THEN 'off the map' ELSE 'no position' END"""
+    known = stations.select("division").dropna().distinct().join(located, "division", "left")
+    return known.join(outcomes, "division", "left").select("division", F.expr(status).alias("station_status"))
 
 
-def _with_in_body(shaped: DataFrame) -> DataFrame:
+def _with_in_body(drafted: DataFrame, borders: Borders) -> DataFrame:
     """Add ``in_body``: whether the block belongs to the heaviest connected piece of its district."""
-    components = connected_components(Borders(shaped, "division").links()).toDF("feature_id", "piece")
-    joined = shaped.drop("polygons").join(components, "feature_id", "left")
+    components = connected_components(borders.links_within(drafted, "division")).toDF("feature_id", "piece")
+    joined = drafted.join(components, "feature_id", "left")
     pieces = checkpoint(joined.withColumn("piece", F.coalesce("piece", "feature_id")))
     bodies = (
         pieces.groupBy("division", "piece")
@@ -70,11 +96,11 @@ def _with_in_body(shaped: DataFrame) -> DataFrame:
     return lookup_join(pieces, bodies, ["division"]).withColumn("in_body", F.col("piece") == F.col("body"))
 
 
-def _attach_scraps(shaped: DataFrame) -> DataFrame:
+def _attach_scraps(drafted: DataFrame, borders: Borders) -> DataFrame:
     """Let the bodies of the districts grow over all other pieces that they can reach."""
-    marked = _with_in_body(shaped).withColumn("node", block_node("feature_id"))
+    marked = _with_in_body(drafted, borders).withColumn("node", block_node("feature_id"))
     bodies = marked.where("in_body").selectExpr("node", "division AS label")
-    crossings = Borders(shaped).crossings()
+    crossings = borders.crossings()
     outward = checkpoint(crossings.join(bodies.selectExpr("node AS neighbour"), "neighbour", "left_anti"))
     adopted = spread_labels(outward, bodies.join(outward, "node", "left_semi"), locality=["locality"])
     return marked.join(adopted, "node", "left").select(

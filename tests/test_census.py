@@ -2,14 +2,17 @@
 
 import json
 import random
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from blotter.census import geojson
-from blotter.census.outlines import dissolve, write_zip_outlines
+from blotter.census.outlines import dissolve, write_zip_outlines, zip_outlines
 from blotter.census.shapes import adjacency, areas
+from blotter.domain.blocks import in_blocks
+from blotter.domain.stations import division_sites
 from blotter.operators.containment import covering_pairs
 from blotter.plans.literals import small_table
 from blotter.plans.scratch import checkpoint
@@ -46,11 +49,61 @@ def test_every_property_gets_a_stored_column(spark, tmp_path):
         spark, '{"POP20": 5, "a.b": {"x": [1]}, "file_id": "own"}', '{"pop20": "six", "": true, "a.b": null}'
     )
     geojson.flatten_documents(texts, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/columns-0")
     assert stored.columns == ["file_id", "feature_no", "_", "POP20", "a.b", "file_id_2", "pop20_2"]
     assert_rows(stored, [(1, 1, None, "5", '{"x":[1]}', "own", None), (2, 1, "true", None, None, None, "six")])
 
 
+def test_thousands_of_properties_are_stored_in_groups_of_columns(spark, tmp_path):
+    members = {f"P{number:04}": str(number) for number in range(6_000)}
+    texts = documents(spark, json.dumps(members))
+    assert geojson.flatten_documents(texts, str(tmp_path)).count() == 1
+    groups = [parquet.read_table(folder).to_pylist()[0] for folder in tmp_path.iterdir()]
+    assert len(groups) == 6 and ChainMap(*groups) == {"file_id": 1, "feature_no": 1, **members}
+    assert geojson.all_properties(geojson.features(texts)).first()[2:] == tuple(members.values())
+
+
+def padded_document(spark, n_features, notes_per_feature):
+    """One document whose features each have so many notes of 50,000 characters."""
+    notes = f"""repeat('"' || repeat('x', 50000 + int(id)) || '",', {notes_per_feature})"""
+    feature = f"""'{{"properties": {{"POP20": 1}}, "notes": [' || {notes} || 'null]}},'"""
+    text = f"""'{{"features": [' || repeat({feature}, {n_features}) || '{{}}]}}' AS geojson"""
+    return spark.range(1).selectExpr("id AS file_id", text)
+
+
+def test_a_document_above_128_mib_keeps_every_feature(spark):
+    large = padded_document(spark, 2_800, 1)
+    flat = geojson.known_properties(geojson.features(large))
+    assert flat.selectExpr("count(*)", "sum(pop20)").first() == (2_801, 2_800)
+    assert_rows(geojson.discover_properties(large), [("POP20", "integer", 2_800, 1)])
+
+
+def test_a_feature_above_128_mib_fails_instead_of_vanishing(spark):
+    with pytest.raises(Exception, match="A feature of document 0 is too large"):
+        geojson.features(padded_document(spark, 1, 2_800))
+
+
+def test_copies_of_a_block_border_each_other_and_its_neighbours(spark):
+    shapes = [square(0, 0), square(1, 0), square(0, 0), square(1, 0), square(5, 5)]
+    neighbours = adjacency(rows.blocks(spark, [{"polygons": [[ring]]} for ring in shapes]))
+    expected = [(1, 2, 1), (1, 3, 4), (1, 4, 1), (2, 3, 1), (2, 4, 4), (3, 4, 1)]
+    assert_rows(neighbours.select("feature_id", "neighbour_id", "shared_segments"), expected)
+
+
+def test_a_zip_of_102_400_blocks_is_one_feature_with_one_ring(spark):
+    corners = ", ".join(f"array(id % 320 + {x}D, id div 320 + {y}D)" for x, y in square(0, 0))
+    columns = ("string(id div 200000) AS zcta20", "1L AS pop20", f"array(array(array({corners}))) AS polygons")
+    blocks = spark.range(320 * 320).selectExpr(*columns)
+    (outline,) = zip_outlines(blocks, rows.incomes(spark, [])).collect()
+    ((ring,),) = json.loads(outline.geojson)["geometry"]["coordinates"]
+    assert (outline.population, len(ring)) == (102_400, 4 * 320 + 1)
+
+
+def test_a_hole_outside_its_polygon_is_kept_as_ground(spark):
+    (outline,) = dissolve(rows.blocks(spark, [{"zcta20": "1", "polygons": [[square(0, 0), square(5, 5)]]}])).collect()
+    assert sorted((min(ring), max(ring)) for (ring,) in outline.polygons) == [([0, 0], [1, 1]), ([5, 5], [6, 6])]
+
+
 def test_the_gap_of_an_open_ring_is_no_border(spark):
     shapes = [square(0, 0), square(1, 0)[:-1], square(2, 0)]
     neighbours = adjacency(rows.blocks(spark, [{"polygons": [[ring]]} for ring in shapes]))
@@ -65,16 +118,15 @@ def test_inner_borders_go_and_holes_stay(spark):
     assert len(outer) == 13 and hole == square(1, 1)[::-1] and corner == square(3, 3)
 
 
-@pytest.mark.parametrize("points_per_part", [1000, 100])
-def test_outlines_cover_exactly_the_ground_of_their_blocks(spark, points_per_part):
+def test_outlines_cover_exactly_the_ground_of_their_blocks(spark):
     chance = random.Random(1)
     zips = {(x, y): chance.choice(["a", "a", "a", "b", None]) for x in range(14) for y in range(14)}
     blocks = rows.blocks(spark, [{"zcta20": code, "polygons": [[square(*cell)]]} for cell, code in zips.items()])
-    outlines = checkpoint(dissolve(blocks, points_per_part))
+    outlines = checkpoint(dissolve(blocks))
     centres = small_table(spark, [(y + 0.5, x + 0.5) for x, y in zips], "lat double, lon double")
-    covered = covering_pairs(centres, outlines.drop("part_no"))
+    covered = covering_pairs(centres, outlines)
     assert_rows(covered, [(y + 0.5, x + 0.5, code) for (x, y), code in zips.items() if code])
-    assert (outlines.count() == 2) == (points_per_part == 1000)
+    assert outlines.count() == 2
     for ring in (ring for outline in outlines.collect() for polygon in outline.polygons for ring in polygon):
         assert ring[0] == ring[-1] and len({tuple(point) for point in ring}) == len(ring) - 1
 
@@ -103,25 +155,48 @@ def assert_contiguous(districts, blocks):
         assert not unseen, division
 
 
-def test_districts_around_an_inlet(spark):
+def districts_around_an_inlet(spark, sites):
+    """The cells of each district, which are contiguous, balanced and have their stations inside."""
     cells = [(x, y) for x in range(16) for y in range(16) if not (x == 6 and y < 6)] + [(18, 3)]
     blocks = rows.blocks(spark, [{"polygons": [[square(10 + x / 100, 1 + y / 100, 0.01)]]} for x, y in cells] + [{}])
     places = [{"lat": 1.005 + y / 100, "lon": 10.005 + x / 100} for x, y in cells for _ in range(1 + x // 6)]
-    sites = [(f"D{index}", 1.02 + index % 2 / 20, 10.02 + index / 60) for index in range(5)] + [("ABROAD", 50, 50)]
-    districts = patrol_districts(rows.incidents(spark, places), blocks, rows.stations(spark, sites)).collect()
+    stations = rows.stations(spark, [*sites, ("ABROAD", 50, 50), ("LOST", None, 1)])
+    result = patrol_districts(rows.incidents(spark, places), blocks, stations)
+    districts = result.dropna(subset="feature_id").collect()
 
+    groundless = result.where("feature_id IS NULL").select("division", "station_status")
+    assert_rows(groundless, [("ABROAD", "off the map"), ("LOST", "no position")])
+    assert {row.station_status for row in districts} == {"inside"}
     assert sorted(row.feature_id for row in districts) == list(range(1, len(cells) + 1))
     assert [row.feature_id for row in districts if not row.is_attached] == [len(cells)]
     assert sum(row.crime_count for row in districts) == len(places)
     assert all(0.8 < row.load_ratio < 1.2 for row in districts)
     assert_contiguous(districts, blocks)
-    for division, *_ in sites[:5]:
-        ground = [cells[row.feature_id - 1] for row in districts if row.division == division and row.is_attached]
+    attached = [row for row in districts if row.is_attached]
+    return [[cells[row.feature_id - 1] for row in attached if row.division == site[0]] for site in sites]
+
+
+def test_districts_reach_out_from_stations_that_crowd_in_a_corner(spark):
+    sites = [(f"D{index}", 1.02 + index % 2 / 20, 10.02 + index / 60) for index in range(5)]
+    assert all(districts_around_an_inlet(spark, sites))
+
+
+def test_districts_of_scattered_stations_are_compact(spark):
+    spots = [(3, 5), (6, 13), (12, 2), (12, 7), (13, 13)]
+    sites = [(f"D{index}", 1.005 + y / 100, 10.005 + x / 100) for index, (x, y) in enumerate(spots)]
+    for ground in districts_around_an_inlet(spark, sites):
         xs, ys = zip(*ground, strict=True)
         assert len(xs) > 0.4 * (1 + max(max(xs) - min(xs), max(ys) - min(ys))) ** 2
 
 
 def test_districts_of_the_sample_region(spark, sample_folder):
-    districts = balanced_patrol_districts(spark, sample_folder).collect()
-    assert_contiguous(districts, tables.blocks(spark, sample_folder))
+    districts = balanced_patrol_districts(spark, sample_folder).dropna(subset="feature_id").collect()
+    blocks = tables.blocks(spark, sample_folder)
+    assert_contiguous(districts, blocks)
     assert all(0.7 < row.load_ratio < 1.4 for row in districts)
+
+    sites = division_sites(tables.stations(spark, sample_folder)).toDF("division", "lat", "lon").distinct()
+    housed = {(row.division, row.feature_id) for row in in_blocks(sites, blocks).collect()}
+    at_home = {row.division for row in districts if (row.division, row.feature_id) in housed}
+    assert at_home == {row.division for row in districts if row.station_status == "inside"}
+    assert {row.station_status for row in districts} <= {"inside", "shares its block", "off the map"}

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.bisection import share_out
 from blotter.operators.components import connected_components
 from blotter.operators.kmeans import with_clusters
 from blotter.operators.medians import geometric_medians
@@ -16,6 +15,7 @@ from blotter.operators.ordered import OrderedGroups, with_position
 from blotter.operators.ranking import top_n_per_group
 from blotter.operators.repeats import possible_repeats
 from blotter.operators.spread import spread_labels
+from blotter.operators.territories import share_out
 from blotter.plans.literals import small_table
 from tests.comparing import assert_rows
 from tests.rows import miles, plan_of
@@ -152,9 +152,13 @@ def test_only_rows_with_a_repeated_key_are_kept(spark, either_plans):
     assert_rows(possible_repeats(frame, ["key"]).select("id"), [(number,) for number in [*range(300), 898, 899]])
 
 
-def test_a_very_busy_place_in_the_middle_is_circled(spark):
-    ground = [(y / 100, x / 100, 100.0 if y == x == 5 else 1.0) for y in range(11) for x in range(11)]
-    places = small_table(spark, ground, "lat double, lon double, load double")
-    owners = small_table(spark, [("inner", 0.05, 0.06), ("outer", 0.0, 0.0)], "owner string, lat double, lon double")
-    loads = share_out(places, owners).groupBy("owner").agg(F.sum("load"), F.max("load"))
-    assert_rows(loads, [("inner", 108.0, 100.0), ("outer", 112.0, 1.0)])
+def test_a_very_busy_place_in_the_middle_is_balanced_by_ground(spark):
+    ground = [(11 * y + x, y / 100, x / 100, 100.0 if y == x == 5 else 1.0) for y in range(11) for x in range(11)]
+    places = small_table(spark, ground, "place bigint, lat double, lon double, load double")
+    sides = [*((n, n + 11) for n in range(110)), *((n, n + 1) for n in range(121) if n % 11 < 10)]
+    seats = [("inner", 0.05, 0.06, 61), ("outer", 0.0, 0.0, 0)]
+    owners = small_table(spark, seats, "owner string, lat double, lon double, home bigint")
+    shared = share_out(places, owners, small_table(spark, sides, "a bigint, b bigint"))
+    loads = shared.groupBy("owner").agg(F.sum("load"), F.max("load"))
+    even = pytest.approx(110, abs=2)
+    assert sorted(map(tuple, loads.collect())) == [("inner", even, 100.0), ("outer", even, 1.0)]
