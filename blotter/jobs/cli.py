@@ -4,6 +4,7 @@ import argparse
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,22 @@ from blotter.changes.incident_table import IncidentTable
 from blotter.changes.monthly_counts import MonthlyCounts
 from blotter.estimates.addresses import address_summaries, addresses_in_years
 from blotter.jobs.analyses import ANALYSES
-from blotter.jobs.comparisons import compare_formats, compare_income_joins, compare_station_joins
+from blotter.jobs.comparisons import Run, compare_formats, compare_income_joins, compare_station_joins
 from blotter.jobs.conversion import convert_to_parquet, write_typed_table
 from blotter.jobs.session import start_session
 from blotter.jobs.suite import run_suite
-from blotter.plans.joins import JOIN_STRATEGIES
+from blotter.plans.joins import JOIN_STRATEGIES, join_strategy
 from blotter.reports.nearest_station import write_station_summary
 from blotter.reports.street_share import write_street_share
 from blotter.reports.top_months import TOP_MONTHS_STATEMENT, write_top_months
 from blotter.reports.zip_income import PREVIEW_ROWS, write_income_per_capita
 from blotter.sources import tables
 from blotter.sources.files import SOURCE_FORMATS, MissingSourceError, SourceFiles
+from blotter.sources.geojson import read_census_geojson
 from blotter.sources.schemas import CHANGE_SCHEMA
 from blotter.sources.sinks import DEFAULT_OUTPUT_BASE, Destination, Written, publish_table
 from blotter.streaming import feed, reports
-from blotter.streaming.runner import arriving_csv, arriving_parquet
+from blotter.streaming.runner import arriving_extracts, arriving_parquet
 
 Arguments = argparse.Namespace
 
@@ -45,6 +47,14 @@ _FEED_STREAMS = {
 }
 _SHOWN_ROWS = 200
 
+
+def _join_hint(name: str) -> str:
+    try:
+        return join_strategy(name)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from None
+
+
 _OPTIONS = {
     "--incident-csv": dict(nargs="+", default=(), metavar="PATH", help="incident CSV extracts, one path per header"),
     "--incident-parquet": dict(metavar="PATH", help="Parquet copy of the extracts"),
@@ -54,11 +64,11 @@ _OPTIONS = {
     "--station-csv": dict(metavar="PATH", help="police station file"),
     "--tables": dict(required=True, metavar="FOLDER", help="folder with the raw tables as <name>.parquet"),
     "--changes": dict(required=True, metavar="PATH", help="Parquet files of the change feed"),
-    "--input": dict(required=True, metavar="FOLDER", help="folder in which the files arrive"),
+    "--input": dict(required=True, nargs="+", metavar="FOLDER", help="where the files arrive, one folder per layout"),
     "--store": dict(required=True, metavar="FOLDER", help="folder that the job keeps from run to run"),
     "--output": dict(metavar="PATH", help="exact output folder; its contents are replaced"),
     "--output-base": dict(default=DEFAULT_OUTPUT_BASE, metavar="PATH", help="parent of the <job>_<run> folders"),
-    "--join-hint": dict(choices=JOIN_STRATEGIES, default="auto", help="join strategy; all give the same rows"),
+    "--join-hint": dict(type=_join_hint, choices=JOIN_STRATEGIES, default="auto", help="all give the same rows"),
     "--explain": dict(action="store_true", help="print the physical plan"),
     "--strict": dict(action="store_true", help="count inhabited blocks only and leave out unknown incomes"),
     "--rule": dict(metavar="MODULE:FUNCTION", help="your own function from clock value to period label"),
@@ -118,16 +128,16 @@ def _suite(spark: SparkSession, args: Arguments) -> None:
 
 def _compare_formats(spark: SparkSession, args: Arguments) -> None:
     """Time the top-months report over the CSV extracts and over their Parquet copy."""
-    _announce_each(compare_formats(spark, _files(args), _destination(args)))
+    _announce_runs(compare_formats(spark, _files(args), _destination(args)))
 
 
 def _compare_joins(spark: SparkSession, args: Arguments) -> None:
     """Time a report under every join strategy."""
     files = _files(args)
     if args.report == "zip-income":
-        _announce_each(compare_income_joins(files.blocks(spark), files.incomes(spark), _destination(args)))
+        _announce_runs(compare_income_joins(files.blocks(spark), files.incomes(spark), _destination(args)))
     else:
-        _announce_each(compare_station_joins(_incidents(spark, args), files.stations(spark), _destination(args)))
+        _announce_runs(compare_station_joins(_incidents(spark, args), files.stations(spark), _destination(args)))
 
 
 def _typed_table(spark: SparkSession, args: Arguments) -> None:
@@ -153,6 +163,12 @@ def _refresh_months(spark: SparkSession, args: Arguments) -> None:
     counts.rows().orderBy("year", "ranking").show(_SHOWN_ROWS)
 
 
+def _census_properties(spark: SparkSession, args: Arguments) -> None:
+    """Store a table with one row per feature of the GeoJSON files and a column for every property."""
+    source, path = _files(args).required("census_geojson"), _destination(args).folder(spark, "census_properties")
+    _show(publish_table(lambda: read_census_geojson(spark, source, properties=None), path), PREVIEW_ROWS)
+
+
 def _merge_recounts(spark: SparkSession, args: Arguments) -> None:
     """Write the census blocks with their recounts merged in, and show the effect on each zip."""
     path = _destination(args).folder(spark, "census_revision_merge")
@@ -184,11 +200,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job. Without --every it stops once it has caught up."""
     if args.stream in _FEED_STREAMS:
         job = _FEED_STREAMS[args.stream](spark, args.store)
-        stream = arriving_parquet(spark, args.input, CHANGE_SCHEMA, args.files_per_batch)
+        feeds = (arriving_parquet(spark, path, CHANGE_SCHEMA, args.files_per_batch) for path in args.input)
+        stream = reduce(DataFrame.union, feeds)
     else:
         stations = [_files(args).stations(spark)] if args.stream == "nearest-station" else []
         job = _INCIDENT_STREAMS[args.stream](spark, args.store, *stations)
-        stream = arriving_csv(spark, args.input, files_per_batch=args.files_per_batch)
+        stream = arriving_extracts(spark, args.input, args.files_per_batch)
     job.start(stream, args.every).awaitTermination()
     job.result().show(PREVIEW_ROWS, truncate=False)
 
@@ -205,6 +222,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "typed-table": (_typed_table, [*_INCIDENTS, *_OUTPUT]),
     "merge-changes": (_merge_changes, [*_INCIDENTS, "--changes", "--store"]),
     "refresh-months": (_refresh_months, [*_INCIDENTS, "--changes", "--store"]),
+    "census-properties": (_census_properties, ["--census-geojson", *_OUTPUT]),
     "merge-recounts": (_merge_recounts, ["--tables", *_OUTPUT]),
     "zip-outlines": (_zip_outlines, ["--tables", *_OUTPUT]),
     "distinct-addresses": (_distinct_addresses, [*_INCIDENTS, "--store", "--years"]),
@@ -258,6 +276,11 @@ def _announce(written: Written) -> None:
     print(f"Wrote {written.path} in {written.seconds:.3f} s")
 
 
+def _announce_runs(runs: Sequence[Run]) -> None:
+    labels = (run.requested if run.used == run.requested else f"{run.requested} (ran as {run.used})" for run in runs)
+    _announce_each({label: run.written for label, run in zip(labels, runs, strict=True)})
+
+
 def _announce_each(results: Mapping[str, Written]) -> None:
     for name, written in results.items():
         print(f"{name}: ", end="")

@@ -70,12 +70,16 @@ def query_crime_view(incidents: DataFrame, statement: str = TOP_MONTHS_STATEMENT
 def write_top_months(
     incidents: DataFrame, destination: Destination, statement: str | None = None, explain: bool = False
 ) -> Written:
-    """Write the report by year, busiest month first. ``statement`` gives it as SQL over the view ``crime``."""
+    """Write the report by year, busiest month first.
+
+    ``statement`` gives it as SQL over the view ``crime``. One of your own may return any columns, and its
+    ``ORDER BY`` decides the order of the file.
+    """
     if statement is None:
         job, build = "top_months_per_year", partial(top_months, incidents)
     else:
         job, build = "top_months_per_year_sql", partial(query_crime_view, incidents, statement)
-    order = ["year", F.desc("crime_total"), F.desc("ranking")]
+    order = ["year", F.desc("crime_total"), F.desc("ranking")] if statement in (None, TOP_MONTHS_STATEMENT) else []
     return publish_report(build, order, destination.folder(incidents.sparkSession, job), explain)
 
 

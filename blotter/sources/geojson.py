@@ -1,78 +1,136 @@
 """Reading the properties of GeoJSON feature collections, however large a single file is.
 
 Spark reads a multi-line JSON file as one record in one task, and a census is usually published as one file.
-So the text is first cut at every ``"properties"`` key, which lets any number of tasks share a file and skips
-the geometry unparsed. Whole files are parsed only if those pieces do not add up to the features.
+So the text is cut at every ``"properties"`` instead, which lets any number of tasks share a file. That word
+always ends a string, so each piece begins outside one, and its brackets can be counted by themselves. A running sum
+of them gives the nesting at each cut, which tells a feature's own properties from any other use of the word and
+shows whether the file is whole. The geometry is never parsed.
 """
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.text import PADDING
-from blotter.plans.scratch import store
+from blotter.operators.ordered import OrderedGroups
+from blotter.plans.evaluation import with_computed
+from blotter.plans.joins import lookup_join
+from blotter.plans.scratch import scratch_path, store
 from blotter.sources.schemas import BLOCK_PROPERTIES, text_schema
 
-_COLLECTION = r'"features"\s*:\s*\['
-_FEATURE = r'"type"\s*:\s*"Feature"'
-# The name of the coordinate system, which older files also keep under a "properties" key.
-_COORDINATE_SYSTEM = r'\A\s*:\s*\{\s*"name"\s*:\s*"[^"]*"\s*\}'
+_CUT = '"properties"'
+# What a piece loses on its way to an outline: all strings and all else but brackets, and innermost arrays too.
+# An F stays for "type": "Feature", and an s for the name of the array of features.
+_NOT_OUTLINE = "|".join(
+    [
+        r'"type"\s*:\s*"(F)eature"',
+        r'"feature(s)"(?=\s*:\s*\[)',
+        r'"(?:[^"\\]++|\\.?)*+"?',
+        r'(?:[^"{}\[\]]++|\[[^"{}\[\]]*+\])++',
+    ]
+)
+# Nesting is one number, in which open objects and open arrays count in different places.
+_OBJECT, _ARRAY = 1, 1 << 20
+_IN_COLLECTION, _IN_FEATURE = _OBJECT, 2 * _OBJECT + _ARRAY
+_PLACE = ["split", "piece"]
 
-_log = logging.getLogger(__name__)
+
+class BrokenCollectionError(ValueError):
+    """A file is cut off or is no feature collection."""
 
 
 def read_census_geojson(
     spark: SparkSession, path: str, properties: Mapping[str, str] | None = BLOCK_PROPERTIES
 ) -> DataFrame:
-    """One row per feature, with its properties as columns. A file that is no collection fails the job.
+    """One row per feature, with its properties as columns. A file that is no whole collection is an error.
 
     ``properties`` maps the wanted columns to their types; a value of another type gives null. With None,
-    every property found becomes a column under its own name, at the price of parsing whole files twice.
+    every property found becomes a column under its own name, with the type that its values suggest.
     """
+    objects = _properties_as_json(spark.read.text(path, lineSep=_CUT))
     if properties is None:
-        return _from_whole_files(spark.read.json(path, multiLine=True))
-    members = text_schema(name.upper() for name in properties)
-    if (flat := _from_pieces(spark, path, members)) is None:
-        _log.warning("%s cannot be split at its features; each file is read by one task.", path)
-        schema = f"features array<struct<properties struct<{members}>>>"
-        flat = _from_whole_files(spark.read.json(path, schema, multiLine=True))
-    return flat.select(*(flat[name.upper()].try_cast(kind).alias(name) for name, kind in properties.items()))
+        lines = scratch_path(spark, "properties")
+        objects.write.text(lines)
+        return spark.read.json(lines)
+    flat = objects.select(F.from_json("json", text_schema(name.upper() for name in properties)).alias("flat"))
+    return flat.select(*(F.col("flat")[name.upper()].try_cast(kind).alias(name) for name, kind in properties.items()))
+
+
+def _properties_as_json(text: DataFrame) -> DataFrame:
+    """The ``json`` of each feature's properties on one line; an empty object if it has none."""
+    # Scans of the same files number their pieces alike.
+    located = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value")
+    pieces = located.withColumn("piece", F.monotonically_increasing_id())
+    starts_properties = F.col("has_value") & (F.col("nesting") == _IN_FEATURE) & ~F.col("in_string").eqNullSafe(True)
+    nested = (
+        OrderedGroups.of(_outlined(pieces), ["file"], _PLACE)
+        .with_sum_before("nesting", F.col("change"))
+        .with_previous("in_string", F.col("ends_in_string"))
+        .with_previous("head", F.when(starts_properties, F.col("piece")))
+    )
+    marked = nested.frame.withColumn("is_head", starts_properties)
+    placed = store(marked, unread=F.count_if(F.col("is_head") & F.isnull("json")))
+    lacking = _checked_files(placed.frame).select(F.explode(F.array_repeat(F.lit("{}"), F.col("lacking").cast("int"))))
+    found = placed.frame.where("is_head AND json IS NOT NULL").select("json")
+    if placed.totals["unread"]:
+        found = found.union(_mended(pieces, placed.frame))
+    return found.union(lacking)
 
 
-def _from_pieces(spark: SparkSession, path: str, members: str) -> DataFrame | None:
-    """The members of each feature; None unless each has exactly one readable piece and each file is whole."""
+def _outlined(pieces: DataFrame) -> DataFrame:
+    """Each piece without its text: its ``outline``, its ``change`` of nesting, and the value that it begins with."""
     text = F.col("value")
+    outlined = with_computed(pieces, outline=F.regexp_replace(text, _NOT_OUTLINE, "$1$2"))
+    return outlined.withColumns(
+        {
+            "change": F.aggregate(F.split("outline", ""), F.expr("0L"), lambda total, mark: total + _step(mark)),
+            "has_value": text.rlike(r"\A\s*:"),
+            "ends_in_string": text.endswith("\\"),
+            "json": _first_object(text),
+        }
+    ).drop("value")
 
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
 
-    # The parser stops at the end of the first value, and so ignores the rest of the piece.
-    parsed = F.from_json(
-        F.ltrim(text, F.lit(f":{PADDING}")), f"{members}, _unread string", {"columnNameOfCorruptRecord": "_unread"}
+def _checked_files(placed: DataFrame) -> DataFrame:
+    """How many features are ``lacking`` properties in each file, once all files have proved to be whole."""
+    files = placed.groupBy("file").agg(
+        ((F.sum("change") == 0) & (F.sum(_marks("s", _IN_COLLECTION)) == 1)).alias("is_whole"),
+        (F.sum(_marks("F", _IN_FEATURE)) - F.count_if("is_head")).alias("lacking"),
     )
-    starts_file = ~text.rlike(r"\A\s*:")
-    is_feature = ~starts_file & ~text.rlike(_COORDINATE_SYSTEM)
-    pieces = store(
-        spark.read.text(path, lineSep='"properties"').select(
-            starts_file.alias("starts_file"),
-            is_feature.alias("is_feature"),
-            F.when(is_feature & ~text.rlike(r"\A\s*:\s*null"), parsed).alias("properties"),
-            occurrences(_FEATURE).alias("features"),
-            occurrences(_COLLECTION).alias("collections"),
-            (occurrences(r"\{") - occurrences(r"\}")).alias("open_braces"),
-        ),
-        unread=F.count("properties._unread"),
-        unmatched_features=F.sum("features") - F.count_if("is_feature"),
-        unmatched_files=F.sum("collections") - F.count_if("starts_file"),
-        unclosed=F.sum("open_braces"),
-    )
-    if any(pieces.totals.values()):
-        return None
-    return pieces.frame.where("is_feature").select("properties.*")
+    checked = store(files, broken=F.min(F.when(~F.col("is_whole"), F.col("file"))))
+    if checked.totals["broken"]:
+        raise BrokenCollectionError(f"Not a GeoJSON feature collection: {checked.totals['broken']}")
+    return checked.frame
+
+
+def _mended(pieces: DataFrame, placed: DataFrame) -> DataFrame:
+    """The properties that have the word "properties" inside, put together from a second reading of their pieces."""
+    unread = placed.where("is_head AND json IS NULL").selectExpr("piece AS head")
+    owned = placed.selectExpr("piece", "if(is_head, piece, head) AS head")
+    parts = lookup_join(pieces, lookup_join(owned, unread, ["head"]), ["piece"])
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(*_PLACE, "value")))["value"], _CUT)
+    complaint = F.concat(F.lit("Not a GeoJSON feature collection: "), "file")
+    rejoined = parts.groupBy("file", "head").agg(whole.alias("value"))
+    return rejoined.select(F.coalesce(_first_object(F.col("value")), F.raise_error(complaint)))
+
+
+def _first_object(text: Column) -> Column:
+    """The object after the colon that a piece begins with: empty for any other value, and null if it is cut short."""
+    value = F.ltrim(text, F.lit(f":{PADDING}"))
+    return F.when(value.startswith("{"), F.get_json_object(value, "$")).otherwise("{}")
+
+
+def _marks(wanted: str, nesting: int) -> Column:
+    """How often the outline of a piece has a mark at the given nesting."""
+
+    def advance(state: Column, mark: Column) -> Column:
+        found = state.found + ((mark == wanted) & (state.nesting == nesting)).cast("int")
+        return F.struct((state.nesting + _step(mark)).alias("nesting"), found.alias("found"))
+
+    return F.aggregate(F.split("outline", ""), F.struct("nesting", F.lit(0).alias("found")), advance).found
 
 
-def _from_whole_files(collections: DataFrame) -> DataFrame:
-    complaint = F.concat(F.lit("Not a GeoJSON feature collection: "), F.col("_metadata.file_path"))
-    return collections.select(F.inline(F.coalesce("features.properties", F.raise_error(complaint))))
+def _step(mark: Column) -> Column:
+    steps = {"{": _OBJECT, "}": -_OBJECT, "[": _ARRAY, "]": -_ARRAY}
+    return F.coalesce(*(F.when(mark == bracket, step) for bracket, step in steps.items()), F.lit(0))

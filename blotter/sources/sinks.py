@@ -2,6 +2,7 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -72,11 +73,16 @@ def write_csv_report(report: DataFrame, order: Sequence[Column | str], path: str
     """Replace ``path`` with one ordered CSV file with a header, and return its rows.
 
     Only the finished report is moved to the task that writes it; ``coalesce(1)`` would pull the
-    last stage of the query into that task as well.
+    last stage of the query into that task as well. With an empty ``order`` the rows keep the order they have.
     """
-    ordered = report.repartition(1).sortWithinPartitions(*order)
+    if order:
+        ordered = report.repartition(1).sortWithinPartitions(*order)
+    else:
+        numbered = report.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("position"))
+        ordered = numbered.repartition(1).sortWithinPartitions("position").select("row.*")
     ordered.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-    reader = report.sparkSession.read.schema(report.schema)
+    # Spark reads a quoted empty text as null too, unless it is told that null looks like something else.
+    reader = report.sparkSession.read.schema(report.schema).option("nullValue", uuid.uuid4().hex)
     return reader.options(header=True, escape='"', multiLine=True, lineSep="\n").csv(path)
 
 

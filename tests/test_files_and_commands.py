@@ -6,16 +6,16 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from blotter.jobs.cli import parse_arguments
 from blotter.jobs.conversion import convert_to_parquet, write_typed_table
 from blotter.jobs.suite import run_suite
 from blotter.plans.literals import small_table
+from blotter.plans.settings import BROADCAST_BYTES
 from blotter.sources import tables
 from blotter.sources.files import MissingSourceError, SourceFiles, read_incident_csv
-from blotter.sources.geojson import read_census_geojson
+from blotter.sources.geojson import BrokenCollectionError, read_census_geojson
 from blotter.sources.schemas import CURRENT_COLUMNS, INCIDENT_HEADERS
 from blotter.sources.sinks import Destination, write_csv_report
 from blotter.sources.versions import Versions
@@ -104,7 +104,7 @@ def test_any_text_survives_the_csv_reader_and_writer(spark, tmp_path):
 
 
 def test_a_report_keeps_line_breaks_and_its_header_when_empty(spark, tmp_path):
-    records = [("a\nb", 1), ("c\r\nd", 2), ("e\rf", 3), (None, 4)]
+    records = [("a\nb", 1), ("c\r\nd", 2), ("e\rf", 3), (None, 4), ("", 5)]
     report = small_table(spark, records, "name string, n int")
     assert write_csv_report(report, ["n"], str(tmp_path)).collect() == records
     assert write_csv_report(report.where("n > 9"), ["n"], str(tmp_path)).collect() == []
@@ -134,23 +134,40 @@ def test_one_census_file_is_shared_among_tasks(spark, tmp_path, configure):
     path = tmp_path / "census.geojson"
     path.write_text(collection_text(members, crs={"type": "name", "properties": {"name": "CRS84"}}))
     configure("spark.sql.files.maxPartitionBytes", 9973)
+    spark.sparkContext.setJobGroup("census", "")
     blocks = read_census_geojson(spark, str(path))
-    assert blocks.select(F.spark_partition_id()).distinct().count() > 10
+    spark.sparkContext.setJobGroup("other", "")
+    tracker = spark.sparkContext.statusTracker()
+    scan = min(stage for job in tracker.getJobIdsForGroup("census") for stage in tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(scan).numTasks > 10
     assert_rows(blocks.select("pop20", "comm"), [tuple(properties.values()) for properties in members])
 
 
-@pytest.mark.parametrize("awkward", [{"COMM": "properties"}, {"NOTE": {"properties": {"POP20": 9}}}, {"COMM": "{"}])
-def test_a_census_that_cannot_be_split_is_read_whole(spark, tmp_path, awkward):
-    path = tmp_path / "census.geojson"
-    path.write_text(collection_text([{"POP20": 1}, {**awkward, "POP20": 2}, {"name": "Elm"}]))
-    assert_rows(read_census_geojson(spark, str(path)).select("pop20"), [(1,), (2,), (None,)])
+def test_awkward_values_neither_mislead_nor_stop_the_split(spark, tmp_path, configure):
+    nested = {"properties": {"POP20": 9, "type": "Feature", "features": [{"properties": None}]}}
+    names = ["properties", "{", "x}]", 'the "properties', '"properties": {', "\\", "[{"]
+    members = [{"NOTE": nested if n % 3 else 0, "COMM": names[n % 7], names[n % 5]: 1, "POP20": n} for n in range(300)]
+    collection = json.loads(collection_text(members, properties={"POP20": -1}))
+    collection["features"] += [{"type": "Feature", 'my "properties': {"POP20": -2}, "geometry": nested}]
+    (tmp_path / "census.geojson").write_text(json.dumps(collection))
+    configure("spark.sql.files.maxPartitionBytes", 997)
+    blocks = read_census_geojson(spark, str(tmp_path)).select("pop20", "comm")
+    assert_rows(blocks, [*((each["POP20"], each["COMM"]) for each in members), (None, None)])
 
 
-@pytest.mark.parametrize("text", [collection_text([{"POP20": 1}, {"POP20": 2}])[:-150], '{"error": "busy"}'])
-def test_a_broken_census_fails_instead_of_losing_blocks(spark, tmp_path, text):
-    (tmp_path / "whole.geojson").write_text(collection_text([{"POP20": 3}]))
+@pytest.mark.parametrize(
+    "text",
+    [
+        collection_text([{"POP20": 1}, {"POP20": 2}])[:-150],
+        collection_text([{"POP20": 1}])[:-4],
+        '{"error": "busy", "last": {"features": []}}',
+    ],
+    ids=["cut inside a feature", "cut after a feature", "no collection"],
+)
+def test_a_broken_census_fails_whatever_lies_beside_it(spark, tmp_path, text):
+    (tmp_path / "whole.geojson").write_text(collection_text([{"POP20": 3, "COMM": "x}]"}]))
     (tmp_path / "broken.geojson").write_text(text)
-    with pytest.raises(SparkRuntimeException, match="Not a GeoJSON feature collection: .*broken.geojson"):
+    with pytest.raises(BrokenCollectionError, match="Not a GeoJSON feature collection: .*broken.geojson"):
         read_census_geojson(spark, str(tmp_path)).collect()
 
 
@@ -208,7 +225,7 @@ def test_the_suite_stops_at_the_first_failure(spark, files, tmp_path):
         ("zip-income CENSUS OUT --join-hint merge --explain", ["SortMergeJoin", "|25.0", "1 rows"]),
         ("zip-income CENSUS OUT --strict", ["|25.0", "zip_income_per_capita_strict_"]),
         ("nearest-station INCIDENTS STATIONS OUT", ["|A ", "|1.036", "2 rows"]),
-        ("compare-joins zip-income CENSUS OUT", ["auto: Wrote", "shuffle_replicate_nl: Wrote"]),
+        ("compare-joins zip-income CENSUS OUT", ["auto (ran as broadcast): Wrote", "shuffle_hash: Wrote"]),
         ("typed-table INCIDENTS OUT", ["typed: Wrote", "quarantine: Wrote"]),
         ("suite INCIDENTS CENSUS STATIONS OUT", ["nearest_station_summary"]),
         ("merge-changes INCIDENTS FEED STORE", ["rows in"]),
@@ -230,11 +247,31 @@ def test_both_formats_give_the_same_report(run, files):
     assert run("compare-formats INCIDENTS OUT").count(" s\n") == 2
 
 
-def test_a_stream_from_the_command_line(run, tmp_path):
+def test_any_statement_over_the_view_is_written_in_its_own_order(run, tmp_path):
+    (tmp_path / "own.sql").write_text("SELECT year AS y, count(*) AS n FROM crime GROUP BY year ORDER BY y DESC")
+    run(f"top-months INCIDENTS --sql {tmp_path}/own.sql --output {tmp_path}/own")
+    assert [file.read_text() for file in tmp_path.glob("own/*.csv")] == ["y,n\n2021,1\n2019,1\n"]
+
+
+def test_all_census_properties_from_the_command_line(run, files):
+    assert "|NOTE|POP20|ZCTA20|" in run(f"census-properties --census-geojson {files.census_geojson} OUT")
+
+
+def test_timings_name_the_strategy_that_ran(spark, run, tmp_path, configure):
+    configure(BROADCAST_BYTES.key, 0)
+    assert "broadcast (ran as merge)" in run(f"compare-joins zip-income CENSUS --output {tmp_path}/joins")
+    timings = spark.read.parquet(f"{tmp_path}/joins/timings").where("seconds > 0").select("requested", "used")
+    assert_rows(timings, [("auto", "merge"), ("broadcast", "merge"), ("merge", "merge"), ("shuffle_hash",) * 2])
+
+
+def test_a_stream_of_both_layouts_from_the_command_line(run, tmp_path):
     report = {"dr_no": "1", "lat": "34.01", "lon": "-118"}
     lines = [[INCIDENT_HEADERS[name] for name in CURRENT_COLUMNS], [report.get(name) for name in CURRENT_COLUMNS]]
     write_csv(tmp_path / "arrivals" / "first.csv", lines)
-    assert "|0.691" in run(f"stream nearest-station --input {tmp_path}/arrivals STORE STATIONS")
+    write_csv(tmp_path / "archive" / "old.csv", [["LON", "AREA ", "DR_NO", "LAT"], ["-118", "07", "2", "34.03"]])
+    (tmp_path / "unused").mkdir()
+    folders = " ".join(f"{tmp_path}/{name}" for name in ("arrivals", "archive", "unused"))
+    assert "|A|2|1.382|" in run(f"stream nearest-station --input {folders} STORE STATIONS").replace(" ", "")
 
 
 def test_stored_address_summaries_answer_without_the_incidents(run, tmp_path):
