@@ -1,21 +1,28 @@
 """The street share from a repeatable sample."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.domain.incidents import in_period, street_counts
 from blotter.functions.arithmetic import percent
+from blotter.plans.settings import SHUFFLE_PARTITIONS
 from blotter.sources import tables
 
 _Z_95_PERCENT = 1.96
+# Equal rows are numbered and drawn in portions of this many, which tasks share.
+_COPIES_PER_PORTION = 10_000
 
 
-def repeatable_sample(frame: DataFrame, fraction: float, *identity: Column | str) -> DataFrame:
-    """Each row with probability ``fraction``, drawn by a hash of the columns that tell it from the others.
+def repeatable_sample(frame: DataFrame, fraction: float) -> DataFrame:
+    """Each row with probability ``fraction``, drawn by a hash of its values and its number among equal rows.
 
-    Unlike ``DataFrame.sample``, the draw does not depend on how the input is split among tasks.
+    Unlike with ``DataFrame.sample``, the same rows give the same sample in any order, files and partitions.
     """
-    return frame.where(F.shiftrightunsigned(F.xxhash64(*identity), 32) < fraction * 2**32)
+    counted = frame.select(F.struct("*").alias("row")).groupBy("row").count()
+    portions = counted.withColumn("first", F.expr(f"explode(sequence(1, count, {_COPIES_PER_PORTION}))"))
+    spread = portions.repartition(SHUFFLE_PARTITIONS.of(frame.sparkSession), "row", "first")
+    copies = spread.selectExpr("row", f"explode(sequence(first, least(first + {_COPIES_PER_PORTION} - 1, count))) AS n")
+    return copies.where(F.shiftrightunsigned(F.xxhash64("row", "n"), 32) < fraction * 2**32).select("row.*")
 
 
 def street_share_of_sample(sample: DataFrame) -> DataFrame:
@@ -28,7 +35,5 @@ def street_share_of_sample(sample: DataFrame) -> DataFrame:
 
 def approx_street_share(spark: SparkSession, folder: str) -> DataFrame:
     """The street share per period from a repeatable one-in-ten sample, with a margin of error."""
-    incidents = tables.incidents(spark, folder)
-    # Its place in its Parquet file gives each copy of a repeated row a draw of its own.
-    source = incidents.metadataColumn("_metadata")
-    return street_share_of_sample(repeatable_sample(incidents, 0.1, source["file_name"], source["row_index"]))
+    incidents = tables.incidents(spark, folder).select("time_occ", "premis_desc")
+    return street_share_of_sample(repeatable_sample(incidents, 0.1))

@@ -29,15 +29,6 @@ def great_circle_miles(lat: str, lon: str, to_lat: str, to_lon: str) -> Column:
     return miles_of_haversine(F.expr(haversine_sql(lat, lon, to_lat, to_lon)))
 
 
-def sortable_miles(lat: str, lon: str, to_lat: str, to_lon: str) -> Column:
-    """The distance for unchecked coordinates: NaN if any is null or NaN.
-
-    NaN sorts after every number, whereas null sorts first and would pass for the nearest.
-    """
-    haversine = F.expr(haversine_sql(lat, lon, to_lat, to_lon))
-    return F.when(haversine.isNull() | F.isnan(haversine), math.nan).otherwise(miles_of_haversine(haversine))
-
-
 def miles_to_site() -> Column:
     """The distance from ``lat``, ``lon`` to ``site_lat``, ``site_lon``, as the spatial joins name them."""
     return great_circle_miles("lat", "lon", "site_lat", "site_lon")

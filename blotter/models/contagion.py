@@ -48,7 +48,6 @@ _BOX = {
     "box_day": ("unix_date(day)", 3 * _MEMORY_DAYS, 1, _MEMORY_DAYS),
 }
 _KERNEL = "same_cell boolean, first_day int, last_day int, offspring_per_incident double, added_daily_rate double"
-_MAX_PASSES = 100
 _TOLERANCE = 2e-4
 
 
@@ -61,12 +60,16 @@ class ContagionModel:
     weights: list[float]
 
     @classmethod
-    def fit(cls, incidents: DataFrame) -> "ContagionModel":
-        """Fit to the dated, located incidents with an offence. A report that comes twice counts once."""
+    def fit(cls, incidents: DataFrame, rate_digits: int = 2) -> "ContagionModel":
+        """Fit to the dated, located incidents with an offence. A report that comes twice counts once.
+
+        The passes run until the weights settle. They treat background rates as equal if their logarithms agree to
+        ``rate_digits`` decimals, by default to about 1%, which makes a pass small; more digits cost more.
+        """
         usable = dated(in_map_cells(incidents.dropna(subset="crm_cd")))
         events = checkpoint(usable.select("dr_no", "lat", "lon", *_SLOT).distinct())
         slots = checkpoint(_with_causes(events.groupBy(*_SLOT).agg(F.count("*").alias("incidents"))))
-        return cls(events, slots, _fitted_weights(slots))
+        return cls(events, slots, _fitted_weights(slots, rate_digits))
 
     def kernel(self) -> DataFrame:
         """Per band, the further incidents that one incident brings about, in all and per cell and day."""
@@ -135,10 +138,10 @@ def _forerunners(counts: Stored) -> DataFrame:
     )
 
 
-def _fitted_weights(slots: DataFrame) -> list[float]:
+def _fitted_weights(slots: DataFrame, rate_digits: int) -> list[float]:
     """Share each incident among its causes in proportion to their rates, and repeat with those shares."""
-    # Slots whose backgrounds agree to 1% and whose boosts are equal act alike, and are merged for the passes.
-    background = F.exp(F.round(F.log(F.col("causes")[0]), 2))
+    # Slots whose rounded backgrounds and whose boosts are equal act alike, and are merged for the passes.
+    background = F.exp(F.round(F.log(F.col("causes")[0]), rate_digits))
     coarse = F.array_prepend(F.slice("causes", 2, len(BANDS)), background).alias("causes")
     merged = store(slots.groupBy(coarse).agg(F.sum("incidents").alias("incidents")))
     if not merged.rows:
@@ -147,12 +150,11 @@ def _fitted_weights(slots: DataFrame) -> list[float]:
     to_shares = Normalizer(p=1.0, inputCol="rates", outputCol="shares")
     mean_shares = Summarizer.mean(F.col("shares"), F.col("incidents"))
     weights = np.array([0.8] + [0.2 / len(BANDS)] * len(BANDS))
-    for _ in range(_MAX_PASSES):
+    while True:
         rates = ElementwiseProduct(scalingVec=weights, inputCol="causes", outputCol="rates").transform(vectors)
         weights, previous = to_shares.transform(rates).select(mean_shares).first()[0].toArray(), weights
         if np.abs(weights - previous).max() < _TOLERANCE:
-            break
-    return weights.tolist()
+            return weights.tolist()
 
 
 def _rates(weights: list[float]) -> list[Column]:

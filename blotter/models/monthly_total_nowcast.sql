@@ -1,10 +1,10 @@
 WITH delays AS (
-    SELECT area_name, day, date_diff('month', day, DATE '2024-12-01') AS age,
+    SELECT area_name, day, date_diff('month', day, max(reported_day) OVER ()) AS age,
            date_diff('month', day, reported_day) AS delay
     FROM parsed_incidents WHERE reported_day >= day),
 factors AS (
     SELECT step, count_if(delay <= step) / nullif(count_if(delay < step), 0) AS factor
-    FROM delays JOIN range(1, 61) AS steps(step) ON age >= step GROUP BY step),
+    FROM delays JOIN (SELECT unnest(range(1, max(delay) + 1)) AS step FROM delays) ON age >= step GROUP BY step),
 months AS (
     SELECT area_name, age, year(day)::INT AS year, month(day)::INT AS month,
            count_if(delay <= age)::BIGINT AS reported_total, count(*) AS final_total

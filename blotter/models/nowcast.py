@@ -11,27 +11,26 @@ from pyspark.sql import functions as F
 
 from blotter.domain.incidents import reported
 from blotter.functions.dates import month_number
-from blotter.models.forecasts import HELD_OUT_YEAR
-from blotter.plans.scratch import checkpoint
+from blotter.plans.scratch import store
 from blotter.sources import tables
 
-# Growth after this many months is not allowed for.
-_HORIZON_MONTHS = 60
 
+def nowcast(incidents: DataFrame, as_of: tuple[int, int] | None = None) -> DataFrame:
+    """Each booking division's last twelve months, as they looked at the end of the (year, month) ``as_of``.
 
-def nowcast(incidents: DataFrame, year: int = HELD_OUT_YEAR - 1, month: int = 12) -> DataFrame:
-    """Each booking division's last twelve months, as they looked at the end of the given month.
-
-    ``reported_total`` was known by then, and ``expected_total`` is estimated from what was known by then.
-    ``final_total`` includes all later reports, to judge the estimate by.
+    By default that is the month of the latest report. ``reported_total`` was known by then, and ``expected_total``
+    is estimated from what was known by then, allowing for every delay that has occurred. ``final_total`` includes
+    any later reports, to judge an estimate of the past by.
     """
-    today = year * 12 + month - 1
-    age = (today - month_number("day")).alias("age")
-    delay = (month_number("reported") - month_number("day")).alias("delay")
-    counts = reported(incidents).groupBy("area_name", age, delay).agg(F.count("*").alias("incidents"))
-    counts = checkpoint(counts.where("age >= 0"))
+    delay = month_number("reported") - month_number("day")
+    per_delay = reported(incidents).groupBy("area_name", month_number("day").alias("occurred"), delay.alias("delay"))
+    stored = store(
+        per_delay.agg(F.count("*").alias("incidents")), latest=F.expr("max(occurred + delay)"), longest=F.max("delay")
+    )
+    today = as_of[0] * 12 + as_of[1] - 1 if as_of else stored.totals["latest"] or 0
+    counts = stored.frame.withColumn("age", today - F.col("occurred")).where("age >= 0")
 
-    growth = _growth_factors(counts)
+    growth = _growth_factors(counts, stored.totals["longest"] or 1)
     still_to_come = F.lit([math.prod(growth[months_old:]) for months_old in range(12)])[F.col("age")]
     known = F.sum(F.expr("if(delay <= age, incidents, 0)")).alias("reported_total")
     months = counts.where("age < 12").groupBy("area_name", "age").agg(known, F.sum("incidents").alias("final_total"))
@@ -46,14 +45,14 @@ def nowcast(incidents: DataFrame, year: int = HELD_OUT_YEAR - 1, month: int = 12
 
 
 def monthly_total_nowcast(spark: SparkSession, folder: str) -> DataFrame:
-    """The months of 2024 as counted at the end of that year, corrected for the reports still to come."""
+    """The counts of the latest twelve months, corrected for the reports still to come."""
     return nowcast(tables.incidents(spark, folder))
 
 
-def _growth_factors(counts: DataFrame) -> list[float]:
+def _growth_factors(counts: DataFrame, longest_delay: int) -> list[float]:
     """By what factor a count grew in each month of its life, over all the months that are old enough to tell."""
-    steps = F.explode(F.sequence(F.lit(1), F.lit(_HORIZON_MONTHS))).alias("step")
+    steps = F.explode(F.sequence(F.lit(1), F.lit(longest_delay))).alias("step")
     pooled = counts.groupBy("age", "delay").agg(F.sum("incidents").alias("incidents")).select("*", steps)
     factor = F.sum("incidents") / F.sum(F.when(F.col("delay") < F.col("step"), F.col("incidents")))
     factors = dict(pooled.where("step BETWEEN delay AND age").groupBy("step").agg(factor).collect())
-    return [factors.get(step) or 1.0 for step in range(1, _HORIZON_MONTHS + 1)]
+    return [factors.get(step) or 1.0 for step in range(1, longest_delay + 1)]

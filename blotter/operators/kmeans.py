@@ -13,25 +13,27 @@ from pyspark.sql import functions as F
 from blotter.plans.scratch import store
 
 _STARTS = 32
-_SEED_POOL = 2_000
-_MAX_PASSES = 30
 # The passes end when the best cost falls by less than this share.
 _TOLERANCE = 2e-3
 
 
-def with_clusters(frame: DataFrame, features: Sequence[str], k: int, name: str) -> DataFrame:
-    """Add a cluster number from 1 to ``k``. All numbers occur if there are that many different rows."""
+def with_clusters(frame: DataFrame, features: Sequence[str], k: int, name: str, seed_rows: int = 2_000) -> DataFrame:
+    """Add a cluster number from 1 to ``k``. All numbers occur if there are that many different rows.
+
+    The starting centres are drawn from a sample of ``seed_rows`` rows. The passes use all rows, and go on for as
+    long as they lower the cost.
+    """
     stored = store(
         frame, mean=F.array(*map(F.avg, features)), variance=sum(F.var_pop(feature) for feature in features)
     )
     if not stored.rows:
         return stored.frame.withColumn(name, F.lit(1))
-    pool = _seed_pool(stored.frame, features, stored.totals["mean"], stored.totals["variance"])
+    pool = _seed_pool(stored.frame, features, stored.totals["mean"], stored.totals["variance"], seed_rows)
     random = np.random.default_rng(0)
     centres = np.array([_spread_out(pool, min(k, len(pool)), random) for _ in range(_STARTS)])
 
     best_cost, best = np.inf, centres[0]
-    for _ in range(_MAX_PASSES):
+    while True:
         costs, moved = _lloyd_pass(stored.frame, features, centres)
         improved = costs.min() < best_cost * (1 - _TOLERANCE)
         if costs.min() < best_cost:
@@ -43,12 +45,14 @@ def with_clusters(frame: DataFrame, features: Sequence[str], k: int, name: str)
     return stored.frame.withColumn(name, _nearest(features, in_order, len(best))["cluster"] + 1)
 
 
-def _seed_pool(frame: DataFrame, features: Sequence[str], mean: Sequence[float], variance: float) -> np.ndarray:
+def _seed_pool(
+    frame: DataFrame, features: Sequence[str], mean: Sequence[float], variance: float, size: int
+) -> np.ndarray:
     """A repeatable sample of distinct rows that favours remote ones, so that small far groups get a start."""
     weight = _squared_distance(features, F.lit(mean)) + (variance or 1.0)
     draw = -F.log((F.shiftrightunsigned(F.xxhash64(*features), 11) + 1) / 2**53)
     distinct = frame.groupBy(*features).agg(F.sum(weight).alias("_weight"))
-    return np.array(distinct.orderBy(draw / F.col("_weight")).select(*features).take(_SEED_POOL))
+    return np.array(distinct.orderBy(draw / F.col("_weight")).select(*features).take(size))
 
 
 def _spread_out(pool: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -6,7 +6,6 @@ steps in its direction, Newton's step, and the point that pulls hardest, since a
 exactly on a point. All groups advance together, and a group leaves once it is provably close enough.
 """
 
-import logging
 from collections.abc import Callable
 from functools import reduce
 from itertools import product
@@ -26,27 +25,25 @@ _ON_SITE = 0.0002 / EARTH_RADIUS_MILES
 # The mean distance has several dips only if the points spread over much of the globe. Groups whose
 # mean unit vector is shorter than this are also started from 26 directions.
 _CONCENTRATED = 0.8
-_MAX_PASSES = 100
 
-_log = logging.getLogger(__name__)
 
-
-def geometric_medians(points: DataFrame, key: str) -> DataFrame:
+def geometric_medians(points: DataFrame, key: str, max_passes: int = 500) -> DataFrame:
     """Per non-null ``key``: total ``weight``, ``site_lat``, ``site_lon`` and ``mean_miles`` from there.
 
     Points have ``lat``, ``lon`` and a positive ``weight``. The mean is within 0.1% plus 0.001 miles of the least.
+    If ``max_passes`` do not prove that for every group, the job fails.
     """
     points = checkpoint(points)
     searches = store(_starts(points, key))
     advance = _search_step(points, key)
     finished = []
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         searches = store(advance(searches), open=F.count_if("is_open"))
         if not searches.totals["open"]:
             break
         finished.append(searches.frame.where("NOT is_open"))
     else:
-        _log.warning("%d medians were still moving after %d passes.", searches.totals["open"], _MAX_PASSES)
+        raise RuntimeError(f"{searches.totals['open']} medians were still moving after {max_passes} passes.")
 
     best = F.min(F.struct("mean_miles", "site_lat", "site_lon", "weight")).alias("best")
     results = reduce(DataFrame.union, finished, searches.frame).groupBy(key).agg(best)

@@ -101,6 +101,19 @@ def test_the_sample_does_not_depend_on_the_tasks(spark, sample_folder, configure
     assert sorted(sampling.approx_street_share(spark, sample_folder).collect()) == first
 
 
+def test_renamed_and_reordered_files_give_the_same_sample(spark, sample_folder, tmp_path):
+    for name, other in zip(tables.EXTRACTS, reversed(tables.EXTRACTS), strict=True):
+        tables.extract(spark, sample_folder, name).repartition(3).write.parquet(f"{tmp_path}/{other}.parquet")
+    original = sampling.approx_street_share(spark, sample_folder).collect()
+    assert sorted(sampling.approx_street_share(spark, str(tmp_path)).collect()) == sorted(original)
+
+
+def test_every_copy_in_a_large_group_has_its_own_draw(spark):
+    copies = spark.range(25_001).selectExpr("'same' AS text")
+    assert sampling.repeatable_sample(copies, 1.0).count() == 25_001
+    assert sampling.repeatable_sample(copies, 0.1).count() == pytest.approx(2_500, abs=200)
+
+
 def test_repeated_and_reordered_rows_change_no_estimate(spark):
     incidents = spark.range(30_000).selectExpr("'A' AS area_name", "'2020-01-01' AS date_occ", "string(id) AS address")
     versions = (incidents.coalesce(1), incidents.union(incidents), incidents.repartition(20))

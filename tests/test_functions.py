@@ -2,7 +2,6 @@
 
 import csv
 import io
-import math
 import random
 from datetime import date, datetime
 
@@ -107,12 +106,6 @@ def test_distances_agree_with_vectors_everywhere(spark):
     assert results[-4:-2] == pytest.approx([0, 69.094094])
 
 
-def test_a_missing_coordinate_sorts_last(spark):
-    rows = [(None, 0.0, 0.0, 1.0), (0.0, math.nan, 0.0, 1.0), (0.0, 0.0, 0.0, 1.0)]
-    results = evaluate(spark, geo.sortable_miles(*"abcd"), rows, "a double, b double, c double, d double")
-    assert results == pytest.approx([math.nan, math.nan, 69.094094], nan_ok=True)
-
-
 def test_map_cells_follow_the_written_number(spark):
     cases = {"34.035": 6807, "34.0349999999999999999": 6806, "-136.955": -27391, "-0.0001": -1, " 3.4035e1\t": 6807}
     assert_maps(spark, lambda value: grids.map_cell(text.parse_number(value), value), cases)

@@ -105,11 +105,18 @@ def test_the_nowcast_allows_for_reports_that_are_still_to_come(spark):
         for month in range(24)
         for delay in (0, 0, 1, 2)
     ]
-    months = nowcast(rows.incidents(spark, [*records, {}, {"date_occ": "2024-12-02", "date_rptd": "2024-12-01"}]))
+    unusable = [{}, {"date_occ": "2024-12-02", "date_rptd": "2024-12-01"}]
+    months = nowcast(rows.incidents(spark, records + unusable), as_of=(2024, 12))
     known = {11: 3, 12: 2}
     assert_rows(months, [("A", 2024, month, known.get(month, 4), 4.0, 4) for month in range(1, 13)])
 
 
+def test_the_nowcast_ends_with_the_latest_report_and_allows_for_any_delay(spark):
+    days = [("2010-01-05", "2010-01-06"), ("2010-01-05", "2018-05-01"), ("2031-03-01", "2031-03-02")]
+    records = [{"area_name": "A", "date_occ": day, "date_rptd": reported} for day, reported in days]
+    assert_rows(nowcast(rows.incidents(spark, records)), [("A", 2031, 3, 1, 2.0, 1)])
+
+
 def test_time_profiles(spark, odd_folder):
     districts = profiles.district_time_profiles(spark, odd_folder).collect()
     assert {row.cluster_no for row in districts} == {1, 2, 3, 4}
