@@ -73,6 +73,8 @@ def either_plans(request):
 @pytest.fixture(scope="session")
 def sample_folder():
     """The supplied tables at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
