@@ -96,10 +96,9 @@ def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a whole text; none for null. A special token in the text gets its id, and none is added."""
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = text_encoder(vocabulary)
-        return (ids_of(texts[part]) for texts in batches for part in slices(texts, _ENCODED_BYTES))
+        return _encoded_batches(batches, vocabulary)
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(_valid(text))
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -111,17 +110,22 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     spellings, separator = vocabulary.spellings, vocabulary.separator
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), _DECODED_AT_ONCE):
-                lists = batch.slice(start, _DECODED_AT_ONCE)
-                flat, owners = lists.flatten().fill_null(-1).to_numpy(), lists.value_parent_indices().to_numpy()
-                known = (flat >= 0) & (flat < len(spellings))
-                counts = np.bincount(owners[known], minlength=len(lists))
-                yield pc.binary_join(list_array(spellings.take(flat[known]), counts), separator)
+        return (_spelled(lists, spellings, separator) for batch in batches for lists in _few_at_a_time(batch))
 
     return F.make_valid_utf8(F.arrow_udf(decode, "binary").asNondeterministic()(ids).cast("string"))
 
 
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of the `encoded` ``token_ids`` and their `decoded` ``text``, made by one Python worker, not two."""
+
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encoded_batches(batches, vocabulary):
+            spelled = _spelled(lists, vocabulary.spellings, vocabulary.separator)
+            yield pa.StructArray.from_arrays([lists, spelled.cast(pa.string())], ["token_ids", "text"])
+
+    return F.arrow_udf(both_ways, "token_ids array<int>, text string").asNondeterministic()(_valid(text))
+
+
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the `encoded` column ``text``, and their number ``n_tokens``. Each row stands by itself."""
     with_ids = docs.withColumn("token_ids", encoded(whole_text(), vocabulary))
@@ -143,10 +147,13 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
         symbols = word[:-1] + _AT_WORD_END[word[-1]] if vocabulary.marks_word_ends else word
         return b"".join([packed[token] for token in encoder.encode(symbols)])
 
+    def plain_ids(text: str) -> bytes:
+        return b"".join([words[word] for word, _ in split(normalize(text))])
+
     def stretch_ids(stretch: str) -> bytes:
-        if len(parts := around_specials(stretch)) > 1:
-            return b"".join(specials.get(part) or stretch_ids(part) for part in parts)
-        return b"".join([words[word] for word, _ in split(normalize(stretch))])
+        if len(parts := around_specials(stretch)) == 1:
+            return plain_ids(stretch)
+        return b"".join(specials.get(part) or plain_ids(part) for part in parts)
 
     def text_ids(texts: pa.Array) -> pa.ListArray:
         stretches, counts = _stretches(texts)
@@ -159,10 +166,32 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
     return text_ids
 
 
+def _valid(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def _encoded_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    ids_of = text_encoder(vocabulary)
+    for texts in batches:
+        for part in slices(texts, _ENCODED_BYTES):
+            yield from _few_at_a_time(ids_of(texts[part]))
+            pa.default_memory_pool().release_unused()
+
+
+def _few_at_a_time(lists: pa.ListArray) -> Iterator[pa.ListArray]:
+    return (lists.slice(start, _DECODED_AT_ONCE) for start in range(0, len(lists), _DECODED_AT_ONCE))
+
+
+def _spelled(lists: pa.ListArray, spellings: pa.BinaryArray, separator: bytes) -> pa.BinaryArray:
+    flat, owners = lists.flatten().fill_null(-1).to_numpy(), lists.value_parent_indices().to_numpy()
+    known = (flat >= 0) & (flat < len(spellings))
+    counts = np.bincount(owners[known], minlength=len(lists))
+    return pc.binary_join(list_array(spellings.take(flat[known]), counts), separator)
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space or line feed that surely follows a visible character, and their counts."""
-    encoded_texts = texts.cast(pa.large_binary()).to_pylist()
-    data, borders = b"".join(encoded_texts), offsets_of([len(text) for text in encoded_texts])
+    data, borders = b"".join(texts.cast(pa.large_binary()).to_pylist()), offsets_of(pc.binary_length(texts).to_numpy())
     octets = np.frombuffer(data, np.uint8)
     spaces = np.flatnonzero((octets == ord(" ")) | (octets == ord("\n")))
     last, before_last = (octets.take(spaces - back, mode="clip") for back in (1, 2))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import tables
-from blotter.llm.bpe import decoded, load_vocabulary, with_token_ids
+from blotter.llm.bpe import load_vocabulary, round_trip
 from blotter.llm.columns import whole_text
 from blotter.llm.minhash import near_duplicates
 from blotter.llm.mixing import PLAN_COLUMNS, mix_plan, repeating_weights, word_count
@@ -46,14 +46,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, their number, and SHA-256 digests of the ids and of their decoding."""
-    vocabulary = load_vocabulary(TOKENIZER_FILE)
-    ids = F.col("token_ids")
-    return with_token_ids(docs.select("doc_id", "text"), vocabulary).select(
+    coded = docs.select("doc_id", round_trip(whole_text(), load_vocabulary(TOKENIZER_FILE)).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
-        "n_tokens",
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm.backtracking import BacktrackingEncoder
-from blotter.llm.bpe import decoded, load_vocabulary, text_encoder, with_token_ids
+from blotter.llm.bpe import decoded, load_vocabulary, round_trip, text_encoder, with_token_ids
 from blotter.plans.literals import small_table
 from tests.comparing import assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, with_clashes
@@ -72,6 +72,12 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, tokenizer):
     )
 
 
+def test_the_round_trip_equals_its_two_halves(spark, tokenizer):
+    docs = with_token_ids(documents(spark, enumerate([*ODD_TEXTS, *TRICKY] * 20)).coalesce(1), tokenizer[0])
+    rows = docs.select(round_trip(F.col("text"), tokenizer[0]), "token_ids", decoded(F.col("token_ids"), tokenizer[0]))
+    assert all(tuple(together) == (ids, text) for together, ids, text in rows.collect())
+
+
 def test_stray_ids_decode_as_in_the_library(spark, tokenizer):
     vocabulary, _, library = tokenizer
     lists = [[], [99_999, 65], *np.random.default_rng(0).integers(0, 256, (600, 6)).tolist()]
