@@ -7,7 +7,8 @@ makes the time linear in the length of the word.
 """
 
 import math
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from functools import partial
 
 import ahocorasick
 
@@ -35,16 +36,15 @@ class BacktrackingEncoder:
     """
 
     def __init__(self, symbols: Sequence[str], merges: Sequence[tuple[int, int]]) -> None:
-        self._n_symbols = len(symbols)
-        self._parts = [None] * len(symbols) + list(merges)
-        self._merged = {pair: token for token, pair in enumerate(merges, len(symbols))}
-        self._pair_table = Memo(self._compatible, _PAIR_TABLE_SIZE)
+        merged = {pair: token for token, pair in enumerate(merges, len(symbols))}
+        compatible = partial(_compatible, [None] * len(symbols) + list(merges), merged)
+        self._pair_table = Memo(compatible, _PAIR_TABLE_SIZE)
 
         # A token whose own spelling encodes to something else can never be part of an encoding.
         spellings, reachable = list(symbols), [True] * len(symbols)
         for token, (left, right) in enumerate(merges, len(symbols)):
             spellings.append(spellings[left] + spellings[right])
-            reachable.append(reachable[left] and reachable[right] and self._compatible((left, right), token))
+            reachable.append(reachable[left] and reachable[right] and compatible((left, right), token))
         tokens = {spelling: token for token, spelling in enumerate(spellings) if reachable[token]}
 
         self._lengths = [len(spelling) for spelling in spellings]
@@ -76,17 +76,18 @@ class BacktrackingEncoder:
             token = next_shorter[token]
         return tokens
 
-    def _compatible(self, pair: tuple[int, int], before: float = math.inf) -> bool:
-        """Undo the merges at the border, youngest first, and see whether an older one would have crossed it."""
-        left, right = pair
-        while self._merged.get((left, right), math.inf) >= before:
-            if left > right and left >= self._n_symbols:
-                before, left = left, self._parts[left][1]
-            elif right >= self._n_symbols:
-                before, right = right + 1, self._parts[right][0]
-            else:
-                return True
-        return False
+
+def _compatible(parts: Sequence, merged: Mapping, pair: tuple[int, int], before: float = math.inf) -> bool:
+    """Undo the merges at the border, youngest first, and see whether an older one would have crossed it."""
+    left, right = pair
+    while merged.get((left, right), math.inf) >= before:
+        if left > right and parts[left]:
+            before, left = left, parts[left][1]
+        elif parts[right]:
+            before, right = right + 1, parts[right][0]
+        else:
+            return True
+    return False
 
 
 def _longest_prefix(spelling: str, tokens: dict[str, int]) -> int:

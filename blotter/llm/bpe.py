@@ -11,6 +11,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,7 +40,7 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 _ENCODED_BYTES = 16 << 20
 _REMEMBERED_WORDS = 500_000
-_DECODED_AT_ONCE = 256
+_FEW = 256
 
 
 @dataclass(frozen=True)
@@ -132,8 +133,8 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their lists of ids. It encodes each distinct stretch of the texts once."""
+def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    """A function from texts to their lists of ids, a few at a time. It encodes each distinct stretch once."""
     encoder = BacktrackingEncoder(vocabulary.symbols, vocabulary.merges)
     splitter = Tokenizer.from_str(vocabulary.splitter)
     normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
@@ -155,12 +156,14 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
             return plain_ids(stretch)
         return b"".join(specials.get(part) or plain_ids(part) for part in parts)
 
-    def text_ids(texts: pa.Array) -> pa.ListArray:
-        stretches, counts = _stretches(texts)
-        distinct = stretches.dictionary_encode()
-        ids = pa.array(map(stretch_ids, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        joined = pc.binary_join(list_array(ids.take(distinct.indices), counts), b"").to_pylist()
-        return list_array(np.frombuffer(b"".join(joined), np.int32), [len(each) // 4 for each in joined])
+    def text_ids(texts: pa.Array) -> Iterator[pa.ListArray]:
+        distinct, runs = _distinct_stretches(texts)
+        pa.default_memory_pool().release_unused()
+        each = (stretch for few in _few_at_a_time(distinct) for stretch in few.to_numpy(zero_copy_only=False))
+        ids = pa.array(map(stretch_ids, each), pa.binary())
+        for numbers, counts in runs:
+            joined = pc.binary_join(list_array(ids.take(numbers), counts), b"").to_pylist()
+            yield list_array(np.frombuffer(b"".join(joined), np.int32), [len(text) // 4 for text in joined])
 
     words = Memo(word_ids, _REMEMBERED_WORDS)
     return text_ids
@@ -174,12 +177,11 @@ def _encoded_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Ite
     ids_of = text_encoder(vocabulary)
     for texts in batches:
         for part in slices(texts, _ENCODED_BYTES):
-            yield from _few_at_a_time(ids_of(texts[part]))
-            pa.default_memory_pool().release_unused()
+            yield from ids_of(texts[part])
 
 
-def _few_at_a_time(lists: pa.ListArray) -> Iterator[pa.ListArray]:
-    return (lists.slice(start, _DECODED_AT_ONCE) for start in range(0, len(lists), _DECODED_AT_ONCE))
+def _few_at_a_time(values: pa.Array) -> Iterator[pa.Array]:
+    return (values.slice(start, _FEW) for start in range(0, len(values), _FEW))
 
 
 def _spelled(lists: pa.ListArray, spellings: pa.BinaryArray, separator: bytes) -> pa.BinaryArray:
@@ -189,6 +191,14 @@ def _spelled(lists: pa.ListArray, spellings: pa.BinaryArray, separator: bytes) -
     return pc.binary_join(list_array(spellings.take(flat[known]), counts), separator)
 
 
+def _distinct_stretches(texts: pa.Array) -> tuple[pa.Array, list[tuple[pa.Array, np.ndarray]]]:
+    """The distinct stretches and, for each run of texts, the numbers of its stretches and how many each text has."""
+    runs = [_stretches(texts[part]) for part in slices(texts)]
+    coded = pa.chunked_array([run[0] for run in runs], pa.string()).dictionary_encode().combine_chunks()
+    borders = pairwise(offsets_of([len(run[0]) for run in runs]))
+    return coded.dictionary, [(coded.indices[slice(*ends)], run[1]) for ends, run in zip(borders, runs, strict=True)]
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space or line feed that surely follows a visible character, and their counts."""
     data, borders = b"".join(texts.cast(pa.large_binary()).to_pylist()), offsets_of(pc.binary_length(texts).to_numpy())
@@ -198,8 +208,8 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(last > ord(" ")) & ((last < 0x80) | ~np.isin(before_last, _WIDE_SPACE_BYTES))]] = True
     is_cut[borders] = True
-    cuts = np.flatnonzero(is_cut)
-    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return stretches, np.diff(np.searchsorted(cuts, borders))
 
 

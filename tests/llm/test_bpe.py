@@ -58,7 +58,7 @@ def test_backtracking_equals_merging_for_any_vocabulary(choices, word):
 def test_any_texts_encode_as_in_the_library(tokenizer, texts):
     _, encode, library = tokenizer
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert encode(pa.array(texts, pa.string())).to_pylist() == expected
+    assert [ids for few in encode(pa.array(texts, pa.string())) for ids in few.to_pylist()] == expected
 
 
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, tokenizer):
