@@ -7,6 +7,7 @@ thresholds, and every document is scored, whole, where it is read. A score depen
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def train_toxicity_model(
     labelled = lookup_join(docs.select(_doc_id(), whole_text().alias("text"), _language()), verdicts, ["doc_id"])
 
     chosen = store(_sample_ids(labelled, sample_rows // 2, sample_bytes // 2))
-    network = _fitted(lookup_join(labelled, chosen, ["doc_id"], "left_semi"), training)
+    network = fit_network(*_examples(lookup_join(labelled, chosen, ["doc_id"], "left_semi")), training)
     others = lookup_join(labelled, chosen, ["doc_id"], "left_anti")
     scored = others.select("lang", "toxic", toxicity_score(network).alias("score"))
     return ToxicityModel(network, store(calibrate_thresholds(scored, min_examples)))
@@ -110,12 +111,14 @@ def _sample_ids(labelled: DataFrame, rows: int, size: int) -> DataFrame:
     return running.where(fits).select("doc_id")
 
 
-def _fitted(sample: DataFrame, training: Training) -> Network:
+def _examples(sample: DataFrame) -> tuple[Words, np.ndarray]:
     """Copies of a text are used once, or the network would take all of its rare words for signs of its label."""
-    distinct = sample.groupBy("text").agg(F.max("toxic").alias("toxic")).toArrow().sort_by("text")
-    texts = distinct["text"].combine_chunks()
-    words = Words.joined([Words.of(texts[part]) for part in (slice(0), *slices(texts))])
-    return fit_network(words, distinct["toxic"].to_numpy().astype(np.int64), training)
+    distinct = sample.groupBy("text").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("text")).toArrow()
+    labels = distinct["toxic"].to_numpy().astype(np.int64)
+    parts = [Words.of(texts[part]) for texts in distinct["text"].chunks for part in slices(texts)]
+    del distinct
+    pa.default_memory_pool().release_unused()
+    return Words.joined(parts or [Words.of(pa.array([], pa.string()))]), labels
 
 
 def _doc_id() -> Column:
