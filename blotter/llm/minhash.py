@@ -153,13 +153,16 @@ def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     def only(name: str) -> Column:
         return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
 
-    def is_open(other: Column) -> Column:
-        return ~other["class"].eqNullSafe(F.col("class")) & ~other["met_in"].eqNullSafe(F.col("met_in"))
+    def unlike_in(name: str) -> Column:
+        return F.filter("parts", lambda part: ~part[name].eqNullSafe(F.col(name)))
 
     parts = entries.groupBy("value", "block").agg(only("class"), only("met_in"))
     lists = parts.groupBy("value").agg(F.collect_list(F.struct("block", "class", "met_in")).alias("parts"))
     unsettled = lists.where("size(parts) > 1 OR coalesce(parts[0].class, parts[0].met_in) IS NULL")
-    partners = lookup_join(entries, unsettled, ["value"]).withColumn("partners", F.filter("parts", is_open).block)
+    # A class's own blocks are struck from a list once for the class, not once for each of its nodes.
+    by_class = lookup_join(entries.select("value", "class").distinct(), unsettled, ["value"])
+    foreign = by_class.withColumn("parts", unlike_in("class")).where("size(parts) > 0")
+    partners = lookup_join(entries, foreign, ["value", "class"]).withColumn("partners", unlike_in("met_in").block)
     gathered = partners.groupBy("node", "class", "block").agg(F.flatten(F.collect_set("partners")).alias("partners"))
     return gathered.select("node", "class", "block", F.explode(F.array_distinct("partners")).alias("partner"))
 
