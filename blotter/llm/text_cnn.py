@@ -27,6 +27,7 @@ _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _OTHER_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _VECTOR_SIZE = (WORD_ROWS + 1) * ROW_SIZE
 _PADDING = max(FILTER_WIDTHS)
+_RUN = 4_096
 
 
 @dataclass(frozen=True)
@@ -87,8 +88,14 @@ class Network:
     bias: np.ndarray
 
     def scores(self, words: Words) -> np.ndarray:
-        """The probability of label 1 for each text."""
-        peaks = np.maximum.reduceat(self.responses(self.vectors(words.rows)), words.starts(), axis=1)
+        """The probability of label 1 for each text. Positions are taken a run at a time, however long a text is."""
+        starts = words.starts()
+        peaks = np.zeros((len(self.weights), len(starts)), self.table.dtype)
+        for first in range(0, len(words.rows), _RUN):
+            responses = self.responses(self.vectors(words.rows[first : first + _RUN + _PADDING]))[:, :_RUN]
+            texts = slice(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, first + _RUN))
+            in_run = np.maximum.reduceat(responses, np.maximum(starts[texts] - first, 0), axis=1)
+            peaks[:, texts] = np.maximum(peaks[:, texts], in_run)
         return self.probabilities(self.features(peaks))
 
     def vectors(self, rows: np.ndarray) -> np.ndarray:

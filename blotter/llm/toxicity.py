@@ -42,7 +42,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents (``doc_id``, ``text``, ``lang``) that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    The network is fitted on the Spark driver, on at most ``sample_rows`` whole texts of at most ``sample_bytes``
+    The network is fitted in the calling process, on at most ``sample_rows`` whole texts of at most ``sample_bytes``
     together, half of each allowance for either label. They are chosen by a hash of the id, so reruns agree.
     A language gets its own threshold if ``min_examples`` documents of each label remain for it.
 
@@ -51,11 +51,12 @@ def train_toxicity_model(
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
     verdicts = store(known.groupBy(_doc_id()).agg(F.max("toxic").alias("toxic")))
-    labelled = lookup_join(docs.select(_doc_id(), whole_text().alias("text"), _language()), verdicts, ["doc_id"])
+    texts = docs.select(_doc_id(), whole_text().alias("text"), _language())
 
-    chosen = store(_sample_ids(labelled, sample_rows // 2, sample_bytes // 2))
-    network = fit_network(*_examples(lookup_join(labelled, chosen, ["doc_id"], "left_semi")), training)
-    others = lookup_join(labelled, chosen, ["doc_id"], "left_anti")
+    sizes = lookup_join(texts.select("doc_id", F.octet_length("text").alias("size")), verdicts, ["doc_id"])
+    chosen = store(_sample(sizes, sample_rows // 2, sample_bytes // 2))
+    network = fit_network(*_examples(lookup_join(texts, chosen, ["doc_id"])), training)
+    others = lookup_join(texts, lookup_join(verdicts.frame, chosen, ["doc_id"], "left_anti"), ["doc_id"])
     scored = others.select("lang", "toxic", toxicity_score(network).alias("score"))
     return ToxicityModel(network, store(calibrate_thresholds(scored, min_examples)))
 
@@ -98,9 +99,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return untucked(with_toxicity(tucked(docs, text=F.col("text"), lang=F.col("lang")), model).where("NOT toxic"))
 
 
-def _sample_ids(labelled: DataFrame, rows: int, size: int) -> DataFrame:
+def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:
     """For either label, the ids with the lowest hashes whose rows fit both allowances."""
-    drawn = labelled.select("doc_id", "toxic", F.xxhash64("doc_id").alias("draw"), F.octet_length("text").alias("size"))
+    drawn = labelled.withColumn("draw", F.xxhash64("doc_id"))
     eligible = drawn.where(F.pmod("draw", F.lit(_CALIBRATION_ONE_IN)) > 0).groupBy("doc_id", "toxic", "draw")
     sized = eligible.agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     fits = (F.col("rows") <= rows) & (F.col("size") <= size)
@@ -108,7 +109,7 @@ def _sample_ids(labelled: DataFrame, rows: int, size: int) -> DataFrame:
     toxic, clean = (candidates.where(test).orderBy("draw").limit(rows) for test in ("toxic", "NOT toxic"))
     so_far = Window.partitionBy("toxic").orderBy("draw")
     running = toxic.union(clean).withColumns({name: F.sum(name).over(so_far) for name in ("rows", "size")})
-    return running.where(fits).select("doc_id")
+    return running.where(fits).select("doc_id", "toxic")
 
 
 def _examples(sample: DataFrame) -> tuple[Words, np.ndarray]:
