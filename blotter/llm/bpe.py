@@ -62,7 +62,7 @@ class Vocabulary:
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a tokenizer file from ``folder``, by default ``$TOKENIZER_DIR``. Only the Spark driver needs the file."""
+    """Read a tokenizer file from ``folder``, by default ``$TOKENIZER_DIR``. The executors need not have the file."""
     spec = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
     _require_supported(spec)
     id_of, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
