@@ -1,10 +1,15 @@
 """From raw documents to token ids: quality rules, toxicity, near duplicates, source mixing and tokenization.
 
 Each stage takes what the one before it kept. All but the last return the columns of the documents.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.jobs.session import start_session
 from blotter.llm import tables
 from blotter.llm.minhash import drop_near_duplicates
 from blotter.llm.mixing import mix_sources, repeating_weights
@@ -67,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own and store the result as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    with start_session("corpus pipeline") as spark:
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
