@@ -7,7 +7,7 @@ of them gives the nesting at each cut, which tells a feature's own properties fr
 shows whether the file is whole. The geometry is never parsed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,8 @@ def _properties_as_json(text: DataFrame) -> DataFrame:
     )
     marked = nested.frame.withColumn("is_head", starts_properties)
     placed = store(marked, unread=F.count_if(F.col("is_head") & F.isnull("json")))
-    lacking = _checked_files(placed.frame).select(F.explode(F.array_repeat(F.lit("{}"), F.col("lacking").cast("int"))))
+    files = _checked_files(placed.frame, text.inputFiles())
+    lacking = files.select(F.explode(F.array_repeat(F.lit("{}"), F.col("lacking").cast("int"))))
     found = placed.frame.where("is_head AND json IS NOT NULL").select("json")
     if placed.totals["unread"]:
         found = found.union(_mended(pieces, placed.frame))
@@ -92,7 +93,7 @@ def _outlined(pieces: DataFrame) -> DataFrame:
     ).drop("value")
 
 
-def _checked_files(placed: DataFrame) -> DataFrame:
+def _checked_files(placed: DataFrame, paths: Sequence[str]) -> DataFrame:
     """How many features are ``lacking`` properties in each file, once all files have proved to be whole."""
     files = placed.groupBy("file").agg(
         ((F.sum("change") == 0) & (F.sum(_marks("s", _IN_COLLECTION)) == 1)).alias("is_whole"),
@@ -101,6 +102,8 @@ def _checked_files(placed: DataFrame) -> DataFrame:
     checked = store(files, broken=F.min(F.when(~F.col("is_whole"), F.col("file"))))
     if checked.totals["broken"]:
         raise BrokenCollectionError(f"Not a GeoJSON feature collection: {checked.totals['broken']}")
+    if checked.rows < len(paths):
+        raise BrokenCollectionError(f"{len(paths) - checked.rows} of the GeoJSON files are empty.")
     return checked.frame
 
 

@@ -171,6 +171,13 @@ def test_a_broken_census_fails_whatever_lies_beside_it(spark, tmp_path, text):
         read_census_geojson(spark, str(tmp_path)).collect()
 
 
+def test_an_empty_census_file_fails(spark, tmp_path):
+    (tmp_path / "whole.geojson").write_text(collection_text([{"POP20": 3}]))
+    (tmp_path / "empty.geojson").touch()
+    with pytest.raises(BrokenCollectionError, match="1 of the GeoJSON files are empty"):
+        read_census_geojson(spark, str(tmp_path))
+
+
 def test_missing_paths_and_unknown_formats_are_named(spark):
     with pytest.raises(MissingSourceError, match="station_csv"):
         SourceFiles().stations(spark)

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 from itertools import product
 
 import numpy as np
@@ -73,6 +74,15 @@ def test_monthly_forecast_is_no_worse_than_last_year_and_ignores_the_future(spar
     assert_rows(blind, forecast.drop(columns="actual_total").to_numpy())
 
 
+def test_monthly_forecast_is_a_tenth_better_than_last_year_on_the_larger_tables(spark, sample_folder):
+    incidents = tables.incidents(spark, str(Path(sample_folder).with_name("sf0.1")))
+    forecast = forecasts.monthly_forecast(incidents).toPandas()
+    last_year = dict(incidents.where("trim(date_occ) LIKE '2024-%'").groupBy("area_name").count().collect())
+    naive_error = (forecast.area_name.map(last_year).fillna(0) / 12 - forecast.actual_total).abs().sum()
+    assert forecast.actual_total.sum() > 10_000
+    assert (forecast.forecast_total - forecast.actual_total).abs().sum() <= 0.9 * naive_error
+
+
 def test_monthly_forecast_learns_a_season(spark):
     days = [date(year, month, 1) for year in range(2021, 2026) for month in range(1, 13)]
     records = [{"area_name": "A", "date_occ": day} for day in days for _ in range(300 if day.month == 7 else 100)]
