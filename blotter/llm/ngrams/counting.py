@@ -25,8 +25,8 @@ COUNT, NUMBER = 0, 1
 FOLLOWER_TOTAL, FOLLOWER_KINDS = 1, slice(2, 5)
 WORD_WIDTH, HIGHEST_WIDTH, LOWER_WIDTH = 2, 1, 5
 
-_PARCELS = "shard bigint, parcel binary"
-_PARCEL_SCHEMA = pa.schema({"shard": pa.int64(), "parcel": pa.binary()})
+_PARCELS = "shard int, parcel binary"
+_PARCEL_SCHEMA = pa.schema({"shard": pa.int32(), "parcel": pa.binary()})
 
 
 def count_words(blocks: Blocks, vocabulary: HashArrays) -> None:
@@ -117,8 +117,9 @@ def _each_shard(parcels: DataFrame, table: HashArrays, complete: Callable) -> Da
         onward = complete(rows["shard"][0].as_py(), sorted(rows["parcel"].drop_null().to_pylist()))
         return pa.Table.from_batches(onward, _PARCEL_SCHEMA)
 
-    every_shard = parcels.sparkSession.range(table.shards, numPartitions=1).toDF("shard")
-    return parcels.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(gathered, _PARCELS)
+    every_shard = parcels.sparkSession.range(table.shards, numPartitions=1).selectExpr("int(id) AS shard")
+    one_per_task = parcels.unionByName(every_shard, allowMissingColumns=True).repartitionById(table.shards, "shard")
+    return one_per_task.groupBy("shard").applyInArrow(gathered, _PARCELS)
 
 
 def _summed(
