@@ -107,7 +107,7 @@ def _listed_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     retained = F.size("hashes")
     postings = nodes.select("node", retained.alias("retained"), F.explode("hashes").alias("value"))
-    shared = lookup_join(postings, postings.groupBy("value").count().where("count > 1"), ["value"])
+    shared = lookup_join(postings, postings.groupBy("value").count().where("count > 1"), ["value"], strategy="merge")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))
     by_rarity = shared.groupBy("node", "retained").agg(rarest_first.alias("all"))
     # Values of one sketch alone are the rarest. They take leading places, but need no list.
