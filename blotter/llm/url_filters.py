@@ -13,7 +13,7 @@ from blotter.llm.columns import tucked, untucked
 from blotter.operators.ordered import OrderedGroups
 from blotter.plans.evaluation import with_computed
 from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import Stored, store
+from blotter.plans.scratch import Stored, checkpoint, store
 
 # Of several entries for one pattern at one instant, the first of these wins.
 ACTIONS = ("block", "allow", "remove")
@@ -94,15 +94,16 @@ def _candidates(visits: DataFrame, periods: Stored) -> DataFrame:
 def _valid_at_the_time(candidates: DataFrame, periods: DataFrame) -> DataFrame:
     """The as-of join: visits and periods of a listing are merged in time, and each visit takes the last period begun.
 
-    A visit so meets one period however long the history is, and the visits of a busy host are cut into slices.
+    A visit so meets one period however long the history is, and one sort cuts all listings evenly among tasks.
     """
     begun = F.coalesce(_microseconds(F.col("valid_from")), F.lit(-_END_OF_TIME)).alias("at")
-    starts = periods.select(*_LISTING, begun, F.struct("action", "valid_from", "valid_to").alias("period"))
+    starts = periods.select(*_LISTING, begun, F.struct(*periods.columns).alias("period"))
     # A period has no address, so it sorts before the visits of its first instant.
-    timeline = OrderedGroups.of(starts.unionByName(candidates, allowMissingColumns=True), _LISTING, ["at", "address"])
-    latest = timeline.with_previous("latest", F.col("period")).frame.where("period IS NULL AND latest IS NOT NULL")
+    events = checkpoint(starts.unionByName(candidates, allowMissingColumns=True))
+    timeline = OrderedGroups.of(events, [], [*_LISTING, "at", "address"]).with_previous("latest", F.col("period"))
+    latest = timeline.frame.where("period IS NULL AND latest.category = category AND latest.pattern = pattern")
     not_ended = F.col("valid_to").isNull() | (F.col("at") < _microseconds(F.col("valid_to")))
-    return latest.select(*_VISIT, *_LISTING, "latest.*").where(not_ended)
+    return latest.select(*_VISIT, "latest.*").where(not_ended)
 
 
 def _shortened(address: Column, labels: Column | int, segments: Column | int) -> Column:
