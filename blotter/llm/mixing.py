@@ -5,7 +5,7 @@ missing fix the size of a sample without replacement: each document has an inclu
 its priority, is ranked by the odds of a random number divided by the odds of that probability, and the lowest
 ranks are taken. Unlike independent draws, this misses no target by more than half a document.
 
-Sources stay in Spark, however many there are, and a large source is ranked by many tasks.
+Sources stay in Spark, however many there are, and all are ranked in one sort that is cut evenly among tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -78,12 +78,13 @@ def mix_plan(
     classes = filled.groupBy("key", "priority").agg(F.sum("size").alias("capacity"))
     classes = lookup_join(classes.withColumn("weight", F.expr("priority * capacity")), sources, ["key"])
     levels = _fill_level(classes, ["key"], F.col("remainder"), F.col("source_size"))
-    sources = store(lookup_join(sources, levels, ["key"], "left"))
+    in_line = OrderedGroups.of(sources, [], ["key"]).with_sum_before("start", F.col("source_size"))
+    sources = store(lookup_join(in_line.frame, levels, ["key"], "left"))
 
     # The sample ends with the last document whose middle lies within the words that are missing.
-    ranked = _with_ranks(lookup_join(filled, sources, ["key"])).where("remainder > 0")
-    in_order = OrderedGroups.of(ranked.select("key", "rank", "size", "remainder"), ["key"], ["rank"])
-    sampled = in_order.with_sum_before("before", F.col("size")).frame.where("before + size / 2 <= remainder")
+    ranked = _with_ranks(lookup_join(filled, sources, ["key"])).select("key", "rank", "size", "start", "remainder")
+    in_order = OrderedGroups.of(ranked, [], ["key", "rank"]).with_sum_before("before", F.col("size"))
+    sampled = in_order.frame.where("before - start + size / 2 <= remainder")
     cuts = sampled.groupBy("key").agg(F.max("rank").alias("cut"))
 
     decided = lookup_join(_with_ranks(lookup_join(rows, sources, ["key"])), cuts, ["key"], "left")
