@@ -19,6 +19,8 @@ ROW = "row"
 # How much text a NumPy kernel sees at once. Its working arrays are some twenty times as large.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def tucked(frame: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns as one struct, beside the given working columns."""
@@ -41,6 +43,16 @@ def uniform(*seeds: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(1 << 52)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Send texts to Python 8 MiB at a time instead of 64, unless the session has chosen a size itself.
+
+    A task holds several batches outside the JVM's heap. The setting stays, since the rows are computed later.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
+    return docs
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts of about ``limit`` bytes. A text is never cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
