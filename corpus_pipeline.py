@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.session import start_session
 from blotter.llm import tables
+from blotter.llm.columns import in_small_batches
 from blotter.llm.minhash import drop_near_duplicates
 from blotter.llm.mixing import mix_sources, repeating_weights
 from blotter.llm.quality import drop_low_quality
@@ -18,43 +19,31 @@ from blotter.llm.queries import SOURCE_WEIGHTS, tokenized
 from blotter.llm.storage import saved
 from blotter.llm.toxicity import drop_toxic, train_toxicity_model
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _in_small_batches(docs: DataFrame) -> DataFrame:
-    """Send texts to Python 8 MiB at a time instead of 64, unless the session has chosen a size itself.
-
-    A task holds several batches outside the JVM's heap. The setting stays, since a stage runs after it returns.
-    """
-    settings = docs.sparkSession.conf
-    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
-    return docs
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, and texts that are null, shorter than 50 words or mostly repetition."""
-    return drop_low_quality(_in_small_batches(docs))
+    return drop_low_quality(in_small_batches(docs))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learnt from the corpus's labels finds toxic. Without labels, all documents stay."""
     model = train_toxicity_model(tables.documents(spark, sf_dir), tables.labels(spark, sf_dir))
-    return drop_toxic(_in_small_batches(docs), model)
+    return drop_toxic(in_small_batches(docs), model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80% of its five-word shingles. Texts without words all stay."""
-    return drop_near_duplicates(_in_small_batches(docs))
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the sources weights of 1, 2 and 3 in turn. A document comes up to three times, and never if it is empty."""
-    return mix_sources(_in_small_batches(docs), repeating_weights(*SOURCE_WEIGHTS))
+    return mix_sources(in_small_batches(docs), repeating_weights(*SOURCE_WEIGHTS))
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, with digests of the ids and their decoding. A null text has no ids."""
-    return tokenized(_in_small_batches(docs))
+    return tokenized(in_small_batches(docs))
 
 
 STAGES = [
