@@ -27,6 +27,8 @@ _FIRST_LEVEL, _LAST_LEVEL = 6, 20
 _CELL_LOAD = 1 / 200
 # The balancing ends when so many sweeps over the owners have brought no gain.
 _PATIENCE = 25
+# A territory can get hemmed in by its neighbours, so other powers of the distance are tried too.
+_POWERS = (1.0, 1.1, 0.9, 1.3)
 
 
 def share_out(places: DataFrame, owners: DataFrame, links: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def share_out(places: DataFrame, owners: DataFrame, links: DataFrame) -> DataFra
 
     owner_at = {seat.home: number for number, seat in enumerate(seats)}
     homes = {cell: owner_at[place] for cell, place in enumerate(housed) if place is not None}
-    chosen = adjusted(_balanced(distances, loads), distances, loads, _neighbours(placed, links, names), homes)
+    neighbours = _neighbours(placed, links, names)
+    tries = (adjusted(_balanced(distances**power, loads), distances, loads, neighbours, homes) for power in _POWERS)
+    chosen = min(tries, key=lambda owner_of: round(np.ptp(np.bincount(owner_of, loads)) / total * len(seats), 1))
     rows = [(name, seats[number].owner) for name, number in zip(names, chosen, strict=True)]
     owned = small_table(places.sparkSession, rows, "_cell bigint, owner string")
     return lookup_join(placed, owned, ["_cell"]).select(*places.columns, "owner")
