@@ -15,7 +15,8 @@ AGAINST, ABSTAIN, FOR = -1, 0, 1
 # the share of good items. This ties the two classes to their meaning, and carries tables of very few items.
 PRIOR_HABITS = ((0.45, 0.50, 0.05), (0.01, 0.50, 0.49))
 PRIOR_GOOD = 0.8
-PRIOR_ITEMS = 20
+# Those beliefs weigh as much as this many items, or as this share of all items if that is more.
+PRIOR_ITEMS, PRIOR_SHARE = 20, 0.001
 
 _TOLERANCE = 1e-9
 
@@ -56,11 +57,11 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, can_vote_for: np.n
     prior[~can_vote_for, :, 1] += prior[~can_vote_for, :, 2] - _TOLERANCE
     prior[~can_vote_for, :, 2] = _TOLERANCE
     cast = (patterns[:, :, None] == np.array([AGAINST, ABSTAIN, FOR])).astype(float)
-    model = LabelModel(PRIOR_GOOD, prior)
+    model, believed = LabelModel(PRIOR_GOOD, prior), max(PRIOR_ITEMS, PRIOR_SHARE * counts.sum())
     while True:
         good = model.posterior(patterns) * counts
-        tallies = np.einsum("pc,prv->rcv", np.column_stack([counts - good, good]), cast) + PRIOR_ITEMS * prior
-        good_share = (good.sum() + PRIOR_ITEMS * PRIOR_GOOD) / (counts.sum() + PRIOR_ITEMS)
+        tallies = np.einsum("pc,prv->rcv", np.column_stack([counts - good, good]), cast) + believed * prior
+        good_share = (good.sum() + believed * PRIOR_GOOD) / (counts.sum() + believed)
         before, model = model, LabelModel(float(good_share), tallies / tallies.sum(axis=2, keepdims=True))
         if max(np.abs(model.habits - before.habits).max(), abs(model.good_share - before.good_share)) < _TOLERANCE:
             return model

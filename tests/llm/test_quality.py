@@ -59,6 +59,12 @@ def test_accuracies_are_recovered_without_labels():
     assert ((model.posterior(votes) > 0.5) == good).mean() > ((votes.sum(axis=1) >= 0) == good).mean()
 
 
+def test_a_huge_clean_corpus_is_not_split_in_two():
+    patterns = np.array([[0, 1, 1], [0, 1, 0], [0, 0, 1], [-1, 1, 1]])
+    model = fit_label_model(patterns, np.array([900, 60, 39, 1]) * 10**7, np.array([False, True, True]))
+    assert model.posterior(patterns).min() > 0.5
+
+
 def test_junk_goes_and_a_lone_objection_does_not_count(spark):
     doubted = [text.replace(".\n", "\n").rstrip(".") for text in GOOD[:20]]
     signals = with_signals(documents(spark, enumerate([*doubted, *GOOD, *JUNK])))
