@@ -51,7 +51,7 @@ def train_toxicity_model(
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
     verdicts = store(known.groupBy(_doc_id()).agg(F.max("toxic").alias("toxic")))
-    texts = docs.select(_doc_id(), whole_text().alias("text"), _language())
+    texts = docs.select(_doc_id(), _text().alias("text"), _language())
 
     sizes = lookup_join(texts.select("doc_id", F.octet_length("text").alias("size")), verdicts, ["doc_id"])
     chosen = store(_sample(sizes, sample_rows // 2, sample_bytes // 2))
@@ -81,7 +81,7 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int) -> DataFrame:
 
 def toxicity_score(network: Network) -> Column:
     """The probability that the column ``text`` is toxic. A null text scores as the empty one."""
-    return text_measures(lambda texts: {"score": network.scores(Words.of(texts))}, "score double", whole_text()).score
+    return text_measures(lambda texts: {"score": network.scores(Words.of(texts))}, "score double", _text()).score
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -126,5 +126,9 @@ def _doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def _text() -> Column:
+    return F.make_valid_utf8(whole_text())
+
+
 def _language() -> Column:
     return whole_text("lang").alias("lang")

@@ -17,7 +17,7 @@ from blotter.plans.scratch import Stored, checkpoint, store
 
 # Of several entries for one pattern at one instant, the first of these wins.
 ACTIONS = ("block", "allow", "remove")
-VERDICT_COLUMNS = ("blocked", "category", "pattern", "listed_since")
+RESULT_COLUMNS = ("blocked", "category", "pattern", "listed_since")
 
 _URL = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?([^?#\s]*)"
 _LISTING = ["category", "pattern"]
@@ -72,7 +72,7 @@ def with_url_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.struct(*precedence).alias("precedence"), *_LISTING, "action", "valid_from"))
     deciding = matches.groupBy(*_VISIT).agg(first.alias("listing")).select(*_VISIT, "listing.*").drop("precedence")
     judged = lookup_join(visits, deciding, _VISIT, "left").withColumnRenamed("valid_from", "listed_since")
-    return untucked(judged.withColumn("blocked", F.col("action").eqNullSafe("block")), *VERDICT_COLUMNS)
+    return untucked(judged.withColumn("blocked", F.col("action").eqNullSafe("block")), *RESULT_COLUMNS)
 
 
 def normal_address(url: Column) -> Column:

@@ -1,8 +1,12 @@
 """The queries and the pipeline on the sample corpus."""
 
+import hashlib
+import os
 import zlib
+from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from blotter.llm import queries, tables
@@ -38,6 +42,17 @@ def test_the_language_model_beats_word_frequencies_on_held_out_texts(spark, samp
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_token_digests_equal_those_of_the_tokenizers_library(spark, sample_folder, texts):
+    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)))
+
+    def row(number, text):
+        ids = library.encode(text, add_special_tokens=False).ids
+        spelled = (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
+        return number, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in spelled)
+
+    assert_rows(queries.token_round_trip(spark, sample_folder), (row(*item) for item in texts.items()))
+
+
 def test_shards_describe_their_texts(spark, sample_folder, texts):
     rows = queries.document_shards(spark, sample_folder).collect()
     stored = {number: text.encode() for number, text in texts.items()}

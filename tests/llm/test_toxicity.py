@@ -76,6 +76,11 @@ def test_a_score_depends_on_the_text_alone(spark, model):
     assert [row.lang for row in model.thresholds.frame.collect()] == ["en"]
 
 
+def test_bytes_that_are_no_utf8_do_not_hide_a_word(spark, model):
+    docs = spark.range(1).selectExpr("'en' AS lang", "string(unhex('FF' || id || id)) || ' zorx' AS text")
+    assert with_toxicity(docs, model).select("toxic").first().toxic
+
+
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     ranges = {"low": (0.105, 0.305), "high": (0.855, 0.955), "wide": (0.0, 1.0)}
     rows = [(lang, bool(toxic), pair[toxic]) for lang, pair in ranges.items() for toxic in (0, 1, 0, 1)]
