@@ -77,7 +77,7 @@ def test_a_score_depends_on_the_text_alone(spark, model):
 
 
 def test_bytes_that_are_no_utf8_do_not_hide_a_word(spark, model):
-    docs = spark.range(1).selectExpr("'en' AS lang", "string(unhex('FF' || id || id)) || ' zorx' AS text")
+    docs = spark.range(1).selectExpr("string(id) AS lang", "string(unhex('FF' || id || id)) || ' zorx' AS text")
     assert with_toxicity(docs, model).select("toxic").first().toxic
 
 
