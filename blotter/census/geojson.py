@@ -5,22 +5,22 @@ schema would turn the number 7 and the string "7" into the same thing.
 """
 
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.evaluation import with_computed
-from blotter.plans.scratch import checkpoint, scratch_path
-from blotter.plans.settings import overridden
+from blotter.plans.evaluation import computed_under, with_computed
+from blotter.plans.scratch import scratch_path
 from blotter.sources import tables
 from blotter.sources.schemas import BLOCK_PROPERTIES, POLYGON_TYPE
 from blotter.sources.sinks import write_table
 
 _KEYS = ("file_id", "feature_no")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# JSON allows a repeated member name, which Spark accepts only under this setting.
+_REPEATED_NAMES = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def features(documents: DataFrame, with_polygons: bool = False) -> DataFrame:
@@ -34,9 +34,12 @@ def features(documents: DataFrame, with_polygons: bool = False) -> DataFrame:
     parts = [_member("feature", "$.properties").alias("properties"), _geometry_type().alias("geometry_type")]
     if with_polygons:
         parts.append(_polygons().alias("polygons"))
-    with _parsing(documents) as parsed:
+
+    def numbered(parsed: DataFrame) -> DataFrame:
         listed = parsed.select("file_id", F.posexplode("features").alias("index", "feature"))
-        return checkpoint(listed.select("file_id", (F.col("index") + 1).alias("feature_no"), *parts).hint("rebalance"))
+        return listed.select("file_id", (F.col("index") + 1).alias("feature_no"), *parts)
+
+    return _parsed_into(documents, numbered)
 
 
 def block_properties() -> list[Column]:
@@ -82,13 +85,15 @@ def discover_properties(documents: DataFrame) -> DataFrame:
     # VARIANT forgets how a number beyond 64 bits was written. Documents that may hold one keep their text.
     as_text = F.from_json("geojson", "features array<string>")["features"]
     texts = F.coalesce(F.when(F.col("geojson").rlike("[0-9]{19}"), as_text), F.array())
-    with _parsing(documents) as parsed:
-        listed = parsed.select("file_id", F.inline(F.arrays_zip("features", texts)).alias("feature", "text")).select(
+
+    def with_written(parsed: DataFrame) -> DataFrame:
+        return parsed.select("file_id", F.inline(F.arrays_zip("features", texts)).alias("feature", "text")).select(
             "file_id",
             F.from_json("text", "properties map<string, string>")["properties"].alias("written"),
             _member("feature", "$.properties").alias("properties"),
         )
-        spread = checkpoint(listed.hint("rebalance"))
+
+    spread = _parsed_into(documents, with_written)
     return (
         spread.select("file_id", "written", F.explode(_members_of("properties", "$")).alias("property", "value"))
         .withColumn("kind", F.substring_index(F.schema_of_variant("value"), "<", 1))
@@ -112,17 +117,19 @@ def census_property_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return discover_properties(tables.census_documents(spark, folder))
 
 
-@contextmanager
-def _parsing(documents: DataFrame) -> Iterator[DataFrame]:
-    """The documents with ``features``, which is null unless the text is one valid object with such an array.
+def _parsed_into(documents: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse the documents now, and store the ``rows_of`` them evenly spread.
 
-    JSON allows a repeated member name, which Spark accepts only under a session setting. So build and run
-    the query inside the block.
+    That function gets the documents with ``features``, which is null unless the text is one valid object with such
+    an array.
     """
     too_large = F.raise_error(F.format_string("A feature of document %d is too large to be parsed.", "file_id"))
     listed = F.coalesce(_features_as("variant"), F.when(_features_as("string").isNotNull(), too_large))
-    with overridden(documents.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        yield with_computed(documents, features=listed)
+
+    def parse(texts: DataFrame) -> DataFrame:
+        return rows_of(with_computed(texts, features=listed)).hint("rebalance")
+
+    return computed_under(_REPEATED_NAMES, documents, parse)
 
 
 def _features_as(kind: str) -> Column:

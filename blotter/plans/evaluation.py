@@ -1,8 +1,12 @@
-"""Control over how often an expensive expression is evaluated."""
+"""Control over how often, and under which settings, an expression is evaluated."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.plans.scratch import checkpoint
+
 _VALUES = "_computed"
 
 
@@ -15,3 +19,23 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     generated = frame.withColumns(columns).withColumn(_VALUES, F.explode(F.array(F.struct(*columns))))
     return generated.withColumns({name: F.col(f"{_VALUES}.{name}") for name in columns}).drop(_VALUES)
+
+
+def computed_under(settings: Mapping[str, str], frame: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to the rows now, with other SQL settings, and return its checkpointed result.
+
+    It runs in a copy of the session, so queries that run at the same time never see those settings.
+    """
+    spark = frame.sparkSession
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return _moved(checkpoint(step(_moved(frame, copy))), spark)
+
+
+def _moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """A union belongs to the session of its first side, which the optimizer removes when it is empty."""
+    nothing = session.range(0).limit(0).select(*(F.lit(None).alias(name) for name in frame.columns))
+    return nothing.union(frame)

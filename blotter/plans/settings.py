@@ -1,7 +1,5 @@
 """Tuning settings, read from the session. They choose between plans and change no exact result."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -31,14 +29,3 @@ TASK_EDGES = Setting("spark.blotter.taskEdges", 250_000)
 # The most rows in one file of a table that is searched by key.
 FILE_ROWS = Setting("spark.blotter.fileRows", 1_000_000)
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
-
-
-@contextmanager
-def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a Spark SQL setting another value for the actions inside the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import settings
-from blotter.plans.evaluation import with_computed
+from blotter.plans.evaluation import computed_under, with_computed
 from blotter.plans.joins import JOIN_STRATEGIES, lookup_join
 from blotter.plans.literals import small_table
 from blotter.plans.scratch import scratch_path, shared_folder, store
@@ -98,3 +98,16 @@ def test_bad_arguments_are_rejected(facts, lookup):
         lookup_join(facts, lookup, ["key"], strategy="shuffle_replicate_nl")
     with pytest.raises(TypeError, match="same types"):
         lookup_join(facts, lookup.selectExpr("int(key) AS key"), ["key"], strategy="merge")
+
+
+def test_other_settings_hold_for_one_step_and_never_for_the_session(spark, configure):
+    configure(settings.HOT_KEY_ROWS.key, 7)
+
+    def step(numbers):
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+        assert settings.HOT_KEY_ROWS.of(numbers.sparkSession) == 7
+        return numbers.selectExpr("4 div id AS quotient", "current_timezone() AS zone")
+
+    result = computed_under({"spark.sql.ansi.enabled": "false"}, spark.range(3), step)
+    assert result.sparkSession is spark
+    assert_rows(result, [(quotient, "America/Anchorage") for quotient in (None, 4, 2)])
