@@ -41,7 +41,8 @@ def with_nearest_sites(
         return nearest_by_grid(points, [Site(*row) for row in dict.fromkeys(first)], k, slack_miles, strategy)
 
     lat, lon = wrapped("lat", "lon")
-    found = nearest_by_search(points.select(lat.alias("lat"), lon.alias("lon")).distinct(), sites, k)
+    places = points.select(lat.alias("lat"), lon.alias("lon")).distinct()
+    found = nearest_by_search(places, sites, k, slack_miles=slack_miles)
     keyed = points.withColumns({"_lat": lat, "_lon": lon})
     lookup = found.withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
     return lookup_join(keyed, lookup, ["_lat", "_lon"], strategy=strategy).drop("_lat", "_lon")

@@ -26,7 +26,9 @@ _START_TILES = 8
 _SHORTEST_REACH_MILES = 1e-4
 
 
-def nearest_by_search(points: DataFrame, sites: DataFrame, k: int = 1, keys: Sequence[str] = ()) -> DataFrame:
+def nearest_by_search(
+    points: DataFrame, sites: DataFrame, k: int = 1, keys: Sequence[str] = (), slack_miles: float = 0.0
+) -> DataFrame:
     """Add ``nearest`` as `blotter.operators.nearest.with_nearest_sites` describes it.
 
     The rows of ``points`` must be distinct, with ``lat`` and ``lon`` in range. ``sites`` has ``label``,
@@ -43,7 +45,9 @@ def nearest_by_search(points: DataFrame, sites: DataFrame, k: int = 1, keys: Seq
     reach = _typical_spacing(stored.rows, occupied) * math.sqrt(k)
     nearby = _closest(_sites_around(points, stored.frame, keys, reach), points.columns, k)
     distances = F.col("nearest.distance_miles")
-    settled = F.coalesce((F.get(distances, 0) >= 0) & (F.get(distances, k - 1) <= reach), F.lit(False))
+    # A site that the grid join did not offer lies beyond the reach, so it cannot win by more than the slack.
+    near_enough = F.get(distances, k - 1) <= reach + slack_miles
+    settled = F.coalesce((F.get(distances, 0) >= 0) & near_enough, F.lit(False))
     tried = store(nearby, unsettled=F.count_if(~settled))
     if not (tried.totals["unsettled"] and stored.rows):
         return tried.frame.where(settled)

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import site_search
 from blotter.operators.cells import CellGrid
 from blotter.operators.containment import covering_pairs
 from blotter.operators.nearest import with_nearest_site, with_nearest_sites
@@ -76,6 +77,22 @@ def test_slack_bounds_the_detour(spark):
     assert len(detours) == len(points) and 0 < max(detours) <= 0.1
 
 
+def test_slack_spares_points_the_walk_among_many_sites(spark, monkeypatch):
+    chance, walking, walk_down = random.Random(3), [], site_search._walk_down
+    points = [(chance.gauss(34, 0.02), chance.gauss(-137, 0.02)) for _ in range(300)]
+    sites = [(f"S{index}", *place) for index, place in enumerate(points[:40])]
+    monkeypatch.setattr(site_search, "_walk_down", lambda *given: walking.append(given[0].count()) or walk_down(*given))
+    for slack in (0.0, 0.3):
+        found = nearest_by_search(
+            small_table(spark, points, POINTS),
+            small_table(spark, sites, SITES).withColumnRenamed("name", "label"),
+            slack_miles=slack,
+        )
+        detours = [row.nearest[0].distance_miles - ranked_labels(row[:2], sites)[0][1] for row in found.collect()]
+        assert len(detours) == len(points) and max(detours) <= slack + 1e-9
+    assert sum(walking[1:]) < walking[0]
+
+
 def test_a_few_sites_cost_no_shuffle(spark, capsys):
     points = spark.range(10).selectExpr("double(id) AS lat", "double(id) AS lon")
     plan = plan_of(with_nearest_site(points, small_table(spark, [("A", 1.0, 1.0)], SITES), "name"), capsys)
