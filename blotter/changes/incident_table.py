@@ -41,11 +41,23 @@ class IncidentTable:
         """Let the last change of each report replace all its stored rows, unless a later one already did."""
         self._changed.append(self._conformed(last_changes(changes), *CHANGE_ORDER, "op"), self._changed.next_number())
 
+    def compact(self) -> None:
+        """Store the starting rows again without those replaced so far, which reads then need not look for.
+
+        This costs one rewrite of the table and changes no row. The new version is numbered after the next merge.
+        """
+        if (merges := self._changed.next_number()) > (version := self._originals.newest()):
+            self._originals.write(self._untouched(version, merges), merges)
+
     def rows(self) -> DataFrame:
         """The current incidents, with the ``update_id`` and ``changed_at`` of the change behind each, if any."""
-        originals, changed = self._originals.read(self._originals.newest()), self._changed.read()
-        untouched = lookup_join(originals, changed.select("dr_no"), ["dr_no"], "left_anti")
-        return untouched.unionByName(changed.where(~is_delete()).drop("op"), allowMissingColumns=True)
+        version, merges = self._originals.newest(), self._changed.next_number()
+        changed = self._changed.read(before=merges).where(~is_delete()).drop("op")
+        return self._untouched(version, merges).unionByName(changed, allowMissingColumns=True)
+
+    def _untouched(self, version: int, merges: int) -> DataFrame:
+        replaced = self._changed.keys_since(version, before=merges)
+        return lookup_join(self._originals.read(version), replaced, ["dr_no"], "left_anti")
 
     def _conformed(self, rows: DataFrame, *others: str) -> DataFrame:
         empty = small_table(self._spark, [], INCIDENT_SCHEMA)

@@ -61,8 +61,11 @@ class KeyedLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The merged rows of all deliveries, or of those numbered below ``before``."""
-        runs = self._manifests.read_newest(before).select("run").distinct().collect()
-        return self._merge(self._runs.read(*(row.run for row in runs)))
+        return self._merge(self._runs.read(*self._live_runs(before)))
+
+    def keys_since(self, first: int, before: int) -> DataFrame:
+        """The distinct keys of the deliveries from ``first`` to below ``before``, and of any that those took in."""
+        return self._runs.read(*(run for run in self._live_runs(before) if run >= first)).select(self._key).distinct()
 
     def matching(self, wanted: DataFrame, before: int) -> DataFrame:
         """The merged rows that have a key of ``wanted``, from the deliveries numbered below ``before``."""
@@ -76,6 +79,9 @@ class KeyedLog:
         stored = read_paths(self._spark, self._runs.schema, [f"{self._runs.folder(n)}/{file}" for n, file in needed])
         return self._merge(lookup_join(stored, keys, [self._key], "left_semi"))
 
+    def _live_runs(self, before: int | None) -> list[int]:
+        return [row.run for row in self._manifests.read_newest(before).select("run").distinct().collect()]
+
     def _crowded_runs(self, manifest: DataFrame) -> list[int]:
         tiers = defaultdict(list)
         for run, rows in manifest.groupBy("run").sum("rows").collect():

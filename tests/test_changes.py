@@ -53,6 +53,23 @@ def test_a_merge_writes_only_the_changed_reports_and_survives_a_stop(spark, tmp_
         table.create(rows.incidents(spark, []))
 
 
+def test_compacting_drops_replaced_rows_and_changes_no_result(spark, tmp_path):
+    table = IncidentTable(spark, str(tmp_path))
+    start = [("101", "a"), ("201", "b"), ("301", "c"), (None, "d"), (None, "d")]
+    table.create(rows.incidents(spark, [{"dr_no": number, "address": address} for number, address in start]))
+    table.compact()
+    table.merge(rows.changes(spark, [change(1, "201", "update", 5, address="new"), change(2, "301", "delete", 5)]))
+    table.compact()
+    Path(tmp_path, "originals", "v1", "_SUCCESS").unlink()
+    table.compact()
+    table.compact()
+    assert_rows(spark.read.parquet(f"{tmp_path}/originals/v1").select("dr_no"), [("101",), (None,), (None,)])
+    assert_rows(table.rows().select("dr_no", "address"), [("101", "a"), ("201", "new"), *start[3:]])
+
+    table.merge(rows.changes(spark, [change(3, "301", "update", 4, address="too old"), change(4, "101", "delete", 6)]))
+    assert_rows(table.rows().select("dr_no", "address"), [("201", "new"), *start[3:]])
+
+
 def test_refreshing_in_portions_and_after_stops_equals_a_recount(spark, odd_folder, tmp_path):
     counts = MonthlyCounts(spark, str(tmp_path))
     counts.create(tables.incidents(spark, odd_folder))
