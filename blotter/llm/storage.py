@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans.scratch import scratch_path
+from blotter.plans.scratch import scratch_path, shared_folder
+
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 
 
 def saved(frame: DataFrame, label: str) -> DataFrame:
@@ -33,6 +35,18 @@ def is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
+def prefer_plain_reads(spark: SparkSession) -> None:
+    """Turn Parquet's vectored reads off if the shared folder is mounted, unless the session has chosen itself.
+
+    They hide the latency of an object store. On a mounted folder they go through a pool of threads, each of which
+    keeps a buffer outside the heap as large as the largest column chunk that it has read. A job with many scans of
+    texts so gathers hundreds of megabytes. The setting stays, since the rows are computed later.
+    """
+    chosen = spark.conf.get(VECTORED_READS, None) or spark._jsc.hadoopConfiguration().get(VECTORED_READS)
+    if chosen is None and is_mounted(full_uri(spark, shared_folder(spark))):
+        spark.conf.set(VECTORED_READS, "false")
+
+
 def require_unused(uri: str) -> None:
     """Refuse a folder that already holds something."""
     system, path = fs.FileSystem.from_uri(uri)

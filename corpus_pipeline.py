@@ -16,34 +16,40 @@ from blotter.llm.minhash import drop_near_duplicates
 from blotter.llm.mixing import mix_sources, repeating_weights
 from blotter.llm.quality import drop_low_quality
 from blotter.llm.queries import SOURCE_WEIGHTS, tokenized
-from blotter.llm.storage import saved
+from blotter.llm.storage import prefer_plain_reads, saved
 from blotter.llm.toxicity import drop_toxic, train_toxicity_model
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk, and texts that are null, shorter than 50 words or mostly repetition."""
-    return drop_low_quality(in_small_batches(docs))
+    return drop_low_quality(_in_little_memory(docs))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learnt from the corpus's labels finds toxic. Without labels, all documents stay."""
-    model = train_toxicity_model(tables.documents(spark, sf_dir), tables.labels(spark, sf_dir))
-    return drop_toxic(in_small_batches(docs), model)
+    docs = _in_little_memory(docs)
+    return drop_toxic(docs, train_toxicity_model(tables.documents(spark, sf_dir), tables.labels(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80% of its five-word shingles. Texts without words all stay."""
-    return drop_near_duplicates(in_small_batches(docs))
+    return drop_near_duplicates(_in_little_memory(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the sources weights of 1, 2 and 3 in turn. A document comes up to three times, and never if it is empty."""
-    return mix_sources(in_small_batches(docs), repeating_weights(*SOURCE_WEIGHTS))
+    return mix_sources(_in_little_memory(docs), repeating_weights(*SOURCE_WEIGHTS))
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, with digests of the ids and their decoding. A null text has no ids."""
-    return tokenized(in_small_batches(docs))
+    return tokenized(_in_little_memory(docs))
+
+
+def _in_little_memory(docs: DataFrame) -> DataFrame:
+    """Keep down what an executor holds outside its heap while it reads texts and sends them to Python."""
+    prefer_plain_reads(docs.sparkSession)
+    return in_small_batches(docs)
 
 
 STAGES = [
