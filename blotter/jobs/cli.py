@@ -71,6 +71,7 @@ _OPTIONS = {
     "--join-hint": dict(type=_join_hint, choices=JOIN_STRATEGIES, default="auto", help="all give the same rows"),
     "--explain": dict(action="store_true", help="print the physical plan"),
     "--strict": dict(action="store_true", help="count inhabited blocks only and leave out unknown incomes"),
+    "--compact": dict(action="store_true", help="then rewrite the table without replaced rows, for faster reads"),
     "--rule": dict(metavar="MODULE:FUNCTION", help="your own function from clock value to period label"),
     "--sql": dict(nargs="?", const="", metavar="FILE", help="answer in SQL over the view crime, from FILE if given"),
     "--years": dict(nargs=2, type=int, default=(), metavar=("FIRST", "LAST"), help="span of years (default: all)"),
@@ -151,6 +152,8 @@ def _merge_changes(spark: SparkSession, args: Arguments) -> None:
     if not table.exists():
         table.create(_incidents(spark, args))
     table.merge(spark.read.schema(CHANGE_SCHEMA).parquet(args.changes))
+    if args.compact:
+        table.compact()
     print(f"{table.rows().count()} rows in {args.store}")
 
 
@@ -220,7 +223,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "compare-formats": (_compare_formats, ["--incident-csv", "--incident-parquet", *_OUTPUT]),
     "compare-joins": (_compare_joins, ["report", *_INCIDENTS, *_CENSUS, "--station-csv", *_OUTPUT]),
     "typed-table": (_typed_table, [*_INCIDENTS, *_OUTPUT]),
-    "merge-changes": (_merge_changes, [*_INCIDENTS, "--changes", "--store"]),
+    "merge-changes": (_merge_changes, [*_INCIDENTS, "--changes", "--store", "--compact"]),
     "refresh-months": (_refresh_months, [*_INCIDENTS, "--changes", "--store"]),
     "census-properties": (_census_properties, ["--census-geojson", *_OUTPUT]),
     "merge-recounts": (_merge_recounts, ["--tables", *_OUTPUT]),

@@ -236,6 +236,7 @@ def test_the_suite_stops_at_the_first_failure(spark, files, tmp_path):
         ("typed-table INCIDENTS OUT", ["typed: Wrote", "quarantine: Wrote"]),
         ("suite INCIDENTS CENSUS STATIONS OUT", ["nearest_station_summary"]),
         ("merge-changes INCIDENTS FEED STORE", ["rows in"]),
+        ("merge-changes INCIDENTS FEED STORE --compact", ["rows in"]),
         ("refresh-months INCIDENTS FEED STORE", ["total_after"]),
         ("merge-recounts TABLES OUT", ["population_after", "Wrote"]),
         ("zip-outlines TABLES OUT", ["Wrote"]),
