@@ -8,6 +8,7 @@ and each shard is read once. Both ways give the same counts.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from blotter.llm.columns import slices, whole_text
 from blotter.llm.ngrams.hash_arrays import HashArrays
 from blotter.llm.ngrams.parcels import pack, unpack
 from blotter.llm.storage import is_mounted
-from blotter.llm.words import Texts, list_array, offsets_of, ranges, run_starts
+from blotter.llm.words import Texts, hash_rows, list_array, offsets_of, ranges, run_starts
 from blotter.plans.scratch import checkpoint
 from blotter.plans.settings import Setting
 
@@ -28,7 +29,7 @@ MAPPED_BYTES = Setting("spark.blotter.llm.mappedBytes", 8 << 30)
 # The marks around a text, among word hashes. Among word numbers START stays, and 0 is any unseen word.
 START, END = 1, 2
 
-_BLOCK_COLUMNS = "doc_ids array<bigint>, counts array<bigint>, tokens array<bigint>"
+_BLOCK_COLUMNS = "doc_ids array<bigint>, counts array<bigint>, widths array<bigint>, entries binary, codes binary"
 _PARCEL_COLUMNS = "block bigint, table_no bigint, shard bigint, parcel binary"
 
 
@@ -120,7 +121,7 @@ class Blocks:
 
             def answer(number: int, shard: int, parcel: bytes) -> bytes:
                 found = tables[number].search(shard, opened(tables[number], shard), _hashes_in(parcel))
-                return pack(list(found.T), np.array([0]))[0]
+                return _one_parcel(list(found.T))
 
             for batch in batches:
                 parcels = map(answer, *(batch[name].to_pylist() for name in ("table_no", "shard", "parcel")))
@@ -133,11 +134,10 @@ class Blocks:
                 for number, hashes in enumerate(ask(block, *counts)):
                     parcels = (reply["parcel"] for reply in replies if reply["table_no"] == number)
                     inverse = np.unique(hashes, return_inverse=True)[1]
-                    found.append(np.column_stack(unpack(parcels, tables[number].width)).take(inverse, axis=0))
+                    found.append(np.column_stack(_columns_in(parcels, tables[number].width)).take(inverse, axis=0))
                 yield block, [*counts, *found]
 
-        numbered = self.rows(_as_row, f"{_BLOCK_COLUMNS}, found array<array<bigint>>")
-        stored = checkpoint(numbered.withColumn("block", F.monotonically_increasing_id()))
+        stored = checkpoint(self.rows(_as_row, _BLOCK_COLUMNS).withColumn("block", F.monotonically_increasing_id()))
         asked = stored.mapInArrow(questions, _PARCEL_COLUMNS)
         at_shards = asked.repartition("table_no", "shard").sortWithinPartitions("table_no", "shard")
         replies = F.sort_array(F.collect_list(F.struct("table_no", "shard", "parcel"))).alias("replies")
@@ -174,17 +174,32 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
 
 
 def _as_row(block: Block, *found: np.ndarray) -> Iterator[pa.RecordBatch]:
-    flat = np.concatenate([np.empty(0, np.int64), *(counts.ravel().astype(np.int64) for counts in found)])
-    lists = {
-        "doc_ids": block.doc_ids,
-        "counts": block.counts,
-        "tokens": block.tokens.view(np.int64),
-        "found": list_array(flat, [counts.size for counts in found]),
+    """Each distinct token with its counts is one of the ``entries``, and the frequent ones get the short ``codes``."""
+    columns = [block.tokens, *(column for counts in found for column in counts.T)]
+    distinct = np.unique_all(hash_rows(*columns))
+    by_use = np.argsort(-distinct.counts, kind="stable")
+    row = {
+        "doc_ids": list_array(block.doc_ids, [len(block.counts)]),
+        "counts": [block.counts],
+        "widths": pa.array([[counts.shape[1] for counts in found]], pa.list_(pa.int64())),
+        "entries": [_one_parcel([column[distinct.indices[by_use]] for column in columns])],
+        "codes": [_one_parcel([np.argsort(by_use)[distinct.inverse_indices]])],
     }
-    yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})
+    yield pa.record_batch(row)
 
 
 def _from_row(row: pa.StructScalar) -> tuple[Block, list[np.ndarray]]:
-    tokens = row["tokens"].values.to_numpy().view(np.uint64)
-    found = [counts.values.to_numpy().reshape(len(tokens), -1) for counts in row["found"].values]
-    return Block(row["doc_ids"].values, row["counts"].values.to_numpy(), tokens), found
+    borders = offsets_of(row["widths"].as_py())
+    tokens, *columns = _columns_in([row["entries"].as_py()], 1 + borders[-1])
+    (codes,) = _columns_in([row["codes"].as_py()], 1)
+    found = [np.column_stack(columns[first:end]).take(codes, axis=0) for first, end in pairwise(borders)]
+    return Block(row["doc_ids"].values, row["counts"].values.to_numpy(), tokens.astype(np.uint64)[codes]), found
+
+
+def _one_parcel(columns: Sequence[np.ndarray]) -> bytes:
+    """Columns in no order. A column of zeros leads them, since a parcel stores its first column as differences."""
+    return pack([np.zeros(len(columns[0]), np.uint8), *columns], np.array([0]))[0]
+
+
+def _columns_in(parcels: Iterable[bytes], n_columns: int) -> list[np.ndarray]:
+    return unpack(parcels, 1 + n_columns)[1:]
