@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from blotter.plans.scratch import scratch_path, shared_folder
 
@@ -21,7 +21,7 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(frame.sparkSession, label)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return table_reader(frame.sparkSession).schema(frame.schema).parquet(path)
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -35,15 +35,19 @@ def is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
-def prefer_plain_reads(spark: SparkSession) -> None:
-    """Turn Parquet's vectored reads off if the shared folder is mounted, unless the session has chosen itself.
+def table_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader without Parquet's vectored reads if the shared folder is mounted, unless the session has chosen itself.
 
     They hide the latency of an object store. On a mounted folder they go through a pool of threads, each of which
     keeps a buffer outside the heap as large as the largest column chunk that it has read. A job with many scans of
-    texts so gathers hundreds of megabytes. The setting stays, since the rows are computed later.
+    texts so gathers hundreds of megabytes.
     """
-    chosen = spark.conf.get(VECTORED_READS, None) or spark._jsc.hadoopConfiguration().get(VECTORED_READS)
-    if chosen is None and is_mounted(full_uri(spark, shared_folder(spark))):
+    return spark.read.option(VECTORED_READS, "false") if _wants_plain_reads(spark) else spark.read
+
+
+def prefer_plain_reads(spark: SparkSession) -> None:
+    """Make the choice of `table_reader` for the whole session, for tables that the caller has opened already."""
+    if _wants_plain_reads(spark):
         spark.conf.set(VECTORED_READS, "false")
 
 
@@ -79,3 +83,8 @@ def mapped_file(uri: str) -> pa.Buffer:
             return pa.py_buffer(stream.read())
     with pa.memory_map(fs.FileSystem.from_uri(uri)[1]) as mapped:
         return mapped.read_buffer()
+
+
+def _wants_plain_reads(spark: SparkSession) -> bool:
+    chosen = spark.conf.get(VECTORED_READS, None) or spark._jsc.hadoopConfiguration().get(VECTORED_READS)
+    return chosen is None and is_mounted(full_uri(spark, shared_folder(spark)))

@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.llm.storage import table_reader
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return table_reader(spark).parquet(f"{folder}/documents.parquet")
 
 
 def labels(spark: SparkSession, folder: str) -> DataFrame:
     """Judgements of some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
-    return spark.read.parquet(f"{folder}/labels.parquet")
+    return table_reader(spark).parquet(f"{folder}/labels.parquet")
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw web pages: ``page_id``, ``url`` and ``html``."""
-    return spark.read.parquet(f"{folder}/pages.parquet")
+    return table_reader(spark).parquet(f"{folder}/pages.parquet")

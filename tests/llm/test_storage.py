@@ -16,3 +16,11 @@ def test_vectored_reads_go_only_on_a_mounted_folder(spark, configure, monkeypatc
     monkeypatch.setattr(storage, "full_uri", lambda *_: folder)
     storage.prefer_plain_reads(spark)
     assert spark.conf.get(storage.VECTORED_READS, None) == expected
+
+
+def test_a_saved_table_is_read_plainly_without_changing_the_session(spark, configure):
+    configure(storage.VECTORED_READS, "true")
+    spark.conf.unset(storage.VECTORED_READS)
+    table = storage.saved(spark.range(3), "numbers")
+    assert table._jdf.queryExecution().analyzed().relation().options().apply(storage.VECTORED_READS) == "false"
+    assert table.count() == 3 and spark.conf.get(storage.VECTORED_READS, None) is None
