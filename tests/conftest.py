@@ -14,9 +14,9 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that rejects implicit cross joins, in a time zone with daylight saving."""
+    """A local session that retries a failed task and rejects implicit cross joins, in a time zone with daylight saving."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
