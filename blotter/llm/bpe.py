@@ -1,18 +1,14 @@
-"""Texts to token ids and back, for byte-level BPE tokenizers in the file format of the ``tokenizers`` library.
+"""Texts to token ids and back, under the `Vocabulary` of a byte-level BPE tokenizer.
 
-That library normalises the text and cuts it into words, so that its own Unicode tables apply. The merges are the
-work of `BacktrackingEncoder`, and decoding copies each token's bytes out of one buffer by a table of offsets.
+The ``tokenizers`` library normalises the text and cuts it into words, so that its Unicode tables apply. The merges
+are the work of `BacktrackingEncoder`, and decoding copies each token's bytes out of one buffer by a table of offsets.
 Both run where the rows are read; a task holds the vocabulary and a bounded memory of words that it has seen.
 """
 
-import json
-import os
 import re
 from array import array
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +19,9 @@ from tokenizers import Tokenizer
 
 from blotter.llm.backtracking import BacktrackingEncoder, Memo
 from blotter.llm.columns import slices, whole_text
+from blotter.llm.vocabulary import AT_WORD_END, Vocabulary
 from blotter.llm.words import list_array, offsets_of
 
-# The bytes that byte-level vocabularies write as themselves. The others become U+0100, U+0101 and so on.
-_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): byte for n, byte in enumerate(_UNPRINTABLE)}
-# The last symbol of a word is a symbol of its own in vocabularies that mark word ends.
-_AT_WORD_END = {symbol: chr(ord(symbol) + 0x400) for symbol in _BYTE_OF}
-
-# The one split pattern that is supported beside the byte-level pre-tokenizer's own. Under neither can a word reach
-# from a visible character into the white space after it, so the stretches between such places encode separately.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The last byte but one of each white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -43,56 +30,6 @@ _REMEMBERED_WORDS = 500_000
 _FEW = 256
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer file, prepared for the encoder.
-
-    ``ids`` has the id of each token as the encoder numbers them, and ``spellings`` the decoded bytes of each id:
-    Arrow keeps those as one buffer and a table of offsets. ``splitter`` is the file without its vocabulary.
-    """
-
-    symbols: Sequence[str]
-    merges: Sequence[tuple[int, int]]
-    ids: Sequence[int]
-    marks_word_ends: bool
-    special_ids: Mapping[str, int]
-    splitter: str
-    spellings: pa.BinaryArray
-    separator: bytes
-
-
-def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
-    """Read a tokenizer file from ``folder``, by default ``$TOKENIZER_DIR``. The executors need not have the file."""
-    spec = json.loads(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
-    _require_supported(spec)
-    id_of, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
-    symbols = {symbol: symbol for symbol in _BYTE_OF}
-    if suffix:
-        symbols |= {symbol + suffix: final for symbol, final in _AT_WORD_END.items()}
-    number_of, merges = {token: number for number, token in enumerate(symbols)}, []
-    for merge in spec["model"]["merges"]:
-        left, right = merge.split(" ") if isinstance(merge, str) else merge
-        if left + right in number_of or left not in number_of or right not in number_of:
-            raise ValueError(f"The merge of {left!r} and {right!r} does not make a new token from earlier ones.")
-        merges.append((number_of[left], number_of[right]))
-        number_of[left + right] = len(number_of)
-
-    special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    as_bytes = spec["decoder"] is not None
-    spelling_of = {id_: bytes(map(_BYTE_OF.get, token)) if as_bytes else token.encode() for token, id_ in id_of.items()}
-    spelling_of |= {id_: token.encode() for token, id_ in special_ids.items()}
-    return Vocabulary(
-        symbols=list(symbols.values()),
-        merges=merges,
-        ids=[id_of[token] for token in number_of],
-        marks_word_ends=bool(suffix),
-        special_ids=special_ids,
-        splitter=json.dumps({**spec, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}),
-        spellings=pa.array(map(spelling_of.get, range(max(spelling_of) + 1)), pa.binary()).fill_null(b""),
-        separator=b"" if as_bytes else b" ",
-    )
-
-
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a whole text; none for null. A special token in the text gets its id, and none is added."""
 
@@ -145,7 +82,7 @@ def text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], Iterator[pa.Lis
     around_specials = re.compile(f"({any_special})").split
 
     def word_ids(word: str) -> bytes:
-        symbols = word[:-1] + _AT_WORD_END[word[-1]] if vocabulary.marks_word_ends else word
+        symbols = word[:-1] + AT_WORD_END[word[-1]] if vocabulary.marks_word_ends else word
         return b"".join([packed[token] for token in encoder.encode(symbols)])
 
     def plain_ids(text: str) -> bytes:
@@ -211,33 +148,3 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return stretches, np.diff(np.searchsorted(cuts, borders))
-
-
-def _require_supported(spec: dict) -> None:
-    def steps(part: dict | None, key: str) -> list[dict]:
-        return part.get(key, [part]) if part else []
-
-    def is_local(step: dict) -> bool:
-        collapses_spaces = step == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-        return collapses_spaces or step["type"] in ("NFC", "NFD", "Lowercase")
-
-    model = spec["model"]
-    *splits, last = steps(spec["pre_tokenizer"], "pretokenizers") or [{"type": None}]
-    word_split = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    options = ("single_word", "lstrip", "rstrip", *["normalized"] * bool(spec["normalizer"]))
-    demands = {
-        "a plain BPE model": model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
-        "a normalizer of NFC, NFD, lower case and collapsed white space": all(
-            map(is_local, steps(spec["normalizer"], "normalizers"))
-        ),
-        "a byte-level pre-tokenizer with a known split pattern and no added space": last["type"] == "ByteLevel"
-        and not last["add_prefix_space"]
-        and splits == ([] if last.get("use_regex", True) else [word_split]),
-        "added tokens without white space that are matched literally": not any(
-            re.search(r"\s", token["content"]) or any(map(token.get, options)) for token in spec["added_tokens"]
-        ),
-        "a byte-level decoder or none": spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel",
-    }
-    if lacking := [demand for demand, met in demands.items() if not met]:
-        raise ValueError(f"The tokenizer must have {'; '.join(lacking)}.")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import tables
-from blotter.llm.bpe import load_vocabulary, round_trip
+from blotter.llm.bpe import round_trip
 from blotter.llm.columns import whole_text
 from blotter.llm.minhash import near_duplicates
 from blotter.llm.mixing import PLAN_COLUMNS, mix_plan, repeating_weights, word_count
@@ -14,6 +14,7 @@ from blotter.llm.sharding import even_tree, shard_of, with_shards
 from blotter.llm.sketches import Similarity
 from blotter.llm.text_signals import with_signals
 from blotter.llm.toxicity import DEFAULT_THRESHOLD, train_toxicity_model, with_toxicity
+from blotter.llm.vocabulary import load_vocabulary
 from blotter.llm.warc import page_chunks, read_archives, record_index, write_archives
 from blotter.plans.scratch import checkpoint, scratch_path
 

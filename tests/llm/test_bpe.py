@@ -1,5 +1,6 @@
-"""The encoder against plain merging and against the tokenizers library."""
+"""The encoder against plain merging and against the tokenizers and tiktoken libraries."""
 
+import base64
 import json
 import os
 from itertools import pairwise
@@ -8,17 +9,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from blotter.llm import tables
 from blotter.llm.backtracking import BacktrackingEncoder
-from blotter.llm.bpe import decoded, load_vocabulary, round_trip, text_encoder, with_token_ids
+from blotter.llm.bpe import decoded, round_trip, text_encoder, with_token_ids
+from blotter.llm.vocabulary import load_vocabulary
 from blotter.plans.literals import small_table
 from tests.comparing import assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, with_clashes
 
+# How byte-level tokenizers cut a text into words.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TRICKY = [
     "it's I'M we'll  'tis ''s   x \n\n y \t\n",
     "<|endoftext|>a <|startoftext|> b<|endoftext|><|endoftext|> <|ENDOFTEXT|>",
@@ -86,6 +92,26 @@ def test_stray_ids_decode_as_in_the_library(spark, tokenizer):
     assert [row[0] for row in rows.select(decoded(F.col("ids"), vocabulary)).collect()] == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_as_in_tiktoken_and_decode_to_the_text(spark, sample_folder, name):
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    every_token = "".join(token.decode(errors="ignore") for token in ranks)
+    odd = documents(spark, enumerate([*ODD_TEXTS, *TRICKY, every_token]))
+    docs = odd.select("text").union(tables.documents(spark, sample_folder).select("text")).coalesce(2)
+    for text, coded in docs.select("text", round_trip(F.col("text"), load_vocabulary(name))).collect():
+        assert tuple(coded) == (library.encode_ordinary(text or ""), text or "")
+
+
+def test_ranks_that_no_merges_explain_are_refused(tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "gap.tiktoken").write_bytes(b"".join(lines))
+    with pytest.raises(ValueError, match="no merge of two tokens"):
+        load_vocabulary("gap.tiktoken", str(tmp_path))
+
+
 def test_an_empty_table(spark, tokenizer):
     assert with_token_ids(documents(spark, []), tokenizer[0]).collect() == []
 
