@@ -3,7 +3,7 @@
 A list is a log of dated entries. Each names a ``category``, a ``pattern``, an ``action`` (``block``, ``allow`` or
 ``remove``) and the time ``effective_at`` from which that holds. A pattern is a domain with an optional path:
 ``example.com/a`` covers that host and all below it, and the path ``/a`` and all below that. Letter case, scheme,
-user, port, query and fragment never matter.
+user, port, query and fragment never matter, nor do needless escapes and dot segments: ``/b/../%61`` is ``/a``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ ACTIONS = ("block", "allow", "remove")
 RESULT_COLUMNS = ("blocked", "category", "pattern", "listed_since")
 
 _URL = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?([^?#\s]*)"
+# A percent sign that does not begin the escape of a letter, a digit or one of "-._~" (RFC 3986, section 2.3).
+_OTHER_PERCENT = "%(?!2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 _LISTING = ["category", "pattern"]
 _VISIT = ["address", "at"]
 _END_OF_TIME = (1 << 63) - 1
@@ -76,13 +78,33 @@ def with_url_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def normal_address(url: Column) -> Column:
-    """``host/path`` in lower case, without stray dots, a ``*.``, or empty path segments; empty if there is no host."""
-    lowered = F.lower(F.coalesce(url, F.lit("")))
+    """``host/path`` in lower case and in its plainest spelling; empty if there is no host.
+
+    Needless escapes are decoded, ``.`` and ``..`` are resolved, and stray dots, a ``*.`` and empty segments go.
+    """
+    lowered = _unescaped(F.lower(F.coalesce(url, F.lit(""))))
     host = F.btrim(F.regexp_extract(lowered, _URL, 1), F.lit("*."))
-    path = F.regexp_replace(F.regexp_extract(lowered, _URL, 2), "/+", "/")
+    path = _resolved(F.regexp_replace(F.regexp_extract(lowered, _URL, 2), "/+", "/"))
     return F.when(host == "", "").otherwise(F.btrim(F.concat(host, path), F.lit("/")))
 
 
+def _unescaped(lowered: Column) -> Column:
+    """What must outlast decoding is escaped once more first, so a stray percent sign cannot fail it."""
+    protected = F.replace(F.regexp_replace(lowered, _OTHER_PERCENT, "%25"), F.lit("+"), F.lit("%2b"))
+    return F.when(lowered.contains("%"), F.lower(F.url_decode(protected))).otherwise(lowered)
+
+
+def _resolved(path: Column) -> Column:
+    """The path without dot segments. It cannot climb above the host."""
+
+    def step(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        below = F.concat(so_far, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), so_far).otherwise(below)
+
+    return F.when(path.contains("/."), F.aggregate(F.split(path, "/"), F.lit(""), step)).otherwise(path)
+
+
 def _candidates(visits: DataFrame, periods: Stored) -> DataFrame:
     """Each visit with every listing that has ever covered its address."""
     cuts = visits.withColumn("labels", F.explode(F.sequence(F.lit(1), _n_labels("address"))))

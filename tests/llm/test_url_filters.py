@@ -1,6 +1,7 @@
 """Dated lists and the captures that they block. All hosts and listings are made up for the tests."""
 
 import random
+import string
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -99,3 +100,20 @@ def test_verdicts_equal_a_replay_of_the_log(spark, either_plans):
 def test_empty_tables(spark):
     assert verdicts(spark, [("http://a.example", 1)], []) == [(False, None)]
     assert verdicts(spark, [], [("spam", "a.example", "block", 1)]) == []
+
+
+def test_escapes_and_dot_segments_do_not_hide_a_listed_path(spark):
+    blocked = ["ex%61mple%2Ecom/%41", "example.com/b/../a/c", "example.com/../.././a", "example.com/é/%2e%2E/a/100%"]
+    passed = ["example.com/a/../b", "example.com/a%2Fb", "example.com/%2561", "example.com/.a", "example.com/a/.."]
+    rows = [(f"https://{url}", None) for url in blocked + passed]
+    captures = small_table(spark, rows, "url string, fetched_at string")
+    columns = "category string, pattern string, action string, effective_at string"
+    judged = with_url_verdicts(captures, small_table(spark, [("spam", "example.com/a", "block", None)], columns))
+    assert_rows(judged.select("url", "blocked"), [(f"https://{url}", url in blocked) for url in blocked + passed])
+
+
+def test_only_needless_escapes_are_decoded(spark):
+    plain = (string.ascii_letters + string.digits + "-._~").encode()
+    urls = small_table(spark, [(f"example.com/+x%{byte:02X}x",) for byte in range(256)], "url string")
+    spelled = (chr(byte).lower() if byte in plain else f"%{byte:02x}" for byte in range(256))
+    assert_rows(urls.select(normal_address(urls.url)), [(f"example.com/+x{each}x",) for each in spelled])
