stream_nearest_station_summary: shuffle less to find known incidents

Symptom: Each batch was shuffled six times, four of them only to find its few incidents that were already stored.
Evidence: On 2.5 million rows, choosing the files to open shuffled all report numbers three times (60 MB), and whole batches were shuffled (35 MB) to meet about 15,000 earlier matches.
Fix: Bring only what matters to that lookup: the first and last number of each prefix choose the files, and the known incidents, found by number alone, are the measured small side of the join.
Effect: at 1 GB of input CPU 1146 -> 838 s, shuffle 3.65 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 4717 -> 3182 s, shuffle 21.42 -> 11.83 GB, spill 0.46 -> 0.00 GB, read 7.17 -> 7.17 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1153 -> 848 s, shuffle 3.65 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from blotter.operators.ordered import OrderedGroups
-from blotter.plans.joins import lookup_join
-from blotter.plans.scratch import checkpoint, store
+from blotter.plans.joins import fits_broadcast, lookup_join
+from blotter.plans.scratch import Stored, checkpoint, store
 from blotter.plans.settings import FILE_ROWS
 from blotter.sources.versions import Versions, read_paths
 
@@ -67,17 +67,41 @@ class KeyedLog:
         """The distinct keys of the deliveries from ``first`` to below ``before``, and of any that those took in."""
         return self._runs.read(*(run for run in self._live_runs(before) if run >= first)).select(self._key).distinct()
 
-    def matching(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The merged rows that have a key of ``wanted``, from the deliveries numbered below ``before``."""
-        keys = store(wanted.select(self._key).dropna().distinct())
+    def matching(self, wanted: DataFrame | Stored, before: int, mostly_new: bool = False) -> DataFrame:
+        """The merged rows that have a key of ``wanted``, from the deliveries numbered below ``before``.
+
+        If ``wanted`` is stored already, it must be just the keys, each once and none null. Where they are too many
+        to broadcast but ``mostly_new``, the known ones are found first, by a shuffle of keys instead of whole rows.
+        """
+        keys = wanted if isinstance(wanted, Stored) else store(wanted.select(self._key).dropna().distinct())
+        stored = read_paths(self._spark, self._runs.schema, self._files_for(keys.frame, before) if before else [])
+        if mostly_new and not fits_broadcast(keys):
+            keys = store(lookup_join(stored.select(self._key), keys, [self._key], "left_semi").distinct())
+        return self._merge(lookup_join(stored, keys, [self._key], "left_semi"))
+
+    def _files_for(self, keys: DataFrame, before: int) -> list[str]:
+        manifest = self._manifests.read_newest(before)
         # A file is needed if the first wanted key from its lowest one on lies within its range.
-        starts = self._manifests.read_newest(before).withColumn("is_key", F.lit(False))
-        marks = keys.frame.select(F.col(self._key).alias("low"), F.lit(True).alias("is_key"))
+        starts = manifest.withColumn("is_key", F.lit(False))
+        marks = self._deciding_keys(keys, manifest).toDF("low").withColumn("is_key", F.lit(True))
         line = OrderedGroups.of(starts.unionByName(marks, True), [], ["low", "is_key", "run", "file"])
         followed = line.with_next("next_key", F.when(F.col("is_key"), F.col("low"))).frame
         needed = followed.where("next_key <= high").select("run", "file").collect()
-        stored = read_paths(self._spark, self._runs.schema, [f"{self._runs.folder(n)}/{file}" for n, file in needed])
-        return self._merge(lookup_join(stored, keys, [self._key], "left_semi"))
+        return [f"{self._runs.folder(run)}/{file}" for run, file in needed]
+
+    def _deciding_keys(self, keys: DataFrame, manifest: DataFrame) -> DataFrame:
+        """Fewer keys that lie in the ranges of exactly the same files.
+
+        Texts are grouped by a prefix longer than any that a file's lowest and highest key share. No file then fits
+        inside a group, so a file whose range has any key of a group also has the group's first or last.
+        """
+        if keys.schema[self._key].dataType != StringType():
+            return keys
+        shared = F.expr("array_max(filter(sequence(0, length(low)), n -> left(low, n) = left(high, n)))")
+        longest = manifest.agg(F.max(shared)).first()[0] or 0
+        groups = keys.groupBy(F.substring(self._key, 1, longest + 1))
+        ends = groups.agg(F.min(self._key).alias("first"), F.max(self._key).alias("last"))
+        return ends.select(F.explode(F.array_distinct(F.array("first", "last"))))
 
     def _live_runs(self, before: int | None) -> list[int]:
         return [row.run for row in self._manifests.read_newest(before).select("run").distinct().collect()]

@@ -109,9 +109,11 @@ class NearestStationSummary(StreamJob):
 
     def _outdone(self, arrived: Stored, batch: int) -> DataFrame:
         """For each arriving incident that was known before, the worse of its earlier match and its new one."""
-        new = arrived.narrowed(arrived.frame.select("crime_id", match().alias("new")), added_columns=3)
-        met = lookup_join(self._matches.matching(arrived.frame, before=batch), new, ["crime_id"])
-        return met.select(F.greatest(match(), "new").alias("worse")).select("worse.*")
+        numbers = arrived.narrowed(arrived.frame.select("crime_id"))
+        known = self._matches.matching(numbers, before=batch, mostly_new=True)
+        # The known incidents are a part of the batch, so they are the smaller side.
+        met = lookup_join(arrived.frame, known.select("crime_id", match().alias("earlier")), ["crime_id"])
+        return met.select(F.greatest(match(), "earlier").alias("worse")).select("worse.*")
 
     @property
     def _matches(self) -> KeyedLog:

@@ -11,7 +11,7 @@ from blotter.changes.monthly_counts import MonthlyCounts, top_months_incremental
 from blotter.changes.resolution import resolution_curve
 from blotter.plain_sql import plain_sql
 from blotter.plans.literals import small_table
-from blotter.plans.settings import FILE_ROWS
+from blotter.plans.settings import FILE_ROWS, SHUFFLE_PARTITIONS
 from blotter.sources import tables
 from blotter.sources.keyed_log import KeyedLog
 from tests import rows
@@ -108,6 +108,19 @@ def test_runs_of_a_log_are_merged_and_earlier_states_stay_readable(spark, tmp_pa
     assert_rows(log.matching(log.read(), before=2), [("k", 11)])
 
 
+@pytest.mark.parametrize("last_file", [["é1", "é2", "ü"], ["é15"]], ids=["wide files", "a file of one key"])
+def test_a_search_opens_just_the_files_whose_range_has_a_key(spark, tmp_path, configure, last_file):
+    configure(FILE_ROWS.key, 3)
+    configure(SHUFFLE_PARTITIONS.key, 1)
+    keys = ["", "1", "105", "110", "115", "120", "125", "130", "2", "30", "31", "4", *last_file]
+    wanted = [None, "", "121", "125", "125", "129", "29", "40", "é", "é1", "é15", "é19"]
+    log = KeyedLog(spark, str(tmp_path), "key string", "key")
+    log.append(small_table(spark, [(key,) for key in keys], "key string"), 0)
+    assert spoil_files_without(tmp_path.glob("runs/*/*.parquet"), "key", set(wanted)) == 2
+    found = log.matching(small_table(spark, [(key,) for key in wanted], "key string"), before=1)
+    assert_rows(found, [(key,) for key in keys if key in wanted])
+
+
 def test_merging_recounts_again_changes_nothing(spark, odd_folder, tmp_path):
     documents = tables.census_documents(spark, odd_folder)
     write_merged_blocks(tables.blocks(spark, odd_folder), documents, f"{tmp_path}/census_blocks.parquet")

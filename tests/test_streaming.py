@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from blotter.plans.literals import small_table
-from blotter.plans.settings import FILE_ROWS
+from blotter.plans.settings import BROADCAST_BYTES, FILE_ROWS
 from blotter.reports.nearest_station import station_summary
 from blotter.reports.street_share import street_share
 from blotter.reports.top_months import top_months
@@ -19,6 +19,7 @@ from blotter.streaming import feed, reports
 from blotter.streaming.runner import arriving_csv, arriving_parquet
 from tests import rows
 from tests.comparing import assert_rows
+from tests.costs import counted_rows
 from tests.rows import change, spoil_files_without
 
 
@@ -137,6 +138,29 @@ def test_a_late_incident_is_moved_without_reading_the_whole_history(spark, tmp_p
     assert_rows(job.result(), [("A", 99, 69.094), ("B", 2, 0.0)])
 
 
+def test_a_batch_is_shuffled_only_to_reduce_it_and_to_store_it(spark, tmp_path):
+    job = reports.NearestStationSummary(spark, f"{tmp_path}/job", rows.stations(spark, [("A", 0, 0)]))
+    for numbers in (range(10_000, 20_000, 2), [10_000, *range(10_001, 20_000, 2)]):
+        with counted_rows(spark) as counted:
+            deliver(job, rows.incidents(spark, [{"dr_no": n, "lat": 1, "lon": 0} for n in numbers]), tmp_path)
+        assert len(numbers) <= counted["shuffled"] < 2.5 * len(numbers)
+    assert_rows(job.result(), [("A", 10_000, 69.094)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
+def test_repeated_and_missing_numbers_count_once_across_batches(spark, tmp_path, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES.key, broadcast_bytes)
+    job = reports.NearestStationSummary(spark, f"{tmp_path}/job", rows.stations(spark, [("A", 0, 0), (None, 0, 10)]))
+    batches = [
+        [(None, 1, 0), ("1", 1, 0), ("1", 1, 0), ("2", 1, 10), ("3", 1, 0)],
+        [("1", "north", 0)],
+        [("", 0, 10), ("1", 2, 10), ("2", 1, 0), ("3", 1, 0), ("4", 0, 10), ("5", None, 0)],
+    ]
+    for batch in batches:
+        deliver(job, rows.incidents(spark, [{"dr_no": n, "lat": lat, "lon": lon} for n, lat, lon in batch]), tmp_path)
+    assert_rows(job.result(), [("A", 3, 69.094), (None, 2, 0.0)])
+
+
 def test_a_late_correction_is_paired_without_reading_the_whole_history(spark, tmp_path, configure):
     configure(FILE_ROWS.key, 10)
     job = feed.FirstCorrections(spark, f"{tmp_path}/job")
